@@ -1,0 +1,223 @@
+"""How sure the edge is: bootstrap intervals and a shuffling control, both resampled exactly in parallel.
+
+A population is numbered and cut into blocks of equal size. A resample's draws are dealt out down a
+binary tree over the blocks, with a random stream fixed for each node. Every task can therefore work
+out its own block's share, and the shares add up to a true resample without the tasks ever talking.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+import zlib
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quietbid.functions.numeric import stable_mean, stable_sum
+from quietbid.operators.edge import OUTCOME, observations
+from quietbid.scaling.ranks import GROUP_ROWS, count_smaller
+from quietbid.scaling.scratch import materialize
+from quietbid.scaling.sizes import tasks_for
+from quietbid.schemas import TICKER_DAY
+from quietbid.sources.tables import small_table
+
+# The functions that run in tasks travel with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RESAMPLES = 2000
+BLOCK_ROWS = 1024
+
+# Lyapunov ratio below which a shuffled sum is taken as normal. The error is then about half of it at most.
+_NEARLY_NORMAL = 0.02
+# NumPy's limit for either side of a hypergeometric draw.
+_MAX_URN = 10**9
+
+
+def edge_bootstrap_interval(
+    scores: DataFrame, resamples: int = RESAMPLES, seed: int = 0, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """95 percent intervals for each label's win rate and mean return.
+
+    Whole tickers are resampled, not single days, because a ticker's overlapping returns move together.
+    """
+    ret = F.col(OUTCOME)
+    per_ticker = observations(scores).groupBy("signal_label", "ticker")
+    tickers = materialize(
+        per_ticker.agg(F.count("*").alias("n"), F.count_if(ret > 0).alias("wins"), stable_sum(ret).alias("total")),
+        "ticker-results",
+    )
+
+    def resample_block(block: pd.DataFrame) -> pd.DataFrame:
+        label, population, number = block.iloc[0][["signal_label", GROUP_ROWS, "block"]]
+        stream = [seed, zlib.crc32(label.encode())]
+        draws = deal_draws(np.full(resamples, population), population, block_rows, number, stream, replace=True)
+        picks = np.random.default_rng([*stream, number]).integers(len(block), size=draws.sum())
+        owners, ordered = np.repeat(np.arange(resamples), draws), block.sort_values("position")
+        sums = {name: np.bincount(owners, ordered[name].to_numpy(float)[picks], resamples) for name in ("n", "wins", "total")}
+        return pd.DataFrame({"signal_label": label, "resample": np.arange(resamples), **sums})
+
+    pooled = [F.expr("sum(wins) / sum(n) AS win_rate"), (stable_sum(F.col("total")) / F.sum("n")).alias("avg_ret")]
+    schema = "signal_label string, resample int, n double, wins double, total double"
+    resampled = _for_each_block(tickers, "signal_label", block_rows, resample_block, schema)
+    bounds = (
+        F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {figure}) AS {figure}_{end}")
+        for figure in ("win_rate", "avg_ret")
+        for end, share in (("lo", 0.025), ("hi", 0.975))
+    )
+    intervals = resampled.groupBy("signal_label", "resample").agg(*pooled).groupBy("signal_label").agg(*bounds)
+    measured = tickers.groupBy("signal_label").agg(F.sum("n").alias("n_obs"), F.count("*").alias("n_tickers"), *pooled)
+    return measured.join(intervals, "signal_label").selectExpr(
+        "signal_label",
+        "n_obs",
+        "n_tickers",
+        "win_rate",
+        "win_rate_lo",
+        "win_rate_hi",
+        f"avg_ret AS avg_{OUTCOME}",
+        "avg_ret_lo",
+        "avg_ret_hi",
+    )
+
+
+def edge_negative_control(
+    scores: DataFrame, resamples: int = RESAMPLES, seed: int = 0, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """How likely a label would do as well if each day's returns were shuffled among that day's signals.
+
+    The control's mean and variance are known exactly. A label with so many observations that its
+    shuffled sum is demonstrably close to normal needs nothing more; the others are shuffled.
+    """
+    ret = F.col(OUTCOME)
+    known = materialize(observations(scores).select(*TICKER_DAY, "signal_label", OUTCOME), "observations")
+    day_mean = F.when(F.min(ret) == F.max(ret), F.min(ret)).otherwise(stable_mean(ret))
+    means = F.broadcast(known.groupBy("trade_date").agg(day_mean.alias("day_mean")))
+    centred = known.join(means, "trade_date").withColumn("excess", ret - F.col("day_mean"))
+
+    label_days = materialize(_label_days(centred), "label-days")
+    labels = _control_moments(label_days).collect()
+    doubtful = {row.signal_label: row.excess for row in labels if row.third_moment > _NEARLY_NORMAL * row.variance**1.5}
+    shuffled = _shuffled_p_values(centred, label_days, doubtful, resamples, seed, block_rows) if doubtful else {}
+
+    def p_value(row) -> float:
+        if row.signal_label in shuffled:
+            return shuffled[row.signal_label]
+        return math.erfc(row.excess / math.sqrt(2 * row.variance)) / 2 if row.variance else 1.0
+
+    return small_table(
+        scores.sparkSession,
+        [(row.signal_label, row.n_obs, row.mean, row.control_mean, p_value(row)) for row in labels],
+        f"signal_label string, n_obs bigint, avg_{OUTCOME} double, control_mean double, p_value double",
+    )
+
+
+def deal_draws(
+    draws: np.ndarray, population: int, block_rows: int, block: int, stream: Sequence[int], replace: bool
+) -> np.ndarray:
+    """How many of each resample's ``draws`` from a numbered population fall into one block."""
+    low, high = 0, math.ceil(population / block_rows)
+    while high - low > 1:
+        middle = (low + high) // 2
+        left, right = (middle - low) * block_rows, min(high * block_rows, population) - middle * block_rows
+        random = np.random.default_rng([*stream, low, high])
+        if replace:
+            to_left = random.binomial(draws, left / (left + right))
+        elif max(left, right) < _MAX_URN:
+            to_left = random.hypergeometric(left, right, draws)
+        else:
+            to_left = _huge_hypergeometric(random, left, right, draws)
+        low, high, draws = (low, middle, to_left) if block < middle else (middle, high, draws - to_left)
+    return draws
+
+
+def _huge_hypergeometric(random: np.random.Generator, left: int, right: int, draws: np.ndarray) -> np.ndarray:
+    """A binomial draw shrunk to the variance of drawing without replacement from billions."""
+    share = left / (left + right)
+    shrunk = (random.binomial(draws, share) - draws * share) * np.sqrt(1 - draws / (left + right))
+    return np.clip(np.rint(draws * share + shrunk).astype(np.int64), np.maximum(draws - right, 0), np.minimum(draws, left))
+
+
+def _for_each_block(
+    members: DataFrame,
+    group: str,
+    block_rows: int,
+    resample: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    per_group: DataFrame | None = None,
+) -> DataFrame:
+    """Number each group's tickers, and run ``resample`` on every block with the group's ``per_group`` row."""
+    numbered = count_smaller(members, [group], {"position": F.col("ticker")}, spread_by="ticker").drop("ticker")
+    blocks = numbered.withColumn("block", F.expr(f"position DIV {block_rows}"))
+    spread = blocks.repartition(tasks_for(members.sparkSession, members.count()), group, "block")
+    if per_group is not None:
+        spread = spread.join(F.broadcast(per_group), group)
+    return spread.groupBy(group, "block").applyInPandas(resample, schema)
+
+
+def _label_days(centred: DataFrame) -> DataFrame:
+    excess = F.col("excess")
+    return centred.groupBy("trade_date", "signal_label").agg(
+        F.count("*").alias("n"),
+        F.first("day_mean").alias("day_mean"),
+        stable_sum(F.col(OUTCOME)).alias("total"),
+        stable_sum(excess).alias("excess"),
+        stable_sum(excess**2).alias("squares"),
+        stable_sum(F.abs(excess) ** 3).alias("cubes"),
+    )
+
+
+def _control_moments(label_days: DataFrame) -> DataFrame:
+    """Per label, its summed excess over the day means and that sum's moments under the control."""
+    days = label_days.groupBy("trade_date").agg(*(F.sum(name).alias(f"day_{name}") for name in ("n", "squares", "cubes")))
+    drawn = label_days.join(F.broadcast(days), "trade_date").selectExpr("*", "n / day_n * (1 - n / day_n) AS pq")
+    return drawn.groupBy("signal_label").agg(
+        F.sum("n").alias("n_obs"),
+        (stable_sum(F.col("total")) / F.sum("n")).alias("mean"),
+        (stable_sum(F.expr("n * day_mean")) / F.sum("n")).alias("control_mean"),
+        stable_sum(F.col("excess")).alias("excess"),
+        stable_sum(F.expr("pq * day_squares * day_n / greatest(day_n - 1, 1)")).alias("variance"),
+        stable_sum(F.expr("pq * (1 - 2 * pq) * day_cubes")).alias("third_moment"),
+    )
+
+
+def _shuffled_p_values(
+    centred: DataFrame, label_days: DataFrame, observed: dict[str, float], resamples: int, seed: int, block_rows: int
+) -> dict[str, float]:
+    """The share of shuffles in which each label's summed excess reaches the ``observed`` one."""
+    labels = sorted(observed)
+    sizes = (F.sum(F.when(F.col("signal_label") == label, F.col("n")).otherwise(0)).alias(f"n_{i}") for i, label in enumerate(labels))
+    day_sizes = label_days.where(F.col("signal_label").isin(labels)).groupBy("trade_date").agg(*sizes)
+
+    def shuffle_block(block: pd.DataFrame) -> pd.DataFrame:
+        first = block.iloc[0]
+        stream = [seed, first.trade_date.toordinal()]
+        draws = np.stack(
+            [
+                deal_draws(np.full(resamples, first[f"n_{i}"]), first[GROUP_ROWS], block_rows, first.block, [*stream, i], replace=False)
+                for i in range(len(labels))
+            ],
+            axis=1,
+        )
+        (hit,) = draws.any(axis=1).nonzero()
+        decks = np.tile(block.sort_values("position").excess.to_numpy(), (len(hit), 1))
+        np.random.default_rng([*stream, first.block]).permuted(decks, axis=1, out=decks)
+        from_top = np.pad(decks[:, : draws.max()].cumsum(axis=1), ((0, 0), (1, 0)))
+        sums = np.take_along_axis(from_top, draws[hit], axis=1)
+        return pd.DataFrame({"resample": hit, **{f"excess_{i}": sums[:, i] for i in range(len(labels))}})
+
+    members = centred.join(F.broadcast(day_sizes), "trade_date", "left_semi").select(*TICKER_DAY, "excess")
+    schema = ", ".join(["resample int", *(f"excess_{i} double" for i in range(len(labels)))])
+    shuffles = _for_each_block(members, "trade_date", block_rows, shuffle_block, schema, day_sizes).groupBy("resample")
+    # A shuffle that reproduces the observed returns adds them in another order, so ties get a little room.
+    reached = shuffles.agg(
+        *(
+            (stable_sum(F.col(f"excess_{i}")) >= observed[label] - 1e-11 * max(1, abs(observed[label]))).alias(f"reached_{i}")
+            for i, label in enumerate(labels)
+        )
+    )
+    counts = reached.agg(*(F.count_if(f"reached_{i}") for i in range(len(labels)))).first()
+    return {label: (count + 1) / (resamples + 1) for label, count in zip(labels, counts, strict=True)}
