@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quietbid.functions.frames import MONTH_ROWS, so_far
 from quietbid.functions.numeric import sum_or_zero
 from quietbid.operators.edge import OUTCOME, edge_from_tally, observations, tally
-from quietbid.operators.signals import forward_returns
+from quietbid.operators.features import forward_returns
 from quietbid.scaling.components import connected_components
 from quietbid.scaling.joins import with_share
 from quietbid.scaling.medians import aggregate_with_median
@@ -46,7 +46,7 @@ def broker_league_table(net: DataFrame, broker_days: DataFrame) -> DataFrame:
 
 def broker_follow_edge(net: DataFrame, features: DataFrame) -> DataFrame:
     """What prices did in the 20 rows after each broker's net buying, to tell informed brokers from the rest."""
-    outcomes = observations(forward_returns(features, [MONTH_ROWS]))
+    outcomes = observations(features.withColumns(forward_returns([MONTH_ROWS])))
     followed = net_buying_days(net).join(outcomes, TICKER_DAY).selectExpr("broker_code", "double(net_value) AS stake", OUTCOME)
     weighted = F.expr(f"sum(stake * {OUTCOME}) / sum(stake) AS weighted_{OUTCOME}")
     tallied = aggregate_with_median(followed, ["broker_code"], OUTCOME, f"med_{OUTCOME}", *tally(), weighted)

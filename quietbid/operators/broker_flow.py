@@ -8,16 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietbid.config import DEFAULT_SCORING, DEFAULT_SIZING, ScoreConfig, SizingConfig
 from quietbid.functions.frames import MONTH_ROWS, trailing
 from quietbid.functions.numeric import round_half_away, sum_or_zero
 from quietbid.operators.edge import KELLY_INPUTS, label_edge
-from quietbid.operators.features import price_features, price_panel
+from quietbid.operators.features import forward_returns, price_features, price_panel, trailing_returns
 from quietbid.operators.scoring import Factor, rank_and_label
-from quietbid.operators.signals import forward_returns, trailing_returns
 from quietbid.operators.sizing import kelly_full, size_latest
 from quietbid.schemas import TICKER_DAY
 
@@ -99,27 +98,27 @@ def merge_flow_sums(first: DataFrame, second: DataFrame) -> DataFrame:
     return both.groupBy(TICKER_DAY).agg(*(F.sum(name).alias(name) for name in _ADDITIVE), F.min("leader").alias("leader"))
 
 
-def broker_day_totals(sums: DataFrame) -> DataFrame:
-    """Add ``total_value``, the day's turnover. Every trade is in the gross value twice, once per side."""
-    return sums.withColumn("total_value", F.col("gross_value") / 2)
+def broker_day_totals() -> dict[str, Column]:
+    """``total_value``, the day's turnover. Every trade is in the gross value twice, once per side."""
+    return {"total_value": F.col("gross_value") / 2}
 
 
-def buyer_concentration(sums: DataFrame) -> DataFrame:
-    """Add ``buy_hhi``, the Herfindahl index of net buying: 1 for a single buyer, 0 without any."""
-    hhi = "try_divide(double(squared_net_buy), double(total_net_buy) * total_net_buy)"
-    return sums.withColumn("buy_hhi", F.coalesce(F.expr(hhi), F.lit(0.0)))
+def buyer_concentration() -> dict[str, Column]:
+    """``buy_hhi``, the Herfindahl index of net buying: 1 for a single buyer, 0 without any."""
+    return {"buy_hhi": F.expr("ifnull(try_divide(double(squared_net_buy), double(total_net_buy) * total_net_buy), 0)")}
 
 
-def top_buyer(sums: DataFrame) -> DataFrame:
-    """Add ``top_buyer_code`` and its share of the day's net buying; the share is null without net buying."""
-    return sums.selectExpr(
-        "*", "leader.broker_code AS top_buyer_code", "try_divide(-leader.net_sold, total_net_buy) AS top_buyer_share"
-    )
+def top_buyer() -> dict[str, Column]:
+    """``top_buyer_code`` and its share of the day's net buying; the share is null without net buying."""
+    return {
+        "top_buyer_code": F.col("leader.broker_code"),
+        "top_buyer_share": F.expr("try_divide(-leader.net_sold, total_net_buy)"),
+    }
 
 
 def daily_figures(sums: DataFrame) -> DataFrame:
     """Add turnover, concentration and the top buyer to :func:`flow_sums`."""
-    return top_buyer(buyer_concentration(broker_day_totals(sums)))
+    return sums.withColumns(broker_day_totals() | buyer_concentration() | top_buyer())
 
 
 def daily_broker_agg(net: DataFrame) -> DataFrame:
@@ -164,9 +163,9 @@ def broker_flow_signals(broker_days: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
-def accumulation_intensity(flow_signals: DataFrame) -> DataFrame:
-    """Add ``accum_intensity``: foreign net buying as a share of turnover, so that tickers of any size compare."""
-    return flow_signals.withColumn("accum_intensity", F.try_divide("foreign_net_20d", "total_value_20d"))
+def accumulation_intensity() -> dict[str, Column]:
+    """``accum_intensity``: foreign net buying as a share of turnover, so that tickers of any size compare."""
+    return {"accum_intensity": F.try_divide("foreign_net_20d", "total_value_20d")}
 
 
 def broker_score(
@@ -176,8 +175,9 @@ def broker_score(
 
     Mean concentrations are ranked at 13 places, so that the order of summing cannot break a tie.
     """
-    returns = forward_returns(trailing_returns(accumulation_intensity(flow_signals), [MONTH_ROWS]), [MONTH_ROWS])
-    universe = returns.where("ret_20d IS NOT NULL").withColumn("hhi_20d_denoised", F.expr("rint(hhi_20d * 1e13)"))
+    returns = flow_signals.withColumns(trailing_returns([MONTH_ROWS]) | forward_returns([MONTH_ROWS]))
+    factors = accumulation_intensity() | {"hhi_20d_denoised": F.expr("rint(hhi_20d * 1e13)")}
+    universe = returns.where("ret_20d IS NOT NULL").withColumns(factors)
     return rank_and_label(universe, FLOW_FACTORS, config, columns)
 
 

@@ -1,20 +1,22 @@
 """Price features along each ticker's history.
 
-The steps add columns to a panel that has one row per ticker and day. Offsets and frames count
-rows, so gaps stay unfilled and short frames still give values. All steps share one shuffle and sort.
+Each step returns named columns for ``withColumns`` on a panel with one row per ticker and day, so
+that steps over the same frame are computed in one pass. Offsets and frames count rows: gaps stay
+unfilled and short frames still give values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietbid.functions.frames import MONTH_ROWS, WEEK_ROWS, ticker_history, trailing
 from quietbid.functions.numeric import price_return
 from quietbid.operators.panels import without_copies
 
+PRICE_INPUTS = ["close_price", "volume_shares", "value_idr"]
 FEATURE_COLUMNS = [
     "ticker",
     "trade_date",
@@ -31,41 +33,55 @@ FEATURE_COLUMNS = [
 ]
 
 
-def lagged_closes(panel: DataFrame, lags: Sequence[int] = (1, WEEK_ROWS, MONTH_ROWS)) -> DataFrame:
-    """Add ``close_lag<n>``, the close n rows earlier."""
+def lagged_closes(lags: Sequence[int] = (1, WEEK_ROWS, MONTH_ROWS)) -> dict[str, Column]:
+    """``close_lag<n>``, the close n rows earlier."""
     history = ticker_history()
-    return panel.withColumns({f"close_lag{n}": F.lag("close_price", n).over(history) for n in lags})
+    return {f"close_lag{n}": F.lag("close_price", n).over(history) for n in lags}
 
 
-def forward_closes(panel: DataFrame, leads: Sequence[int] = (WEEK_ROWS, MONTH_ROWS)) -> DataFrame:
-    """Add ``close_fwd<n>``, the close n rows later. These judge a signal and must never feed one."""
+def forward_closes(leads: Sequence[int] = (WEEK_ROWS, MONTH_ROWS)) -> dict[str, Column]:
+    """``close_fwd<n>``, the close n rows later. These judge a signal and must never feed one."""
     history = ticker_history()
-    return panel.withColumns({f"close_fwd{n}": F.lead("close_price", n).over(history) for n in leads})
+    return {f"close_fwd{n}": F.lead("close_price", n).over(history) for n in leads}
 
 
-def daily_return(lagged: DataFrame) -> DataFrame:
-    """Add ``ret_1d`` to a panel with ``close_lag1``; null if a close is missing or the earlier one is 0."""
-    return lagged.withColumn("ret_1d", price_return("close_price", "close_lag1"))
+def trailing_returns(horizons: Sequence[int] = (MONTH_ROWS, WEEK_ROWS)) -> dict[str, Column]:
+    """``ret_<n>d`` from ``close_lag<n>``; null if a close is missing or the earlier one is 0."""
+    return {f"ret_{n}d": price_return("close_price", f"close_lag{n}") for n in horizons}
 
 
-def rolling_liquidity(panel: DataFrame, rows: int = MONTH_ROWS) -> DataFrame:
-    """Add ``avg_value_<rows>d``, the trailing mean of traded value."""
-    return panel.withColumn(f"avg_value_{rows}d", F.avg(F.col("value_idr").cast("double")).over(trailing(rows)))
+def forward_returns(horizons: Sequence[int] = (WEEK_ROWS, MONTH_ROWS)) -> dict[str, Column]:
+    """``fwd_ret_<n>d`` from ``close_fwd<n>``; null on a ticker's last n rows."""
+    return {f"fwd_ret_{n}d": price_return(f"close_fwd{n}", "close_price") for n in horizons}
 
 
-def rolling_volatility(returns: DataFrame, rows: int = MONTH_ROWS) -> DataFrame:
-    """Add ``vol_<rows>d``, the trailing sample standard deviation of ``ret_1d``, not annualised."""
-    return returns.withColumn(f"vol_{rows}d", F.stddev_samp("ret_1d").over(trailing(rows)))
+def daily_return() -> dict[str, Column]:
+    """``ret_1d``, the return on the row before."""
+    return trailing_returns([1])
 
 
-def price_features(panel: DataFrame) -> DataFrame:
-    """Add every price feature, keeping the panel's other columns."""
-    return rolling_volatility(daily_return(lagged_closes(forward_closes(rolling_liquidity(panel)))))
+def rolling_liquidity(rows: int = MONTH_ROWS) -> dict[str, Column]:
+    """``avg_value_<rows>d``, the trailing mean of traded value."""
+    return {f"avg_value_{rows}d": F.expr("avg(double(value_idr))").over(trailing(rows))}
+
+
+def rolling_volatility(rows: int = MONTH_ROWS) -> dict[str, Column]:
+    """``vol_<rows>d``, the trailing sample standard deviation of ``ret_1d``, not annualised."""
+    return {f"vol_{rows}d": F.stddev_samp("ret_1d").over(trailing(rows))}
+
+
+def price_features(panel: DataFrame, also_rolling: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add every price feature to a panel, and any further rolling columns in the same pass."""
+    return (
+        panel.withColumns(lagged_closes() | forward_closes())
+        .withColumns(daily_return() | trailing_returns() | forward_returns())
+        .withColumns({**rolling_liquidity(), **rolling_volatility(), **(also_rolling or {})})
+    )
 
 
 def price_panel(market: DataFrame) -> DataFrame:
     """Loaded bars as a panel of close, volume and traded value."""
-    return without_copies(market, "close_price", "volume_shares", "value_idr")
+    return without_copies(market, *PRICE_INPUTS)
 
 
 def daily_price_feat(market: DataFrame) -> DataFrame:

@@ -21,6 +21,16 @@ def without_copies(panel: DataFrame, *columns: str) -> DataFrame:
     return (panel.select(*TICKER_DAY, *columns) if columns else panel).dropDuplicates(TICKER_DAY)
 
 
+def attach(panel: DataFrame, other: DataFrame) -> DataFrame:
+    """A left join on ticker and day that also drops the copies on both sides.
+
+    Stacking the two and aggregating does it all in one shuffle and, for numeric columns, without a sort.
+    """
+    both = stack([panel.withColumn("_in_panel", F.lit(True)), other])
+    merged = both.groupBy(TICKER_DAY).agg(*(F.max(name).alias(name) for name in both.columns if name not in TICKER_DAY))
+    return merged.where("_in_panel").drop("_in_panel")
+
+
 def latest_per_ticker(panel: DataFrame, rows: int = 1) -> DataFrame:
     """Each ticker's most recent ``rows`` rows, however old they are."""
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietbid.functions.frames import MONTH_ROWS, WEEK_ROWS, trailing
-from quietbid.functions.numeric import price_return
-from quietbid.operators.features import price_features, price_panel
-from quietbid.operators.panels import without_copies
+from quietbid.functions.frames import MONTH_ROWS, trailing
+from quietbid.operators.features import PRICE_INPUTS, price_features
+from quietbid.operators.panels import attach
 from quietbid.schemas import TICKER_DAY
 
 SIGNAL_COLUMNS = [
@@ -36,54 +33,40 @@ _SMOOTHED_NAMES = {
 }
 
 
-def attach_factor_scores(panel: DataFrame, expert: DataFrame) -> DataFrame:
-    """Add each day's factor scores, or nulls, and ``net_accum_day``: 1 if buying outweighed selling."""
-    scored = panel.join(without_copies(expert, *_SMOOTHED_NAMES), TICKER_DAY, "left")
+def attach_factor_scores(prices: DataFrame, expert: DataFrame) -> DataFrame:
+    """One row per priced day with its factor scores, or nulls, and ``net_accum_day``: 1 if buying outweighed selling."""
+    scored = attach(prices, expert.select(*TICKER_DAY, *_SMOOTHED_NAMES))
     return scored.withColumn("net_accum_day", F.expr("if(accumulation_score > distribution_score, 1, 0)"))
 
 
-def rolling_factor_means(scored: DataFrame, rows: int = MONTH_ROWS) -> DataFrame:
-    """Add the trailing mean of each factor score. Unscored days keep their place but are skipped.
+def rolling_factor_means(rows: int = MONTH_ROWS) -> dict[str, Column]:
+    """The trailing mean of each factor score. Unscored days keep their place in the frame but are skipped.
 
-    Scores are summed as whole hundredths and divided once, so equal means are equal doubles.
+    Scores are summed as whole hundredths, without error, so equal means are equal doubles.
     """
     frame = trailing(rows)
-
-    def mean(score: str) -> Column:
-        hundredths = F.expr(f"rint(double({score}) * 100)")
-        return F.try_divide(F.sum(hundredths).over(frame), F.count(hundredths).over(frame) * 100)
-
-    return scored.withColumns({f"{name}_{rows}d": mean(score) for score, name in _SMOOTHED_NAMES.items()})
-
-
-def accumulation_persistence(scored: DataFrame, rows: int = MONTH_ROWS) -> DataFrame:
-    """Add ``persist_days_<rows>d``, the net-accumulation days in the frame. It is a count, not a streak."""
-    return scored.withColumn(f"persist_days_{rows}d", F.sum("net_accum_day").over(trailing(rows)))
-
-
-def trailing_returns(lagged: DataFrame, horizons: Sequence[int] = (MONTH_ROWS, WEEK_ROWS)) -> DataFrame:
-    """Add ``ret_<n>d`` from ``close_lag<n>``."""
-    return lagged.withColumns({f"ret_{n}d": price_return("close_price", f"close_lag{n}") for n in horizons})
+    return {
+        f"{name}_{rows}d": F.expr(f"avg(rint(double({score}) * 100))").over(frame) / 100
+        for score, name in _SMOOTHED_NAMES.items()
+    }
 
 
-def forward_returns(led: DataFrame, horizons: Sequence[int] = (WEEK_ROWS, MONTH_ROWS)) -> DataFrame:
-    """Add ``fwd_ret_<n>d`` from ``close_fwd<n>``; null on a ticker's last n rows."""
-    return led.withColumns({f"fwd_ret_{n}d": price_return(f"close_fwd{n}", "close_price") for n in horizons})
+def accumulation_persistence(rows: int = MONTH_ROWS) -> dict[str, Column]:
+    """``persist_days_<rows>d``, the net-accumulation days in the frame. It is a count, not a streak."""
+    return {f"persist_days_{rows}d": F.sum("net_accum_day").over(trailing(rows))}
 
 
-def with_signals(panel: DataFrame, expert: DataFrame) -> DataFrame:
-    """Add every price feature and signal to a panel of prices.
+def with_signals(prices: DataFrame, expert: DataFrame) -> DataFrame:
+    """One row per priced day with every price feature and signal added.
 
-    Factor scores are joined first, on the partitioning that removing copies leaves behind, so that
-    the windows of both layers then share a single shuffle by ticker.
+    Factor scores are attached first, so that the windows of both layers share one shuffle by ticker.
     """
-    smoothed = accumulation_persistence(rolling_factor_means(attach_factor_scores(panel, expert)))
-    return forward_returns(trailing_returns(price_features(smoothed)))
+    return price_features(attach_factor_scores(prices, expert), rolling_factor_means() | accumulation_persistence())
 
 
 def signal_panel(market: DataFrame, expert: DataFrame) -> DataFrame:
-    """Price features and signals side by side, one row per priced ticker and day."""
-    return with_signals(price_panel(market), expert)
+    """:func:`with_signals` over loaded bars."""
+    return with_signals(market.select(*TICKER_DAY, *PRICE_INPUTS), expert)
 
 
 def sig_accumulation(market: DataFrame, expert: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quietbid.operators import broker_flow, features, panels, scoring, signals, sizing
 from quietbid.operators.edge import KELLY_INPUTS
@@ -12,37 +12,37 @@ from quietbid.schemas import TICKER_DAY
 
 def lagged_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each close beside those 1, 5 and 20 rows earlier."""
-    return features.lagged_closes(_prices(spark, data_dir, "close_price"))
+    return _prices(spark, data_dir, "close_price").withColumns(features.lagged_closes())
 
 
 def forward_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each close beside those 5 and 20 rows later."""
-    return features.forward_closes(_prices(spark, data_dir, "close_price"))
+    return _prices(spark, data_dir, "close_price").withColumns(features.forward_closes())
 
 
 def daily_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each close with its return on the row before."""
-    return features.daily_return(lagged_closes(spark, data_dir)).select(*TICKER_DAY, "close_price", "ret_1d")
+    return _only(lagged_closes(spark, data_dir), features.daily_return(), "close_price")
 
 
 def rolling_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded value with its mean over 20 rows."""
-    return features.rolling_liquidity(_prices(spark, data_dir, "value_idr"))
+    return _prices(spark, data_dir, "value_idr").withColumns(features.rolling_liquidity())
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily return with its standard deviation over 20 rows."""
-    return features.rolling_volatility(daily_return(spark, data_dir)).drop("close_price")
+    return daily_return(spark, data_dir).withColumns(features.rolling_volatility()).drop("close_price")
 
 
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return over the last 20 and 5 rows."""
-    return signals.trailing_returns(lagged_closes(spark, data_dir)).select(*TICKER_DAY, "ret_20d", "ret_5d")
+    return _only(lagged_closes(spark, data_dir), features.trailing_returns())
 
 
 def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return over the next 5 and 20 rows."""
-    return signals.forward_returns(forward_closes(spark, data_dir)).select(*TICKER_DAY, "fwd_ret_5d", "fwd_ret_20d")
+    return _only(forward_closes(spark, data_dir), features.forward_returns())
 
 
 def attach_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +52,12 @@ def attach_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_factor_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three factor scores smoothed over 20 price rows."""
-    smoothed = signals.rolling_factor_means(attach_factor_scores(spark, data_dir))
-    return smoothed.select(*TICKER_DAY, "accum_score_20d", "dist_score_20d", "volume_score_20d")
+    return _only(attach_factor_scores(spark, data_dir), signals.rolling_factor_means())
 
 
 def accumulation_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many of the last 20 price rows buying outweighed selling."""
-    return signals.accumulation_persistence(attach_factor_scores(spark, data_dir)).select(*TICKER_DAY, "persist_days_20d")
+    return _only(attach_factor_scores(spark, data_dir), signals.accumulation_persistence())
 
 
 def eligible_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,23 +87,27 @@ def kelly_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broker_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover, net buying and foreign net flow per ticker and day."""
-    totals = broker_flow.broker_day_totals(_flow_sums(spark, data_dir))
+    totals = _flow_sums(spark, data_dir).withColumns(broker_flow.broker_day_totals())
     return totals.select(*TICKER_DAY, "total_value", "total_net_buy", "foreign_net_value")
 
 
 def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated net buying was per ticker and day."""
-    return broker_flow.buyer_concentration(_flow_sums(spark, data_dir)).select(*TICKER_DAY, "buy_hhi")
+    return _only(_flow_sums(spark, data_dir), broker_flow.buyer_concentration())
 
 
 def top_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest net buyer per ticker and day, and its share."""
-    return broker_flow.top_buyer(_flow_sums(spark, data_dir)).select(*TICKER_DAY, "top_buyer_code", "top_buyer_share")
+    return _only(_flow_sums(spark, data_dir), broker_flow.top_buyer())
 
 
 def accumulation_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign net buying as a share of turnover over 20 rows."""
-    return broker_flow.accumulation_intensity(Inputs(spark, data_dir).flow_signals()).select(*TICKER_DAY, "accum_intensity")
+    return _only(Inputs(spark, data_dir).flow_signals(), broker_flow.accumulation_intensity())
+
+
+def _only(panel: DataFrame, step: dict[str, Column], *context: str) -> DataFrame:
+    return panel.withColumns(step).select(*TICKER_DAY, *context, *step)
 
 
 def _prices(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

@@ -48,7 +48,7 @@ def infer_broker_origin(summary: DataFrame, brokers: DataFrame, expert: DataFram
 
 def trading_traits(summary: DataFrame, expert: DataFrame) -> DataFrame:
     """Each broker's rows and traits. Traits are whole millionths, which makes sums of them exact."""
-    recent = rolling_factor_means(without_copies(expert), _RECENT_ROWS)
+    recent = without_copies(expert).withColumns(rolling_factor_means(_RECENT_ROWS))
     days = (
         summary.where("broker_code IS NOT NULL")
         .groupBy(*TICKER_DAY, "broker_code")

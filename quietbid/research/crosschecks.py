@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from quietbid.functions.frames import MONTH_ROWS, so_far, ticker_history
 from quietbid.functions.numeric import price_return, stable_mean
 from quietbid.operators.edge import OUTCOME
-from quietbid.operators.features import lagged_closes
+from quietbid.operators.features import lagged_closes, trailing_returns
 from quietbid.operators.merges import side_by_side
 from quietbid.operators.panels import calendar, without_copies
-from quietbid.operators.signals import trailing_returns
 from quietbid.scaling.joins import with_share
 from quietbid.schemas import TICKER_DAY
 
@@ -57,10 +56,11 @@ def upstream_label_crosscheck(scores: DataFrame, stock_scores: DataFrame) -> Dat
 def index_relative_strength(market: DataFrame, index_daily: DataFrame, index_code: str = "BROAD") -> DataFrame:
     """Each ticker's 20-row return against the index's over the same dates; above 1 means that it did better."""
     levels = F.broadcast(_levels_as_of(calendar(market), index_daily.where(F.col("index_code") == index_code)))
-    panel = lagged_closes(without_copies(market, "close_price"), [MONTH_ROWS])
-    based = panel.withColumn("base_date", F.lag("trade_date", MONTH_ROWS).over(ticker_history()))
+    base = lagged_closes([MONTH_ROWS]) | {"base_date": F.lag("trade_date", MONTH_ROWS).over(ticker_history())}
     return (
-        trailing_returns(based, [MONTH_ROWS])
+        without_copies(market, "close_price")
+        .withColumns(base)
+        .withColumns(trailing_returns([MONTH_ROWS]))
         .where("base_date IS NOT NULL")
         .join(levels, "trade_date", "left")
         .join(levels.toDF("base_date", "base_level"), "base_date", "left")

@@ -9,9 +9,8 @@ from quietbid.config import DEFAULT_SCORING, DEFAULT_SIZING, OK, ScoreConfig, Si
 from quietbid.functions.frames import MONTH_ROWS, so_far, ticker_history
 from quietbid.functions.numeric import stable_mean, stable_sum
 from quietbid.operators.edge import OUTCOME, TALLY_COLUMNS, edge_from_tally, observations, tally
-from quietbid.operators.features import forward_closes
+from quietbid.operators.features import forward_closes, forward_returns
 from quietbid.operators.scoring import score_history
-from quietbid.operators.signals import forward_returns
 from quietbid.operators.sizing import kelly_fraction, sizing_caveat, suggested_weight
 from quietbid.scaling.scratch import materialize
 from quietbid.schemas import TICKER_DAY
@@ -54,7 +53,8 @@ def sizing_backtest(
 
     A position is held until its ticker's next row. Weights are scaled down when they exceed the portfolio.
     """
-    sized = _size_as_of(forward_returns(forward_closes(signals, [1]), [1]), scoring, sizing, "fwd_ret_1d")
+    with_next_return = signals.withColumns(forward_closes([1])).withColumns(forward_returns([1]))
+    sized = _size_as_of(with_next_return, scoring, sizing, "fwd_ret_1d")
     held = sized.withColumn("weight", F.when(F.col("sizing_caveat") == OK, F.col("suggested_weight")).otherwise(0.0))
     days = held.groupBy("trade_date").agg(
         F.expr("count_if(weight > 0) AS n_positions"),

@@ -87,9 +87,10 @@ def percent_ranks(
 
 
 def _rank_whole_groups(rows: DataFrame, groups: list[str], names: list[str]) -> DataFrame:
-    group = Window.partitionBy(groups)
-    smaller = {name: F.rank().over(group.orderBy(F.asc_nulls_last(name))).cast("long") - 1 for name in names}
-    return rows.withColumns({**smaller, GROUP_ROWS: F.count("*").over(group)})
+    ordered = {name: Window.partitionBy(groups).orderBy(F.asc_nulls_last(name)) for name in names}
+    smaller = {name: F.rank().over(window).cast("long") - 1 for name, window in ordered.items()}
+    whole_group = ordered[names[0]].rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({**smaller, GROUP_ROWS: F.count("*").over(whole_group)})
 
 
 def _pick_bounds(

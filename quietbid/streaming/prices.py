@@ -12,7 +12,6 @@ from quietbid.operators.extracts import BAR_VERSION, current_bars, newest_versio
 from quietbid.operators.features import price_features
 from quietbid.operators.panels import latest_per_ticker, trade_dates
 from quietbid.operators.quality import is_broken_bar
-from quietbid.operators.signals import trailing_returns
 from quietbid.plans.upserts import merge_into
 from quietbid.scaling.scratch import materialize
 from quietbid.schemas import TICKER_DAY
@@ -55,7 +54,7 @@ def update_features(draft: Draft, updates: DataFrame) -> None:
     tickers = arrived.select("ticker").distinct()
     known = draft.create("recent_bars", arrived.schema).join(tickers, "ticker", "left_semi")
     recent = materialize(latest_per_ticker(newest_versions(known.union(arrived)), MONTH_ROWS + 1), "recent-bars")
-    features = latest_per_ticker(trailing_returns(price_features(recent))).select(LATEST_FEATURE_COLUMNS)
+    features = latest_per_ticker(price_features(recent)).select(LATEST_FEATURE_COLUMNS)
     draft.replace_all(
         {
             name: draft.create(name, fresh.schema).join(tickers, "ticker", "left_anti").union(fresh)
