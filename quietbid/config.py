@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 # Signal labels, from the highest score to the lowest.
@@ -33,7 +34,7 @@ class ScoreConfig:
     persistence, and a quiet price. ``min_value`` is the liquidity floor in rupiah a day.
     """
 
-    weights: tuple[float, ...] = (0.40, 0.25, 0.20, 0.15)
+    weights: Sequence[float] = (0.40, 0.25, 0.20, 0.15)
     min_value: float = 1_000_000_000
     stealth_from: float = 85
     accumulation_from: float = 70

@@ -64,30 +64,28 @@ def staged_pieces(landing: LandingArea, specs: Sequence[TableSpec], folder: str
 
 
 def load_lines(draft: Draft, landing: LandingArea, lines: Mapping[str, DataFrame]) -> None:
-    """Load the lines of whole pieces, given per table. The text is read and parsed once and never shuffled.
+    """Load the lines of whole pieces, given per table, leaving out pieces that are in the history.
 
-    A header is told from a record that looks like one by its position, which is known only after
-    a pass over the piece. That pass also fills the cache and counts the records.
+    The text is read and parsed once. A header is told from a record that looks like one by its
+    position, which is known only after a pass over the piece; that pass also fills the cache.
     """
     parsed = {name: _parse(rows, TABLES[name]) for name, rows in lines.items()}
     with cached(*parsed.values()):
         verdicts = stack(rows.drop(*TABLES[name].columns) for name, rows in parsed.items())
-        pieces = materialize(_count_records(verdicts), "loaded-pieces")
-        headers = pieces.select("tbl", "position")
-
-        def records(rows: DataFrame) -> DataFrame:
-            return rows.where("NOT blank").join(headers, ["tbl", "position"], "left_anti")
-
-        def with_paths(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("piece", landing.relative("url")).withColumn("file_path", file_of("piece"))
-
-        additions = {
-            raw_table(name): records(rows).where("reject_reason IS NULL").select(TABLES[name].columns)
-            for name, rows in parsed.items()
+        counted = _count_records(verdicts).withColumn("piece", landing.relative("url"))
+        new = counted.join(draft[LOAD_HISTORY.name], "piece", "left_anti").withColumn("file_path", file_of("piece"))
+        pieces = materialize(new, "loaded-pieces")
+
+        def records(rows: DataFrame, condition: str, spec: TableSpec) -> DataFrame:
+            placed = rows.join(pieces.select("url", "file_path", "header"), "url")
+            return placed.where(f"NOT blank AND NOT position <=> header AND {condition}").select(spec.columns)
+
+        good = {raw_table(name): records(rows, "reject_reason IS NULL", TABLES[name]) for name, rows in parsed.items()}
+        bookkeeping = {
+            LOAD_REJECTS.name: records(verdicts, "reject_reason IS NOT NULL", LOAD_REJECTS),
+            LOAD_HISTORY.name: pieces.select(LOAD_HISTORY.columns),
         }
-        additions[LOAD_REJECTS.name] = with_paths(records(verdicts).where("reject_reason IS NOT NULL")).select(LOAD_REJECTS.columns)
-        additions[LOAD_HISTORY.name] = with_paths(pieces).select(LOAD_HISTORY.columns)
-        for_each_table(additions, draft.append)
+        for_each_table(good | bookkeeping, draft.append)
 
 
 def load_report(history: DataFrame) -> DataFrame:
@@ -123,7 +121,7 @@ def _parse(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _count_records(verdicts: DataFrame) -> DataFrame:
-    """Per piece, the ``position`` of its header, if it has one, and the counts of its other non-empty lines."""
+    """Per piece, the position of its ``header``, if it has one, and the counts of its other non-empty lines."""
     lines = verdicts.selectExpr("*", "int(NOT blank) AS record", "int(NOT blank AND reject_reason IS NULL) AS good")
     counted = lines.groupBy("tbl", "url").agg(
         F.sum("record").alias("records"),
@@ -133,13 +131,13 @@ def _count_records(verdicts: DataFrame) -> DataFrame:
         F.expr("min(if(block_start = 0 AND good = 1, position, NULL)) AS first_good"),
     )
     return (
-        counted.withColumn("position", F.when(volume_of("url").cast("int") == 0, F.col("first_line")))
+        counted.withColumn("header", F.when(volume_of("url").cast("int") == 0, F.col("first_line")))
         .selectExpr(
             "tbl",
             "url",
-            "position",
-            "records - if(first_record = position, 1, 0) AS n_records",
-            "good - if(first_good = position, 1, 0) AS n_loaded",
+            "header",
+            "records - if(first_record = header, 1, 0) AS n_records",
+            "good - if(first_good = header, 1, 0) AS n_loaded",
         )
         .withColumn("n_rejected", F.expr("n_records - n_loaded"))
     )

@@ -42,8 +42,7 @@ def build_layers(draft: Draft, market: DataFrame, expert: DataFrame, scoring: Sc
 
 def stored_scoring(mart: Snapshot) -> ScoreConfig:
     """The settings of the last rebuild. A refresh must use the same, or its dates would not compare."""
-    settings = mart.notes["scoring"]
-    return ScoreConfig(**{**settings, "weights": tuple(settings["weights"])})
+    return ScoreConfig(**mart.notes["scoring"])
 
 
 def publish_views(mart: Tables, inputs: Tables, sizing: SizingConfig = DEFAULT_SIZING) -> dict[str, DataFrame]:

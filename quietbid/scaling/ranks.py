@@ -102,12 +102,15 @@ def _pick_bounds(
         if name in few_valued:
             return F.sort_array(F.collect_set(name))
         candidates = F.sort_array(F.collect_list(F.when(F.col("_candidate"), F.col(name))))
-        return F.array_distinct(F.filter(candidates, lambda _, index: index % _CANDIDATES_PER_BOUND == 0))
+        return F.filter(candidates, lambda _, index: index % _CANDIDATES_PER_BOUND == 0)
 
+    # Repeats are found by comparing, as the search does: array_distinct would keep both 0.0 and -0.0.
+    strictly_rising = {name: F.expr(f"filter(`{name}`, (b, i) -> i = 0 OR b > get(`{name}`, i - 1))") for name in names}
     return (
         rows.withColumn("_candidate", F.rand(_SEED) < _CANDIDATES_PER_BOUND / range_rows)
         .groupBy(groups)
         .agg(F.count("*").alias(GROUP_ROWS), *(bounds(name).alias(name) for name in names))
+        .withColumns(strictly_rising)
     )
 
 

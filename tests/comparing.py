@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from pathlib import Path
 
@@ -27,8 +26,7 @@ def expected_table(name: str, data_dir: str) -> pa.Table:
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, with timestamps in UTC and without a zone."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
-    return list(zip(*(column.to_pylist() for column in columns), strict=True))
+    return list(zip(*map(_values, table.columns), strict=True))
 
 
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
@@ -47,9 +45,10 @@ def assert_matches_plain_sql(result: DataFrame, name: str, data_dir: str, ordere
     assert_same_rows(actual, expected, ordered)
 
 
-def day(number: int) -> dt.date:
-    """Day 1 is 1 March 2024."""
-    return dt.date(2024, 2, 29) + dt.timedelta(number)
+def _values(column: pa.ChunkedArray) -> list:
+    if pa.types.is_timestamp(column.type):
+        return column.cast(pa.timestamp("us")).to_numpy().tolist()
+    return column.to_numpy().tolist() if pa.types.is_date(column.type) else column.to_pylist()
 
 
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
