@@ -109,14 +109,14 @@ class Run:
 
     def stream(self) -> None:
         """Run a continuous job on the files that arrive in an inbox or the landing area."""
-        warehouse, every = self.warehouse, self.args.every
+        inbox, warehouse, every = self._inbox, self.warehouse, self.args.every
         start = {
             "load": lambda: staged_files.stream_staged_load(self.landing, warehouse, every),
-            "prices": lambda: prices.stream_price_upsert(self._inbox(), warehouse, every),
-            "features": lambda: prices.stream_price_features(self._inbox(), warehouse, every),
-            "quality": lambda: prices.stream_feed_quality(self._inbox(), warehouse, every),
-            "brokers": lambda: brokers.stream_broker_day_agg(self._inbox(), self.inputs["brokers"], warehouse, every),
-            "alerts": lambda: alerts.stream_watchlist_alerts(self._inbox(), self.inputs["expert_scores"], warehouse, every),
+            "prices": lambda: prices.stream_price_upsert(inbox(), warehouse, every),
+            "features": lambda: prices.stream_price_features(inbox(), warehouse, every),
+            "quality": lambda: prices.stream_feed_quality(inbox(), warehouse, every),
+            "brokers": lambda: brokers.stream_broker_day_agg(inbox(), self.inputs["brokers"], warehouse, every),
+            "alerts": lambda: alerts.stream_watchlist_alerts(inbox(), self.inputs["expert_scores"], warehouse, every),
         }
         start[self.args.job]().awaitTermination()
 
@@ -135,12 +135,13 @@ class Run:
 
     def metrics(self) -> DataFrame:
         """Aggregate a view's declared measures by its declared dimensions."""
-        args = self.args
-        return metrics.metric_query(self._views()[args.view], metrics.MODELS[args.view], args.measures, args.by, args.where)
+        view, model = self._views()[self.args.view], metrics.MODELS[self.args.view]
+        return metrics.metric_query(view, model, self.args.measures, self.args.by, self.args.where)
 
     def lookup(self) -> DataFrame:
         """Look tickers up in the score history."""
-        requests = small_table(self.spark, list(enumerate(self.args.tickers, 1)), "request_id bigint, ticker_text string")
+        numbered = list(enumerate(self.args.tickers, 1))
+        requests = small_table(self.spark, numbered, "request_id bigint, ticker_text string")
         return lookup.ticker_lookup(requests, self.warehouse["score_history"]).orderBy("request_id")
 
     def explain(self) -> DataFrame:
@@ -167,7 +168,8 @@ class Run:
         return signal_mart.publish_views(self.warehouse.snapshot(), self.inputs, self.sizing)
 
     def _inbox(self) -> DataFrame:
-        return watch_folder(self.spark, self._required("inbox"), BROKER_SUMMARY if self.args.job == "brokers" else PRICE_FEED)
+        spec = BROKER_SUMMARY if self.args.job == "brokers" else PRICE_FEED
+        return watch_folder(self.spark, self._required("inbox"), spec)
 
     def _required(self, option: str) -> str:
         return getattr(self.args, option) or sys.exit(f"quietbid: this command needs --{option}")

@@ -39,7 +39,7 @@ def broker_league_table(net: DataFrame, broker_days: DataFrame) -> DataFrame:
             *(sum_or_zero(F.col(name).cast(AMOUNT)).alias(name) for name in ("gross_value", "net_value")),
         )
     )
-    led = broker_days.groupBy(month, F.col("top_buyer_code").alias("broker_code")).agg(F.count("*").alias("n_top_buyer_days"))
+    led = broker_days.groupBy(month, "top_buyer_code").count().toDF("month_start", "broker_code", "n_top_buyer_days")
     shares = with_share(traded, ["month_start"], "gross_value", "market_share")
     return shares.join(led, ["month_start", "broker_code"], "left").fillna({"n_top_buyer_days": 0})
 
@@ -47,8 +47,8 @@ def broker_league_table(net: DataFrame, broker_days: DataFrame) -> DataFrame:
 def broker_follow_edge(net: DataFrame, features: DataFrame) -> DataFrame:
     """What prices did in the 20 rows after each broker's net buying, to tell informed brokers from the rest."""
     outcomes = observations(features.withColumns(forward_returns([MONTH_ROWS])))
-    followed = net_buying_days(net).join(outcomes, TICKER_DAY).selectExpr("broker_code", "double(net_value) AS stake", OUTCOME)
-    weighted = F.expr(f"sum(stake * {OUTCOME}) / sum(stake) AS weighted_{OUTCOME}")
+    followed = net_buying_days(net).join(outcomes, TICKER_DAY).select("broker_code", "net_value", OUTCOME)
+    weighted = F.expr(f"sum(net_value * {OUTCOME}) / sum(double(net_value)) AS weighted_{OUTCOME}")
     tallied = aggregate_with_median(followed, ["broker_code"], OUTCOME, f"med_{OUTCOME}", *tally(), weighted)
     return edge_from_tally(tallied).selectExpr(
         "broker_code", "n_obs", "win_rate", f"avg_ret AS avg_{OUTCOME}", f"weighted_{OUTCOME}", f"med_{OUTCOME}"
@@ -87,7 +87,8 @@ def broker_inventory_cost(summary: DataFrame) -> DataFrame:
         .where("held_lots > 0 AND change > 0 AND trade_date >= held_since")
     )
 
-    later_purchases = Window.partitionBy(_POSITION).orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    newest_first = Window.partitionBy(_POSITION).orderBy(F.desc("trade_date"))
+    later_purchases = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     dilution = F.coalesce(F.product(F.expr("(held - change) / held")).over(later_purchases), F.lit(1.0))
     return (
         purchases.withColumn("cost_share", F.expr("share_price * (change / held)") * dilution)

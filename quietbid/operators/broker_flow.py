@@ -18,6 +18,7 @@ from quietbid.operators.edge import KELLY_INPUTS, label_edge
 from quietbid.operators.features import forward_returns, price_features, price_panel, trailing_returns
 from quietbid.operators.scoring import Factor, rank_and_label
 from quietbid.operators.sizing import kelly_full, size_latest
+from quietbid.scaling.joins import look_up
 from quietbid.schemas import TICKER_DAY
 
 PERSISTENCE_DAYS = 28
@@ -58,7 +59,8 @@ _ADDITIVE = ("gross_value", "total_net_buy", "foreign_net_value", "squared_net_b
 
 def broker_net(summary: DataFrame, brokers: DataFrame) -> DataFrame:
     """Every broker row's net and gross value. A broker counts as domestic unless it is listed as foreign."""
-    return summary.join(brokers.select("broker_code", "is_foreign"), "broker_code", "left").selectExpr(
+    flagged = look_up(summary, brokers.select("broker_code", "is_foreign"), "broker_code", spread_by=TICKER_DAY)
+    return flagged.selectExpr(
         *TICKER_DAY,
         "broker_code",
         "is_foreign <=> true AS is_foreign",
@@ -95,7 +97,8 @@ def merge_flow_sums(first: DataFrame, second: DataFrame) -> DataFrame:
     """The :func:`flow_sums` of two sets of rows together."""
     columns = [*TICKER_DAY, *_ADDITIVE, "leader"]
     both = first.select(columns).union(second.select(columns))
-    return both.groupBy(TICKER_DAY).agg(*(F.sum(name).alias(name) for name in _ADDITIVE), F.min("leader").alias("leader"))
+    totals = (F.sum(name).alias(name) for name in _ADDITIVE)
+    return both.groupBy(TICKER_DAY).agg(*totals, F.min("leader").alias("leader"))
 
 
 def broker_day_totals() -> dict[str, Column]:

@@ -29,7 +29,8 @@ def traded_value() -> Column:
 
 def current_bars(feed: DataFrame) -> DataFrame:
     """The current bar of each ticker and day in the price feed, with the write that set it."""
-    return newest_versions(feed.drop("stored_value")).withColumn("value_idr", traded_value()).select(VERSIONED_BAR_COLUMNS)
+    newest = newest_versions(feed.drop("stored_value"))
+    return newest.withColumn("value_idr", traded_value()).select(VERSIONED_BAR_COLUMNS)
 
 
 def extract_market_data(feed: DataFrame, since: dt.date = HISTORY_START) -> DataFrame:

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietbid.scaling.joins import salted_lookup
+from quietbid.scaling.joins import look_up
 from quietbid.scaling.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def ticker_lookup(requests: DataFrame, scores: DataFrame) -> DataFrame:
         F.count("*").alias("history_rows"),
         F.min("trade_date").alias("first_scored"),
     )
-    answered = salted_lookup(requests.select("request_id", asked_ticker()), known, "asked_ticker", spread_by="request_id")
+    answered = look_up(requests.select("request_id", asked_ticker()), known, "asked_ticker", spread_by=["request_id"])
     return answered.selectExpr(
         "request_id",
         "asked_ticker",

@@ -82,7 +82,9 @@ def settle_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Rows differ exactly when their least and greatest differ, so one aggregate finds out.
     """
     row = F.struct(*(name for name in rows.columns if name not in key))
-    extremes = rows.groupBy(*key).agg(F.min(row).alias("least"), F.max(row).alias("greatest"), F.count("*").alias("n_rows"))
+    extremes = rows.groupBy(*key).agg(
+        F.min(row).alias("least"), F.max(row).alias("greatest"), F.count("*").alias("n_rows")
+    )
     return extremes.selectExpr(*key, "least.*", "n_rows", "NOT least <=> greatest AS conflict")
 
 

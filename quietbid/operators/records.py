@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +16,16 @@ def split_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
     A line with broken quotes or the wrong number of fields gets nulls and a ``reject_reason``.
     """
-    expected = len(spec.fields)
-    reason = F.expr(
-        f"""CASE WHEN _fields IS NULL THEN 'broken quoting'
-                 WHEN size(_fields) <> {expected} THEN concat('expected {expected} fields, found ', size(_fields)) END"""
-    )
-    split = lines.withColumn("_fields", split_fields(F.col("line_text"))).withColumn("reject_reason", reason)
-    fields = {name: F.expr(f"if(reject_reason IS NULL, get(_fields, {i}), NULL)") for i, name in enumerate(spec.columns)}
+    expected, found = len(spec.fields), F.size("_fields")
+    miscounted = F.format_string(f"expected {expected} fields, found %d", found)
+    reason = F.when(F.col("_fields").isNull(), "broken quoting").when(found != expected, miscounted)
+    fields = (f"if(reject_reason IS NULL, get(_fields, {i}), NULL) AS {name}" for i, name in enumerate(spec.columns))
     return (
-        split.withColumns(fields)
-        .withColumns({name: unquote(name) for name in fields})
-        .withColumns({name: null_if_token(name) for name in fields})
-        .drop("_fields")
+        lines.withColumn("_fields", split_fields(F.col("line_text")))
+        .withColumn("reject_reason", reason)
+        .selectExpr("* EXCEPT (_fields)", *fields)
+        .withColumns({name: unquote(name) for name in spec.columns})
+        .withColumns({name: null_if_token(name) for name in spec.columns})
     )
 
 
@@ -36,11 +34,15 @@ def conform_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     A reason that a row already has is kept. A column that is absent altogether takes its default.
     """
-    absent = {field.name: F.lit(field.default).cast("string") for field in spec.fields if field.name not in rows.columns}
-    earlier = [F.col("reject_reason")] if "reject_reason" in rows.columns else []
-    typed = rows.withColumns(absent).withColumns({_typed(f): strict_cast(f.name, f.type) for f in spec.fields})
-    judged = typed.withColumn("reject_reason", F.coalesce(*earlier, _first_broken_rule(spec.fields)))
-    return judged.withColumns({f.name: F.col(_typed(f)) for f in spec.fields}).drop(*map(_typed, spec.fields))
+    defaults = {field.name: field.default for field in spec.fields} | {"reject_reason": None}
+    absent = {name: F.lit(default).cast("string") for name, default in defaults.items() if name not in rows.columns}
+    return (
+        rows.withColumns(absent)
+        .withColumns({_typed(field): strict_cast(field.name, field.type) for field in spec.fields})
+        .withColumn("reject_reason", F.coalesce("reject_reason", _first_broken_rule(spec.fields)))
+        .withColumns({field.name: F.col(_typed(field)) for field in spec.fields})
+        .drop(*map(_typed, spec.fields))
+    )
 
 
 def parse_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -49,16 +51,18 @@ def parse_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _first_broken_rule(fields: Sequence[Field]) -> Column:
-    rules = []
-    for field in fields:
-        if field.required:
-            rules.append((f"{field.name} IS NULL", f"{field.name} is missing"))
-        if field.max_length:
-            rules.append((f"length({field.name}) > {field.max_length}", f"{field.name} is over {field.max_length} characters"))
-        if field.type != TEXT:
-            unreadable = f"{field.name} IS NOT NULL AND {_typed(field)} IS NULL"
-            rules.append((unreadable, f"{field.name} is not a valid {field.type.simpleString()}"))
-    return F.coalesce(*(F.when(F.expr(broken), reason) for broken, reason in rules))
+    cases = (f"WHEN {broken} THEN '{field.name} {fault}'" for field in fields for broken, fault in _rules(field))
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _rules(field: Field) -> Iterator[tuple[str, str]]:
+    """The SQL conditions under which a field is unacceptable, each with what to say about it."""
+    if field.required:
+        yield f"{field.name} IS NULL", "is missing"
+    if field.max_length:
+        yield f"length({field.name}) > {field.max_length}", f"is over {field.max_length} characters"
+    if field.type != TEXT:
+        yield f"{field.name} IS NOT NULL AND {_typed(field)} IS NULL", f"is not a valid {field.type.simpleString()}"
 
 
 def _typed(field: Field) -> str:

@@ -114,7 +114,9 @@ def signal_label(blended: DataFrame, config: ScoreConfig = DEFAULT_SCORING) -> D
     return blended.withColumn("signal_label", label_of(F.col("raw_score"), config))
 
 
-def rank_and_label(universe: DataFrame, factors: Sequence[Factor], config: ScoreConfig, columns: Sequence[str]) -> DataFrame:
+def rank_and_label(
+    universe: DataFrame, factors: Sequence[Factor], config: ScoreConfig, columns: Sequence[str]
+) -> DataFrame:
     """Score a universe and return ``columns``. Nothing else is carried through the ranking."""
     needed = {*TICKER_DAY, *columns, *(factor.column for factor in factors)}
     ranked = cross_sectional_ranks(universe.select([name for name in universe.columns if name in needed]), factors)

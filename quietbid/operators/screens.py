@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietbid.config import ACCUMULATION, DISTRIBUTION, HIGH_LIQUIDITY, OK, STEALTH_ACCUMULATION
-from quietbid.functions.numeric import stable_mean
+from quietbid.functions.numeric import stable_mean, stable_sum
 
 SCREEN_ROWS = 20
 
@@ -44,7 +44,9 @@ def stealth_accumulation_screen(watchlist: DataFrame, limit: int = SCREEN_ROWS)
     )
 
 
-def strict_stealth_screen(watchlist: DataFrame, min_value: float = HIGH_LIQUIDITY, limit: int = SCREEN_ROWS) -> DataFrame:
+def strict_stealth_screen(
+    watchlist: DataFrame, min_value: float = HIGH_LIQUIDITY, limit: int = SCREEN_ROWS
+) -> DataFrame:
     """Highly liquid tickers in stealth accumulation. There is no fallback, so it may be empty."""
     return (
         _labelled(watchlist, STEALTH_ACCUMULATION)
@@ -118,7 +120,7 @@ def quiet_liquid_watchlist(
 def sizing_with_real_edge(sizing: DataFrame, limit: int = SCREEN_ROWS) -> DataFrame:
     """The largest weights that carry no caveat. It is empty when no label has a positive edge."""
     return (
-        sizing.where((F.col("sizing_caveat") == OK) & (F.col("suggested_weight") > 0))
+        _without_caveat(sizing)
         .select(
             "ticker",
             "signal_label",
@@ -148,10 +150,21 @@ def edge_disclosure(sizing: DataFrame) -> DataFrame:
     )
 
 
+def sector_exposure(sizing: DataFrame, issuers: DataFrame) -> DataFrame:
+    """What the weights without a caveat add up to in each sector. The cap is per ticker, so a sector has none."""
+    held = _without_caveat(sizing).join(issuers.select("ticker", "sector"), "ticker", "left")
+    total = stable_sum(F.col("suggested_weight")).alias("total_weight")
+    return held.groupBy("sector").agg(F.count("*").alias("n_positions"), total)
+
+
 def best_scored(rows: DataFrame, limit: int) -> DataFrame:
     """The tickers with the highest scores."""
     return rows.orderBy(best_first()).limit(limit)
 
 
+def _without_caveat(sizing: DataFrame) -> DataFrame:
+    return sizing.where((F.col("sizing_caveat") == OK) & (F.col("suggested_weight") > 0))
+
+
 def _labelled(watchlist: DataFrame, *labels: str) -> DataFrame:
     return watchlist.where(F.col("signal_label").isin(*labels))

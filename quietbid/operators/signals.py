@@ -34,7 +34,7 @@ _SMOOTHED_NAMES = {
 
 
 def attach_factor_scores(prices: DataFrame, expert: DataFrame) -> DataFrame:
-    """One row per priced day with its factor scores, or nulls, and ``net_accum_day``: 1 if buying outweighed selling."""
+    """Each priced day with its factor scores, or nulls, and ``net_accum_day``: 1 if buying outweighed selling."""
     scored = attach(prices, expert.select(*TICKER_DAY, *_SMOOTHED_NAMES))
     return scored.withColumn("net_accum_day", F.expr("if(accumulation_score > distribution_score, 1, 0)"))
 

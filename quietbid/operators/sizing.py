@@ -22,8 +22,8 @@ def kelly_fraction(edge: DataFrame) -> DataFrame:
 
     Both are null without wins, without losses, or with a mean loss of 0.
     """
-    with_payoff = edge.withColumn("payoff_ratio", F.try_divide("avg_win", "avg_loss"))
-    return with_payoff.withColumn("kelly_raw", F.expr("try_divide(payoff_ratio * win_rate - (1 - win_rate), payoff_ratio)"))
+    b, p = F.try_divide("avg_win", "avg_loss"), F.col("win_rate")
+    return edge.withColumns({"payoff_ratio": b, "kelly_raw": F.try_divide(b * p - (1 - p), b)})
 
 
 def kelly_full() -> Column:

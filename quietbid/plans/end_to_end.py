@@ -14,7 +14,10 @@ from quietbid.sources.warehouse import Warehouse
 
 
 def staged_files_to_views(
-    landing: LandingArea, warehouse: Warehouse, scoring: ScoreConfig = DEFAULT_SCORING, sizing: SizingConfig = DEFAULT_SIZING
+    landing: LandingArea,
+    warehouse: Warehouse,
+    scoring: ScoreConfig = DEFAULT_SCORING,
+    sizing: SizingConfig = DEFAULT_SIZING,
 ) -> DataFrame:
     """Load what is new, report on its quality, set conflicting keys aside, rebuild the mart and publish it."""
     load_staged_files(landing, warehouse)

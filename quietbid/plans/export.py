@@ -14,7 +14,7 @@ from quietbid.operators import extracts
 from quietbid.operators.merges import merge_issuer_dimension
 from quietbid.operators.panels import stack
 from quietbid.operators.quality import profile
-from quietbid.scaling.scratch import materialize
+from quietbid.scaling.scratch import rereadable
 from quietbid.scaling.together import for_each_table
 from quietbid.sources.landing import LandingArea, file_of, volume_of, write_comma_dataset
 from quietbid.sources.tables import Tables
@@ -42,8 +42,8 @@ def export_source_tables(
         "stock_scores": extracts.extract_stock_scores(source["stock_scores"], since),
         "issuers": issuers.drop("merge_action"),
     }
-    # A live source keeps changing, so the files and their totals must come from a single read of it.
-    datasets = for_each_table(extracted, lambda name, rows: materialize(rows, name))
+    # A database keeps changing, so the files and their totals must come from a single read of it.
+    datasets = for_each_table(extracted, lambda name, rows: rereadable(rows, name))
     with landing.delivery(delivery) as url:
         for_each_table(datasets, lambda name, rows: write_comma_dataset(rows, f"{url}/{name}.csv"))
     return stack(profile(name, rows, _control_total(name)) for name, rows in datasets.items())
@@ -55,7 +55,7 @@ def convert_tsv_exports(landing: LandingArea) -> DataFrame:
     Each block of an export becomes one volume of its comma file, so lines keep their order without a shuffle.
     """
     exports = landing.pieces().where(file_of("piece").rlike(r"\Aexport/[^/]+/[^/]*\.tsv\z"))
-    lines = landing.read_lines([row.piece for row in exports.toLocalIterator()])
+    lines = landing.read_lines([row.piece for row in exports.collect()])
     converted = lines.withColumn("piece", landing.relative("url")).select(
         F.regexp_replace(file_of("piece"), r"\.tsv\z", ".csv").alias("file_path"),
         F.concat(volume_of("piece"), F.lpad("block_start", 19, "0")).alias("volume"),

@@ -32,9 +32,12 @@ def quality_gate(loaded: Tables, warehouse: Warehouse) -> DataFrame:
                 "ohlc_violations": quality.ohlc_violations(market),
             }
         )
-    profile = reports["table_profile"]
+
+    def rows_of(table: str) -> Column:
+        return reports["table_profile"].where(F.col("tbl") == table).select("n_rows").scalar()
+
     return reports["factor_coverage"].select(
-        *(profile.where(F.col("tbl") == tbl).select("n_rows").scalar().alias(name) for tbl, name in _ROW_COUNTS.items()),
+        *(rows_of(table).alias(name) for table, name in _ROW_COUNTS.items()),
         _rows_in(reports["orphan_tickers"]).alias("n_orphan_tickers"),
         "price_ticker_days",
         "expert_score_ticker_days",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quietbid.operators.merges import settle_keys
 from quietbid.operators.panels import stack
 from quietbid.operators.records import parse_records
+from quietbid.scaling.joins import broadcast_if_small
 from quietbid.scaling.scratch import cached, materialize
 from quietbid.scaling.together import for_each_table
 from quietbid.schemas import LOAD_HISTORY, LOAD_REJECTS, STAGED_TABLES, TABLES, TICKER_DAY, TableSpec
@@ -48,7 +49,7 @@ def load_staged_files(
     with warehouse.update() as draft:
         create_tables(draft, specs)
     staged = staged_pieces(landing, specs, folder).join(warehouse[LOAD_HISTORY.name], "piece", "left_anti")
-    for step in batched(staged.orderBy("piece").toLocalIterator(), PIECES_PER_STEP):
+    for step in batched(sorted(staged.collect()), PIECES_PER_STEP):
         names = {row.tbl for row in step}
         lines = {name: landing.read_lines([row.piece for row in step if row.tbl == name]) for name in names}
         with warehouse.update() as draft:
@@ -77,7 +78,7 @@ def load_lines(draft: Draft, landing: LandingArea, lines: Mapping[str, DataFrame
         pieces = materialize(new, "loaded-pieces")
 
         def records(rows: DataFrame, condition: str, spec: TableSpec) -> DataFrame:
-            placed = rows.join(pieces.select("url", "file_path", "header"), "url")
+            placed = rows.join(broadcast_if_small(pieces.select("url", "file_path", "header")), "url")
             return placed.where(f"NOT blank AND NOT position <=> header AND {condition}").select(spec.columns)
 
         good = {raw_table(name): records(rows, "reject_reason IS NULL", TABLES[name]) for name, rows in parsed.items()}

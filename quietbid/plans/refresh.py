@@ -17,7 +17,7 @@ from quietbid.functions.dates import on_dates
 from quietbid.functions.frames import MONTH_ROWS, ticker_history
 from quietbid.operators.edge import signal_edge
 from quietbid.operators.merges import score_changes
-from quietbid.operators.panels import trade_dates
+from quietbid.operators.panels import stack, trade_dates
 from quietbid.operators.scoring import score_history
 from quietbid.operators.signals import with_signals
 from quietbid.plans.signal_mart import PANEL_COLUMNS, PANEL_LAYERS, build_layers, stored_scoring
@@ -28,7 +28,9 @@ from quietbid.schemas import TICKER_DAY
 from quietbid.sources.warehouse import Draft, Warehouse
 
 
-def store_baseline(warehouse: Warehouse, market: DataFrame, expert: DataFrame, scoring: ScoreConfig = DEFAULT_SCORING) -> None:
+def store_baseline(
+    warehouse: Warehouse, market: DataFrame, expert: DataFrame, scoring: ScoreConfig = DEFAULT_SCORING
+) -> None:
     """Store the prices and the mart built from them, as the state that refreshes start from."""
     with warehouse.update() as draft:
         build_layers(draft, store_prices(draft, market), expert, scoring)
@@ -41,13 +43,15 @@ def incremental_score_refresh(warehouse: Warehouse, bars: DataFrame, expert: Dat
     """
     with warehouse.update() as draft:
         before = draft["score_history"]
-        rescored = on_dates(apply_bars(draft, bars, expert))
+        dates = apply_bars(draft, bars, expert)
         after = draft["score_history"]
-    return score_changes(before.where(rescored), after.where(rescored))
+        if dates:
+            draft.replace("signal_edge", signal_edge(after))
+    return score_changes(before.where(on_dates(dates)), after.where(on_dates(dates)))
 
 
 def apply_bars(draft: Draft, bars: DataFrame, expert: DataFrame) -> list[dt.date]:
-    """Carry ``bars`` through prices, features, signals, scores and edge; return the dates that were rescored."""
+    """Carry ``bars`` through the stored prices, features, signals and scores; return the dates that were rescored."""
     changes = merge_prices(draft, bars)
     reached = materialize(_rows_within_reach(changes, draft["market_data"], expert), "reached-rows")
     dates = trade_dates(reached)
@@ -55,14 +59,14 @@ def apply_bars(draft: Draft, bars: DataFrame, expert: DataFrame) -> list[dt.date
         layers = {name: reached.select(columns) for name, columns in PANEL_LAYERS.items()}
         for_each_table(layers, lambda name, rows: merge_into(draft, name, rows, dates))
         scores = score_history(draft["sig_accumulation"].where(on_dates(dates)), stored_scoring(draft))
-        draft.replace("signal_edge", signal_edge(draft.replace_dates("score_history", scores, dates)))
+        draft.replace_dates("score_history", scores, dates)
     return dates
 
 
 def _rows_within_reach(changes: DataFrame, prices: DataFrame, expert: DataFrame) -> DataFrame:
+    """The changed bars join their tickers' prices as flagged copies, and leave the flag behind when copies merge."""
     tickers = changes.select("ticker").distinct()
-    flags = changes.select(*TICKER_DAY, F.lit(True).alias("changed"))
-    flagged = prices.join(tickers, "ticker", "left_semi").join(flags, TICKER_DAY, "left")
+    flagged = stack([prices.join(tickers, "ticker", "left_semi"), changes.selectExpr(*TICKER_DAY, "true AS changed")])
     panel = with_signals(flagged, expert.join(tickers, "ticker", "left_semi"))
     nearby = F.count("changed").over(ticker_history().rowsBetween(-MONTH_ROWS, MONTH_ROWS))
     return panel.withColumn("changes_nearby", nearby).where("changes_nearby > 0").select(PANEL_COLUMNS)

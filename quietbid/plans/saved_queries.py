@@ -39,7 +39,9 @@ SAVED_QUERIES = {
     "sizing_with_real_edge": SavedQuery(
         "position_sizing", screens.sizing_with_real_edge, screens.heaviest_first, figure="suggested_weight"
     ),
-    "distribution_warning": SavedQuery("watchlist", partial(screens.distribution_warning, limit=10), screens.weakest_first),
+    "distribution_warning": SavedQuery(
+        "watchlist", partial(screens.distribution_warning, limit=10), screens.weakest_first
+    ),
     "edge_disclosure": SavedQuery(
         "position_sizing",
         screens.edge_disclosure,
@@ -58,10 +60,13 @@ class SavedQueryRun:
     empty: list[str]
 
 
-def run_saved_queries(views: Tables, warehouse: Warehouse, names: Sequence[str] = tuple(SAVED_QUERIES)) -> SavedQueryRun:
+def run_saved_queries(
+    views: Tables, warehouse: Warehouse, names: Sequence[str] = tuple(SAVED_QUERIES)
+) -> SavedQueryRun:
     """Run saved queries by name against one state of the views, storing each answer as ``answer_<name>``."""
     queries = {name: SAVED_QUERIES[name] for name in names}
-    frozen = for_each_table({query.view: views[query.view] for query in queries.values()}, lambda name, rows: materialize(rows, name))
+    needed = {query.view: views[query.view] for query in queries.values()}
+    frozen = for_each_table(needed, lambda name, rows: materialize(rows, name))
     asked = {name: _numbered(query.ask(frozen[query.view]), query) for name, query in queries.items()}
     with warehouse.update() as draft:
         answers = for_each_table(asked, lambda name, rows: draft.replace(f"answer_{name}", rows))
@@ -69,11 +74,12 @@ def run_saved_queries(views: Tables, warehouse: Warehouse, names: Sequence[str]
     empty = [name for name, is_empty in for_each_table(answers, lambda _, rows: rows.isEmpty()).items() if is_empty]
     if empty:
         _log.warning("saved queries without an answer: %s", ", ".join(empty))
-    lines = (
-        answers[name].selectExpr(f"'{name}' AS query_name", "row_no", f"{query.subject} AS subject", f"double({query.figure}) AS figure")
-        for name, query in queries.items()
-    )
-    return SavedQueryRun(stack(lines), empty)
+    return SavedQueryRun(stack(_summary(name, answers[name], query) for name, query in queries.items()), empty)
+
+
+def _summary(name: str, answer: DataFrame, query: SavedQuery) -> DataFrame:
+    subject, figure = F.expr(query.subject).alias("subject"), F.col(query.figure).cast("double").alias("figure")
+    return answer.select(F.lit(name).alias("query_name"), "row_no", subject, figure)
 
 
 def _numbered(answer: DataFrame, query: SavedQuery) -> DataFrame:

@@ -12,7 +12,7 @@ from quietbid.functions.dates import on_dates
 from quietbid.operators import merges
 from quietbid.operators.extracts import extract_active_issuers
 from quietbid.operators.panels import trade_dates, without_copies
-from quietbid.scaling.scratch import materialize
+from quietbid.scaling.scratch import materialize, rereadable
 from quietbid.schemas import TICKER_DAY
 from quietbid.sources.warehouse import Draft, Warehouse
 
@@ -43,7 +43,7 @@ def store_prices(draft: Draft, market: DataFrame) -> DataFrame:
 
 def merge_prices(draft: Draft, bars: DataFrame) -> DataFrame:
     """Merge ``bars`` into the stored prices; return those that changed anything, with their ``merge_action``."""
-    bars = materialize(bars, "arrived-bars")
+    bars = rereadable(bars, "arrived-bars")
     same_days = draft["market_data"].where(on_dates(trade_dates(bars)))
     changes = materialize(merges.changed_bars(same_days, bars), "changed-bars")
     merge_into(draft, "market_data", changes.drop("merge_action"), trade_dates(changes))

@@ -63,6 +63,11 @@ def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trading_gaps(Inputs(spark, data_dir)["market_data"])
 
 
+def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting price jumps that look like unadjusted splits."""
+    return quality.suspected_splits(Inputs(spark, data_dir)["market_data"])
+
+
 def stale_watchlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchlist entries whose signal is older than the last market day."""
     inputs = Inputs(spark, data_dir)

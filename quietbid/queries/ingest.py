@@ -66,6 +66,16 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[LOAD_REJECTS.name]
 
 
+def staged_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all staged files, and list the keys that are set aside because their records disagree."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.empty_warehouse()
+    load.load_staged_files(inputs.landing_area("stage/%"), warehouse)
+    with warehouse.update() as draft:
+        load.settle_tables(draft)
+    return warehouse["key_conflicts"]
+
+
 def load_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged price files, and give the typed table."""
     return _load_table(Inputs(spark, data_dir), MARKET_DATA)

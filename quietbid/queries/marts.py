@@ -56,6 +56,6 @@ def staged_files_to_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart, apply the price feed to it, and list the published scores that changed."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.empty_warehouse()
-    refresh.store_baseline(warehouse, inputs["market_data"], inputs["expert_scores"])
-    return refresh.incremental_score_refresh(warehouse, extract_market_data(inputs["price_feed"]), inputs["expert_scores"])
+    warehouse, expert = inputs.empty_warehouse(), inputs["expert_scores"]
+    refresh.store_baseline(warehouse, inputs["market_data"], expert)
+    return refresh.incremental_score_refresh(warehouse, extract_market_data(inputs["price_feed"]), expert)

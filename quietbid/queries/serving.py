@@ -62,6 +62,12 @@ def edge_disclosure(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.edge_disclosure(position_sizing(spark, data_dir))
 
 
+def sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights without a caveat, added up by sector."""
+    inputs = Inputs(spark, data_dir)
+    return screens.sector_exposure(inputs.position_sizing(), inputs["issuers"])
+
+
 def watchlist_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist's measures by sector and label."""
     return metrics.metric_query(watchlist(spark, data_dir), metrics.WATCHLIST, by=["sector", "signal_label"])

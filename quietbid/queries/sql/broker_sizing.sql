@@ -7,5 +7,6 @@ SELECT ticker, bandar_score, signal_label, top_buyer_code, n_obs,
 FROM (
     SELECT *, win_rate AS p, CASE WHEN avg_loss > 0 THEN avg_win / avg_loss END AS b, greatest(p - (1 - p) / b, 0) AS f,
         (n_obs < 100)::INT + ((vol_20d > 0.05) IS TRUE)::INT AS haircuts
-    FROM (SELECT DISTINCT ON (ticker) * FROM broker_score ORDER BY trade_date DESC) JOIN broker_signal_edge USING (signal_label)
+    FROM (SELECT DISTINCT ON (ticker) * FROM broker_score ORDER BY trade_date DESC)
+    JOIN broker_signal_edge USING (signal_label)
 )

@@ -1,3 +1,4 @@
 -- uses: price_frames
-SELECT ticker, trade_date, close_price, volume_shares, value_idr, COLUMNS('close_lag'), avg_value_20d, vol_20d, COLUMNS('close_fwd')
+SELECT ticker, trade_date, close_price, volume_shares, value_idr,
+    COLUMNS('close_lag'), avg_value_20d, vol_20d, COLUMNS('close_fwd')
 FROM price_frames

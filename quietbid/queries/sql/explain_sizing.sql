@@ -1,7 +1,8 @@
 -- uses: latest_per_ticker, kelly_fraction
 SELECT ticker, signal_label, bandar_score, vol_20d, n_obs, win_rate, 1 - win_rate AS loss_rate,
     avg_win, avg_loss, payoff_ratio, kelly_raw,
-    round(if(kelly_raw > 0, least(0.1, kelly_raw / 4 / 2 ** haircuts), 0)::DECIMAL(38, 13), 4)::DOUBLE AS suggested_weight,
+    round(if(kelly_raw > 0, least(0.1, kelly_raw / 4 / 2 ** haircuts), 0)::DECIMAL(38, 13), 4)::DOUBLE
+        AS suggested_weight,
     coalesce(if(n_obs < 50, 'INSUFFICIENT_SAMPLE', NULL), if(kelly_raw <= 0, 'NO_EDGE', NULL),
         if(volatile, 'HIGH_VOLATILITY', 'OK')) AS sizing_caveat
 FROM (

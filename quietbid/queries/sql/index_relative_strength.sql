@@ -1,6 +1,8 @@
 -- uses: price_rows
 WITH levels AS (
-    SELECT DISTINCT trade_date AS day, close_level FROM index_daily WHERE index_code = 'BROAD' AND close_level IS NOT NULL
+    SELECT DISTINCT trade_date AS day, close_level
+    FROM index_daily
+    WHERE index_code = 'BROAD' AND close_level IS NOT NULL
 )
 SELECT ticker, trade_date, base_date, ret_20d,
     at_end.close_level / nullif(at_base.close_level, 0) - 1 AS index_ret,

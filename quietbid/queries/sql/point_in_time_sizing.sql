@@ -7,7 +7,8 @@ WITH evidence AS (
     GROUP BY asked.trade_date, asked.signal_label
 )
 SELECT ticker, trade_date, signal_label, n_obs, kelly_raw,
-    round(if(kelly_raw > 0, least(0.1, kelly_raw / 4 / 2 ** haircuts), 0)::DECIMAL(38, 13), 4)::DOUBLE AS suggested_weight,
+    round(if(kelly_raw > 0, least(0.1, kelly_raw / 4 / 2 ** haircuts), 0)::DECIMAL(38, 13), 4)::DOUBLE
+        AS suggested_weight,
     coalesce(if(n_obs < 50, 'INSUFFICIENT_SAMPLE', NULL), if(kelly_raw <= 0, 'NO_EDGE', NULL),
         if(volatile, 'HIGH_VOLATILITY', 'OK')) AS sizing_caveat
 FROM (

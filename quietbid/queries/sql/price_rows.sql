@@ -15,5 +15,8 @@ SELECT ticker, trade_date, close_price, volume_shares, value_idr,
     lead(units, 1) OVER history / divisor - 1 AS fwd_ret_1d,
     lead(units, 5) OVER history / divisor - 1 AS fwd_ret_5d,
     lead(units, 20) OVER history / divisor - 1 AS fwd_ret_20d
-FROM (SELECT DISTINCT *, (close_price::DECIMAL(38, 4) * 10000)::BIGINT AS units, nullif(units, 0) AS divisor FROM market_data)
+FROM (
+    SELECT DISTINCT *, (close_price::DECIMAL(38, 4) * 10000)::BIGINT AS units, nullif(units, 0) AS divisor
+    FROM market_data
+)
 WINDOW history AS (PARTITION BY ticker ORDER BY trade_date)

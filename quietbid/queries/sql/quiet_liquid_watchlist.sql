@@ -1,5 +1,6 @@
 -- uses: watchlist
 FROM watchlist w
-SELECT w.ticker, w.company_name, w.sector, w.bandar_score, w.persist_days_20d, w.ret_20d_pct, w.avg_value_20d, w.signal_label
+SELECT w.ticker, w.company_name, w.sector, w.bandar_score, w.persist_days_20d,
+    w.ret_20d_pct, w.avg_value_20d, w.signal_label
 WHERE signal_label = 'ACCUMULATION' AND avg_value_20d >= 5e9
 ORDER BY bandar_score DESC, ticker

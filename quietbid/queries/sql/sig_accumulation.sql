@@ -7,7 +7,8 @@ WITH smoothed AS (
         count(*) FILTER (e.accumulation_score > e.distribution_score) AS persist_days_20d
     FROM price_rows this
     JOIN price_rows earlier ON earlier.ticker = this.ticker AND this.row_no - earlier.row_no BETWEEN 0 AND 19
-    LEFT JOIN (SELECT DISTINCT * FROM expert_scores) e ON (e.ticker, e.trade_date) = (earlier.ticker, earlier.trade_date)
+    LEFT JOIN (SELECT DISTINCT * FROM expert_scores) e
+        ON (e.ticker, e.trade_date) = (earlier.ticker, earlier.trade_date)
     GROUP BY ALL
 )
 SELECT p.ticker, p.trade_date, p.close_price, p.avg_value_20d, p.vol_20d, smoothed.* EXCLUDE (ticker, trade_date),

@@ -47,7 +47,9 @@ def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced day with its unsmoothed factor scores, and whether buying outweighed selling."""
-    return signals.attach_factor_scores(_prices(spark, data_dir, "close_price"), Inputs(spark, data_dir)["expert_scores"])
+    inputs = Inputs(spark, data_dir)
+    closes = inputs["market_data"].select(*TICKER_DAY, "close_price")
+    return signals.attach_factor_scores(closes, inputs["expert_scores"])
 
 
 def rolling_factor_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,8 @@ def accumulation_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker-days that get a score, with the two figures that let them in."""
-    return scoring.eligible_universe(Inputs(spark, data_dir).signals()).select(*TICKER_DAY, "avg_value_20d", "accum_score_20d")
+    universe = scoring.eligible_universe(Inputs(spark, data_dir).signals())
+    return universe.select(*TICKER_DAY, "avg_value_20d", "accum_score_20d")
 
 
 def cross_sectional_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

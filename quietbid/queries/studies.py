@@ -11,7 +11,17 @@ from quietbid.operators.edge import OUTCOME
 from quietbid.operators.extracts import dated_from
 from quietbid.operators.panels import trade_dates
 from quietbid.queries.inputs import LABELLED_DAY, LABELLED_OUTCOME, Inputs
-from quietbid.research import comovement, crosschecks, factor_models, growth, resampling, robustness, stability, walk_forward
+from quietbid.research import (
+    bootstrap,
+    comovement,
+    crosschecks,
+    factor_models,
+    growth,
+    negative_control,
+    robustness,
+    stability,
+    walk_forward,
+)
 from quietbid.scaling.scratch import materialize
 from quietbid.schemas import TICKER_DAY
 
@@ -56,12 +66,12 @@ def parameter_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """95 percent intervals for each label's win rate and mean return."""
-    return resampling.edge_bootstrap_interval(Inputs(spark, data_dir).scores(["ticker", *LABELLED_OUTCOME]))
+    return bootstrap.edge_bootstrap_interval(Inputs(spark, data_dir).scores(["ticker", *LABELLED_OUTCOME]))
 
 
 def edge_negative_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's mean return against what labels without information would earn."""
-    return resampling.edge_negative_control(Inputs(spark, data_dir).scores([*TICKER_DAY, *LABELLED_OUTCOME]))
+    return negative_control.edge_negative_control(Inputs(spark, data_dir).scores([*TICKER_DAY, *LABELLED_OUTCOME]))
 
 
 def empirical_kelly_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +94,8 @@ def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a model of each signal's chance to win, and apply it to the later dates."""
     inputs = Inputs(spark, data_dir)
     columns = [*TICKER_DAY, *LABELLED_OUTCOME, "outcome_date", *scoring.PROXY_RANKS]
-    ranked = materialize(scoring.score_history(walk_forward.with_outcome_date(inputs.signals()), columns=columns), "ranks")
+    signals = walk_forward.with_outcome_date(inputs.signals())
+    ranked = materialize(scoring.score_history(signals, columns=columns), "ranks")
     with inputs.empty_warehouse().update() as draft:
         model = draft.replace("win_probability_model", factor_models.fit_win_probability(ranked, MODEL_SPLIT))
     later = factor_models.win_probability(dated_from(ranked, MODEL_SPLIT), model)

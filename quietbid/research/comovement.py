@@ -8,8 +8,10 @@ threshold is unlikely to be missed. Within a bucket, correlations are exact.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietbid.config import DEFAULT_SCORING
-from quietbid.functions.dates import date_array
+from quietbid.functions.dates import date_array, on_dates
 from quietbid.operators.scoring import is_eligible
 from quietbid.scaling.scratch import materialize
 from quietbid.scaling.sizes import tasks_for
@@ -51,36 +53,45 @@ class Hashing:
         first, noise = np.random.default_rng(seed).standard_normal((2, _CALIBRATION_PAIRS, directions))
         second = correlation * first + math.sqrt(1 - correlation**2) * noise
         together = float(np.mean(first.argmax(axis=1) == second.argmax(axis=1))) ** digits
-        return cls(directions, digits, 1 if together == 1 else math.ceil(math.log(miss_rate) / math.log1p(-together)), seed)
+        repeats = 1 if together == 1 else math.ceil(math.log(miss_rate) / math.log1p(-together))
+        return cls(directions, digits, repeats, seed)
 
     def buckets(self, series: np.ndarray) -> np.ndarray:
         """One bucket per series and repeat. No two repeats use the same bucket numbers."""
         numbers = np.tile(np.arange(self.repeats), (len(series), 1))
         for repeat in range(self.repeats):
             for digit in range(self.digits):
-                axes = np.random.default_rng([self.seed, repeat, digit]).standard_normal((series.shape[1], self.directions))
+                random = np.random.default_rng([self.seed, repeat, digit])
+                axes = random.standard_normal((series.shape[1], self.directions))
                 numbers[:, repeat] = numbers[:, repeat] * self.directions + (series @ axes).argmax(axis=1)
         return numbers
 
 
-def return_series(panel: DataFrame, period: list, min_returns: int = 40, min_value: float = DEFAULT_SCORING.min_value) -> DataFrame:
+def return_series(
+    panel: DataFrame, period: Sequence[dt.date], min_returns: int = 40, min_value: float = DEFAULT_SCORING.min_value
+) -> DataFrame:
     """The daily ``returns`` over ``period`` of every ticker that was ever scored, 0 where one is missing.
 
     Tickers with fewer than ``min_returns`` known returns, or with a constant series, are left out.
     """
-    dates = date_array(period)
-    known = F.when(F.array_contains(dates, F.col("trade_date")) & F.col("ret_1d").isNotNull(), F.struct("trade_date", "ret_1d"))
+    known = F.when(on_dates(period) & F.col("ret_1d").isNotNull(), F.struct("trade_date", "ret_1d"))
+    by_date = F.map_from_entries(F.collect_list(known))
+    returns = F.transform(date_array(period), lambda day: F.coalesce(F.try_element_at("by_date", day), F.lit(0.0)))
     return (
         panel.groupBy("ticker")
-        .agg(F.bool_or(is_eligible(min_value)).alias("scored"), F.map_from_entries(F.collect_list(known)).alias("by_date"))
+        .agg(F.bool_or(is_eligible(min_value)).alias("scored"), by_date.alias("by_date"))
         .where(F.col("scored") & (F.size("by_date") >= min_returns))
-        .select("ticker", F.transform(dates, lambda day: F.coalesce(F.try_element_at("by_date", day), F.lit(0.0))).alias("returns"))
+        .select("ticker", returns.alias("returns"))
         .where("array_min(returns) < array_max(returns)")
     )
 
 
 def correlated_pairs(
-    series: DataFrame, min_correlation: float = 0.7, miss_rate: float = 0.01, seed: int = 0, bucket_rows: int = BUCKET_ROWS
+    series: DataFrame,
+    min_correlation: float = 0.7,
+    miss_rate: float = 0.005,
+    seed: int = 0,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Pairs of :func:`return_series` with at least ``min_correlation``, and their exact correlation.
 
@@ -99,15 +110,16 @@ def correlated_pairs(
         rows, columns = (tile[tile.slice == tile[side]] for side in ("row_slice", "column_slice"))
         if rows.empty or columns.empty:
             return pd.DataFrame()
-        left, right = _standardised(rows.returns), _standardised(columns.returns)
-        close = left @ right.T >= min_correlation
+        correlations = _standardised(rows.returns) @ _standardised(columns.returns).T
+        close = correlations >= min_correlation
         i, j = np.nonzero(np.triu(close, 1) if len(rows) == len(tile) else close)
-        exact = np.minimum((left[i] * right[j]).sum(axis=1), 1.0)
-        return pd.DataFrame({"one": rows.ticker.to_numpy()[i], "other": columns.ticker.to_numpy()[j], "correlation": exact})
+        one, other = rows.ticker.to_numpy()[i], columns.ticker.to_numpy()[j]
+        return pd.DataFrame({"one": one, "other": other, "correlation": np.minimum(correlations[i, j], 1.0)})
 
     hashed = materialize(series.withColumn("buckets", buckets("returns")), "hashed-series")
     tile = ["bucket", "row_slice", "column_slice"]
-    tiles = _cut_into_tiles(hashed, 2 * bucket_rows).repartition(tasks_for(series.sparkSession, count * hashing.repeats), *tile)
+    tasks = tasks_for(series.sparkSession, count * hashing.repeats)
+    tiles = _cut_into_tiles(hashed, 2 * bucket_rows).repartition(tasks, *tile)
     found = tiles.groupBy(tile).applyInPandas(pairs_in_tile, "one string, other string, correlation double")
     pair = F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b")
     return found.groupBy(*pair).agg(F.max("correlation").alias("correlation"))
@@ -122,7 +134,7 @@ def _cut_into_tiles(hashed: DataFrame, slice_rows: int) -> DataFrame:
         members.join(crowded, "bucket", "left")
         .fillna({"slices": 1})
         .selectExpr("*", "pmod(xxhash64(ticker), slices) AS slice", "explode(sequence(0, slices - 1)) AS met")
-        .selectExpr("ticker", "returns", "bucket", "slice", "least(slice, met) AS row_slice", "greatest(slice, met) AS column_slice")
+        .selectExpr("* EXCEPT (slices, met)", "least(slice, met) AS row_slice", "greatest(slice, met) AS column_slice")
     )
 
 

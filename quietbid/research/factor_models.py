@@ -76,7 +76,9 @@ def fit_win_probability(ranked: DataFrame, known_before: dt.date) -> DataFrame:
     """
     training = observations(ranked).where(F.col("outcome_date") < known_before)
     coefficients = _fit_logistic(training.selectExpr(*PROXY_RANKS, f"double({OUTCOME} > 0) AS won"))
-    return small_table(ranked.sparkSession, list(zip(TERMS, coefficients, strict=True)), "term string, coefficient double")
+    return small_table(
+        ranked.sparkSession, list(zip(TERMS, coefficients, strict=True)), "term string, coefficient double"
+    )
 
 
 def win_probability(ranked: DataFrame, model: DataFrame) -> DataFrame:

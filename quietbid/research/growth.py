@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quietbid.functions.numeric import stable_mean
 from quietbid.operators.edge import OUTCOME, edge_from_tally, observations, tally
 from quietbid.operators.sizing import kelly_fraction
-from quietbid.scaling.scratch import materialize
+from quietbid.scaling.scratch import rereadable
 
 MAX_FRACTION = 0.99
 _TOLERANCE = 1e-10
@@ -48,20 +48,26 @@ def empirical_kelly_fraction(scores: DataFrame) -> DataFrame:
     Every pass over the returns moves the searches of all labels one step.
     """
     known = observations(scores).select("signal_label", OUTCOME)
-    returns = materialize(known, "label-returns").withColumn("r", F.greatest(OUTCOME, F.lit(-1.0)))
+    returns = rereadable(known, "label-returns").withColumn("r", F.greatest(OUTCOME, F.lit(-1.0)))
     searches = {label: _Search() for (label,) in returns.select("signal_label").distinct().collect()}
     while open_fractions := {label: search.at for label, search in searches.items() if not search.settled}:
-        marginal = returns.withColumn("x", _by_label(open_fractions)).dropna().selectExpr("signal_label", "r / (1 + x * r) AS gain")
-        gain = F.col("gain")
-        for label, slope, curvature in marginal.groupBy("signal_label").agg(stable_mean(gain), stable_mean(gain * gain)).collect():
+        for label, slope, curvature in _slopes(returns, open_fractions).collect():
             searches[label].advance(slope, curvature)
 
     best = returns.withColumn("best_fraction", _by_label({label: search.at for label, search in searches.items()}))
     growth = F.greatest(stable_mean(F.expr("log1p(best_fraction * r)")), F.lit(0.0))
     tallied = best.groupBy("signal_label", "best_fraction").agg(*tally(), growth.alias("best_growth"))
-    return kelly_fraction(edge_from_tally(tallied)).select("signal_label", "n_obs", "kelly_raw", "best_fraction", "best_growth")
+    measured = kelly_fraction(edge_from_tally(tallied))
+    return measured.select("signal_label", "n_obs", "kelly_raw", "best_fraction", "best_growth")
+
+
+def _slopes(returns: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    """For each of some labels, the growth curve's slope at a fraction and how fast that slope falls."""
+    asked = returns.withColumn("x", _by_label(fractions)).where("x IS NOT NULL")
+    gain = F.expr("r / (1 + x * r)")
+    return asked.groupBy("signal_label").agg(stable_mean(gain), stable_mean(gain * gain))
 
 
 def _by_label(values: Mapping[str, float]) -> Column:
-    choices = (F.when(F.col("signal_label") == label, value) for label, value in values.items())
-    return F.coalesce(*choices, F.lit(None).cast("double"))
+    entries = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return F.try_element_at(entries.cast("map<string, double>"), F.col("signal_label"))

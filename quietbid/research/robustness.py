@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from quietbid.config import DEFAULT_SCORING, HIGH_LIQUIDITY, ScoreConfig
 from quietbid.functions.frames import MONTH_ROWS, WEEK_ROWS, ticker_history
 from quietbid.operators.edge import OUTCOME, edge_by, edge_with_median, observations
-from quietbid.operators.scoring import PROXY_FACTORS, cross_sectional_ranks, eligible_universe, label_of, raw_score, score_history
+from quietbid.operators.scoring import (
+    PROXY_FACTORS,
+    cross_sectional_ranks,
+    eligible_universe,
+    label_of,
+    raw_score,
+    score_history,
+)
 from quietbid.operators.sizing import kelly_fraction
 from quietbid.schemas import TICKER_DAY
 
@@ -28,7 +35,8 @@ def non_overlapping_edge(signals: DataFrame, scoring: ScoreConfig = DEFAULT_SCOR
 def edge_by_score_band(scores: DataFrame) -> DataFrame:
     """Forward returns at both horizons in ten bands of the score. They should rise with the band."""
     horizons = ", ".join(f"{rows}, fwd_ret_{rows}d" for rows in (WEEK_ROWS, MONTH_ROWS))
-    banded = scores.selectExpr("least(int(bandar_score / 10) * 10, 90) AS band_start", f"stack(2, {horizons}) AS (horizon, ret)")
+    band_start = "least(int(bandar_score / 10) * 10, 90)"
+    banded = scores.selectExpr(f"{band_start} AS band_start", f"stack(2, {horizons}) AS (horizon, ret)")
     return edge_with_median(banded, ["horizon", "band_start"], "ret").drop("avg_win", "avg_loss")
 
 
@@ -37,10 +45,12 @@ def approx_edge_quantiles(
 ) -> DataFrame:
     """Percentiles of each label's forward returns in one pass, off by at most 1/``accuracy`` of its observations."""
     estimates = F.percentile_approx(OUTCOME, [pct / 100 for pct in percentiles], accuracy)
-    sketched = observations(scores).groupBy("signal_label").agg(F.count("*").alias("n_obs"), estimates.alias("ret_quantile"))
-    listed = sketched.withColumn("pct", F.lit(list(percentiles)))
-    return listed.select("signal_label", "n_obs", F.inline(F.arrays_zip("pct", "ret_quantile"))).select(
-        "signal_label", "pct", "n_obs", "ret_quantile"
+    return (
+        observations(scores)
+        .groupBy("signal_label")
+        .agg(F.count("*").alias("n_obs"), F.lit(list(percentiles)).alias("pct"), estimates.alias("ret_quantile"))
+        .select("signal_label", "n_obs", F.inline(F.arrays_zip("pct", "ret_quantile")))
+        .select("signal_label", "pct", "n_obs", "ret_quantile")
     )
 
 

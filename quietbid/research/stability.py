@@ -11,7 +11,7 @@ from quietbid.functions.numeric import price_return
 
 def label_transitions(scores: DataFrame) -> DataFrame:
     """How often each label is followed by each label on a ticker's next scored day."""
-    steps = scores.select(F.col("signal_label").alias("from_label"), F.lead("signal_label").over(ticker_history()).alias("to_label"))
+    steps = scores.select("signal_label", F.lead("signal_label").over(ticker_history())).toDF("from_label", "to_label")
     counted = steps.dropna().groupBy("from_label", "to_label").agg(F.count("*").alias("n_transitions"))
     leaving = F.sum("n_transitions").over(Window.partitionBy("from_label"))
     return counted.withColumn("probability", F.col("n_transitions") / leaving)

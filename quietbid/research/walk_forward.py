@@ -76,7 +76,8 @@ def _size_as_of(signals: DataFrame, scoring: ScoreConfig, sizing: SizingConfig,
     scores = materialize(score_history(with_outcome_date(signals), scoring, columns), "scores")
     evidence = _edge_known_at(scores, F.col("trade_date"), F.col("outcome_date"))
     by_date_and_label = F.broadcast(evidence.selectExpr("period AS trade_date", "signal_label", "n_obs", "kelly_raw"))
-    return sizing_caveat(suggested_weight(scores.join(by_date_and_label, ["trade_date", "signal_label"]), sizing), sizing)
+    informed = scores.join(by_date_and_label, ["trade_date", "signal_label"])
+    return sizing_caveat(suggested_weight(informed, sizing), sizing)
 
 
 def _edge_known_at(scores: DataFrame, tested_in: Column, known_from: Column) -> DataFrame:
@@ -99,4 +100,5 @@ def _edge_known_at(scores: DataFrame, tested_in: Column, known_from: Column) ->
         )
     )
     by_then = so_far(Window.partitionBy("signal_label").orderBy("period"))
-    return kelly_fraction(edge_from_tally(periods.withColumns({name: F.sum(name).over(by_then) for name in TALLY_COLUMNS})))
+    accumulated = periods.withColumns({name: F.sum(name).over(by_then) for name in TALLY_COLUMNS})
+    return kelly_fraction(edge_from_tally(accumulated))

@@ -28,14 +28,15 @@ def connected_components(links: DataFrame, scope: str, left: str, right: str) ->
 def _large_star(edges: DataFrame, scope: str) -> DataFrame:
     """Attach every node's higher neighbours to its lowest neighbour."""
     lowest = edges.groupBy(scope, "node").agg(F.min("lower").alias("lowest")).withColumnRenamed("node", "lower")
-    return edges.join(lowest, [scope, "lower"], "left").select(scope, "node", F.coalesce("lowest", "lower").alias("lower"))
+    target = F.coalesce("lowest", "lower").alias("lower")
+    return edges.join(lowest, [scope, "lower"], "left").select(scope, "node", target)
 
 
 def _small_star(edges: DataFrame, scope: str) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy(scope, "node").agg(F.min("lower").alias("lowest"))
-    moved = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    return edges.join(lowest, [scope, "node"]).select(scope, moved.alias("node"), F.col("lowest").alias("lower")).distinct()
+    moved = "if(lower = lowest, node, lower) AS node"
+    return edges.join(lowest, [scope, "node"]).selectExpr(scope, moved, "lowest AS lower").distinct()
 
 
 def _only_stars(edges: DataFrame, scope: str) -> bool:

@@ -8,16 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietbid.scaling.scratch import materialize
+from quietbid.scaling.sizes import reads_little
 
 
-def salted_lookup(rows: DataFrame, answers: DataFrame, key: str, spread_by: str) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for a broadcast if the size of their sources allows it."""
+    return F.broadcast(rows) if reads_little(rows) else rows
+
+
+def look_up(rows: DataFrame, answers: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left-join ``answers``, which has one row per ``key``, to ``rows`` in which a few keys are very common.
 
-    Rows are salted by ``spread_by``. An answer is copied only for the salts that its key really
-    occurs with, so rare keys cost nothing extra and neither side has to be small.
+    Small answers are broadcast. Otherwise rows are salted by ``spread_by``, and an answer is copied
+    only for the salts that its key really occurs with, so rare keys cost nothing extra.
     """
+    if reads_little(answers):
+        return rows.join(F.broadcast(answers), key, "left")
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     wanted = salted.select(key, "_salt").distinct().join(answers, key)
     return salted.join(wanted, [key, "_salt"], "left").drop("_salt")
 

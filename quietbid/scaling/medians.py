@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietbid.functions.frames import so_far
-from quietbid.scaling.scratch import materialize
+from quietbid.scaling.joins import broadcast_if_small
+from quietbid.scaling.scratch import materialize, rereadable
 from quietbid.scaling.sizes import reads_little, rows_per_task
 
 _CELLS = 4096
@@ -29,10 +30,10 @@ def aggregate_with_median(
     """
     groups, middle = list(groups), F.col(value)
     if not reads_little(rows):
-        rows = materialize(rows, "median-input")
+        rows = rereadable(rows, "median-input")
         brackets = _bracket_large_groups(rows.where(middle.isNotNull()), groups, value)
-        rows = rows.join(brackets, groups, "left")
-        middle = F.when(middle < F.col("_low"), F.col("_low")).when(middle > F.col("_high"), F.col("_high")).otherwise(middle)
+        rows = rows.join(broadcast_if_small(brackets), groups, "left")
+        middle = F.expr(f"CASE WHEN {value} < _low THEN _low WHEN {value} > _high THEN _high ELSE {value} END")
     return rows.groupBy(groups).agg(*aggregates, F.median(middle).alias(name))
 
 
@@ -45,7 +46,7 @@ def _bracket_large_groups(rows: DataFrame, groups: list[str], value: str) -> Dat
     )
     brackets = materialize(spans.where(too_wide), "median-brackets")
     while not brackets.where(too_wide).isEmpty():
-        narrowed = _narrow(rows.join(brackets.where(too_wide), groups), groups, value)
+        narrowed = _narrow(rows.join(broadcast_if_small(brackets.where(too_wide)), groups), groups, value)
         brackets = materialize(brackets.where(~too_wide).unionByName(narrowed), "median-brackets")
     return brackets.drop("_inside")
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietbid.functions.frames import so_far
-from quietbid.scaling.scratch import materialize
+from quietbid.scaling.scratch import materialize, rereadable
 from quietbid.scaling.sizes import reads_little, rows_per_task
 
 GROUP_ROWS = "group_rows"
@@ -52,7 +52,7 @@ def count_smaller(
     if reads_little(rows):
         return _rank_whole_groups(rows, groups, names)
 
-    rows = materialize(rows, "rank-input")
+    rows = rereadable(rows, "rank-input")
     limit = rows_per_task(rows.sparkSession)
     total, largest = rows.groupBy(groups).count().agg(F.sum("count"), F.max("count")).first()
     if not total or largest <= limit:
@@ -122,7 +122,8 @@ def _locate(rows: DataFrame, name: str, most_bounds: int) -> DataFrame:
     """
     rows = rows.withColumn("_range", F.expr(f"if(`{name}` IS NULL, size(_bounds), 0)"))
     for step in (2**power for power in reversed(range(most_bounds.bit_length()))):
-        rows = rows.withColumn("_range", F.expr(f"_range + if(get(_bounds, _range + {step - 1}) < `{name}`, {step}, 0)"))
+        passes = f"get(_bounds, _range + {step - 1}) < `{name}`"
+        rows = rows.withColumn("_range", F.expr(f"_range + if({passes}, {step}, 0)"))
     return rows.withColumn("_on_bound", F.expr(f"get(_bounds, _range) <=> `{name}`")).drop("_bounds")
 
 

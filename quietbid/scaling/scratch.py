@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCAN_STEPS = {"LogicalRelation", "Filter", "Project", "Union"}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing has used yet."""
@@ -26,6 +28,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def rereadable(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` in a form that is cheap to read several times: as they are if they merely scan files, else stored."""
+    pending = [rows._jdf.queryExecution().analyzed()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() not in _SCAN_STEPS or not step.deterministic():
+            return materialize(rows, purpose)
+        pending += (step.children().apply(i) for i in range(step.children().size()))
+    return rows if rows.inputFiles() else materialize(rows, purpose)
+
+
 @contextmanager
 def cached(*tables: DataFrame) -> Iterator[None]:
     """Keep tables on the executors while several writes read them. Lost blocks are recomputed."""

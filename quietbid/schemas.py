@@ -220,7 +220,6 @@ LOAD_HISTORY = TableSpec(
 # The tables that arrive as comma files in the landing area.
 STAGED_TABLES = (MARKET_DATA, EXPERT_SCORES, STOCK_SCORES, ISSUERS)
 
-TABLES = {
-    spec.name: spec
-    for spec in (*STAGED_TABLES, INDEX_DAILY, STOCKS, PRICE_FEED, BROKER_SUMMARY, BROKERS, STAGED_LINES, TICKER_REQUESTS)
-}
+OTHER_INPUTS = (INDEX_DAILY, STOCKS, PRICE_FEED, BROKER_SUMMARY, BROKERS, STAGED_LINES, TICKER_REQUESTS)
+
+TABLES = {spec.name: spec for spec in STAGED_TABLES + OTHER_INPUTS}

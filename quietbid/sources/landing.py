@@ -35,7 +35,9 @@ def volume_of(piece: str) -> Column:
 
 def write_comma_dataset(rows: DataFrame, url: str) -> None:
     """Write ``rows`` as a folder of comma files with headers, keeping white space and every digit."""
-    rows.write.csv(url, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n")
+    rows.write.csv(
+        url, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n"
+    )
 
 
 class LandingArea:
@@ -47,7 +49,7 @@ class LandingArea:
 
     def pieces(self) -> DataFrame:
         """Every physical file's relative path, as ``piece``, and its ``size_bytes``. No content is read."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(self.folder.url))
+        listing = self.spark.read.load(escape_glob(self.folder.url), format="binaryFile", recursiveFileLookup=True)
         found = listing.select(self.relative("_metadata.file_path").alias("piece"), F.col("length").alias("size_bytes"))
         return found.coalesce(self.spark.sparkContext.defaultParallelism)
 
@@ -79,9 +81,10 @@ class LandingArea:
 
         The lines of one volume must lie in one partition, and volumes must sort as text.
         """
-        in_order = lines.sortWithinPartitions("file_path", "volume", "position").select("file_path", "volume", "line_text")
+        volume = ["file_path", "volume"]
+        in_order = lines.sortWithinPartitions(*volume, "position").select(*volume, "line_text")
         with self.folder.workspace() as work:
-            in_order.write.partitionBy("file_path", "volume").text(self.folder.url_of(f"{work}/lines"), lineSep="\n")
+            in_order.write.partitionBy(volume).text(self.folder.url_of(f"{work}/lines"), lineSep="\n")
             parts_by_file = defaultdict(list)
             for part in self.folder.glob(f"{work}/lines/*/*/part-*"):
                 parts_by_file[unquote(part.split("/")[2].removeprefix("file_path="))].append(part)
@@ -113,4 +116,6 @@ class LandingArea:
 
 
 def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS url", "_metadata.file_block_start AS block_start", "value AS line_text")
+    return text.selectExpr(
+        "_metadata.file_path AS url", "_metadata.file_block_start AS block_start", "value AS line_text"
+    )

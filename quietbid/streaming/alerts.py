@@ -28,9 +28,10 @@ def reset_alerts(warehouse: Warehouse) -> None:
 def stream_watchlist_alerts(
     feed: DataFrame, expert: DataFrame, warehouse: Warehouse, every: str | None = None, since: dt.date = HISTORY_START
 ) -> StreamingQuery:
-    """Refresh the stored prices and mart after each batch, and keep ``latest_signals`` and ``open_alerts``.
+    """Refresh the stored prices and scores after each batch, and keep ``latest_signals`` and ``open_alerts``.
 
     An alert is open while a ticker's label differs from the baseline, and closes if it changes back.
+    The edge is measured over all history and barely moves with a batch, so it waits for the next rebuild.
     """
     if "baseline_signals" not in warehouse.snapshot():
         reset_alerts(warehouse)

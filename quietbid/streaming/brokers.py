@@ -23,8 +23,10 @@ def stream_broker_day_agg(
 
     def add_rows(draft: Draft, rows: DataFrame) -> None:
         arrived = materialize(daily_figures(flow_sums(broker_net(rows, brokers))), "arrived-flows")
-        merge_into(
-            draft, "broker_days", arrived, trade_dates(arrived), lambda stored, new: daily_figures(merge_flow_sums(stored, new))
-        )
+        merge_into(draft, "broker_days", arrived, trade_dates(arrived), _add_up)
 
     return start_job("broker_day_agg", summary, warehouse, add_rows, every)
+
+
+def _add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return daily_figures(merge_flow_sums(stored, arrived))

@@ -37,11 +37,11 @@ def stream_feed_quality(feed: DataFrame, warehouse: Warehouse, every: str | None
 
 
 def merge_updates(draft: Draft, updates: DataFrame) -> DataFrame:
-    """Merge feed rows into ``current_bars``; return the current bars of the keys that they mention."""
+    """Merge feed rows into ``current_bars``; return that table on the dates that they mention."""
     arrived = materialize(current_bars(updates), "arrived-bars")
     dates = trade_dates(arrived)
     merged = merge_into(draft, "current_bars", arrived, dates, lambda stored, new: newest_versions(stored.union(new)))
-    return merged.where(on_dates(dates)).join(arrived, TICKER_DAY, "left_semi")
+    return merged.where(on_dates(dates))
 
 
 def update_features(draft: Draft, updates: DataFrame) -> None:
@@ -50,7 +50,8 @@ def update_features(draft: Draft, updates: DataFrame) -> None:
     Those depend on a ticker's last 21 bars, and since bars are never withdrawn an older one cannot
     matter again. ``recent_bars`` keeps just these, so the state does not grow with history.
     """
-    arrived = materialize(current_bars(updates).select(*TICKER_DAY, *BAR_VERSION, "close_price", "value_idr"), "arrived-bars")
+    bars = current_bars(updates).select(*TICKER_DAY, *BAR_VERSION, "close_price", "value_idr")
+    arrived = materialize(bars, "arrived-bars")
     tickers = arrived.select("ticker").distinct()
     known = draft.create("recent_bars", arrived.schema).join(tickers, "ticker", "left_semi")
     recent = materialize(latest_per_ticker(newest_versions(known.union(arrived)), MONTH_ROWS + 1), "recent-bars")
@@ -74,15 +75,14 @@ def update_feed_quality(draft: Draft, updates: DataFrame) -> None:
         "n_null_close": F.col("close_price").isNull(),
         "n_late": utc_date("collected_at") > F.col("trade_date"),
     }
-    judged = updates.select(
-        "update_id", utc_hour("collected_at").alias("hour_start"), *(test.alias(name) for name, test in findings.items())
-    )
+    judged = updates.withColumns(findings).select("update_id", utc_hour("collected_at").alias("hour_start"), *findings)
     arrived = materialize(judged.dropDuplicates(["update_id"]), "arrived-updates")
     first, last = arrived.selectExpr("unix_micros(min(hour_start))", "unix_micros(max(hour_start))").first()
 
     ids = ["update_id", F.unix_micros("hour_start").alias("hour_micros")]
-    counted = draft.create("counted_updates", arrived.select(ids).schema).where(F.col("hour_micros").between(first, last))
-    new = materialize(arrived.join(counted, "update_id", "left_anti"), "new-updates")
+    counted = draft.create("counted_updates", arrived.select(ids).schema)
+    counted_nearby = counted.where(F.col("hour_micros").between(first, last))
+    new = materialize(arrived.join(counted_nearby, "update_id", "left_anti"), "new-updates")
     draft.append("counted_updates", new.select(ids).sortWithinPartitions("hour_micros"))
 
     added = new.groupBy("hour_start").agg(*(F.count_if(name).alias(name) for name in findings))

@@ -17,7 +17,9 @@ FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
-def watch_folder(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that appear in ``folder``, however old they are, as a stream with a declared schema."""
     reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxFileAge", "36500d").parquet(folder)
@@ -53,5 +55,6 @@ def start_job(
                 apply_batch(draft, batch)
                 draft.notes[progress] = number
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", warehouse.folder.url_of(f"streams/{name}"))
+    checkpoint = warehouse.folder.url_of(f"streams/{name}")
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

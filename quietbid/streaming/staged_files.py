@@ -25,10 +25,12 @@ def stream_staged_load(
     with warehouse.update() as draft:
         create_tables(draft)
     names = [spec.name for spec in STAGED_TABLES]
-    streams = (landing.watch_lines(f"stage/*/{name}.csv", files_per_batch).withColumn("tbl", F.lit(name)) for name in names)
+
+    def watch(name: str) -> DataFrame:
+        return landing.watch_lines(f"stage/*/{name}.csv", files_per_batch).withColumn("tbl", F.lit(name))
 
     def load_batch(draft: Draft, lines: DataFrame) -> None:
         with cached(lines):
             load_lines(draft, landing, {name: lines.where(F.col("tbl") == name).drop("tbl") for name in names})
 
-    return start_job("staged_load", stack(streams), warehouse, load_batch, every)
+    return start_job("staged_load", stack(map(watch, names)), warehouse, load_batch, every)

@@ -52,7 +52,9 @@ def _values(column: pa.ChunkedArray) -> list:
 
 
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _exact_values_first(row: tuple) -> tuple:

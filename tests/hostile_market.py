@@ -21,7 +21,23 @@ TICKERS = ["", " ", "AB", "ab", "AB ", "ABB", "A'B", "Ａ", "É", "😀", "NULL"
 BROKER_CODES = ["A1", "a1", " A1", "", "Ü", *(f"B{n}" for n in range(7))]
 DAYS = [dt.date(2024, 1, 20) + dt.timedelta(3 * n + n % 2) for n in range(85)]
 TEXTS = [None, "Plain", "plain ", 'a "b", c', "商会", "\\"]
-BAD_FIELDS = ["", "NULL", "NaN", '"null"', " 1", "1e3", "+.5", "-0.005", "999.995", "2024-02-30", "2024-3-01", '"', 'a"b', "TRUE", "x" * 11]
+BAD_FIELDS = [
+    "",
+    "NULL",
+    "NaN",
+    '"null"',
+    " 1",
+    "1e3",
+    "+.5",
+    "-0.005",
+    "999.995",
+    "2024-02-30",
+    "2024-3-01",
+    '"',
+    'a"b',
+    "TRUE",
+    "x" * 11,
+]
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
@@ -45,17 +61,26 @@ class HostileMarket:
             "stock_scores": self.with_copies(
                 [(*key, self.score(), pick(TEXTS), self.score(), pick(TEXTS), pick(TEXTS)) for key in self.keys(0.5)]
             ),
-            "issuers": [(t, pick(TEXTS), pick(TEXTS), pick(TEXTS), pick([None, 5]), None, pick(flags), pick(flags)) for t in TICKERS[2:]],
+            "issuers": [
+                (t, pick(TEXTS), pick(TEXTS), pick(TEXTS), pick([None, 5]), None, pick(flags), pick(flags))
+                for t in TICKERS[2:]
+            ],
             "stocks": [(t, pick(TEXTS), pick(TEXTS), pick(TEXTS), pick([1, 1, 0, 2, None])) for t in TICKERS[:-3]],
             "price_feed": self.with_copies(self.feed()),
             "broker_summary": self.with_copies(self.broker_rows()),
             "brokers": [(code, pick(TEXTS), pick(flags), None) for code in BROKER_CODES[2:]],
             "index_daily": self.with_copies(
-                [(code, day, self.price(), None, None) for code in ("BROAD", "broad") for day in self.random.sample(DAYS[9:], 40)]
+                [
+                    (code, day, self.price(), None, None)
+                    for code in ("BROAD", "broad")
+                    for day in self.random.sample(DAYS[9:], 40)
+                ]
             ),
             "ticker_requests": [
                 (number, dt.datetime(2024, 10, 1), text)
-                for number, text in enumerate([None, "t1 ", "\tT1", "T", "T11", "1T", "é", "ABBB", "x" * 900, *TICKERS] * 2)
+                for number, text in enumerate(
+                    [None, "t1 ", "\tT1", "T", "T11", "1T", "é", "ABBB", "x" * 900, *TICKERS] * 2
+                )
             ],
         }
         return tables | {"staged_lines": self.staged_lines(tables)}
@@ -69,7 +94,9 @@ class HostileMarket:
         return self.random.sample(repeated, len(repeated))
 
     def price(self) -> Decimal | None:
-        return self.random.choice([None, Decimal(0), *map(Decimal, ["48.8", "97.6", "50", "100", "100", "100", "100.005"] * 4)])
+        return self.random.choice(
+            [None, Decimal(0), *map(Decimal, ["48.8", "97.6", "50", "100", "100", "100", "100.005"] * 4)]
+        )
 
     def score(self) -> Decimal | None:
         return self.random.choice([None, *map(Decimal, ["0.10", "0.20", "0.30", "50", "50", "-1"])])

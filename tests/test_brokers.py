@@ -42,15 +42,21 @@ def test_the_top_buyer_rules_for_ties_sellers_and_nulls(spark):
 
 def test_persistence_looks_back_four_calendar_weeks(spark):
     january = [dt.date(2024, 1, n) for n in (1, 2, 28, 29)]
-    broker_days = broker_flow.daily_broker_agg(net(spark, trade_date=january, broker_code=["A", None, "A", "A"], buy_value=1))
+    broker_days = broker_flow.daily_broker_agg(
+        net(spark, trade_date=january, broker_code=["A", None, "A", "A"], buy_value=1)
+    )
     assert column(broker_flow.top_buyer_persistence(broker_days), "top_buyer_persistence") == [1, 0, 2, 2]
 
 
 def test_unmatched_days_count_for_their_own_side_but_not_for_the_rolled_frame(spark):
-    broker_days = broker_flow.daily_broker_agg(net(spark, trade_date=[day(1), day(3)], broker_code="A", buy_value=[7, 2]))
+    broker_days = broker_flow.daily_broker_agg(
+        net(spark, trade_date=[day(1), day(3)], broker_code="A", buy_value=[7, 2])
+    )
     market = table(spark, "market_data", ticker="T", trade_date=[day(2), day(3)], value_idr=[10, 20])
     (signal,) = broker_flow.broker_flow_signals(broker_days, market).collect()
-    assert (signal.trade_date, signal.top_buyer_persistence, signal.avg_value_20d, signal.foreign_net_20d) == (day(3), 2, 15, 2)
+    assert (
+        signal.trade_date, signal.top_buyer_persistence, signal.avg_value_20d, signal.foreign_net_20d
+    ) == (day(3), 2, 15, 2)
 
 
 def test_inventory_cost_survives_sales_and_restarts_after_selling_out(spark):
@@ -69,8 +75,16 @@ def test_inventory_cost_survives_sales_and_restarts_after_selling_out(spark):
 
 
 def test_rings_join_chains_of_links_within_one_ticker(spark):
-    buying = {("T", "A"): range(10), ("T", "B"): range(25), ("T", "C"): range(15, 25), ("T", "D"): range(9), ("U", "A"): range(25)}
-    tickers, codes, dates = map(list, zip(*((*key, day(n)) for key, numbers in buying.items() for n in numbers), strict=True))
+    buying = {
+        ("T", "A"): range(10),
+        ("T", "B"): range(25),
+        ("T", "C"): range(15, 25),
+        ("T", "D"): range(9),
+        ("U", "A"): range(25),
+    }
+    tickers, codes, dates = map(
+        list, zip(*((*key, day(n)) for key, numbers in buying.items() for n in numbers), strict=True)
+    )
     rings = broker_behaviour.buyer_rings(net(spark, ticker=tickers, broker_code=codes, trade_date=dates, buy_value=1))
     assert_same_rows(rings, [("T", "A", "A", 3, 10), ("T", "B", "A", 3, 25), ("T", "C", "A", 3, 10)])
 
@@ -88,7 +102,10 @@ def test_a_brokers_own_flag_does_not_move_its_estimate(spark, hostile_dir):
 
     def estimates(flag):
         brokers = tables["brokers"].withColumn("is_foreign", F.expr(f"if(broker_code = 'B1', {flag}, is_foreign)"))
-        return {row.broker_code: row.p_foreign for row in infer_broker_origin(tables["broker_summary"], brokers, tables["expert_scores"]).collect()}
+        return {
+            row.broker_code: row.p_foreign
+            for row in infer_broker_origin(tables["broker_summary"], brokers, tables["expert_scores"]).collect()
+        }
 
     as_foreign, as_domestic = estimates(True), estimates(False)
     assert as_foreign["B1"] == as_domestic["B1"]

@@ -70,7 +70,11 @@ def test_fields_split_only_outside_well_formed_quotes(spark):
 @pytest.mark.parametrize(
     ("to", "valid", "invalid"),
     [
-        (SCORE, {"-0.005": Decimal("-0.01"), "+.5": 0.5, "7.": 7, "999.994": Decimal("999.99")}, ["999.995", "1e1", " 1", "1\r", ".", "٣"]),
+        (
+            SCORE,
+            {"-0.005": Decimal("-0.01"), "+.5": 0.5, "7.": 7, "999.994": Decimal("999.99")},
+            ["999.995", "1e1", " 1", "1\r", ".", "٣"],
+        ),
         (AMOUNT, {"9" * 38: 10**38 - 1, "2.5": 3}, ["1" + "0" * 38, "Infinity", "1,000"]),
         (DATE, {"2024-02-29": dt.date(2024, 2, 29)}, ["2023-02-29", "2024-2-01", "2024", "0000-01-01", "2024-02-01 x"]),
         (FLAG, {"tRuE": True, "0": False, "1": True}, ["yes", "t", "2", "true "]),

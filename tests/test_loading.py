@@ -51,7 +51,10 @@ def test_only_the_very_first_line_is_a_header_even_when_a_file_is_split(spark, l
 
     report = load.load_staged_files(LandingArea(session, str(landing_dir)), warehouse)
 
-    assert_same_rows(report.drop("tbl"), [(name, *counts) for name, counts in zip(files, [(40, 20, 20), (2, 1, 1), (1, 1, 0)], strict=False)])
+    assert_same_rows(
+        report.drop("tbl"),
+        [(name, *counts) for name, counts in zip(files, [(40, 20, 20), (2, 1, 1), (1, 1, 0)], strict=False)],
+    )
     assert (warehouse["raw_expert_scores"].count(), warehouse["raw_issuers"].count()) == (22, 0)
     assert column(warehouse["load_rejects"], "line_text", "line_text") == [" "] + [HEADER] * 20
 
@@ -99,7 +102,9 @@ def test_an_export_loads_back_unchanged_and_replaces_the_earlier_one(spark, land
     texts = [' a "b", c\\ ', "#商会\t", '"', None]
     keys = {"ticker": ["#A", " b", "É,", "D"], "trade_date": [day(1), day(1), day(2), day(0)]}
     source = {
-        "price_feed": table(spark, "price_feed", **keys, update_id=[1, 2, 3, 4], close_price="0.0001", volume_shares=10**33 + 1),
+        "price_feed": table(
+            spark, "price_feed", **keys, update_id=[1, 2, 3, 4], close_price="0.0001", volume_shares=10**33 + 1
+        ),
         "expert_scores": table(spark, "expert_scores", **keys, accumulation_score=[-999.99, 0, None, 1]),
         "stock_scores": table(spark, "stock_scores", **keys, final_signal=texts),
         "stocks": table(spark, "stocks", ticker=[]),
@@ -129,5 +134,7 @@ def test_a_converted_export_keeps_its_order_and_loads(spark, landing_dir, tmp_pa
     written = "".join(volume.read_text() for volume in volumes).splitlines()
     assert len(volumes) > 1
     assert written == ["t,d,o,h,l,c,v,x"] + [f'"T,{n}",2024-03-01,1,1,1,,1,{n}' for n in range(40)]
-    report = load.load_staged_files(landing, Warehouse(session, str(tmp_path / "warehouse")), [MARKET_DATA], folder="export")
+    report = load.load_staged_files(
+        landing, Warehouse(session, str(tmp_path / "warehouse")), [MARKET_DATA], folder="export"
+    )
     assert_same_rows(report, [("export/d/market_data.csv", "market_data", 40, 40, 0)])

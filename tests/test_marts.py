@@ -47,11 +47,18 @@ def test_the_broker_mart_stores_each_of_its_layers(tiny, warehouse):
 
 
 def test_a_refresh_rescores_only_nearby_dates_and_equals_a_rebuild(spark, warehouse):
-    keys = {"ticker": [ticker for ticker in "ABC" for _ in range(99)], "trade_date": [d for d in days(100) if d != day(52)] * 3}
+    keys = {
+        "ticker": [ticker for ticker in "ABC" for _ in range(99)],
+        "trade_date": [d for d in days(100) if d != day(52)] * 3,
+    }
     market = table(spark, "market_data", **keys, close_price=[100 + n * 37 % 23 for n in range(297)], value_idr=100)
-    expert = table(spark, "expert_scores", **keys, accumulation_score=[n * 11 % 17 for n in range(297)], distribution_score=8)
+    expert = table(
+        spark, "expert_scores", **keys, accumulation_score=[n * 11 % 17 for n in range(297)], distribution_score=8
+    )
     scoring = ScoreConfig(weights=(0.1, 0.1, 0.1, 0.7), min_value=100)
-    bars = table(spark, "market_data", ticker=["A", "B"], trade_date=[day(50), day(52)], close_price=[500, 1], value_idr=[0, 100])
+    bars = table(
+        spark, "market_data", ticker=["A", "B"], trade_date=[day(50), day(52)], close_price=[500, 1], value_idr=[0, 100]
+    )
     refresh.store_baseline(warehouse, market, expert, scoring)
     untouched = set(warehouse["score_history"].inputFiles())
 
@@ -79,7 +86,9 @@ def test_a_refresh_rescores_only_nearby_dates_and_equals_a_rebuild(spark, wareho
 
 def test_an_upsert_after_a_stop_neither_loses_nor_doubles_a_bar(spark, warehouse):
     with warehouse.update() as draft:
-        upserts.store_prices(draft, table(spark, "market_data", ticker=list("AABC"), trade_date=day(1), close_price=[1, 1, None, 3]))
+        upserts.store_prices(
+            draft, table(spark, "market_data", ticker=list("AABC"), trade_date=day(1), close_price=[1, 1, None, 3])
+        )
     bars = table(spark, "market_data", ticker=list("BCD"), trade_date=[day(1), day(1), dt.date(1500, 1, 1)])
     with stop_after_writing("market_data"):
         upserts.upsert_market_data(warehouse, bars)
@@ -95,7 +104,9 @@ def test_merging_issuers_keeps_hand_filled_values_and_can_be_repeated(spark, war
     stocks = table(spark, "stocks", ticker=list("ABC"), stock_name=[None, "New", "New"], is_active=[1, 0, 1])
     expected = [("A", None, 5, None, True), ("B", "Old", 5, None, False), ("C", "New", None, False, True)]
 
-    assert column(upserts.refresh_issuers(warehouse, stocks, issuers), "merge_action") == ["MATCHED", "KEPT", "INSERTED"]
+    assert column(
+        upserts.refresh_issuers(warehouse, stocks, issuers), "merge_action"
+    ) == ["MATCHED", "KEPT", "INSERTED"]
     with stop_after_writing("issuers"):
         upserts.refresh_issuers(warehouse, stocks, issuers.limit(0))
     upserts.refresh_issuers(warehouse, stocks, warehouse["issuers"])

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quietbid.queries import brokers, checks, ingest, marts, serving, steps, studies
+from quietbid.scaling.sizes import SMALL_INPUT_BYTES
 
 
 @pytest.fixture
@@ -14,7 +15,9 @@ def plan(spark, sample_dir, capsys):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
 
-    def explain(query) -> str:
+    def explain(query, small_inputs: bool = True) -> str:
+        if not small_inputs:
+            session.conf.set(SMALL_INPUT_BYTES, "0")
         query(session, sample_dir).explain()
         return capsys.readouterr().out
 
@@ -31,7 +34,7 @@ def count(operator: str, plan: str) -> int:
         (marts.daily_price_feat, 2, 1, 2),
         (marts.sig_accumulation, 2, 1, 2),
         (marts.score_history, 3, 5, 6),
-        (brokers.daily_broker_agg, 3, 4, 0),
+        (brokers.daily_broker_agg, 1, 2, 0),
         (brokers.broker_inventory_cost, 2, 2, 4),
     ],
 )
@@ -40,9 +43,11 @@ def test_layers_share_their_shuffles_and_sorts(plan, query, shuffles, sorts, win
     assert (count("Exchange", text), count("Sort", text), count("Window", text)) == (shuffles, sorts, windows)
 
 
-@pytest.mark.parametrize("query", [serving.watchlist, serving.ticker_lookup, checks.orphan_tickers, studies.proxy_broker_agreement])
+@pytest.mark.parametrize(
+    "query", [serving.watchlist, serving.ticker_lookup, checks.orphan_tickers, studies.proxy_broker_agreement]
+)
 def test_growing_tables_are_not_forced_into_broadcasts_or_python(plan, query):
-    assert not re.search("Broadcast|Cartesian|Python|Pandas|SinglePartition", plan(query))
+    assert not re.search("Broadcast|Cartesian|Python|Pandas|SinglePartition", plan(query, small_inputs=False))
 
 
 def test_cutoffs_and_column_lists_reach_the_scan(plan):

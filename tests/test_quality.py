@@ -24,7 +24,9 @@ def test_only_high_low_and_close_are_compared(spark):
 
 
 def test_repeated_keys_tell_copies_from_conflicts(spark):
-    rows = table(spark, "k string, v int", k=["copy", "copy", None, None, None, "single"], v=[None, None, 1, 1, None, 1])
+    rows = table(
+        spark, "k string, v int", k=["copy", "copy", None, None, None, "single"], v=[None, None, 1, 1, None, 1]
+    )
     assert_same_rows(quality.repeated_keys(rows, ["k"]), [("copy", 2, 1), (None, 3, 2)])
 
 
@@ -33,9 +35,18 @@ def test_gaps_count_market_days_not_calendar_days(spark):
     assert_same_rows(quality.trading_gaps(market), [("B", day(1), day(20), 2)])
 
 
+def test_a_split_is_a_lasting_jump_by_a_whole_factor(spark):
+    closes = [1000, None, 0, 205, 200, 400, 201, 300, 610]
+    market = table(spark, "market_data", ticker="A", trade_date=days(9), close_price=closes)
+    found = quality.suspected_splits(market).select("trade_date", "factor", "is_reverse")
+    assert_same_rows(found, [(day(4), 5, False), (day(9), 2, True)])
+
+
 def test_the_quality_gate_reports_and_never_fails(spark, warehouse):
     loaded = {
-        "market_data": table(spark, "market_data", ticker="A", trade_date=[day(1), day(2), day(2)], high_price=1, low_price=[1, 2, 2]),
+        "market_data": table(
+            spark, "market_data", ticker="A", trade_date=[day(1), day(2), day(2)], high_price=1, low_price=[1, 2, 2]
+        ),
         "expert_scores": table(spark, "expert_scores", ticker="A", trade_date=[day(2), day(3)]),
         "stock_scores": table(spark, "stock_scores", ticker=[]),
         "issuers": table(spark, "issuers", ticker="A "),
@@ -55,14 +66,18 @@ def test_the_quality_gate_reports_and_never_fails(spark, warehouse):
 )
 def test_the_broker_gate_weighs_imbalance_and_unmapped_codes(spark, warehouse, listed, sold, allowance, passed):
     loaded = {
-        "broker_summary": table(spark, "broker_summary", ticker="A", trade_date=days(3), broker_code="X", buy_value=100, sell_value=sold),
+        "broker_summary": table(
+            spark, "broker_summary", ticker="A", trade_date=days(3), broker_code="X", buy_value=100, sell_value=sold
+        ),
         "brokers": table(spark, "brokers", broker_code=listed),
     }
     assert broker_feed_gate(loaded, warehouse, allowance).first().passed is passed
 
 
 def test_estimated_profiles_are_close_and_ignore_repeats(spark):
-    rows = spark.range(200_000).selectExpr("string(id DIV 2) AS ticker", "DATE '2024-01-31' + int(id % 2) AS trade_date")
+    rows = spark.range(200_000).selectExpr(
+        "string(id DIV 2) AS ticker", "DATE '2024-01-31' + int(id % 2) AS trade_date"
+    )
     odd = rows.union(table(spark, "ticker string, trade_date date", ticker=[None, "A"], trade_date=[day(1), None]))
     once = sorted(tuples(quality.approx_load_profile({"t": odd})))
     exact = [("2024-01", 100_000), ("2024-02", 100_000), ("ALL", 200_000)]
@@ -71,4 +86,6 @@ def test_estimated_profiles_are_close_and_ignore_repeats(spark):
         assert (n_tickers, n_days) == pytest.approx((100_000, expected_rows), rel=0.03)
 
     repeated = odd.union(odd.where(F.length("ticker") < 5)).repartition(3)
-    assert [row[3:] for row in sorted(tuples(quality.approx_load_profile({"t": repeated})))] == [row[3:] for row in once]
+    assert [
+        row[3:] for row in sorted(tuples(quality.approx_load_profile({"t": repeated})))
+    ] == [row[3:] for row in once]

@@ -4,19 +4,24 @@ import math
 from itertools import combinations, product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
 from quietbid.operators.scoring import PROXY_RANKS
-from quietbid.research import comovement, factor_models, resampling
+from quietbid.research import comovement, factor_models, negative_control
+from quietbid.research.bootstrap import edge_bootstrap_interval
 from quietbid.research.growth import empirical_kelly_fraction
 from quietbid.research.robustness import approx_edge_quantiles
 from quietbid.research.walk_forward import point_in_time_sizing, purged_walk_forward
+from quietbid.scaling.draws import Resampling
 from quietbid.sources.tables import small_table
 from tests.building import SIGNALS, column, day, days, table
 
 OUTCOMES = "ticker string, trade_date date, signal_label string, fwd_ret_20d double"
-RANKED = ", ".join(f"{rank} double" for rank in PROXY_RANKS) + ", fwd_ret_20d double, trade_date date, outcome_date date"
+RANKED = ", ".join(
+    f"{rank} double" for rank in PROXY_RANKS
+) + ", fwd_ret_20d double, trade_date date, outcome_date date"
 
 
 def by_label(result) -> dict:
@@ -34,7 +39,15 @@ def ranked(spark, ranks: np.ndarray, returns: list, outcome_date=day(1)):
 
 
 def test_evidence_counts_only_once_its_outcome_is_known(spark):
-    signals = table(spark, SIGNALS, ticker="A", trade_date=days(60), avg_value_20d=1e9, accum_score_20d=1.0, fwd_ret_20d=[0.1] * 40 + [None] * 20)
+    signals = table(
+        spark,
+        SIGNALS,
+        ticker="A",
+        trade_date=days(60),
+        avg_value_20d=1e9,
+        accum_score_20d=1.0,
+        fwd_ret_20d=[0.1] * 40 + [None] * 20,
+    )
     assert column(point_in_time_sizing(signals), "n_obs") == [0] * 20 + list(range(1, 41))
     # April may learn from outcomes up to 24 March, which are those of the first four days.
     assert column(purged_walk_forward(signals), "train_n", "test_month") == [0, 4]
@@ -42,8 +55,14 @@ def test_evidence_counts_only_once_its_outcome_is_known(spark):
 
 def test_quantile_estimates_keep_their_rank_error(spark):
     generator = np.random.default_rng(0)
-    returns = {"wide": generator.standard_t(2, 60_000), "tied": generator.integers(3, size=999) / 10, "single": np.array([0.5])}
-    rows = approx_edge_quantiles(labelled(spark, {label: values.tolist() for label, values in returns.items()})).collect()
+    returns = {
+        "wide": generator.standard_t(2, 60_000),
+        "tied": generator.integers(3, size=999) / 10,
+        "single": np.array([0.5]),
+    }
+    rows = approx_edge_quantiles(
+        labelled(spark, {label: values.tolist() for label, values in returns.items()})
+    ).collect()
     assert len(rows) == 15
     for label, pct, n_obs, estimate in rows:
         assert n_obs == len(returns[label])
@@ -68,7 +87,9 @@ def test_the_best_fraction_matches_bisection_and_both_limits(spark):
         for _ in range(60):
             middle = (low + high) / 2
             low, high = (middle, high) if np.mean(r / (1 + middle * r)) > 0 else (low, middle)
-        assert (found[label].best_fraction, found[label].best_growth) == approx((low, np.log1p(low * r).mean()), abs=1e-10)
+        assert (
+            found[label].best_fraction, found[label].best_growth
+        ) == approx((low, np.log1p(low * r).mean()), abs=1e-10)
     assert [found[label].best_fraction for label in ("losing", "fair", "flat", "always up")] == [0, 0, 0, 0.99]
     assert found["two outcomes"].best_fraction == approx(found["two outcomes"].kelly_raw)
 
@@ -79,14 +100,19 @@ def test_factor_weights_match_least_squares(spark):
     expected, *_ = np.linalg.lstsq(np.c_[np.ones(299), ranks[:-1]], returns, rcond=None)
     fitted = factor_models.fit_factor_weights(ranked(spark, ranks, [*returns.tolist(), None])).collect()
     assert [row.coefficient for row in fitted] == approx(expected.tolist(), rel=1e-9)
-    assert [(row.default_weight, row.n_obs) for row in fitted] == [(weight, 299) for weight in (None, 0.4, 0.25, 0.2, 0.15)]
+    assert [(row.default_weight, row.n_obs) for row in fitted] == [
+        (weight, 299) for weight in (None, 0.4, 0.25, 0.2, 0.15)
+    ]
 
 
 @pytest.mark.parametrize("last_rank", [lambda ranks: 1 - ranks[:, 0], lambda ranks: np.full(len(ranks), 1 / 3)])
 def test_dependent_ranks_have_no_single_fit(spark, last_rank):
     ranks = np.random.default_rng(0).random((50, 4))
     ranks[:, 3] = last_rank(ranks)
-    assert {row.coefficient for row in factor_models.fit_factor_weights(ranked(spark, ranks, ranks[:, 1].tolist())).collect()} == {None}
+    assert {
+        row.coefficient
+        for row in factor_models.fit_factor_weights(ranked(spark, ranks, ranks[:, 1].tolist())).collect()
+    } == {None}
 
 
 def test_a_constant_rank_has_no_information_coefficient(spark):
@@ -107,7 +133,9 @@ def test_the_win_model_minimises_the_penalised_loss_of_earlier_outcomes(spark):
     probabilities = 1 / (1 + np.exp(-inputs @ weights))
     gradient = inputs[:300].T @ (probabilities - (returns > 0))[:300] + np.r_[0, weights[1:]]
     assert gradient == approx(np.zeros(5), abs=1e-9)
-    assert [row.win_probability for row in factor_models.win_probability(rows, model).collect()] == approx(probabilities.tolist())
+    assert [
+        row.win_probability for row in factor_models.win_probability(rows, model).collect()
+    ] == approx(probabilities.tolist())
 
 
 def test_a_history_without_losses_teaches_nothing(spark):
@@ -120,7 +148,9 @@ def test_a_history_without_losses_teaches_nothing(spark):
 @pytest.mark.parametrize(("population", "block_rows"), [(23, 5), (5 * 10**9, 10**9)])
 def test_dealt_draws_add_up_to_one_sample(population, block_rows, replace):
     drawn = population // 2
-    shares = np.array([resampling.deal_draws(np.full(20_000, drawn), population, block_rows, block, [0], replace) for block in range(5)])
+    resampling = Resampling(resamples=20_000, block_rows=block_rows)
+    blocks = (pd.DataFrame({"group_rows": [population], "block": [number]}) for number in range(5))
+    shares = np.array([resampling.draws_in(block, drawn, [0], replace=replace) for block in blocks])
     share = block_rows / population
     variance = drawn * share * (1 - share) * (1 if replace else (population - drawn) / (population - 1))
     assert (shares.sum(axis=0) == drawn).all()
@@ -131,13 +161,20 @@ def test_bootstrap_bounds_lie_in_the_tails_of_all_possible_resamples(either_spar
     generator = np.random.default_rng(0)
     sizes = {"one": [3], "two": [1, 4], "six": [1, 2, 3, 5, 8, 40]}
     returns = {label: [generator.standard_t(2, n) for n in counts] for label, counts in sizes.items()}
-    rows = [(f"T{i}", day(1), label, r) for label, tickers in returns.items() for i, rs in enumerate(tickers) for r in [*rs.tolist(), None]]
+    rows = [
+        (f"T{i}", day(1), label, r)
+        for label, tickers in returns.items()
+        for i, rs in enumerate(tickers)
+        for r in [*rs.tolist(), None]
+    ]
 
-    found = by_label(resampling.edge_bootstrap_interval(small_table(either_spark, rows, OUTCOMES), block_rows=2))
+    found = by_label(edge_bootstrap_interval(small_table(either_spark, rows, OUTCOMES), Resampling(block_rows=2)))
 
     for label, tickers in returns.items():
         pooled = [np.concatenate(draw) for draw in product(tickers, repeat=len(tickers))]
-        for figure, values in {"win_rate": [(r > 0).mean() for r in pooled], "avg_ret": [r.mean() for r in pooled]}.items():
+        for figure, values in {
+            "win_rate": [(r > 0).mean() for r in pooled], "avg_ret": [r.mean() for r in pooled]
+        }.items():
             for end, percentiles in {"lo": [1, 5], "hi": [95, 99]}.items():
                 least, most = np.percentile(values, percentiles, method="inverted_cdf")
                 assert least - 1e-12 <= found[label][f"{figure}_{end}"] <= most + 1e-12
@@ -150,7 +187,7 @@ def test_p_values_match_the_share_of_all_possible_shuffles(spark):
     rows = [(f"T{i}", day(d), labels[d][i], r) for d in range(3) for i, r in enumerate(returns[d])]
     scores = small_table(spark, [*rows, ("X", day(0), "A", None)], OUTCOMES)
 
-    found = by_label(resampling.edge_negative_control(scores, block_rows=3))
+    found = by_label(negative_control.edge_negative_control(scores, Resampling(block_rows=3)))
 
     for label in "ABCDE":
         observed = [r for *_, held, r in rows if held == label]
@@ -158,7 +195,7 @@ def test_p_values_match_the_share_of_all_possible_shuffles(spark):
         means = np.array([sum(map(sum, draw)) / len(observed) for draw in draws])
         assert found[label].control_mean == approx(means.mean())
         assert found[label].p_value == approx((means >= np.mean(observed) - 1e-12).mean(), abs=0.04)
-    assert found == by_label(resampling.edge_negative_control(scores.repartition(5), block_rows=3))
+    assert found == by_label(negative_control.edge_negative_control(scores.repartition(5), Resampling(block_rows=3)))
 
 
 def test_the_normal_shortcut_agrees_with_shuffling(spark, monkeypatch):
@@ -166,9 +203,9 @@ def test_the_normal_shortcut_agrees_with_shuffling(spark, monkeypatch):
     returns, held = generator.uniform(-1, 1, 40_000), generator.random(40_000) < 0.4
     rows = [(str(i), day(1), "A" if held[i] else "B", r) for i, r in enumerate(returns.tolist())]
     shuffled = np.array([generator.permutation(returns)[: held.sum()].sum() for _ in range(2000)])
-    monkeypatch.delattr(resampling, "_shuffled_p_values")
+    monkeypatch.delattr(negative_control, "_shuffled_p_values")
 
-    found = by_label(resampling.edge_negative_control(small_table(spark, rows, OUTCOMES)))
+    found = by_label(negative_control.edge_negative_control(small_table(spark, rows, OUTCOMES)))
 
     assert found["A"].p_value == approx((shuffled >= returns[held].sum()).mean(), abs=0.04)
 
@@ -179,7 +216,9 @@ def test_hashing_finds_nearly_all_correlated_pairs_and_no_others(spark):
     series = math.sqrt(0.7) * common + math.sqrt(0.3) * generator.normal(size=common.shape)
     series[1] = series[0]
     truth = {(f"{a:03}", f"{b:03}"): c for (a, b), c in np.ndenumerate(np.corrcoef(series)) if a < b and c >= 0.7}
-    given = small_table(spark, [(f"{n:03}", row) for n, row in enumerate(series.tolist())], "ticker string, returns array<double>")
+    given = small_table(
+        spark, [(f"{n:03}", row) for n, row in enumerate(series.tolist())], "ticker string, returns array<double>"
+    )
 
     found = {(a, b): c for a, b, c in comovement.correlated_pairs(given, bucket_rows=32).collect()}
 
@@ -188,7 +227,18 @@ def test_hashing_finds_nearly_all_correlated_pairs_and_no_others(spark):
 
 
 def test_series_need_enough_varying_returns_and_a_score(spark):
-    returns = {"kept": [0.1, None, 0.2], "sparse": [0.1, None, None], "constant": [0.0, 0.0, None], "illiquid": [0.1, 0.2, 0.3]}
-    rows = [(ticker, day(n), r, 0.0 if ticker == "illiquid" else 1e9, 1.0) for ticker, rs in returns.items() for n, r in enumerate([9.0, *rs])]
-    panel = small_table(spark, rows, "ticker string, trade_date date, ret_1d double, avg_value_20d double, accum_score_20d double")
+    returns = {
+        "kept": [0.1, None, 0.2],
+        "sparse": [0.1, None, None],
+        "constant": [0.0, 0.0, None],
+        "illiquid": [0.1, 0.2, 0.3],
+    }
+    rows = [
+        (ticker, day(n), r, 0.0 if ticker == "illiquid" else 1e9, 1.0)
+        for ticker, rs in returns.items()
+        for n, r in enumerate([9.0, *rs])
+    ]
+    panel = small_table(
+        spark, rows, "ticker string, trade_date date, ret_1d double, avg_value_20d double, accum_score_20d double"
+    )
     assert comovement.return_series(panel, days(4), min_returns=2).collect() == [("kept", [0.1, 0.0, 0.2, 0.0])]

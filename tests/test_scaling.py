@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quietbid.scaling.components import connected_components
-from quietbid.scaling.joins import salted_lookup, with_share
+from quietbid.scaling.joins import look_up, with_share
 from quietbid.scaling.medians import aggregate_with_median
 from quietbid.scaling.ranks import count_smaller
-from quietbid.scaling.scratch import materialize, scratch_path
+from quietbid.scaling.scratch import materialize, rereadable, scratch_path
 from quietbid.scaling.set_join import similar_sets
 from quietbid.scaling.sizes import reads_little
 from quietbid.sources.tables import small_table
@@ -30,7 +30,12 @@ def test_ranks_are_exact_with_hot_ties_nulls_and_tiny_groups(either_spark):
     pick = random.Random(0)
     groups = ["hot"] * 500 + ["mid"] * 40 + ["alone"]
     rows = [
-        (n, group, pick.choice([None, 47.13, 47.13, 0.0, -0.0, pick.gauss(0, 9), pick.random()]), pick.choice([None, 1, 2, 3]))
+        (
+            n,
+            group,
+            pick.choice([None, 47.13, 47.13, 0.0, -0.0, pick.gauss(0, 9), pick.random()]),
+            pick.choice([None, 1, 2, 3]),
+        )
         for n, group in enumerate(groups)
     ] + [(1000 + n, "only nulls", None, None) for n in range(30)]
     given = small_table(either_spark, rows, "id int, g string, x double, k int")
@@ -47,7 +52,11 @@ def test_ranks_are_exact_with_hot_ties_nulls_and_tiny_groups(either_spark):
 @pytest.mark.parametrize("value", ["id * 0.5", "if(id % 10 = 0, id, 4713)"])
 def test_one_huge_group_is_ranked_by_many_tasks(splitting_spark, value):
     session = splitting_spark.newSession()
-    for key, setting in {"spark.sql.adaptive.enabled": "false", "spark.quietbid.smallInputBytes": "0", "spark.quietbid.rowsPerTask": "500"}.items():
+    for key, setting in {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.quietbid.smallInputBytes": "0",
+        "spark.quietbid.rowsPerTask": "500",
+    }.items():
         session.conf.set(key, setting)
     ranked = count_smaller(session.range(8000).withColumn("g", F.lit(1)), ["g"], {"r": F.expr(value)}, spread_by="id")
     rows_by_task = Counter(row.task for row in ranked.select("r", F.spark_partition_id().alias("task")).collect())
@@ -67,7 +76,9 @@ def test_medians_are_exact_with_ties_and_outliers(either_spark):
         "few": [1.0, 2.0, 3.0, 10.0],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    result = aggregate_with_median(small_table(either_spark, rows, "g string, x double"), ["g"], "x", "median", F.max("x"))
+    result = aggregate_with_median(
+        small_table(either_spark, rows, "g string, x double"), ["g"], "x", "median", F.max("x")
+    )
     assert_same_rows(result, [(name, max(values), statistics.median(values)) for name, values in groups.items()])
 
 
@@ -86,7 +97,9 @@ def test_components_follow_long_chains_and_hubs_within_a_scope(spark):
             merged = component[a] | component[b]
             component |= dict.fromkeys(merged, merged)
         expected += [(name, node, min(members)) for node, members in component.items()]
-    links = small_table(spark, [(name, *link) for name, links in graphs.items() for link in links], "g string, a int, b int")
+    links = small_table(
+        spark, [(name, *link) for name, links in graphs.items() for link in links], "g string, a int, b int"
+    )
     assert_same_rows(connected_components(links, "g", "a", "b"), expected)
 
 
@@ -105,11 +118,11 @@ def test_set_join_finds_each_similar_pair_once(spark, min_overlap, min_jaccard):
     assert_same_rows(found.select("g", F.least("first", "second"), F.greatest("first", "second")), expected)
 
 
-def test_salted_lookup_answers_every_row_once(spark):
+def test_a_lookup_answers_every_row_once(either_spark):
     keys = ["hot"] * 200 + ["rare", "unknown", None]
-    rows = table(spark, "key string, id int", key=keys, id=list(range(len(keys))))
+    rows = table(either_spark, "key string, id int", key=keys, id=list(range(len(keys))))
     answers = {"hot": 1, "rare": 2, "unasked": 3}
-    found = salted_lookup(rows, small_table(spark, list(answers.items()), "key string, answer int"), "key", "id")
+    found = look_up(rows, small_table(either_spark, list(answers.items()), "key string, answer int"), "key", ["id"])
     assert_same_rows(found, [(key, n, answers.get(key)) for n, key in enumerate(keys)])
 
 
@@ -124,6 +137,13 @@ def test_size_check_looks_at_the_sources_not_the_result(spark, tiny):
     assert not reads_little(spark.createDataFrame(spark.sparkContext.emptyRDD(), "x int"))
 
 
+def test_only_plain_scans_are_reread_without_being_stored(tiny):
+    scan = tiny["market_data"].where("close_price > 0").select("ticker")
+    assert rereadable(scan, "x") is scan
+    for computed in (scan.distinct(), scan.withColumn("noise", F.rand())):
+        assert rereadable(computed, "x").inputFiles() != scan.inputFiles()
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://shared/checkpoints/"}, sparkContext=None)
     assert scratch_path(session, "x").startswith("hdfs://shared/checkpoints/quietbid/x-")

@@ -40,7 +40,9 @@ def test_the_watchlist_keeps_stale_tickers_and_takes_labels_of_that_exact_day(sp
     issuers = table(spark, "issuers", ticker="a", company_name="Another ticker")
     upstream = table(spark, "stock_scores", ticker="A", trade_date=[day(0), day(2)], src_bandar_signal="UP")
     (entry,) = watchlist(scores, issuers, upstream).collect()
-    assert (entry.trade_date, entry.company_name, entry.src_bandar_signal, entry.ret_20d_pct) == (day(1), None, None, 0.13)
+    assert (
+        entry.trade_date, entry.company_name, entry.src_bandar_signal, entry.ret_20d_pct
+    ) == (day(1), None, None, 0.13)
 
     market = table(spark, "market_data", ticker=["A", "B"], trade_date=[day(2), day(5)])
     assert_same_rows(stale_watchlist_entries(scores, market, issuers), [("A", day(1), "NEUTRAL", 4, day(2), None)])
@@ -78,7 +80,12 @@ def test_metrics_filter_and_group_by_declared_names(view):
 
 
 @pytest.mark.parametrize(
-    "asked", [{"measures": ["close_price"]}, {"measures": ["sector"]}, {"by": ["bandar_score"]}, {"where": "close_price > 1"}]
+    "asked", [
+        {"measures": ["close_price"]},
+        {"measures": ["sector"]},
+        {"by": ["bandar_score"]},
+        {"where": "close_price > 1"},
+    ]
 )
 def test_metrics_refuse_undeclared_names(view, asked):
     with pytest.raises(ValueError):
@@ -86,9 +93,18 @@ def test_metrics_refuse_undeclared_names(view, asked):
 
 
 def test_lookups_forgive_only_ascii_case_and_spaces(spark):
-    scores = table(spark, SCORES, ticker=["AB", "AB", "É"], trade_date=[day(1), day(3), day(1)], bandar_score=[9.0, 2.0, 0.0], signal_label="L")
+    scores = table(
+        spark,
+        SCORES,
+        ticker=["AB", "AB", "É"],
+        trade_date=[day(1), day(3), day(1)],
+        bandar_score=[9.0, 2.0, 0.0],
+        signal_label="L",
+    )
     texts = [" ab ", "\tAB", "é", "", None]
-    answers = lookup.ticker_lookup(table(spark, "ticker_requests", request_id=list(range(5)), ticker_text=texts), scores)
+    answers = lookup.ticker_lookup(
+        table(spark, "ticker_requests", request_id=list(range(5)), ticker_text=texts), scores
+    )
     unknown = [(n, text, False, None, None, None, 0, None) for n, text in enumerate(texts)][1:]
     assert_same_rows(answers, [(0, "AB", True, day(3), 2.0, "L", 2, day(1)), *unknown])
 
@@ -103,5 +119,7 @@ def test_suggestions_are_exactly_the_tickers_one_edit_away(spark):
     words = ["".join(letters) for length in range(6) for letters in product("AB😀", repeat=length)]
     known = [word for word in words[::3] if len(word) < 5]
     requests = table(spark, "ticker_requests", ticker_text=words * 2)
-    expected = [(word, ticker, 2) for word in words if word not in known for ticker in known if one_edit_apart(word, ticker)]
+    expected = [
+        (word, ticker, 2) for word in words if word not in known for ticker in known if one_edit_apart(word, ticker)
+    ]
     assert_same_rows(lookup.similar_tickers(requests, table(spark, SCORES, ticker=known * 2)), expected)

@@ -15,7 +15,9 @@ from tests.comparing import assert_same_rows, tuples
 
 
 def prices(spark, closes, **more):
-    return table(spark, "market_data", **{"ticker": "A", "trade_date": days(len(closes)), "close_price": closes, **more})
+    return table(
+        spark, "market_data", **{"ticker": "A", "trade_date": days(len(closes)), "close_price": closes, **more}
+    )
 
 
 def one_day(spark, count, **columns):
@@ -71,7 +73,9 @@ def test_the_floor_is_inclusive_and_missing_scores_are_not_ranked(spark):
 
 def test_nulls_rank_highest_and_ties_share_the_lowest_rank(spark):
     tied = [1.0, 1.0, 2.0]
-    ranked = scoring.cross_sectional_ranks(one_day(spark, 3, accum_score_20d=tied, dist_score_20d=tied, ret_20d=[0.1, 0.2, None]))
+    ranked = scoring.cross_sectional_ranks(
+        one_day(spark, 3, accum_score_20d=tied, dist_score_20d=tied, ret_20d=[0.1, 0.2, None])
+    )
     assert_same_rows(
         ranked.select("ticker", *scoring.PROXY_RANKS),
         [("A", 0.0, 0.5, 0.0, 0.5), ("B", 0.0, 0.5, 0.0, 0.0), ("C", 1.0, 0.0, 0.0, 1.0)],
@@ -79,17 +83,31 @@ def test_nulls_rank_highest_and_ties_share_the_lowest_rank(spark):
 
 
 def test_a_ticker_alone_on_its_day_scores_zero(spark):
-    assert_same_rows(scoring.score_decomposition(one_day(spark, 1)), [("A", day(1), 0.0, "DISTRIBUTION", 0.0, 0.0, 0.0, 0.0)])
+    assert_same_rows(
+        scoring.score_decomposition(one_day(spark, 1)), [("A", day(1), 0.0, "DISTRIBUTION", 0.0, 0.0, 0.0, 0.0)]
+    )
 
 
 def test_labels_come_from_the_unrounded_score(spark):
-    labels = {85.0: "STEALTH_ACCUMULATION", 84.996: "ACCUMULATION", 70.0: "ACCUMULATION", 15.004: "NEUTRAL", 15.0: "DISTRIBUTION"}
-    assert_same_rows(scoring.signal_label(table(spark, "raw_score double", raw_score=list(labels))), list(labels.items()))
+    labels = {
+        85.0: "STEALTH_ACCUMULATION",
+        84.996: "ACCUMULATION",
+        70.0: "ACCUMULATION",
+        15.004: "NEUTRAL",
+        15.0: "DISTRIBUTION",
+    }
+    assert_same_rows(
+        scoring.signal_label(table(spark, "raw_score double", raw_score=list(labels))), list(labels.items())
+    )
 
 
 @pytest.mark.parametrize(
     ("config", "expected"),
-    [(ScoreConfig(), [15.0, 40.0]), (ScoreConfig(weights=(0, 0, 0, 1)), [100.0, 0.0]), (ScoreConfig(min_value=2e9), [])],
+    [
+        (ScoreConfig(), [15.0, 40.0]),
+        (ScoreConfig(weights=(0, 0, 0, 1)), [100.0, 0.0]),
+        (ScoreConfig(min_value=2e9), []),
+    ],
 )
 def test_weights_and_floor_are_settings(spark, config, expected):
     signals = one_day(spark, 2, accum_score_20d=[1.0, 2.0], ret_20d=[0.0, 0.5])

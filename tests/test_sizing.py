@@ -35,11 +35,15 @@ def test_haircuts_cap_and_caveats(spark):
 
 def test_the_kelly_share_and_cap_are_settings(spark):
     evidence = sizing.kelly_fraction(small_table(spark, [(200, 0.8, 2.0, 1.0, 0.02)], EVIDENCE))
-    assert sizing.suggested_weight(evidence, SizingConfig(kelly_share=0.5, max_weight=1)).first().suggested_weight == 0.35
+    assert sizing.suggested_weight(
+        evidence, SizingConfig(kelly_share=0.5, max_weight=1)
+    ).first().suggested_weight == 0.35
 
 
 def test_a_zero_return_is_a_loss_and_the_median_is_exact(spark):
-    scores = table(spark, SCORES, signal_label=["L"] * 5 + ["UNMEASURED"], fwd_ret_20d=[0.1, 0.2, 0.0, -0.1, None, None])
+    scores = table(
+        spark, SCORES, signal_label=["L"] * 5 + ["UNMEASURED"], fwd_ret_20d=[0.1, 0.2, 0.0, -0.1, None, None]
+    )
     assert_same_rows(signal_edge(scores), [("L", 4, 0.5, 0.15, 0.05, 0.05, 0.05)])
 
 
@@ -59,6 +63,15 @@ def test_a_ticker_whose_latest_label_was_never_measured_is_counted_but_not_sized
 
 
 def test_returns_without_an_edge_size_nothing(spark):
-    scores = table(spark, SCORES, ticker=["A"] * 100 + ["B"] * 100, trade_date=days(100) * 2, signal_label="L", fwd_ret_20d=[0.1, -0.1] * 100)
+    scores = table(
+        spark,
+        SCORES,
+        ticker=["A"] * 100 + ["B"] * 100,
+        trade_date=days(100) * 2,
+        signal_label="L",
+        fwd_ret_20d=[0.1, -0.1] * 100,
+    )
     (explained,) = sizing.explain_sizing(scores, label_edge(scores), tickers=["B", "UNKNOWN"]).collect()
-    assert (explained.ticker, explained.n_obs, explained.suggested_weight, explained.sizing_caveat) == ("B", 200, 0, "NO_EDGE")
+    assert (
+        explained.ticker, explained.n_obs, explained.suggested_weight, explained.sizing_caveat
+    ) == ("B", 200, 0, "NO_EDGE")

@@ -78,7 +78,9 @@ def test_files_are_listed_by_pattern_in_any_case_and_at_any_depth(landing, landi
 
 def test_a_long_file_is_restored_in_volumes_that_read_as_one(splitting_spark, landing_dir):
     lines = [f"line {n}" for n in range(1, 41)]
-    archived = table(splitting_spark, "staged_lines", file_path="m/a.yaml", line_no=list(range(40, 0, -1)), line_text=lines[::-1])
+    archived = table(
+        splitting_spark, "staged_lines", file_path="m/a.yaml", line_no=list(range(40, 0, -1)), line_text=lines[::-1]
+    )
     landing = LandingArea(splitting_spark, str(landing_dir))
 
     pieces = landing.restore(archived)
@@ -108,6 +110,8 @@ def test_dated_database_tables_are_scanned_in_ranges_and_renamed(spark):
     assert "partitionColumn" not in source.read_options("stocks")
 
     declared = table(spark, "price_feed", trade_date=day(1), close_price=1.5)
-    stored = declared.selectExpr("* EXCEPT (trade_date, close_price)", "trade_date AS date", "1.5D AS close", "0 AS unused")
+    stored = declared.selectExpr(
+        "* EXCEPT (trade_date, close_price)", "trade_date AS date", "1.5D AS close", "0 AS unused"
+    )
     assert source.declared("price_feed", stored).dtypes == declared.dtypes
     assert_same_rows(source.declared(PRICE_FEED.name, stored), declared)

@@ -31,7 +31,11 @@ def deliver(spark, tmp_path):
 
 
 def updates(spark, hour, **columns):
-    usual = {"ticker": "A", "trade_date": day(1), "collected_at": dt.datetime(2024, 3, 1, tzinfo=dt.UTC) + dt.timedelta(hours=hour)}
+    usual = {
+        "ticker": "A",
+        "trade_date": day(1),
+        "collected_at": dt.datetime(2024, 3, 1, tzinfo=dt.UTC) + dt.timedelta(hours=hour),
+    }
     return table(spark, "price_feed", **usual | columns)
 
 
@@ -59,7 +63,9 @@ def test_a_redelivered_update_is_counted_once(spark, warehouse, deliver):
     deliver(first)
     feed = deliver(first.union(updates(spark, 24, update_id=3, close_price=1)))
     prices.stream_feed_quality(feed, warehouse).awaitTermination()
-    assert_same_rows(warehouse["feed_quality"], [(dt.datetime(2024, 3, 1, 23), 2, 1, 2, 0), (dt.datetime(2024, 3, 2), 1, 0, 0, 1)])
+    assert_same_rows(
+        warehouse["feed_quality"], [(dt.datetime(2024, 3, 1, 23), 2, 1, 2, 0), (dt.datetime(2024, 3, 2), 1, 0, 0, 1)]
+    )
 
 
 def test_broker_rows_count_once_whether_a_stop_comes_before_or_after_publishing(tiny, warehouse, deliver, monkeypatch):
@@ -81,7 +87,9 @@ def test_broker_rows_count_once_whether_a_stop_comes_before_or_after_publishing(
         run()
     run()
 
-    assert_same_rows(warehouse["broker_days"].select(BROKER_DAY_COLUMNS), daily_broker_agg(broker_net(summary, tiny["brokers"])))
+    assert_same_rows(
+        warehouse["broker_days"].select(BROKER_DAY_COLUMNS), daily_broker_agg(broker_net(summary, tiny["brokers"]))
+    )
 
 
 def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_rows(spark, warehouse, deliver):
@@ -93,7 +101,9 @@ def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_rows(spark, warehou
 
 def test_a_replay_delivers_every_row_in_several_batches(tiny, warehouse):
     sizes = []
-    start_job("sizes", replay(tiny["price_feed"], PRICE_FEED), warehouse, lambda _, rows: sizes.append(rows.count())).awaitTermination()
+    start_job(
+        "sizes", replay(tiny["price_feed"], PRICE_FEED), warehouse, lambda _, rows: sizes.append(rows.count())
+    ).awaitTermination()
     assert (len(sizes), sum(sizes)) == (3, tiny["price_feed"].count())
 
 
