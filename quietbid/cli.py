@@ -8,9 +8,11 @@ import inspect
 import sys
 import tomllib
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import cached_property
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quietbid.config import HISTORY_START, ScoreConfig, SizingConfig
@@ -23,7 +25,7 @@ from quietbid.session import build_session
 from quietbid.sources.jdbc import JdbcTables
 from quietbid.sources.landing import LandingArea
 from quietbid.sources.tables import ParquetTables, Tables, small_table
-from quietbid.sources.warehouse import Warehouse
+from quietbid.sources.warehouse import MissingTableError, Warehouse
 from quietbid.streaming import alerts, brokers, prices, staged_files
 from quietbid.streaming.runner import watch_folder
 
@@ -53,7 +55,7 @@ class Run:
 
     @cached_property
     def inputs(self) -> Tables:
-        return ParquetTables(self.spark, self.args.tables) if self.args.tables else self.warehouse.snapshot()
+        return ParquetTables(self.spark, self.args.tables) if self.args.tables else self.warehouse
 
     @cached_property
     def operational(self) -> Tables:
@@ -103,9 +105,9 @@ class Run:
         return end_to_end.staged_files_to_views(self.landing, self.warehouse, self.scoring, self.sizing)
 
     def refresh(self) -> DataFrame:
-        """Apply the price feed to the warehouse's own prices and mart, and list the scores that changed."""
+        """Apply the price feed to the stored prices and mart, and list the scores that changed."""
         bars = extract_market_data(self.operational["price_feed"], self.args.since)
-        return refresh.incremental_score_refresh(self.warehouse, bars, self.warehouse["expert_scores"])
+        return refresh.incremental_score_refresh(self.warehouse, bars, self._prepare_refresh())
 
     def stream(self) -> None:
         """Run a continuous job on the files that arrive in an inbox or the landing area."""
@@ -116,16 +118,20 @@ class Run:
             "features": lambda: prices.stream_price_features(inbox(), warehouse, every),
             "quality": lambda: prices.stream_feed_quality(inbox(), warehouse, every),
             "brokers": lambda: brokers.stream_broker_day_agg(inbox(), self.inputs["brokers"], warehouse, every),
-            "alerts": lambda: alerts.stream_watchlist_alerts(inbox(), self.inputs["expert_scores"], warehouse, every),
+            "alerts": lambda: alerts.stream_watchlist_alerts(inbox(), self._prepare_refresh(), warehouse, every),
         }
         start[self.args.job]().awaitTermination()
 
+    def publish(self) -> None:
+        """Register the two views in the catalog, for SQL users in other sessions."""
+        signal_mart.publish_to_catalog(self._views(), self.warehouse, self.args.database)
+
     def sql(self) -> DataFrame:
-        """Run SQL over the stored tables and the two views."""
+        """Run SQL over the stored tables and, where their inputs are at hand, the two views."""
         stored = self.warehouse.snapshot()
         for name in stored:
             stored[name].createOrReplaceTempView(name)
-        if "score_history" in stored:
+        with suppress(MissingTableError):
             self._views()
         return self.spark.sql(self.args.statement)
 
@@ -152,7 +158,10 @@ class Run:
     def compact(self) -> None:
         """Rewrite tables that many small batches have fragmented, and print the folders that are no longer used."""
         with self.warehouse.update() as draft:
+            in_step = signal_mart.is_in_step(draft)
             draft.replace_all({name: draft[name] for name in self.args.names})
+            if in_step:
+                signal_mart.mark_in_step(draft)
         print(*self.warehouse.unused_folders(), sep="\n")
 
     def query(self) -> DataFrame:
@@ -167,6 +176,17 @@ class Run:
     def _views(self) -> dict[str, DataFrame]:
         return signal_mart.publish_views(self.warehouse.snapshot(), self.inputs, self.sizing)
 
+    def _prepare_refresh(self) -> DataFrame:
+        """Store a baseline unless the mart is in step with stored prices; return the factor scores to use."""
+        stored = self.warehouse.snapshot()
+        market, expert = (
+            (stored if name in stored else self.inputs)[name] for name in ("market_data", "expert_scores")
+        )
+        if not signal_mart.is_in_step(stored):
+            scoring = signal_mart.stored_scoring(stored) if "score_history" in stored else self.scoring
+            refresh.store_baseline(self.warehouse, market, expert, scoring)
+        return expert
+
     def _inbox(self) -> DataFrame:
         spec = BROKER_SUMMARY if self.args.job == "brokers" else PRICE_FEED
         return watch_folder(self.spark, self._required("inbox"), spec)
@@ -210,6 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=["load", "prices", "features", "quality", "brokers", "alerts"])
     streaming.add_argument("--inbox", help="folder in which Parquet files of the feed arrive")
     streaming.add_argument("--every", help='poll interval such as "1 minute"; without it, catch up and end')
+    add(Run.publish).add_argument("database", help="an existing database of the session catalog")
     add(Run.sql).add_argument("statement")
     add(Run.saved)
     measuring = add(Run.metrics)
@@ -228,8 +249,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
-    run = Run(args, spark)
-    result = args.method(run)
+    try:
+        run = Run(args, spark)
+        result = args.method(run)
+    except (ValueError, MissingTableError, AnalysisException) as mistake:
+        sys.exit(f"quietbid: {mistake}")
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

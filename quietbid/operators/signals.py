@@ -42,13 +42,15 @@ def attach_factor_scores(prices: DataFrame, expert: DataFrame) -> DataFrame:
 def rolling_factor_means(rows: int = MONTH_ROWS) -> dict[str, Column]:
     """The trailing mean of each factor score. Unscored days keep their place in the frame but are skipped.
 
-    Scores are summed as whole hundredths, without error, so equal means are equal doubles.
+    Scores are summed as whole hundredths and divided once, so equal means are equal doubles.
     """
     frame = trailing(rows)
-    return {
-        f"{name}_{rows}d": F.expr(f"avg(rint(double({score}) * 100))").over(frame) / 100
-        for score, name in _SMOOTHED_NAMES.items()
-    }
+
+    def mean(score: str) -> Column:
+        hundredths = F.expr(f"rint(double({score}) * 100)")
+        return F.try_divide(F.sum(hundredths).over(frame), F.count(hundredths).over(frame) * 100)
+
+    return {f"{name}_{rows}d": mean(score) for score, name in _SMOOTHED_NAMES.items()}
 
 
 def accumulation_persistence(rows: int = MONTH_ROWS) -> dict[str, Column]:

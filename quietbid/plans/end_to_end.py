@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from quietbid.config import DEFAULT_SCORING, DEFAULT_SIZING, ScoreConfig, SizingConfig
 from quietbid.plans.gates import quality_gate
 from quietbid.plans.load import load_staged_files, raw_table, settle_tables
-from quietbid.plans.signal_mart import build_layers, publish_views, served_signals
+from quietbid.plans.signal_mart import build_layers, mark_in_step, publish_views, served_signals
 from quietbid.schemas import STAGED_TABLES
 from quietbid.sources.landing import LandingArea
 from quietbid.sources.warehouse import Warehouse
@@ -26,5 +26,6 @@ def staged_files_to_views(
     with warehouse.update() as draft:
         settle_tables(draft)
         build_layers(draft, draft["market_data"], draft["expert_scores"], scoring)
+        mark_in_step(draft)
     built = warehouse.snapshot()
     return served_signals(publish_views(built, built, sizing))

@@ -20,7 +20,7 @@ from quietbid.operators.merges import score_changes
 from quietbid.operators.panels import stack, trade_dates
 from quietbid.operators.scoring import score_history
 from quietbid.operators.signals import with_signals
-from quietbid.plans.signal_mart import PANEL_COLUMNS, PANEL_LAYERS, build_layers, stored_scoring
+from quietbid.plans import signal_mart
 from quietbid.plans.upserts import merge_into, merge_prices, store_prices
 from quietbid.scaling.scratch import materialize
 from quietbid.scaling.together import for_each_table
@@ -33,7 +33,8 @@ def store_baseline(
 ) -> None:
     """Store the prices and the mart built from them, as the state that refreshes start from."""
     with warehouse.update() as draft:
-        build_layers(draft, store_prices(draft, market), expert, scoring)
+        signal_mart.build_layers(draft, store_prices(draft, market), expert, scoring)
+        signal_mart.mark_in_step(draft)
 
 
 def incremental_score_refresh(warehouse: Warehouse, bars: DataFrame, expert: DataFrame) -> DataFrame:
@@ -52,14 +53,17 @@ def incremental_score_refresh(warehouse: Warehouse, bars: DataFrame, expert: Dat
 
 def apply_bars(draft: Draft, bars: DataFrame, expert: DataFrame) -> list[dt.date]:
     """Carry ``bars`` through the stored prices, features, signals and scores; return the dates that were rescored."""
+    if not signal_mart.is_in_step(draft):
+        raise ValueError("the stored scores were not built from the stored prices; store a baseline first")
     changes = merge_prices(draft, bars)
     reached = materialize(_rows_within_reach(changes, draft["market_data"], expert), "reached-rows")
     dates = trade_dates(reached)
     if dates:
-        layers = {name: reached.select(columns) for name, columns in PANEL_LAYERS.items()}
+        layers = {name: reached.select(columns) for name, columns in signal_mart.PANEL_LAYERS.items()}
         for_each_table(layers, lambda name, rows: merge_into(draft, name, rows, dates))
-        scores = score_history(draft["sig_accumulation"].where(on_dates(dates)), stored_scoring(draft))
+        scores = score_history(draft["sig_accumulation"].where(on_dates(dates)), signal_mart.stored_scoring(draft))
         draft.replace_dates("score_history", scores, dates)
+        signal_mart.mark_in_step(draft)
     return dates
 
 
@@ -69,4 +73,4 @@ def _rows_within_reach(changes: DataFrame, prices: DataFrame, expert: DataFrame)
     flagged = stack([prices.join(tickers, "ticker", "left_semi"), changes.selectExpr(*TICKER_DAY, "true AS changed")])
     panel = with_signals(flagged, expert.join(tickers, "ticker", "left_semi"))
     nearby = F.count("changed").over(ticker_history().rowsBetween(-MONTH_ROWS, MONTH_ROWS))
-    return panel.withColumn("changes_nearby", nearby).where("changes_nearby > 0").select(PANEL_COLUMNS)
+    return panel.withColumn("changes_nearby", nearby).where("changes_nearby > 0").select(signal_mart.PANEL_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,14 @@ PANEL_COLUMNS = list(dict.fromkeys(FEATURE_COLUMNS + SIGNAL_COLUMNS))
 def rebuild_signal_mart(
     inputs: Tables, warehouse: Warehouse, scoring: ScoreConfig = DEFAULT_SCORING, sizing: SizingConfig = DEFAULT_SIZING
 ) -> DataFrame:
-    """Replace all four layers, publish the views, and return :func:`served_signals`."""
+    """Replace all four layers, publish the views, and return :func:`served_signals`.
+
+    ``inputs`` may be the warehouse itself, to build from the tables that were loaded into it.
+    """
     with warehouse.update() as draft:
         build_layers(draft, inputs["market_data"], inputs["expert_scores"], scoring)
+        if inputs is warehouse:
+            mark_in_step(draft)
     return served_signals(publish_views(warehouse.snapshot(), inputs, sizing))
 
 
@@ -37,12 +43,22 @@ def build_layers(draft: Draft, market: DataFrame, expert: DataFrame, scoring: Sc
     layers = {name: panel.select(columns) for name, columns in PANEL_LAYERS.items()}
     draft.replace_all({**layers, "score_history": score_history(panel, scoring)})
     draft.replace("signal_edge", signal_edge(draft["score_history"]))
-    draft.notes["scoring"] = asdict(scoring)
+    draft.notes["mart"] = {"scoring": asdict(scoring)}
 
 
 def stored_scoring(mart: Snapshot) -> ScoreConfig:
     """The settings of the last rebuild. A refresh must use the same, or its dates would not compare."""
-    return ScoreConfig(**mart.notes["scoring"])
+    return ScoreConfig(**mart.notes["mart"]["scoring"])
+
+
+def mark_in_step(draft: Draft) -> None:
+    """Note that the layers follow from the stored prices as they are now."""
+    draft.notes["mart"]["prices"] = draft.folders("market_data")
+
+
+def is_in_step(mart: Snapshot) -> bool:
+    """Whether the layers follow from the stored prices. Only then does refreshing them equal a rebuild."""
+    return "market_data" in mart and mart.notes.get("mart", {}).get("prices") == mart.folders("market_data")
 
 
 def publish_views(mart: Tables, inputs: Tables, sizing: SizingConfig = DEFAULT_SIZING) -> dict[str, DataFrame]:
@@ -57,6 +73,16 @@ def publish_views(mart: Tables, inputs: Tables, sizing: SizingConfig = DEFAULT_S
     return views
 
 
+def publish_to_catalog(views: Mapping[str, DataFrame], warehouse: Warehouse, database: str) -> None:
+    """Store the views' current rows, and point lasting catalog views of the same names at them."""
+    with warehouse.update() as draft:
+        draft.replace_all({f"served_{name}": rows for name, rows in views.items()})
+    for name in views:
+        (folder,) = draft.folders(f"served_{name}")
+        source = f"parquet.`{warehouse.folder.url_of(folder)}`"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS SELECT * FROM {source}")
+
+
 def served_signals(views: Tables) -> DataFrame:
     """What a reader of both views sees: each watchlist ticker with its weight, if its label has been measured."""
     signals = views["watchlist"].select(

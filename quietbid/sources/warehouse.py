@@ -24,6 +24,10 @@ from quietbid.sources.filesystem import Folder, escape_glob
 from quietbid.sources.tables import no_rows
 
 
+class MissingTableError(LookupError):
+    """A table was asked for that no job has stored."""
+
+
 class Snapshot:
     """The tables as one publication left them. Later publications do not affect it."""
 
@@ -38,7 +42,7 @@ class Snapshot:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            raise KeyError(f"{self._folder.url} has no table {name}")
+            raise MissingTableError(f"{self._folder.url} has no table {name}")
         urls_by_replaced_dates = defaultdict(list)
         for part in self._tables[name]["parts"]:
             replaced = tuple(map(dt.date.fromisoformat, part["replaced_dates"]))
@@ -53,9 +57,9 @@ class Snapshot:
         )
         return reduce(DataFrame.union, scans)
 
-    def folders(self) -> set[str]:
-        """The folders that these tables are read from."""
-        return {part["folder"] for table in self._tables.values() for part in table["parts"]}
+    def folders(self, *names: str) -> list[str]:
+        """The folders that some tables, or else all, are read from."""
+        return sorted(part["folder"] for name in names or self for part in self._tables[name]["parts"])
 
 
 class Draft(Snapshot):
@@ -135,7 +139,7 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and stopped runs, for a retention job to clear while no job runs."""
-        unused = set(self.folder.glob("tables/*/*")) - self.snapshot().folders()
+        unused = set(self.folder.glob("tables/*/*")).difference(self.snapshot().folders())
         return [self.folder.url_of(name) for name in sorted(unused)]
 
     def _contents(self, number: int) -> dict:

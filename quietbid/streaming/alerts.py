@@ -19,10 +19,11 @@ from quietbid.streaming.runner import start_job
 
 
 def reset_alerts(warehouse: Warehouse) -> None:
-    """Take the stored scores as the state that alerts compare with. Call it after each rebuild."""
+    """Take the stored scores as the state that alerts compare with."""
     with warehouse.update() as draft:
         baseline = draft.replace("baseline_signals", _latest_signals(draft))
         draft.replace_all({"latest_signals": baseline, "open_alerts": label_alerts(baseline, baseline).limit(0)})
+        draft.notes["mart"]["has_alert_baseline"] = True
 
 
 def stream_watchlist_alerts(
@@ -30,10 +31,10 @@ def stream_watchlist_alerts(
 ) -> StreamingQuery:
     """Refresh the stored prices and scores after each batch, and keep ``latest_signals`` and ``open_alerts``.
 
-    An alert is open while a ticker's label differs from the baseline, and closes if it changes back.
+    An alert is open while a ticker's label differs from the last rebuild's, and closes if it changes back.
     The edge is measured over all history and barely moves with a batch, so it waits for the next rebuild.
     """
-    if "baseline_signals" not in warehouse.snapshot():
+    if not warehouse.snapshot().notes.get("mart", {}).get("has_alert_baseline"):
         reset_alerts(warehouse)
 
     def apply_updates(draft: Draft, updates: DataFrame) -> None:

@@ -15,7 +15,7 @@ def quietbid(spark, landing, warehouse, capsys):
     return run
 
 
-def test_export_run_and_ask(quietbid, tiny, warehouse, tmp_path):
+def test_export_run_and_ask(quietbid, spark, tiny, warehouse, tmp_path):
     settings = tmp_path / "settings.toml"
     settings.write_text("[scoring]\nmin_value = 0\nweights = [0.25, 0.25, 0.25, 0.25]\n")
 
@@ -30,6 +30,9 @@ def test_export_run_and_ask(quietbid, tiny, warehouse, tmp_path):
     assert [answer in quietbid("lookup", ticker.lower(), "no such") for answer in ("true", "false")] == [True, True]
     assert "NEUTRAL" in quietbid("metrics", "watchlist", "--by", "signal_label")
 
+    quietbid("publish", "default")
+    assert (ticker,) in spark.newSession().sql("SELECT ticker FROM default.watchlist").collect()
+
 
 def test_unfit_broker_data_gives_a_failing_status(quietbid, tiny):
     assert "false" in quietbid("check-brokers", "--tables", tiny.folder, status=1)
@@ -41,6 +44,11 @@ def test_a_named_query_can_be_listed_and_written_out(quietbid, spark, tiny, tmp_
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 3
 
 
+def test_a_missing_table_is_named_without_a_traceback(quietbid):
+    with pytest.raises(SystemExit, match="has no table score_history"):
+        quietbid("lookup", "A")
+
+
 def test_a_missing_location_is_named(spark):
     with pytest.raises(SystemExit, match="--warehouse"):
         main(["build"], spark)

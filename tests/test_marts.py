@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quietbid import ScoreConfig
@@ -83,6 +84,11 @@ def test_a_refresh_rescores_only_nearby_dates_and_equals_a_rebuild(spark, wareho
     assert refresh.incremental_score_refresh(warehouse, bars, expert).isEmpty()
     assert warehouse.snapshot().folders() == folders
 
+    with warehouse.update() as draft:
+        upserts.store_prices(draft, market)
+    with pytest.raises(ValueError, match="not built from the stored prices"):
+        refresh.incremental_score_refresh(warehouse, bars, expert)
+
 
 def test_an_upsert_after_a_stop_neither_loses_nor_doubles_a_bar(spark, warehouse):
     with warehouse.update() as draft:

@@ -8,6 +8,7 @@ from quietbid.schemas import PRICE_FEED
 from quietbid.sources.jdbc import JdbcTables
 from quietbid.sources.landing import LandingArea
 from quietbid.sources.tables import small_table
+from quietbid.sources.warehouse import MissingTableError
 from tests.building import day, table, write_files
 from tests.comparing import assert_same_rows
 
@@ -66,7 +67,7 @@ def test_tables_keep_their_declared_schema(spark, warehouse):
         assert draft.create("t", table(spark, DATED).schema).collect() == []
         with pytest.raises(ValueError, match="holds"):
             draft.append("t", spark.range(1))
-    with pytest.raises(KeyError):
+    with pytest.raises(MissingTableError):
         warehouse["missing"]
 
 
