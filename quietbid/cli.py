@@ -16,9 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quietbid.config import HISTORY_START, ScoreConfig, SizingConfig
-from quietbid.operators import lookup, metrics, sizing
+from quietbid.operators import lookup, metrics, screens, sizing
 from quietbid.operators.extracts import extract_market_data
-from quietbid.plans import broker_mart, end_to_end, export, gates, load, refresh, saved_queries, signal_mart
+from quietbid.plans import broker_mart, end_to_end, export, gates, load, refresh, saved_queries, signal_mart, upserts
 from quietbid.queries.catalog import all_queries
 from quietbid.schemas import BROKER_SUMMARY, PRICE_FEED
 from quietbid.session import build_session
@@ -29,6 +29,17 @@ from quietbid.sources.warehouse import MissingTableError, Warehouse
 from quietbid.streaming import alerts, brokers, prices, staged_files
 from quietbid.streaming.runner import watch_folder
 
+_SCREENS = {
+    "stealth": ("watchlist", screens.stealth_accumulation_screen),
+    "strict-stealth": ("watchlist", screens.strict_stealth_screen),
+    "persistent": ("watchlist", screens.persistent_accumulation_screen),
+    "quiet-liquid": ("watchlist", screens.quiet_liquid_watchlist),
+    "distribution": ("watchlist", screens.distribution_warning),
+    "distribution-by-sector": ("watchlist", screens.sector_distribution_warning),
+    "real-edge": ("position_sizing", screens.sizing_with_real_edge),
+    "disclosure": ("position_sizing", screens.edge_disclosure),
+}
+
 
 class Run:
     """One invocation. The public methods without arguments are the commands."""
@@ -82,6 +93,10 @@ class Run:
             load.settle_tables(draft)
         return report
 
+    def merge_issuers(self) -> DataFrame:
+        """Merge the active operational stocks into the stored issuer dimension."""
+        return upserts.refresh_issuers(self.warehouse, self.operational["stocks"], self._stored_or_given("issuers"))
+
     def check(self) -> DataFrame:
         """Store the post-load quality reports. Findings never fail the command."""
         return gates.quality_gate(self.inputs, self.warehouse)
@@ -135,6 +150,11 @@ class Run:
             self._views()
         return self.spark.sql(self.args.statement)
 
+    def screen(self) -> DataFrame:
+        """Ask one of the ready-made questions of the stored mart."""
+        view, ask = _SCREENS[self.args.name]
+        return ask(self._views()[view])
+
     def saved(self) -> DataFrame:
         """Run the saved smoke queries and store their answers."""
         return saved_queries.run_saved_queries(self._views(), self.warehouse).summary
@@ -178,15 +198,15 @@ class Run:
 
     def _prepare_refresh(self) -> DataFrame:
         """Store a baseline unless the mart is in step with stored prices; return the factor scores to use."""
-        stored = self.warehouse.snapshot()
-        market, expert = (
-            (stored if name in stored else self.inputs)[name] for name in ("market_data", "expert_scores")
-        )
+        stored, expert = self.warehouse.snapshot(), self._stored_or_given("expert_scores")
         if not signal_mart.is_in_step(stored):
             scoring = signal_mart.stored_scoring(stored) if "score_history" in stored else self.scoring
-            refresh.store_baseline(self.warehouse, market, expert, scoring)
+            refresh.store_baseline(self.warehouse, self._stored_or_given("market_data"), expert, scoring)
         return expert
 
+    def _stored_or_given(self, name: str) -> DataFrame:
+        return (self.warehouse if name in self.warehouse.snapshot() else self.inputs)[name]
+
     def _inbox(self) -> DataFrame:
         spec = BROKER_SUMMARY if self.args.job == "brokers" else PRICE_FEED
         return watch_folder(self.spark, self._required("inbox"), spec)
@@ -220,6 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Run.convert)
     add(Run.files).add_argument("--like", default="%", help="SQL pattern for the relative path")
     add(Run.load).add_argument("--folder", default="stage", help="folder of the landing area to load from")
+    add(Run.merge_issuers)
     add(Run.check)
     add(Run.check_brokers).add_argument("--allowance", type=float, default=gates.IMBALANCE_ALLOWANCE)
     add(Run.build)
@@ -232,6 +253,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help='poll interval such as "1 minute"; without it, catch up and end')
     add(Run.publish).add_argument("database", help="an existing database of the session catalog")
     add(Run.sql).add_argument("statement")
+    add(Run.screen).add_argument("name", choices=_SCREENS)
     add(Run.saved)
     measuring = add(Run.metrics)
     measuring.add_argument("view", choices=metrics.MODELS)

@@ -14,6 +14,7 @@ from quietbid.schemas import TABLES, TICKER_DAY
 
 # Each sketch keeps 2**15 hashes: exact up to that count, and a standard error of 0.55 percent beyond.
 _SKETCH_BITS = 15
+_MERGE_LANES = 256
 
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,16 +37,17 @@ def ticker_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def approx_load_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and estimated distinct tickers and ticker-days, per table and month and for ``ALL`` months.
 
-    Only sketches are shuffled, and the monthly ones are merged for the whole table. Theta sketches
-    keep the smallest hashes, so neither the order of rows nor their repetition moves an estimate.
+    Only sketches are shuffled. They are merged in lanes first, so that no task receives one from
+    every input split. Theta sketches keep the smallest hashes, which is why neither the order of
+    rows nor their repetition moves an estimate.
     """
-    keys = _keys_by_table(tables).dropna()
-    monthly = keys.groupBy("tbl", F.trunc("trade_date", "month").alias("month")).agg(
+    keys = _keys_by_table(tables).dropna().withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+    sketched = keys.groupBy("tbl", F.trunc("trade_date", "month").alias("month"), "lane").agg(
         F.count("*").alias("n_rows"),
         F.theta_sketch_agg(F.xxhash64("ticker"), _SKETCH_BITS).alias("tickers"),
         F.theta_sketch_agg(F.xxhash64(*TICKER_DAY), _SKETCH_BITS).alias("ticker_days"),
     )
-    labelled = monthly.withColumn("month_label", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("ALL"))))
+    labelled = sketched.withColumn("month_label", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("ALL"))))
     estimates = (
         F.theta_sketch_estimate(F.theta_union_agg(sketch, _SKETCH_BITS)).alias(f"approx_{sketch}")
         for sketch in ("tickers", "ticker_days")

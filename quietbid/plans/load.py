@@ -16,7 +16,7 @@ from quietbid.operators.merges import settle_keys
 from quietbid.operators.panels import stack
 from quietbid.operators.records import parse_records
 from quietbid.scaling.joins import broadcast_if_small
-from quietbid.scaling.scratch import cached, materialize
+from quietbid.scaling.scratch import cached, materialize, scratch_scope
 from quietbid.scaling.together import for_each_table
 from quietbid.schemas import LOAD_HISTORY, LOAD_REJECTS, STAGED_TABLES, TABLES, TICKER_DAY, TableSpec
 from quietbid.sources.landing import LandingArea, file_of, volume_of
@@ -71,7 +71,7 @@ def load_lines(draft: Draft, landing: LandingArea, lines: Mapping[str, DataFrame
     position, which is known only after a pass over the piece; that pass also fills the cache.
     """
     parsed = {name: _parse(rows, TABLES[name]) for name, rows in lines.items()}
-    with cached(*parsed.values()):
+    with scratch_scope(draft.spark), cached(*parsed.values()):
         verdicts = stack(rows.drop(*TABLES[name].columns) for name, rows in parsed.items())
         counted = _count_records(verdicts).withColumn("piece", landing.relative("url"))
         new = counted.join(draft[LOAD_HISTORY.name], "piece", "left_anti").withColumn("file_path", file_of("piece"))
@@ -102,10 +102,11 @@ def settle_tables(draft: Draft, specs: Sequence[TableSpec] = STAGED_TABLES) -> N
     and reported in ``key_conflicts``; its rows stay in the raw table.
     """
     by_key = {spec.name: settle_keys(draft[raw_table(spec.name)], spec.key) for spec in specs}
-    by_key = for_each_table(by_key, lambda name, rows: materialize(rows, name))
-    conflicts = stack(rows.where("conflict").withColumn("tbl", F.lit(name)) for name, rows in by_key.items())
-    settled = {name: rows.where("NOT conflict").select(TABLES[name].columns) for name, rows in by_key.items()}
-    draft.replace_all({**settled, "key_conflicts": conflicts.select("tbl", *TICKER_DAY, "n_rows")})
+    with scratch_scope(draft.spark):
+        by_key = for_each_table(by_key, lambda name, rows: materialize(rows, name))
+        conflicts = stack(rows.where("conflict").withColumn("tbl", F.lit(name)) for name, rows in by_key.items())
+        settled = {name: rows.where("NOT conflict").select(TABLES[name].columns) for name, rows in by_key.items()}
+        draft.replace_all({**settled, "key_conflicts": conflicts.select("tbl", *TICKER_DAY, "n_rows")})
 
 
 def _parse(lines: DataFrame, spec: TableSpec) -> DataFrame:

@@ -14,7 +14,7 @@ from quietbid.operators.scoring import score_history
 from quietbid.operators.signals import SIGNAL_COLUMNS, signal_panel
 from quietbid.operators.sizing import position_sizing
 from quietbid.operators.watchlist import watchlist
-from quietbid.scaling.scratch import materialize
+from quietbid.scaling.scratch import materialize, scratch_scope
 from quietbid.sources.tables import Tables
 from quietbid.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -39,10 +39,11 @@ def rebuild_signal_mart(
 
 def build_layers(draft: Draft, market: DataFrame, expert: DataFrame, scoring: ScoreConfig) -> None:
     """Replace the feature, signal, score and edge tables, and note the settings they were built with."""
-    panel = materialize(signal_panel(market, expert).select(PANEL_COLUMNS), "signal-panel")
-    layers = {name: panel.select(columns) for name, columns in PANEL_LAYERS.items()}
-    draft.replace_all({**layers, "score_history": score_history(panel, scoring)})
-    draft.replace("signal_edge", signal_edge(draft["score_history"]))
+    with scratch_scope(draft.spark):
+        panel = materialize(signal_panel(market, expert).select(PANEL_COLUMNS), "signal-panel")
+        layers = {name: panel.select(columns) for name, columns in PANEL_LAYERS.items()}
+        draft.replace_all({**layers, "score_history": score_history(panel, scoring)})
+        draft.replace("signal_edge", signal_edge(draft["score_history"]))
     draft.notes["mart"] = {"scoring": asdict(scoring)}
 
 

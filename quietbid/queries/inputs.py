@@ -13,7 +13,7 @@ from quietbid.operators.scoring import SCORE_COLUMNS, score_history
 from quietbid.operators.signals import signal_panel
 from quietbid.operators.sizing import position_sizing
 from quietbid.operators.watchlist import watchlist
-from quietbid.scaling.scratch import materialize, scratch_path
+from quietbid.scaling.scratch import materialize, shared_path
 from quietbid.schemas import TABLES, TICKER_DAY
 from quietbid.sources.landing import LandingArea
 from quietbid.sources.tables import ParquetTables
@@ -71,7 +71,7 @@ class Inputs(ParquetTables):
         return landing
 
     def empty_landing_area(self) -> LandingArea:
-        return LandingArea(self.spark, scratch_path(self.spark, "landing"))
+        return LandingArea(self.spark, shared_path(self.spark, "landing"))
 
     def empty_warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
+        return Warehouse(self.spark, shared_path(self.spark, "warehouse"))

@@ -1,4 +1,7 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor.
+
+They are removed at the end of the enclosing :func:`scratch_scope`, or else when the application ends.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +9,37 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quietbid.sources.filesystem import Folder
+
 _SCAN_STEPS = {"LogicalRelation", "Filter", "Project", "Union"}
 
+_scope_url: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
+
+def shared_path(spark: SparkSession, purpose: str) -> str:
+    """A path under ``spark.checkpoint.dir`` that nothing has used yet. What is written there stays."""
+    return _unused(_shared_folder(spark), purpose)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path under ``spark.checkpoint.dir`` that nothing has used yet."""
-    return f"{_checkpoint_folder(spark).rstrip('/')}/quietbid/{purpose}-{uuid.uuid4().hex}"
+    """An unused path for an intermediate result."""
+    return _unused(_scope_url.get() or Folder(spark, _shared_folder(spark)).until_exit(), purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends. No DataFrame that reads them may outlive it."""
+    shared = Folder(spark, _shared_folder(spark))
+    with shared.workspace() as name:
+        outer = _scope_url.set(shared.url_of(name))
+        try:
+            yield
+        finally:
+            _scope_url.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -51,12 +76,15 @@ def cached(*tables: DataFrame) -> Iterator[None]:
             rows.unpersist()
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def _unused(folder: str, purpose: str) -> str:
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quietbid-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not context.getCheckpointDir():
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quietbid-"))
+    return f"{(configured or context.getCheckpointDir()).rstrip('/')}/quietbid"

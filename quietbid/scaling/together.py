@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,10 @@ Result = TypeVar("Result")
 
 
 def for_each_table(tables: Mapping[str, DataFrame], action: Callable[[str, DataFrame], Result]) -> dict[str, Result]:
-    """Run ``action(name, rows)`` for all tables at once, under the caller's job group and tags."""
+    """Run ``action(name, rows)`` for all tables at once, under the caller's job group and scratch scope."""
     with ThreadPoolExecutor(max(len(tables), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(action), name, rows)
+            name: pool.submit(copy_context().run, inheritable_thread_target(rows.sparkSession)(action), name, rows)
             for name, rows in tables.items()
         }
         return {name: future.result() for name, future in running.items()}

@@ -16,7 +16,7 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """A folder on a Hadoop file system. Names are relative to it."""
+    """A folder on a Hadoop file system. Names are relative to it. It only ever removes work folders of its own."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -65,13 +65,23 @@ class Folder:
 
     @contextmanager
     def workspace(self) -> Iterator[str]:
-        """The name of a new hidden folder to prepare files in. It is removed afterwards; nothing else ever is."""
-        name = f"_work-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(name))
+        """The name of a new hidden folder, which is removed when the block ends."""
+        name = self._make_hidden_folder()
         try:
             yield name
         finally:
             self._fs.delete(self._path(name), True)
 
+    def until_exit(self) -> str:
+        """The URL of a new hidden folder, which is removed when the application ends."""
+        name = self._make_hidden_folder()
+        self._fs.deleteOnExit(self._path(name))
+        return self.url_of(name)
+
+    def _make_hidden_folder(self) -> str:
+        name = f"_work-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(name))
+        return name
+
     def _path(self, name: str):
         return self._new_path(self.url_of(name))

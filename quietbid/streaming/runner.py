@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quietbid.scaling.scratch import scratch_path
+from quietbid.scaling.scratch import scratch_path, scratch_scope
 from quietbid.schemas import TableSpec
 from quietbid.sources.filesystem import Folder
 from quietbid.sources.warehouse import Draft, Warehouse
@@ -47,7 +47,7 @@ def start_job(
     progress = f"last batch of {name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with warehouse.update() as draft:
+        with scratch_scope(warehouse.spark), warehouse.update() as draft:
             applied = draft.notes.get(progress, -1)
             if number < applied:
                 raise RuntimeError(f"the checkpoint of {name} is behind its tables: batch {number}, not {applied}")

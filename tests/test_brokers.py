@@ -54,9 +54,8 @@ def test_unmatched_days_count_for_their_own_side_but_not_for_the_rolled_frame(sp
     )
     market = table(spark, "market_data", ticker="T", trade_date=[day(2), day(3)], value_idr=[10, 20])
     (signal,) = broker_flow.broker_flow_signals(broker_days, market).collect()
-    assert (
-        signal.trade_date, signal.top_buyer_persistence, signal.avg_value_20d, signal.foreign_net_20d
-    ) == (day(3), 2, 15, 2)
+    assert (signal.trade_date, signal.foreign_net_20d) == (day(3), 2)
+    assert (signal.top_buyer_persistence, signal.avg_value_20d) == (2, 15)
 
 
 def test_inventory_cost_survives_sales_and_restarts_after_selling_out(spark):

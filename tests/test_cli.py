@@ -29,11 +29,17 @@ def test_export_run_and_ask(quietbid, spark, tiny, warehouse, tmp_path):
     assert ticker in quietbid("sql", "SELECT ticker FROM watchlist")
     assert [answer in quietbid("lookup", ticker.lower(), "no such") for answer in ("true", "false")] == [True, True]
     assert "NEUTRAL" in quietbid("metrics", "watchlist", "--by", "signal_label")
+    assert "n_tickers" in quietbid("screen", "disclosure")
 
     quietbid("publish", "default")
     assert (ticker,) in spark.newSession().sql("SELECT ticker FROM default.watchlist").collect()
 
 
+def test_issuers_are_merged_into_the_warehouse(quietbid, tiny, warehouse):
+    assert "MATCHED" in quietbid("merge-issuers", "--tables", tiny.folder)
+    assert warehouse["issuers"].columns == tiny["issuers"].columns
+
+
 def test_unfit_broker_data_gives_a_failing_status(quietbid, tiny):
     assert "false" in quietbid("check-brokers", "--tables", tiny.folder, status=1)
 

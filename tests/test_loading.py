@@ -1,8 +1,11 @@
 """Exporting, converting and loading real files. The corrupted records are made up for the tests."""
 
 import datetime as dt
+from contextlib import nullcontext
 from decimal import Decimal
 
+import pytest
+
 from quietbid import Warehouse
 from quietbid.operators.extracts import extract_market_data
 from quietbid.operators.records import conform_table, parse_records
@@ -37,7 +40,10 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
     assert (row.is_lq45, row.is_active, row.sector, row.reject_reason) == (None, True, None, None)
 
 
-def test_only_the_very_first_line_is_a_header_even_when_a_file_is_split(spark, landing_dir, tmp_path):
+@pytest.mark.parametrize("cache_is_lost", [False, True])
+def test_only_the_first_line_of_a_split_file_is_a_header(spark, landing_dir, tmp_path, monkeypatch, cache_is_lost):
+    if cache_is_lost:
+        monkeypatch.setattr(load, "cached", lambda *tables: nullcontext())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     files = {

@@ -110,9 +110,8 @@ def test_merging_issuers_keeps_hand_filled_values_and_can_be_repeated(spark, war
     stocks = table(spark, "stocks", ticker=list("ABC"), stock_name=[None, "New", "New"], is_active=[1, 0, 1])
     expected = [("A", None, 5, None, True), ("B", "Old", 5, None, False), ("C", "New", None, False, True)]
 
-    assert column(
-        upserts.refresh_issuers(warehouse, stocks, issuers), "merge_action"
-    ) == ["MATCHED", "KEPT", "INSERTED"]
+    merged = upserts.refresh_issuers(warehouse, stocks, issuers)
+    assert column(merged, "merge_action") == ["MATCHED", "KEPT", "INSERTED"]
     with stop_after_writing("issuers"):
         upserts.refresh_issuers(warehouse, stocks, issuers.limit(0))
     upserts.refresh_issuers(warehouse, stocks, warehouse["issuers"])

@@ -86,6 +86,5 @@ def test_estimated_profiles_are_close_and_ignore_repeats(spark):
         assert (n_tickers, n_days) == pytest.approx((100_000, expected_rows), rel=0.03)
 
     repeated = odd.union(odd.where(F.length("ticker") < 5)).repartition(3)
-    assert [
-        row[3:] for row in sorted(tuples(quality.approx_load_profile({"t": repeated})))
-    ] == [row[3:] for row in once]
+    again = sorted(tuples(quality.approx_load_profile({"t": repeated})))
+    assert [row[3:] for row in again] == [row[3:] for row in once]

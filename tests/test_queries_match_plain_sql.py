@@ -8,6 +8,7 @@ from quietbid.queries import ingest, marts, studies
 from quietbid.queries.catalog import all_queries
 from quietbid.queries.plain_sql import has_plain_sql
 from tests.comparing import assert_matches_plain_sql
+from tests.hostile_market import write_tables
 
 QUERIES = {name: query for name, query in all_queries().items() if has_plain_sql(name)}
 
@@ -48,11 +49,20 @@ ON_HOSTILE_INPUT = [
     "stream_price_features",
 ]
 
+# Reports that still have rows, with counts of 0, when there is nothing to report on.
+ON_EMPTY_INPUT = ["export_source_tables", "table_profile", "quality_gate", "broker_feed_gate", "proven_edge_count"]
+
+NAMES_BY_INPUT = {"sample": QUERIES, "hostile": ON_HOSTILE_INPUT, "empty": ON_EMPTY_INPUT}
+
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, hostile_dir):
+def comparisons(request, spark, sample_dir, hostile_dir, tmp_path_factory):
     """The selected comparisons, run a few at a time because a small query cannot keep all cores busy."""
-    folders = {"sample": sample_dir, "hostile": hostile_dir}
+    folders = {
+        "sample": sample_dir,
+        "hostile": hostile_dir,
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
 
     def compare(name: str, data: str) -> None:
         assert_matches_plain_sql(QUERIES[name](spark, folders[data]), name, folders[data], name in ORDERED)
@@ -62,9 +72,7 @@ def comparisons(request, spark, sample_dir, hostile_dir):
         yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
 
 
-@pytest.mark.parametrize(
-    ("name", "data"), [(name, "sample") for name in QUERIES] + [(name, "hostile") for name in ON_HOSTILE_INPUT]
-)
+@pytest.mark.parametrize(("name", "data"), [(name, data) for data, names in NAMES_BY_INPUT.items() for name in names])
 def test_query(comparisons, name, data):
     comparisons[name, data].result()
 

@@ -19,9 +19,10 @@ from quietbid.sources.tables import small_table
 from tests.building import SIGNALS, column, day, days, table
 
 OUTCOMES = "ticker string, trade_date date, signal_label string, fwd_ret_20d double"
-RANKED = ", ".join(
-    f"{rank} double" for rank in PROXY_RANKS
-) + ", fwd_ret_20d double, trade_date date, outcome_date date"
+RANKED = (
+    "r_accum double, r_anti_dist double, r_persist double, r_quiet double, "
+    "fwd_ret_20d double, trade_date date, outcome_date date"
+)
 
 
 def by_label(result) -> dict:
@@ -60,9 +61,8 @@ def test_quantile_estimates_keep_their_rank_error(spark):
         "tied": generator.integers(3, size=999) / 10,
         "single": np.array([0.5]),
     }
-    rows = approx_edge_quantiles(
-        labelled(spark, {label: values.tolist() for label, values in returns.items()})
-    ).collect()
+    scores = labelled(spark, {label: values.tolist() for label, values in returns.items()})
+    rows = approx_edge_quantiles(scores).collect()
     assert len(rows) == 15
     for label, pct, n_obs, estimate in rows:
         assert n_obs == len(returns[label])
@@ -87,9 +87,8 @@ def test_the_best_fraction_matches_bisection_and_both_limits(spark):
         for _ in range(60):
             middle = (low + high) / 2
             low, high = (middle, high) if np.mean(r / (1 + middle * r)) > 0 else (low, middle)
-        assert (
-            found[label].best_fraction, found[label].best_growth
-        ) == approx((low, np.log1p(low * r).mean()), abs=1e-10)
+        assert found[label].best_fraction == approx(low, abs=1e-10)
+        assert found[label].best_growth == approx(np.log1p(low * r).mean(), abs=1e-10)
     assert [found[label].best_fraction for label in ("losing", "fair", "flat", "always up")] == [0, 0, 0, 0.99]
     assert found["two outcomes"].best_fraction == approx(found["two outcomes"].kelly_raw)
 
@@ -109,10 +108,8 @@ def test_factor_weights_match_least_squares(spark):
 def test_dependent_ranks_have_no_single_fit(spark, last_rank):
     ranks = np.random.default_rng(0).random((50, 4))
     ranks[:, 3] = last_rank(ranks)
-    assert {
-        row.coefficient
-        for row in factor_models.fit_factor_weights(ranked(spark, ranks, ranks[:, 1].tolist())).collect()
-    } == {None}
+    fitted = factor_models.fit_factor_weights(ranked(spark, ranks, ranks[:, 1].tolist()))
+    assert column(fitted, "coefficient", "term") == [None] * 5
 
 
 def test_a_constant_rank_has_no_information_coefficient(spark):
@@ -133,9 +130,8 @@ def test_the_win_model_minimises_the_penalised_loss_of_earlier_outcomes(spark):
     probabilities = 1 / (1 + np.exp(-inputs @ weights))
     gradient = inputs[:300].T @ (probabilities - (returns > 0))[:300] + np.r_[0, weights[1:]]
     assert gradient == approx(np.zeros(5), abs=1e-9)
-    assert [
-        row.win_probability for row in factor_models.win_probability(rows, model).collect()
-    ] == approx(probabilities.tolist())
+    scored = factor_models.win_probability(rows, model).collect()
+    assert [row.win_probability for row in scored] == approx(probabilities.tolist())
 
 
 def test_a_history_without_losses_teaches_nothing(spark):
@@ -172,9 +168,8 @@ def test_bootstrap_bounds_lie_in_the_tails_of_all_possible_resamples(either_spar
 
     for label, tickers in returns.items():
         pooled = [np.concatenate(draw) for draw in product(tickers, repeat=len(tickers))]
-        for figure, values in {
-            "win_rate": [(r > 0).mean() for r in pooled], "avg_ret": [r.mean() for r in pooled]
-        }.items():
+        figures = {"win_rate": [(r > 0).mean() for r in pooled], "avg_ret": [r.mean() for r in pooled]}
+        for figure, values in figures.items():
             for end, percentiles in {"lo": [1, 5], "hi": [95, 99]}.items():
                 least, most = np.percentile(values, percentiles, method="inverted_cdf")
                 assert least - 1e-12 <= found[label][f"{figure}_{end}"] <= most + 1e-12

@@ -5,7 +5,9 @@ import statistics
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +16,10 @@ from quietbid.scaling.components import connected_components
 from quietbid.scaling.joins import look_up, with_share
 from quietbid.scaling.medians import aggregate_with_median
 from quietbid.scaling.ranks import count_smaller
-from quietbid.scaling.scratch import materialize, rereadable, scratch_path
+from quietbid.scaling.scratch import materialize, rereadable, scratch_path, scratch_scope, shared_path
 from quietbid.scaling.set_join import similar_sets
-from quietbid.scaling.sizes import reads_little
+from quietbid.scaling.sizes import ROWS_PER_TASK, SMALL_INPUT_BYTES, reads_little
+from quietbid.scaling.together import for_each_table
 from quietbid.sources.tables import small_table
 from tests.building import table
 from tests.comparing import assert_same_rows
@@ -50,14 +53,11 @@ def test_ranks_are_exact_with_hot_ties_nulls_and_tiny_groups(either_spark):
 
 
 @pytest.mark.parametrize("value", ["id * 0.5", "if(id % 10 = 0, id, 4713)"])
-def test_one_huge_group_is_ranked_by_many_tasks(splitting_spark, value):
-    session = splitting_spark.newSession()
-    for key, setting in {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.quietbid.smallInputBytes": "0",
-        "spark.quietbid.rowsPerTask": "500",
-    }.items():
-        session.conf.set(key, setting)
+def test_one_huge_group_is_ranked_by_many_tasks(spark, value):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set(SMALL_INPUT_BYTES, "0")
+    session.conf.set(ROWS_PER_TASK, "500")
     ranked = count_smaller(session.range(8000).withColumn("g", F.lit(1)), ["g"], {"r": F.expr(value)}, spread_by="id")
     rows_by_task = Counter(row.task for row in ranked.select("r", F.spark_partition_id().alias("task")).collect())
     assert max(rows_by_task.values()) < 8000 / 4
@@ -144,11 +144,21 @@ def test_only_plain_scans_are_reread_without_being_stored(tiny):
         assert rereadable(computed, "x").inputFiles() != scan.inputFiles()
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark):
+def test_intermediate_results_go_to_the_configured_folder():
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://shared/checkpoints/"}, sparkContext=None)
-    assert scratch_path(session, "x").startswith("hdfs://shared/checkpoints/quietbid/x-")
-    (stored,) = materialize(spark.range(1).coalesce(1), "x").inputFiles()
-    assert scratch_path(spark, "x").removeprefix("file:").rpartition("-")[0] in stored
+    assert shared_path(session, "x").startswith("hdfs://shared/checkpoints/quietbid/x-")
+
+
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    def stored_file(name, rows) -> Path:
+        return Path(urlparse(materialize(rows, name).inputFiles()[0]).path)
+
+    outside = stored_file("outside", spark.range(1))
+    with scratch_scope(spark):
+        inside = for_each_table({"in_a_thread": spark.range(1)}, stored_file)["in_a_thread"]
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+    assert outside.is_relative_to(Path(urlparse(shared_path(spark, "x")).path).parent)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -40,9 +40,8 @@ def test_the_watchlist_keeps_stale_tickers_and_takes_labels_of_that_exact_day(sp
     issuers = table(spark, "issuers", ticker="a", company_name="Another ticker")
     upstream = table(spark, "stock_scores", ticker="A", trade_date=[day(0), day(2)], src_bandar_signal="UP")
     (entry,) = watchlist(scores, issuers, upstream).collect()
-    assert (
-        entry.trade_date, entry.company_name, entry.src_bandar_signal, entry.ret_20d_pct
-    ) == (day(1), None, None, 0.13)
+    assert (entry.trade_date, entry.ret_20d_pct) == (day(1), 0.13)
+    assert (entry.company_name, entry.src_bandar_signal) == (None, None)
 
     market = table(spark, "market_data", ticker=["A", "B"], trade_date=[day(2), day(5)])
     assert_same_rows(stale_watchlist_entries(scores, market, issuers), [("A", day(1), "NEUTRAL", 4, day(2), None)])

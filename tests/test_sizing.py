@@ -72,6 +72,5 @@ def test_returns_without_an_edge_size_nothing(spark):
         fwd_ret_20d=[0.1, -0.1] * 100,
     )
     (explained,) = sizing.explain_sizing(scores, label_edge(scores), tickers=["B", "UNKNOWN"]).collect()
-    assert (
-        explained.ticker, explained.n_obs, explained.suggested_weight, explained.sizing_caveat
-    ) == ("B", 200, 0, "NO_EDGE")
+    assert (explained.ticker, explained.n_obs) == ("B", 200)
+    assert (explained.suggested_weight, explained.sizing_caveat) == (0, "NO_EDGE")

@@ -100,10 +100,8 @@ def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_rows(spark, warehou
 
 
 def test_a_replay_delivers_every_row_in_several_batches(tiny, warehouse):
-    sizes = []
-    start_job(
-        "sizes", replay(tiny["price_feed"], PRICE_FEED), warehouse, lambda _, rows: sizes.append(rows.count())
-    ).awaitTermination()
+    feed, sizes = replay(tiny["price_feed"], PRICE_FEED), []
+    start_job("sizes", feed, warehouse, lambda _, rows: sizes.append(rows.count())).awaitTermination()
     assert (len(sizes), sum(sizes)) == (3, tiny["price_feed"].count())
 
 
