@@ -102,7 +102,7 @@ class Run:
         return gates.quality_gate(self.inputs, self.warehouse)
 
     def check_brokers(self) -> DataFrame:
-        """Judge the broker data, and exit with status 1 if it is unfit."""
+        """Check the broker data, and exit with status 1 if it is unfit."""
         verdict = gates.broker_feed_gate(self.inputs, self.warehouse, self.args.allowance)
         self.exit_code = 0 if verdict.first().passed else 1
         return verdict

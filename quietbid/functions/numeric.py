@@ -1,4 +1,7 @@
-"""Arithmetic that keeps floating-point noise out of ranks, labels and published figures."""
+"""Arithmetic that keeps floating-point noise out of ranks, labels and published figures.
+
+Arguments are column names or SQL expressions.
+"""
 
 from __future__ import annotations
 
@@ -12,41 +15,40 @@ def price_return(later: str, earlier: str) -> Column:
     Prices are divided as whole ten-thousandths, which doubles hold exactly. Equal ratios such as
     48.8/24.4 and 100/50 therefore give the same double, and tie when they are ranked.
     """
-    return F.expr(f"try_divide(rint(double(`{later}`) * 1e4), rint(double(`{earlier}`) * 1e4)) - 1")
+    return F.expr(f"try_divide(rint(double({later}) * 1e4), rint(double({earlier}) * 1e4)) - 1")
 
 
-def round_half_away(value: Column, places: int) -> Column:
+def round_half_away(value: str, places: int) -> Column:
     """Round a double so that a mathematically exact half goes away from zero.
 
     Arithmetic can leave such a half a few bits short, so it is nudged by more than that noise
-    first. The result is never negative zero.
+    first. Adding 0 at the end turns a negative zero into a plain one.
     """
-    scale = 10.0**places
-    nudged = F.abs(value) * (scale * (1 + 2e-15)) + 1e-10
-    return F.signum(value) * F.rint(nudged) / scale + 0.0
+    nudged = f"abs({value}) * 1e{places} * (1 + 2e-15) + 1e-10"
+    return F.expr(f"sign({value}) * rint({nudged}) / 1e{places} + 0")
 
 
-def as_percent(share: Column) -> Column:
+def as_percent(share: str) -> Column:
     """A share as a percentage with two places."""
-    return round_half_away(share * 100, 2)
+    return round_half_away(f"100 * ({share})", 2)
 
 
-def stable_sum(value: Column) -> Column:
+def stable_sum(value: str) -> Column:
     """A sum of doubles that comes out the same however the rows are ordered or partitioned.
 
     Each value is cut into three slices on fixed binary grids, whose sums are exact (Demmel and
     Nguyen, "Fast Reproducible Floating-Point Summation", 2013). This suits returns and shares: it
     resolves 2**-60, and beyond totals of 2**33 it is merely as good as a plain sum.
     """
-    coarse, middle, fine = (F.rint(value * 2.0**bits) / 2.0**bits for bits in (20, 40, 60))
-    return F.sum(coarse) + (F.sum(middle - coarse) + F.sum(fine - middle))
+    coarse, middle, fine = (f"rint(({value}) * pow(2, {bits})) / pow(2, {bits})" for bits in (20, 40, 60))
+    return F.expr(f"sum({coarse}) + (sum({middle} - {coarse}) + sum({fine} - {middle}))")
 
 
-def stable_mean(value: Column) -> Column:
+def stable_mean(value: str) -> Column:
     """The mean of the non-null values by :func:`stable_sum`; null if there are none."""
-    return F.try_divide(stable_sum(value), F.count(value))
+    return F.try_divide(stable_sum(value), F.expr(f"count({value})"))
 
 
-def sum_or_zero(value: Column | str) -> Column:
+def sum_or_zero(value: str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.expr(f"ifnull(sum({value}), 0)")

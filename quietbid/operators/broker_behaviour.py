@@ -16,7 +16,7 @@ from quietbid.scaling.joins import with_share
 from quietbid.scaling.medians import aggregate_with_median
 from quietbid.scaling.scratch import materialize
 from quietbid.scaling.set_join import similar_sets
-from quietbid.schemas import AMOUNT, TICKER_DAY
+from quietbid.schemas import TICKER_DAY
 
 _POSITION = ["ticker", "broker_code"]
 _BROKER_DAY = [*TICKER_DAY, "broker_code"]
@@ -36,7 +36,7 @@ def broker_league_table(net: DataFrame, broker_days: DataFrame) -> DataFrame:
         .groupBy(month, "broker_code", "is_foreign")
         .agg(
             F.count_distinct("ticker").alias("n_tickers"),
-            *(sum_or_zero(F.col(name).cast(AMOUNT)).alias(name) for name in ("gross_value", "net_value")),
+            *(sum_or_zero(f"cast({name} AS decimal(38, 0))").alias(name) for name in ("gross_value", "net_value")),
         )
     )
     led = broker_days.groupBy(month, "top_buyer_code").count().toDF("month_start", "broker_code", "n_top_buyer_days")

@@ -17,7 +17,7 @@ from quietbid.functions.numeric import round_half_away, sum_or_zero
 from quietbid.operators.edge import KELLY_INPUTS, label_edge
 from quietbid.operators.features import forward_returns, price_features, price_panel, trailing_returns
 from quietbid.operators.scoring import Factor, rank_and_label
-from quietbid.operators.sizing import kelly_full, size_latest
+from quietbid.operators.sizing import size_latest
 from quietbid.scaling.joins import look_up
 from quietbid.schemas import TICKER_DAY
 
@@ -86,7 +86,7 @@ def flow_sums(net: DataFrame) -> DataFrame:
         .agg(
             F.sum("gross_value").alias("gross_value"),
             F.sum(bought).alias("total_net_buy"),
-            sum_or_zero(F.when(F.col("is_foreign"), F.col("net_value"))).alias("foreign_net_value"),
+            sum_or_zero("if(is_foreign, net_value, NULL)").alias("foreign_net_value"),
             F.sum(exact * exact).alias("squared_net_buy"),
             F.min(standing).alias("leader"),
         )
@@ -197,9 +197,9 @@ def broker_sizing(scores: DataFrame, edge: DataFrame, config: SizingConfig = DEF
         "signal_label",
         "top_buyer_code",
         "n_obs",
-        round_half_away(F.col("win_rate"), 3).alias("win_rate"),
-        round_half_away(F.col("payoff_ratio"), 3).alias("payoff"),
-        round_half_away(kelly_full(), 4).alias("kelly_full"),
+        round_half_away("win_rate", 3).alias("win_rate"),
+        round_half_away("payoff_ratio", 3).alias("payoff"),
+        round_half_away("kelly_full", 4).alias("kelly_full"),
         "suggested_weight",
     )
 

@@ -26,12 +26,11 @@ def observations(scores: DataFrame, outcome: str = OUTCOME) -> DataFrame:
 
 def tally(outcome: str = OUTCOME) -> list[Column]:
     """Aggregates that add up across groups and suffice for :func:`edge_from_tally`."""
-    ret = F.col(outcome)
     return [
-        F.count(ret).alias("n_obs"),
-        F.count_if(ret > 0).alias("n_wins"),
-        stable_sum(F.greatest(ret, F.lit(0.0))).alias("won"),
-        stable_sum(F.least(ret, F.lit(0.0))).alias("lost"),
+        F.count(outcome).alias("n_obs"),
+        F.expr(f"count_if({outcome} > 0)").alias("n_wins"),
+        stable_sum(f"greatest({outcome}, 0)").alias("won"),
+        stable_sum(f"least({outcome}, 0)").alias("lost"),
     ]
 
 

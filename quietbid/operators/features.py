@@ -40,7 +40,7 @@ def lagged_closes(lags: Sequence[int] = (1, WEEK_ROWS, MONTH_ROWS)) -> dict[str,
 
 
 def forward_closes(leads: Sequence[int] = (WEEK_ROWS, MONTH_ROWS)) -> dict[str, Column]:
-    """``close_fwd<n>``, the close n rows later. These judge a signal and must never feed one."""
+    """``close_fwd<n>``, the close n rows later. These evaluate a signal and must never feed one."""
     history = ticker_history()
     return {f"close_fwd{n}": F.lead("close_price", n).over(history) for n in leads}
 

@@ -106,7 +106,7 @@ def composite_score(
 ) -> DataFrame:
     """Add ``raw_score`` and, rounded to two places, ``bandar_score``."""
     blended = ranked.withColumn("raw_score", raw_score(config.weights, factors))
-    return blended.withColumn("bandar_score", round_half_away(F.col("raw_score"), 2))
+    return blended.withColumn("bandar_score", round_half_away("raw_score", 2))
 
 
 def signal_label(blended: DataFrame, config: ScoreConfig = DEFAULT_SCORING) -> DataFrame:

@@ -143,8 +143,8 @@ def edge_disclosure(sizing: DataFrame) -> DataFrame:
         sizing.groupBy("signal_label", "sizing_caveat")
         .agg(
             F.count("*").alias("n_tickers"),
-            stable_mean(F.col("win_rate")).alias("avg_win_rate"),
-            stable_mean(F.col("kelly_full")).alias("avg_kelly_full"),
+            stable_mean("win_rate").alias("avg_win_rate"),
+            stable_mean("kelly_full").alias("avg_kelly_full"),
         )
         .orderBy(by_label_and_caveat())
     )
@@ -153,7 +153,7 @@ def edge_disclosure(sizing: DataFrame) -> DataFrame:
 def sector_exposure(sizing: DataFrame, issuers: DataFrame) -> DataFrame:
     """What the weights without a caveat add up to in each sector. The cap is per ticker, so a sector has none."""
     held = _without_caveat(sizing).join(issuers.select("ticker", "sector"), "ticker", "left")
-    total = stable_sum(F.col("suggested_weight")).alias("total_weight")
+    total = stable_sum("suggested_weight").alias("total_weight")
     return held.groupBy("sector").agg(F.count("*").alias("n_positions"), total)
 
 

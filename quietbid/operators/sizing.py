@@ -18,25 +18,23 @@ from quietbid.operators.panels import latest_per_ticker
 
 
 def kelly_fraction(edge: DataFrame) -> DataFrame:
-    """Add ``payoff_ratio`` b and the unclipped ``kelly_raw`` = (b*p - (1 - p)) / b for a win rate p.
+    """Add ``payoff_ratio`` b, ``kelly_raw`` = (b*p - (1 - p)) / b for a win rate p, and ``kelly_full``.
 
-    Both are null without wins, without losses, or with a mean loss of 0.
+    The first two are null without wins, without losses, or with a mean loss of 0. ``kelly_full``
+    is ``kelly_raw`` where that is positive, and otherwise 0.
     """
-    b, p = F.try_divide("avg_win", "avg_loss"), F.col("win_rate")
-    return edge.withColumns({"payoff_ratio": b, "kelly_raw": F.try_divide(b * p - (1 - p), b)})
-
-
-def kelly_full() -> Column:
-    """``kelly_raw`` where it is positive, else 0."""
-    return F.greatest("kelly_raw", F.lit(0.0))
+    b, p = "try_divide(avg_win, avg_loss)", "win_rate"
+    kelly = f"try_divide({b} * {p} - (1 - {p}), {b})"
+    return edge.selectExpr("*", f"{b} AS payoff_ratio", f"{kelly} AS kelly_raw", f"greatest({kelly}, 0) AS kelly_full")
 
 
 def suggested_weight(rows: DataFrame, config: SizingConfig = DEFAULT_SIZING) -> DataFrame:
-    """Add ``suggested_weight`` from ``kelly_raw``, ``n_obs`` and ``vol_20d``. Haircuts come before the cap."""
-    weight = kelly_full() * config.kelly_share
+    """Add ``suggested_weight`` from ``kelly_full``, ``n_obs`` and ``vol_20d``. Haircuts come before the cap."""
+    weight = F.col("kelly_full") * config.kelly_share
     for doubt in (F.col("n_obs") < config.thin_sample, _is_volatile(config)):
         weight = weight * F.when(doubt, config.haircut).otherwise(1.0)
-    return rows.withColumn("suggested_weight", round_half_away(F.least(weight, F.lit(config.max_weight)), 4))
+    capped = rows.withColumn("suggested_weight", F.least(weight, F.lit(config.max_weight)))
+    return capped.withColumn("suggested_weight", round_half_away("suggested_weight", 4))
 
 
 def sizing_caveat(rows: DataFrame, config: SizingConfig = DEFAULT_SIZING) -> DataFrame:
@@ -64,11 +62,11 @@ def position_sizing(scores: DataFrame, edge: DataFrame, config: SizingConfig = D
         "bandar_score",
         "signal_label",
         "persist_days_20d",
-        as_percent(F.col("ret_20d")).alias("ret_20d_pct"),
+        as_percent("ret_20d").alias("ret_20d_pct"),
         F.col("n_obs").alias("edge_sample_size"),
-        round_half_away(F.col("win_rate"), 4).alias("win_rate"),
-        round_half_away(F.col("payoff_ratio"), 4).alias("payoff_ratio"),
-        round_half_away(kelly_full(), 4).alias("kelly_full"),
+        round_half_away("win_rate", 4).alias("win_rate"),
+        round_half_away("payoff_ratio", 4).alias("payoff_ratio"),
+        round_half_away("kelly_full", 4).alias("kelly_full"),
         "suggested_weight",
         "sizing_caveat",
     )

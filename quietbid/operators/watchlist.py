@@ -29,7 +29,7 @@ def watchlist(scores: DataFrame, issuers: DataFrame, stock_scores: DataFrame) ->
             "bandar_score",
             "signal_label",
             "persist_days_20d",
-            as_percent(F.col("ret_20d")).alias("ret_20d_pct"),
+            as_percent("ret_20d").alias("ret_20d_pct"),
             "avg_value_20d",
             "src_bandar_signal",
             "src_smart_money_label",

@@ -67,4 +67,4 @@ def convert_tsv_exports(landing: LandingArea) -> DataFrame:
 
 
 def _control_total(name: str) -> Column:
-    return sum_or_zero(F.col(CONTROL_COLUMNS[name]).cast("decimal(38, 2)")).alias("control_total")
+    return sum_or_zero(f"cast({CONTROL_COLUMNS[name]} AS decimal(38, 2))").alias("control_total")

@@ -46,7 +46,7 @@ def quality_gate(loaded: Tables, warehouse: Warehouse) -> DataFrame:
 
 
 def broker_feed_gate(loaded: Tables, warehouse: Warehouse, allowance: float = IMBALANCE_ALLOWANCE) -> DataFrame:
-    """Judge whether broker data is fit for signals. A caller should not build on it unless ``passed``.
+    """Decide whether broker data is fit for signals. A caller should not build on it unless ``passed``.
 
     One unmapped broker fails it, because that biases foreign flow. So does a share of imbalanced
     ticker-days above ``allowance``.
@@ -72,14 +72,14 @@ def broker_feed_gate(loaded: Tables, warehouse: Warehouse, allowance: float = IM
 
 def _broker_feed_profile(summary: DataFrame) -> DataFrame:
     days = summary.groupBy(TICKER_DAY).agg(F.count("*").alias("n"), F.count("broker_code").alias("n_named"))
-    is_day = F.expr("ticker IS NOT NULL AND trade_date IS NOT NULL")
+    is_day = "ticker IS NOT NULL AND trade_date IS NOT NULL"
     return days.agg(
         sum_or_zero("n").alias("n_rows"),
         F.count_distinct("ticker").alias("n_tickers"),
         F.min("trade_date").alias("from_dt"),
         F.max("trade_date").alias("to_dt"),
-        sum_or_zero(F.col("n") - F.when(is_day, F.col("n_named")).otherwise(0)).alias("n_null_key_rows"),
-        F.count_if(is_day).alias("n_ticker_days"),
+        sum_or_zero(f"n - if({is_day}, n_named, 0)").alias("n_null_key_rows"),
+        F.count_if(F.expr(is_day)).alias("n_ticker_days"),
     )
 
 

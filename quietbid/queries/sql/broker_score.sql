@@ -14,9 +14,12 @@ blended AS (
     FROM universe
     WINDOW one_day AS (PARTITION BY trade_date)
 )
-SELECT b.ticker, b.trade_date, b.close_price, b.accum_intensity, b.hhi_20d, b.top_buyer_code, b.top_buyer_persistence,
-    b.ret_20d, b.fwd_ret_20d, b.vol_20d,
+SELECT ticker, trade_date, close_price, accum_intensity, hhi_20d, top_buyer_code, top_buyer_persistence,
+    ret_20d, fwd_ret_20d, vol_20d,
     round(raw_score::DECIMAL(38, 11), 2)::DOUBLE AS bandar_score,
-    ['DISTRIBUTION', 'NEUTRAL', 'ACCUMULATION', 'STEALTH_ACCUMULATION'][
-        1 + (raw_score > 15)::INT + (raw_score >= 70)::INT + (raw_score >= 85)::INT] AS signal_label
-FROM blended b
+    -- The label cuts.
+    CASE WHEN raw_score >= 85 THEN 'STEALTH_ACCUMULATION'
+         WHEN raw_score >= 70 THEN 'ACCUMULATION'
+         WHEN raw_score <= 15 THEN 'DISTRIBUTION'
+         ELSE 'NEUTRAL' END AS signal_label
+FROM blended

@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (volume_shares, value_idr)
 FROM market_data
-WHERE NOT (low_price <= close_price AND close_price <= high_price AND low_price <= high_price)
+WHERE high_price < low_price OR close_price > high_price OR close_price < low_price

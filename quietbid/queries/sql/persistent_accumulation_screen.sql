@@ -1,6 +1,6 @@
 -- uses: watchlist
-FROM watchlist w
-SELECT w.ticker, w.company_name, w.bandar_score, w.persist_days_20d, w.ret_20d_pct
-WHERE signal_label LIKE '%ACCUMULATION'
+SELECT ticker, company_name, bandar_score, persist_days_20d, ret_20d_pct
+FROM watchlist
+WHERE signal_label IN ('STEALTH_ACCUMULATION', 'ACCUMULATION')
 ORDER BY persist_days_20d DESC, bandar_score DESC, ticker
 LIMIT 20

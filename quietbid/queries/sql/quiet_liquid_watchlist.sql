@@ -1,6 +1,5 @@
 -- uses: watchlist
-FROM watchlist w
-SELECT w.ticker, w.company_name, w.sector, w.bandar_score, w.persist_days_20d,
-    w.ret_20d_pct, w.avg_value_20d, w.signal_label
-WHERE signal_label = 'ACCUMULATION' AND avg_value_20d >= 5e9
+SELECT ticker, company_name, sector, bandar_score, persist_days_20d, ret_20d_pct, avg_value_20d, signal_label
+FROM watchlist
+WHERE signal_label = 'ACCUMULATION' AND avg_value_20d >= 5_000_000_000
 ORDER BY bandar_score DESC, ticker

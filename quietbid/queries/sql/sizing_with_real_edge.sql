@@ -1,7 +1,7 @@
 -- uses: position_sizing
-FROM position_sizing p
-SELECT p.ticker, p.signal_label, p.bandar_score, p.win_rate, p.payoff_ratio, p.kelly_full, p.suggested_weight,
-    p.sizing_caveat, p.edge_sample_size
-WHERE p.sizing_caveat = 'OK' AND p.suggested_weight > 0
-ORDER BY p.suggested_weight DESC, p.ticker
+SELECT ticker, signal_label, bandar_score, win_rate, payoff_ratio, kelly_full, suggested_weight,
+    sizing_caveat, edge_sample_size
+FROM position_sizing
+WHERE sizing_caveat = 'OK' AND suggested_weight > 0
+ORDER BY suggested_weight DESC, ticker
 LIMIT 20

@@ -1,6 +1,6 @@
 -- uses: watchlist
-FROM watchlist w
-SELECT w.ticker, w.company_name, w.sector, w.signal_label, w.bandar_score, w.persist_days_20d, w.ret_20d_pct
-WHERE signal_label LIKE '%ACCUMULATION'
-ORDER BY signal_label DESC, bandar_score DESC, ticker
+SELECT ticker, company_name, sector, signal_label, bandar_score, persist_days_20d, ret_20d_pct
+FROM watchlist
+WHERE signal_label IN ('STEALTH_ACCUMULATION', 'ACCUMULATION')
+ORDER BY signal_label = 'STEALTH_ACCUMULATION' DESC, bandar_score DESC, ticker
 LIMIT 20

@@ -20,11 +20,10 @@ def edge_bootstrap_interval(scores: DataFrame, resampling: Resampling = DEFAULT_
 
     Whole tickers are resampled, not single days, because a ticker's overlapping returns move together.
     """
-    ret = F.col(OUTCOME)
-    sums = F.count("*").alias("n"), F.count_if(ret > 0).alias("wins"), stable_sum(ret).alias("total")
+    sums = F.count("*").alias("n"), F.count_if(F.col(OUTCOME) > 0).alias("wins"), stable_sum(OUTCOME).alias("total")
     tickers = materialize(observations(scores).groupBy("signal_label", "ticker").agg(*sums), "ticker-results")
 
-    pooled = F.expr("sum(wins) / sum(n) AS win_rate"), (stable_sum(F.col("total")) / F.sum("n")).alias("avg_ret")
+    pooled = F.expr("sum(wins) / sum(n) AS win_rate"), (stable_sum("total") / F.sum("n")).alias("avg_ret")
     bounds = (
         F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {figure}) AS {figure}_{end}")
         for figure in ("win_rate", "avg_ret")

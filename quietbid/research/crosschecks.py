@@ -31,8 +31,8 @@ def proxy_broker_agreement(proxy_scores: DataFrame, broker_scores: DataFrame) ->
     return days.groupBy("proxy_label", "broker_label").agg(
         F.count("*").alias("n_days"),
         F.count_distinct("ticker").alias("n_tickers"),
-        stable_mean(F.col("gap")).alias("avg_abs_score_gap"),
-        stable_mean(F.col("ret")).alias(f"avg_{OUTCOME}"),
+        stable_mean("gap").alias("avg_abs_score_gap"),
+        stable_mean("ret").alias(f"avg_{OUTCOME}"),
     )
 
 
@@ -45,7 +45,7 @@ def upstream_label_crosscheck(scores: DataFrame, stock_scores: DataFrame) -> Dat
         .agg(
             F.count("*").alias("n_days"),
             F.count("matched").alias("n_matched"),
-            stable_mean(F.col("src_bandar_score").cast("double")).alias("avg_src_score"),
+            stable_mean("double(src_bandar_score)").alias("avg_src_score"),
         )
     )
     return with_share(counted, ["signal_label"], "n_days", "label_share").select(

@@ -55,7 +55,7 @@ def empirical_kelly_fraction(scores: DataFrame) -> DataFrame:
             searches[label].advance(slope, curvature)
 
     best = returns.withColumn("best_fraction", _by_label({label: search.at for label, search in searches.items()}))
-    growth = F.greatest(stable_mean(F.expr("log1p(best_fraction * r)")), F.lit(0.0))
+    growth = F.greatest(stable_mean("log1p(best_fraction * r)"), F.lit(0.0))
     tallied = best.groupBy("signal_label", "best_fraction").agg(*tally(), growth.alias("best_growth"))
     measured = kelly_fraction(edge_from_tally(tallied))
     return measured.select("signal_label", "n_obs", "kelly_raw", "best_fraction", "best_growth")
@@ -64,8 +64,8 @@ def empirical_kelly_fraction(scores: DataFrame) -> DataFrame:
 def _slopes(returns: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
     """For each of some labels, the growth curve's slope at a fraction and how fast that slope falls."""
     asked = returns.withColumn("x", _by_label(fractions)).where("x IS NOT NULL")
-    gain = F.expr("r / (1 + x * r)")
-    return asked.groupBy("signal_label").agg(stable_mean(gain), stable_mean(gain * gain))
+    gain = "r / (1 + x * r)"
+    return asked.groupBy("signal_label").agg(stable_mean(gain), stable_mean(f"pow({gain}, 2)"))
 
 
 def _by_label(values: Mapping[str, float]) -> Column:

@@ -49,37 +49,36 @@ def edge_negative_control(scores: DataFrame, resampling: Resampling = DEFAULT_RE
 
 def _with_excess(known: DataFrame) -> DataFrame:
     ret = F.col(OUTCOME)
-    day_mean = F.when(F.min(ret) == F.max(ret), F.min(ret)).otherwise(stable_mean(ret))
+    day_mean = F.when(F.min(ret) == F.max(ret), F.min(ret)).otherwise(stable_mean(OUTCOME))
     by_day = F.broadcast(known.groupBy("trade_date").agg(day_mean.alias("day_mean")))
     return known.join(by_day, "trade_date").withColumn("excess", ret - F.col("day_mean"))
 
 
 def _label_days(centred: DataFrame) -> DataFrame:
-    excess = F.col("excess")
     return centred.groupBy("trade_date", "signal_label").agg(
         F.count("*").alias("n"),
         F.first("day_mean").alias("day_mean"),
-        stable_sum(F.col(OUTCOME)).alias("total"),
-        stable_sum(excess).alias("excess"),
-        stable_sum(excess**2).alias("squares"),
-        stable_sum(F.abs(excess) ** 3).alias("cubes"),
+        stable_sum(OUTCOME).alias("total"),
+        stable_sum("excess").alias("excess"),
+        stable_sum("pow(excess, 2)").alias("squares"),
+        stable_sum("pow(abs(excess), 3)").alias("cubes"),
     )
 
 
 def _control_moments(label_days: DataFrame) -> DataFrame:
     """Per label, its summed excess and that sum's moments under the control."""
-    day_sums = (stable_sum(F.col(name)).alias(f"day_{name}") for name in ("n", "squares", "cubes"))
+    day_sums = (stable_sum(name).alias(f"day_{name}") for name in ("n", "squares", "cubes"))
     return (
         label_days.join(F.broadcast(label_days.groupBy("trade_date").agg(*day_sums)), "trade_date")
         .withColumn("pq", F.expr("n / day_n * (1 - n / day_n)"))
         .groupBy("signal_label")
         .agg(
             F.sum("n").alias("n_obs"),
-            (stable_sum(F.col("total")) / F.sum("n")).alias("mean"),
-            (stable_sum(F.expr("n * day_mean")) / F.sum("n")).alias("control_mean"),
-            stable_sum(F.col("excess")).alias("excess"),
-            stable_sum(F.expr("pq * day_squares * day_n / greatest(day_n - 1, 1)")).alias("variance"),
-            stable_sum(F.expr("pq * (1 - 2 * pq) * day_cubes")).alias("third_moment"),
+            (stable_sum("total") / F.sum("n")).alias("mean"),
+            (stable_sum("n * day_mean") / F.sum("n")).alias("control_mean"),
+            stable_sum("excess").alias("excess"),
+            stable_sum("pq * day_squares * day_n / greatest(day_n - 1, 1)").alias("variance"),
+            stable_sum("pq * (1 - 2 * pq) * day_cubes").alias("third_moment"),
         )
     )
 
@@ -100,7 +99,7 @@ def _shuffled_p_values(
     reached = (
         _shuffled_sums(centred, held_by_day, resampling)
         .groupBy("signal_label", "resample")
-        .agg(stable_sum(F.col("excess")).alias("excess"))
+        .agg(stable_sum("excess").alias("excess"))
         .join(to_reach, "signal_label")
         .groupBy("signal_label")
         .agg(F.expr("count_if(excess >= bar)"))

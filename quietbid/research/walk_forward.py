@@ -58,8 +58,8 @@ def sizing_backtest(
     held = sized.withColumn("weight", F.when(F.col("sizing_caveat") == OK, F.col("suggested_weight")).otherwise(0.0))
     days = held.groupBy("trade_date").agg(
         F.expr("count_if(weight > 0) AS n_positions"),
-        stable_sum(F.col("weight")).alias("total_weight"),
-        stable_sum(F.expr("weight * ifnull(fwd_ret_1d, 0)")).alias("earned"),
+        stable_sum("weight").alias("total_weight"),
+        stable_sum("weight * ifnull(fwd_ret_1d, 0)").alias("earned"),
     )
     # One row per date is left, so a single task can compound them.
     to_date = so_far(Window.orderBy("trade_date"))
@@ -75,7 +75,7 @@ def _size_as_of(signals: DataFrame, scoring: ScoreConfig, sizing: SizingConfig,
     columns = [*TICKER_DAY, "signal_label", "vol_20d", "outcome_date", OUTCOME, *extra]
     scores = materialize(score_history(with_outcome_date(signals), scoring, columns), "scores")
     evidence = _edge_known_at(scores, F.col("trade_date"), F.col("outcome_date"))
-    by_date_and_label = F.broadcast(evidence.selectExpr("period AS trade_date", "signal_label", "n_obs", "kelly_raw"))
+    by_date_and_label = F.broadcast(evidence.withColumnRenamed("period", "trade_date"))
     informed = scores.join(by_date_and_label, ["trade_date", "signal_label"])
     return sizing_caveat(suggested_weight(informed, sizing), sizing)
 
@@ -96,7 +96,7 @@ def _edge_known_at(scores: DataFrame, tested_in: Column, known_from: Column) ->
             *tally("learned"),
             F.count("tested").alias("test_n"),
             F.expr("count_if(tested > 0) AS test_wins"),
-            stable_mean(F.col("tested")).alias("test_avg_ret"),
+            stable_mean("tested").alias("test_avg_ret"),
         )
     )
     by_then = so_far(Window.partitionBy("signal_label").orderBy("period"))

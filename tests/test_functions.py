@@ -21,12 +21,12 @@ def evaluate(rows, expression) -> list:
 
 def test_exact_halves_round_away_from_zero_despite_float_noise(spark):
     thousandths = range(-20_005, 100_000, 5)
-    rounded = evaluate(table(spark, "x double", x=[n * 0.001 for n in thousandths]), round_half_away(F.col("x"), 2))
+    rounded = evaluate(table(spark, "x double", x=[n * 0.001 for n in thousandths]), round_half_away("x", 2))
     assert rounded == [float(Decimal(n).scaleb(-3).quantize(Decimal("0.01"), ROUND_HALF_UP)) for n in thousandths]
 
 
 def test_rounding_keeps_null_and_gives_no_negative_zero(spark):
-    small, null, near = evaluate(table(spark, "x double", x=[-0.001, None, 1.00499999]), round_half_away(F.col("x"), 2))
+    small, null, near = evaluate(table(spark, "x double", x=[-0.001, None, 1.00499999]), round_half_away("x", 2))
     assert (str(small), null, near) == ("0.0", None, 1.0)
 
 
@@ -39,7 +39,7 @@ def test_stable_sum_is_accurate_and_ignores_order(spark):
     generator = random.Random(0)
     values = [generator.gauss(0, 1) * 10 ** generator.randint(-9, 3) for _ in range(5000)]
     orders = values, sorted(values), values[::-1]
-    (total,) = {evaluate(table(spark, "x double", x=order), stable_sum(F.col("x")))[0] for order in orders}
+    (total,) = {evaluate(table(spark, "x double", x=order), stable_sum("x"))[0] for order in orders}
     assert total == pytest.approx(math.fsum(values), rel=1e-15)
 
 

@@ -30,14 +30,13 @@ CASES = [
 def test_haircuts_cap_and_caveats(spark):
     evidence = small_table(spark, [given for given, _ in CASES], EVIDENCE)
     sized = sizing.sizing_caveat(sizing.suggested_weight(sizing.kelly_fraction(evidence)))
-    assert_same_rows(sized.drop("payoff_ratio"), [given + expected for given, expected in CASES])
+    assert_same_rows(sized.drop("payoff_ratio", "kelly_full"), [given + expected for given, expected in CASES])
 
 
 def test_the_kelly_share_and_cap_are_settings(spark):
     evidence = sizing.kelly_fraction(small_table(spark, [(200, 0.8, 2.0, 1.0, 0.02)], EVIDENCE))
-    assert sizing.suggested_weight(
-        evidence, SizingConfig(kelly_share=0.5, max_weight=1)
-    ).first().suggested_weight == 0.35
+    bolder = SizingConfig(kelly_share=0.5, max_weight=1)
+    assert sizing.suggested_weight(evidence, bolder).first().suggested_weight == 0.35
 
 
 def test_a_zero_return_is_a_loss_and_the_median_is_exact(spark):
