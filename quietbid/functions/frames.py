@@ -5,7 +5,8 @@ They are applied to panels with one row per ticker and day, so the calendar boun
 
 from __future__ import annotations
 
-from pyspark.sql import Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
 
 # Rows in a trailing frame and in the forward-return horizon: about a month of trading.
 MONTH_ROWS = 20
@@ -22,6 +23,17 @@ def trailing(rows: int = MONTH_ROWS) -> WindowSpec:
     return ticker_history().rowsBetween(1 - rows, Window.currentRow)
 
 
+def trailing_total(whole_number: str, rows: int = MONTH_ROWS) -> Column:
+    """The sum of a SQL expression over the :func:`trailing` frame, nulls counting as 0.
+
+    Spark adds up a sliding frame anew for every row. The difference of two running totals takes two
+    additions whatever the frame's length, and for whole numbers it is just as exact.
+    """
+    total, history = F.expr(f"sum(ifnull({whole_number}, 0))"), ticker_history()
+    before_frame = total.over(history.rowsBetween(Window.unboundedPreceding, -rows))
+    return total.over(so_far(history)) - F.coalesce(before_frame, F.lit(0))
+
+
 def so_far(ordered: WindowSpec) -> WindowSpec:
     """Every row of an ordered window up to and including the current one."""
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

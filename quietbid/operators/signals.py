@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietbid.functions.frames import MONTH_ROWS, trailing
+from quietbid.functions.frames import MONTH_ROWS, trailing_total
 from quietbid.operators.features import PRICE_INPUTS, price_features
 from quietbid.operators.panels import attach
 from quietbid.schemas import TICKER_DAY
@@ -44,18 +44,17 @@ def rolling_factor_means(rows: int = MONTH_ROWS) -> dict[str, Column]:
 
     Scores are summed as whole hundredths and divided once, so equal means are equal doubles.
     """
-    frame = trailing(rows)
 
     def mean(score: str) -> Column:
-        hundredths = F.expr(f"rint(double({score}) * 100)")
-        return F.try_divide(F.sum(hundredths).over(frame), F.count(hundredths).over(frame) * 100)
+        hundredths = trailing_total(f"rint(double({score}) * 100)", rows)
+        return F.try_divide(hundredths, trailing_total(f"if({score} IS NULL, 0, 100)", rows))
 
     return {f"{name}_{rows}d": mean(score) for score, name in _SMOOTHED_NAMES.items()}
 
 
 def accumulation_persistence(rows: int = MONTH_ROWS) -> dict[str, Column]:
     """``persist_days_<rows>d``, the net-accumulation days in the frame. It is a count, not a streak."""
-    return {f"persist_days_{rows}d": F.sum("net_accum_day").over(trailing(rows))}
+    return {f"persist_days_{rows}d": trailing_total("net_accum_day", rows)}
 
 
 def with_signals(prices: DataFrame, expert: DataFrame) -> DataFrame:

@@ -18,7 +18,10 @@ from quietbid.operators.sizing import kelly_fraction
 from quietbid.scaling.scratch import rereadable
 
 MAX_FRACTION = 0.99
-_TOLERANCE = 1e-10
+
+_RELATIVE_TOLERANCE = 1e-9
+# A slope below this is rounding noise in the returns.
+_FLAT = 1e-15
 
 
 @dataclass
@@ -32,14 +35,22 @@ class _Search:
     settled: bool = False
 
     def advance(self, slope: float, curvature: float) -> None:
+        """Move on from what was measured at the current fraction."""
         self.tried_the_cap |= self.at == MAX_FRACTION
-        self.low, self.high = (self.at, self.high) if slope > 0 else (self.low, self.at)
-        target = self.at + slope / curvature if self.low < self.high and curvature else self.at
-        if target > self.high == MAX_FRACTION and not self.tried_the_cap:
-            target = MAX_FRACTION
-        elif target != self.at and not self.low < target < self.high:
-            target = (self.low + self.high) / 2
-        self.settled, self.at = abs(target - self.at) < _TOLERANCE, target
+        if slope > 0:
+            self.low = self.at
+        else:
+            self.high = self.at
+        target = self.at if self.low == self.high or abs(slope) < _FLAT else self._inside(self.at + slope / curvature)
+        self.settled = abs(target - self.at) <= _RELATIVE_TOLERANCE * self.at
+        self.at = target
+
+    def _inside(self, proposal: float) -> float:
+        if proposal == self.at or self.low < proposal < self.high:
+            return proposal
+        if proposal >= self.high == MAX_FRACTION and not self.tried_the_cap:
+            return MAX_FRACTION
+        return (self.low + self.high) / 2
 
 
 def empirical_kelly_fraction(scores: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_WORK_PREFIX = "_work-"
+
 
 def escape_glob(path: str) -> str:
     """``path`` as a pattern that matches only itself."""
@@ -33,8 +35,26 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match a Hadoop glob, in order."""
-        matches = self._fs.globStatus(self._new_path(f"{escape_glob(self.url)}/{pattern}")) or []
-        return sorted(match.getPath().toString().removeprefix(f"{self.url}/") for match in matches)
+        return sorted(map(self._name, self._matches(pattern)))
+
+    def hidden_files(self, skipping: tuple[str, ...] = ()) -> Iterator[tuple[str, int]]:
+        """The name and size of each file that Spark's listing leaves out for a leading ``_`` or ``.`` in its path.
+
+        Work folders are passed over, and so are names that start with one of ``skipping``.
+        """
+        pending, visible = [], ""
+        while self._matches(f"{visible}*"):
+            pending += self._matches(f"{visible}[._]*")
+            visible += "[^._]*/"
+        while pending:
+            entry = pending.pop()
+            name = self._name(entry)
+            if name.startswith((_WORK_PREFIX, *skipping)):
+                continue
+            if entry.isFile():
+                yield name, entry.getLen()
+            else:
+                pending += self._fs.listStatus(entry.getPath())
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
@@ -79,9 +99,15 @@ class Folder:
         return self.url_of(name)
 
     def _make_hidden_folder(self) -> str:
-        name = f"_work-{uuid.uuid4().hex}"
+        name = f"{_WORK_PREFIX}{uuid.uuid4().hex}"
         self._fs.mkdirs(self._path(name))
         return name
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._new_path(f"{escape_glob(self.url)}/{pattern}")) or []
+
+    def _name(self, entry) -> str:
+        return entry.getPath().toString().removeprefix(f"{self.url}/")
+
     def _path(self, name: str):
         return self._new_path(self.url_of(name))

@@ -3,11 +3,12 @@
 ``stage/<delivery>/<table>.csv`` is ready to load and ``export/<delivery>/<name>.tsv`` still has to
 be converted. So that no task has to write a large file alone, a file may come in pieces: either
 continued in ``<name>.vol-000001`` and so on, or as a folder of part files that each have a header.
-As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen.
+Empty files, such as Spark's success markers, are not seen.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -19,7 +20,11 @@ from pyspark.sql import functions as F
 
 from quietbid.scaling.sizes import rows_per_task
 from quietbid.sources.filesystem import Folder, escape_glob
+from quietbid.sources.tables import small_table
 
+_log = logging.getLogger(__name__)
+
+_ARCHIVE = "_replaced"
 _VOLUME = r"\.vol-([0-9]{6})\z"
 
 
@@ -51,7 +56,9 @@ class LandingArea:
         """Every physical file's relative path, as ``piece``, and its ``size_bytes``. No content is read."""
         listing = self.spark.read.load(escape_glob(self.folder.url), format="binaryFile", recursiveFileLookup=True)
         found = listing.select(self.relative("_metadata.file_path").alias("piece"), F.col("length").alias("size_bytes"))
-        return found.coalesce(self.spark.sparkContext.defaultParallelism)
+        found = found.coalesce(self.spark.sparkContext.defaultParallelism)
+        hidden = [(name, size) for name, size in self.folder.hidden_files(skipping=(_ARCHIVE,)) if size]
+        return found.union(small_table(self.spark, hidden, found.schema.toDDL())).distinct() if hidden else found
 
     def list_files(self, pattern: str = "%") -> DataFrame:
         """The files whose relative path matches a SQL ``LIKE`` pattern in any case, with their sizes."""
@@ -65,6 +72,8 @@ class LandingArea:
 
     def read_lines(self, pieces: Sequence[str]) -> DataFrame:
         """The lines of some pieces: ``url``, ``block_start`` and ``line_text``. Large pieces are read in parallel."""
+        if unreadable := [piece for piece in pieces if piece.rpartition("/")[2].startswith(("_", "."))]:
+            _log.warning("Spark does not read files whose name starts with _ or a dot; rename %s", unreadable)
         urls = [escape_glob(self.folder.url_of(piece)) for piece in pieces]
         return _located(self.spark.read.text(urls, lineSep="\n", recursiveFileLookup=True))
 
@@ -107,7 +116,7 @@ class LandingArea:
         """Move ``parts`` into place as the volumes of ``name``. What was there is kept under ``_replaced``."""
         pieces = [name] + [f"{name}.vol-{number:06d}" for number in range(1, len(parts))]
         if self.folder.exists(name):
-            archive = f"_replaced/{uuid.uuid4().hex}"
+            archive = f"{_ARCHIVE}/{uuid.uuid4().hex}"
             for earlier in [*self.folder.glob(f"{escape_glob(name)}.vol-[0-9]*"), name]:
                 self.folder.move(earlier, f"{archive}/{earlier}")
         for part, piece in zip(parts, pieces, strict=True):

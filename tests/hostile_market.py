@@ -128,6 +128,9 @@ class HostileMarket:
             "export/d 1/deeper/no.tsv": ["x"],
             "models/[x]/{é}.YaMl": ["é", ""],
             "top.yaml": ["a"],
+            "models/.d/_base.yaml": ["a"],
+            "stage/_retry/issuers.csv": ["h", "RETRY,,,,,,,"],
+            "export/_retry/b.tsv": ["h"],
             "stage/d0/other.csv": ["h", "x"],
             "stage/header only/issuers.csv": ["h"],
         }

@@ -76,8 +76,9 @@ def test_the_best_fraction_matches_bisection_and_both_limits(spark):
         "noisy": np.random.default_rng(0).normal(0.03, 0.3, 500).tolist(),
         "ruinous": [0.05] * 400 + [-3.0],
         "one windfall": [5000.0] + [-0.5] * 50,
+        "absurd windfall": [1e12, -0.5],
         "losing": [0.1, -0.2],
-        "fair": [0.1, -0.1],
+        "fair": [110 / 100 - 1, 90 / 100 - 1],
         "flat": [0.0, 0.0],
         "always up": [0.01, 0.5],
     }

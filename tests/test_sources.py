@@ -77,6 +77,12 @@ def test_files_are_listed_by_pattern_in_any_case_and_at_any_depth(landing, landi
     assert landing.list_files("x/%").count() == 3
 
 
+def test_names_that_spark_hides_are_listed_too(landing, landing_dir):
+    names = [".top.yaml", "m/_base.yaml", "m/_drafts/deep/.x.yaml", "m/_k=v/a.yaml", "only hidden/below/_a.yaml"]
+    write_files(landing_dir, dict.fromkeys(names, ["x"]) | {"m/_SUCCESS": []})
+    assert_same_rows(landing.list_files(), [(name, 2) for name in names])
+
+
 def test_a_long_file_is_restored_in_volumes_that_read_as_one(splitting_spark, landing_dir):
     lines = [f"line {n}" for n in range(1, 41)]
     archived = table(
