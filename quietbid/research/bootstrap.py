@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quietbid.functions.numeric import stable_sum
 from quietbid.operators.edge import OUTCOME, observations
-from quietbid.scaling.draws import DEFAULT_RESAMPLING, Resampling
+from quietbid.scaling.draws import DEFAULT_RESAMPLING, Resampling, in_blocks
 from quietbid.scaling.scratch import materialize
 
 
@@ -60,7 +60,7 @@ def _resampled_sums(tickers: DataFrame, resampling: Resampling) -> DataFrame:
         return pd.DataFrame({"signal_label": first.signal_label, "resample": resamples, **sums})
 
     return (
-        resampling.in_blocks(tickers, "signal_label", "ticker")
+        in_blocks(tickers, "signal_label", "ticker", resampling)
         .groupBy("signal_label", "block")
         .applyInPandas(resample_block, "signal_label string, resample int, n double, wins double, total double")
     )

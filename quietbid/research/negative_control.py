@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quietbid.functions.numeric import stable_mean, stable_sum
 from quietbid.operators.edge import OUTCOME, observations
-from quietbid.scaling.draws import DEFAULT_RESAMPLING, Resampling
+from quietbid.scaling.draws import DEFAULT_RESAMPLING, Resampling, in_blocks
 from quietbid.scaling.scratch import materialize, rereadable
 from quietbid.schemas import TICKER_DAY
 from quietbid.sources.tables import small_table
@@ -132,7 +132,7 @@ def _shuffled_sums(centred: DataFrame, held_by_day: DataFrame, resampling: Resam
     days = F.broadcast(held_by_day)
     members = centred.join(days, "trade_date", "left_semi").select(*TICKER_DAY, "excess")
     return (
-        resampling.in_blocks(members, "trade_date", "ticker")
+        in_blocks(members, "trade_date", "ticker", resampling)
         .join(days, "trade_date")
         .groupBy("trade_date", "block")
         .applyInPandas(shuffle_block, "signal_label string, resample int, excess double")

@@ -36,12 +36,6 @@ class Resampling:
     seed: int = 0
     block_rows: int = 1024
 
-    def in_blocks(self, members: DataFrame, group: str, identity: str) -> DataFrame:
-        """Add each member's ``position`` and ``block`` within its group, and spread the blocks over tasks."""
-        numbered = count_smaller(members, [group], {"position": F.col(identity)}, spread_by=identity)
-        blocks = numbered.drop(identity).withColumn("block", F.expr(f"position DIV {self.block_rows}"))
-        return blocks.repartition(tasks_for(members.sparkSession, members.count()), group, "block")
-
     def random(self, *stream: int) -> np.random.Generator:
         """A generator that depends only on the seed and on the numbers that name its purpose."""
         return np.random.default_rng([self.seed, len(stream), *stream])
@@ -66,6 +60,13 @@ class Resampling:
 DEFAULT_RESAMPLING = Resampling()
 
 
+def in_blocks(members: DataFrame, group: str, identity: str, resampling: Resampling) -> DataFrame:
+    """Add each member's ``position`` and ``block`` within its group, and spread the blocks over tasks."""
+    numbered = count_smaller(members, [group], {"position": F.col(identity)}, spread_by=identity)
+    blocks = numbered.drop(identity).withColumn("block", F.expr(f"position DIV {resampling.block_rows}"))
+    return blocks.repartition(tasks_for(members.sparkSession, members.count()), group, "block")
+
+
 def _deal(random: np.random.Generator, draws: np.ndarray, left: int, right: int, replace: bool) -> np.ndarray:
     """How many of ``draws`` from ``left + right`` members fall among the left ones."""
     share = left / (left + right)

@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quietbid.sources.filesystem import Folder
+from quietbid.sources.filesystem import Folder, escape_glob
 
 _SCAN_STEPS = {"LogicalRelation", "Filter", "Project", "Union"}
 
@@ -50,7 +50,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def rereadable(rows: DataFrame, purpose: str) -> DataFrame:

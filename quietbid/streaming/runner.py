@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quietbid.scaling.scratch import scratch_path, scratch_scope
 from quietbid.schemas import TableSpec
-from quietbid.sources.filesystem import Folder
+from quietbid.sources.filesystem import Folder, escape_glob
 from quietbid.sources.warehouse import Draft, Warehouse
 
 FILES_PER_BATCH = 1000
@@ -22,7 +22,7 @@ def watch_folder(
 ) -> DataFrame:
     """The Parquet files that appear in ``folder``, however old they are, as a stream with a declared schema."""
     reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.option("maxFileAge", "36500d").parquet(escape_glob(folder))
 
 
 def replay(rows: DataFrame, spec: TableSpec, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -46,6 +46,19 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, warehouse, deliver
     assert column(warehouse["current_bars"], "close_price") == [2, 1]
 
 
+def test_a_polling_job_picks_up_files_while_it_runs(spark, warehouse, deliver):
+    feed = deliver(updates(spark, 1, update_id=1, close_price=1))
+    job = prices.stream_price_upsert(feed, warehouse, every="100 milliseconds")
+    try:
+        job.processAllAvailable()
+        assert column(warehouse["current_bars"], "close_price") == [1]
+        deliver(updates(spark, 2, update_id=2, close_price=2))
+        job.processAllAvailable()
+        assert column(warehouse["current_bars"], "close_price") == [2]
+    finally:
+        job.stop()
+
+
 def test_a_late_bar_takes_its_place_in_the_features_and_state_stays_bounded(spark, warehouse, deliver):
     known = [n for n in range(1, 31) if n != 25]
     feed = deliver(updates(spark, 0, update_id=known, trade_date=[day(n) for n in known], close_price=known))
