@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quietbid.operators.panels import side_by_side
 from quietbid.schemas import ISSUERS, MARKET_DATA, TICKER_DAY
 
 # Issuer columns that the operational system does not know; people fill them in.
@@ -27,7 +28,7 @@ def merge_issuer_dimension(active: DataFrame, issuers: DataFrame) -> DataFrame:
             merged = F.when(F.col("new").isNull(), old).otherwise(F.col(f"new.{field.name}"))
         columns.append(merged.alias(field.name))
     action = F.expr("CASE WHEN new IS NULL THEN 'KEPT' WHEN old IS NULL THEN 'INSERTED' ELSE 'MATCHED' END")
-    return side_by_side(issuers, active, ["ticker"]).select("ticker", *columns, action.alias("merge_action"))
+    return side_by_side(["ticker"], old=issuers, new=active).select("ticker", *columns, action.alias("merge_action"))
 
 
 def changed_bars(prices: DataFrame, bars: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def changed_bars(prices: DataFrame, bars: DataFrame) -> DataFrame:
     ``merge_action`` is ``INSERTED`` for a new key and ``UPDATED`` if any column differs; null equals only null.
     """
     return (
-        side_by_side(prices.select(MARKET_DATA.columns), bars.select(MARKET_DATA.columns), TICKER_DAY)
+        side_by_side(TICKER_DAY, old=prices.select(MARKET_DATA.columns), new=bars.select(MARKET_DATA.columns))
         .where("new IS NOT NULL AND NOT new <=> old")
         .selectExpr(*TICKER_DAY, "new.*", "if(old IS NULL, 'INSERTED', 'UPDATED') AS merge_action")
     )
@@ -46,7 +47,7 @@ def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Ticker-days whose score or label was ``ADDED``, ``REMOVED`` or ``CHANGED`` between two histories."""
     published = [*TICKER_DAY, "bandar_score", "signal_label"]
     return (
-        side_by_side(old.select(published), new.select(published), TICKER_DAY)
+        side_by_side(TICKER_DAY, old=old.select(published), new=new.select(published))
         .where("NOT old <=> new")
         .selectExpr(
             *TICKER_DAY,
@@ -63,7 +64,7 @@ def label_alerts(old: DataFrame, new: DataFrame) -> DataFrame:
     """Tickers whose label differs between two sets of latest scores, or that are in only one of them."""
     entry = [*TICKER_DAY, "bandar_score", "signal_label"]
     return (
-        side_by_side(old.select(entry), new.select(entry), ["ticker"])
+        side_by_side(["ticker"], old=old.select(entry), new=new.select(entry))
         .where("NOT old.signal_label <=> new.signal_label")
         .selectExpr(
             "ticker",
@@ -86,12 +87,3 @@ def settle_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         F.min(row).alias("least"), F.max(row).alias("greatest"), F.count("*").alias("n_rows")
     )
     return extremes.selectExpr(*key, "least.*", "n_rows", "NOT least <=> greatest AS conflict")
-
-
-def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every key of either table with its other columns as the structs ``old`` and ``new``, null where absent."""
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*key, F.struct(*(name for name in rows.columns if name not in key)).alias(side))
-
-    return packed(old, "old").join(packed(new, "new"), list(key), "full")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -47,6 +47,15 @@ def trade_dates(panel: DataFrame) -> list[dt.date]:
     return sorted(day for (day,) in calendar(panel).collect())
 
 
+def side_by_side(key: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """Every key of any of the tables, with each table's other columns as a struct of its name; null where absent."""
+    packed = (
+        rows.select(*key, F.struct(*(column for column in rows.columns if column not in key)).alias(name))
+        for name, rows in tables.items()
+    )
+    return reduce(lambda left, right: left.join(right, list(key), "full"), packed)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

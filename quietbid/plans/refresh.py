@@ -1,8 +1,8 @@
 """Bringing the signal mart up to date after late and corrected prices, without a full rebuild.
 
 A changed bar reaches 20 rows back through forward returns and 20 rows ahead through the trailing
-frames, and through the ranks every other ticker on those dates. So windows are recomputed only for
-tickers with a change, and ranks only on the dates within its reach.
+frames, and through the ranks every other ticker on those dates. So windows are recomputed only from
+shortly before a ticker's first change, and ranks only on the dates within a change's reach.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ from quietbid.scaling.together import for_each_table
 from quietbid.schemas import TICKER_DAY
 from quietbid.sources.warehouse import Draft, Warehouse
 
+# The earliest row that a change reaches has a frame of its own to fill.
+_LEAD_IN_ROWS = 2 * MONTH_ROWS
+# Calendar days in which a ticker that trades normally has that many rows.
+_LEAD_IN_DAYS = 75
+
 
 def store_baseline(
     warehouse: Warehouse, market: DataFrame, expert: DataFrame, scoring: ScoreConfig = DEFAULT_SCORING
@@ -69,8 +74,20 @@ def apply_bars(draft: Draft, bars: DataFrame, expert: DataFrame) -> list[dt.date
 
 def _rows_within_reach(changes: DataFrame, prices: DataFrame, expert: DataFrame) -> DataFrame:
     """The changed bars join their tickers' prices as flagged copies, and leave the flag behind when copies merge."""
-    tickers = changes.select("ticker").distinct()
-    flagged = stack([prices.join(tickers, "ticker", "left_semi"), changes.selectExpr(*TICKER_DAY, "true AS changed")])
-    panel = with_signals(flagged, expert.join(tickers, "ticker", "left_semi"))
+    starts = materialize(_history_starts(changes, prices), "history-starts")
+
+    def needed(rows: DataFrame) -> DataFrame:
+        return rows.join(starts, "ticker").where("trade_date >= start").drop("start")
+
+    flagged = stack([needed(prices), changes.selectExpr(*TICKER_DAY, "true AS changed")])
+    panel = with_signals(flagged, needed(expert))
     nearby = F.count("changed").over(ticker_history().rowsBetween(-MONTH_ROWS, MONTH_ROWS))
     return panel.withColumn("changes_nearby", nearby).where("changes_nearby > 0").select(signal_mart.PANEL_COLUMNS)
+
+
+def _history_starts(changes: DataFrame, prices: DataFrame) -> DataFrame:
+    """From when each changed ticker must be recomputed: its lead-in, or its first bar if that holds too few rows."""
+    first_changes = changes.groupBy("ticker").agg(F.min("trade_date").alias("first_change"))
+    lead_in = f"datediff(first_change, trade_date) BETWEEN 1 AND {_LEAD_IN_DAYS}"
+    start = f"if(count_if({lead_in}) >= {_LEAD_IN_ROWS}, min(trade_date) FILTER (WHERE {lead_in}), min(trade_date))"
+    return prices.join(first_changes, "ticker").groupBy("ticker").agg(F.expr(start).alias("start"))

@@ -9,8 +9,7 @@ from quietbid.functions.frames import MONTH_ROWS, so_far, ticker_history
 from quietbid.functions.numeric import price_return, stable_mean
 from quietbid.operators.edge import OUTCOME
 from quietbid.operators.features import lagged_closes, trailing_returns
-from quietbid.operators.merges import side_by_side
-from quietbid.operators.panels import calendar, without_copies
+from quietbid.operators.panels import calendar, side_by_side, without_copies
 from quietbid.scaling.joins import with_share
 from quietbid.schemas import TICKER_DAY
 
@@ -20,8 +19,8 @@ COMPARED_COLUMNS = [*TICKER_DAY, "bandar_score", "signal_label", OUTCOME]
 
 def proxy_broker_agreement(proxy_scores: DataFrame, broker_scores: DataFrame) -> DataFrame:
     """How the factor-based label and the order-flow label coincide, over every ticker-day that has either."""
-    pairs = side_by_side(proxy_scores.select(COMPARED_COLUMNS), broker_scores.select(COMPARED_COLUMNS), TICKER_DAY)
-    days = pairs.withColumnsRenamed({"old": "proxy", "new": "broker"}).selectExpr(
+    proxy, broker = proxy_scores.select(COMPARED_COLUMNS), broker_scores.select(COMPARED_COLUMNS)
+    days = side_by_side(TICKER_DAY, proxy=proxy, broker=broker).selectExpr(
         "ticker",
         f"ifnull(proxy.signal_label, '{UNSCORED}') AS proxy_label",
         f"ifnull(broker.signal_label, '{UNSCORED}') AS broker_label",

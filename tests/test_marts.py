@@ -90,6 +90,25 @@ def test_a_refresh_rescores_only_nearby_dates_and_equals_a_rebuild(spark, wareho
         refresh.incremental_score_refresh(warehouse, bars, expert)
 
 
+def test_a_refresh_reaches_across_a_long_suspension(spark, warehouse):
+    rows_since_resuming = {"LONG": 100, "JUST ENOUGH": 40, "ONE SHORT": 39, "FRESH": 0}
+    history = [
+        (ticker, day(n))
+        for ticker, count in rows_since_resuming.items()
+        for n in [*range(45), *range(300 - count, 301)]
+    ]
+    keys = dict(zip(["ticker", "trade_date"], map(list, zip(*history, strict=True)), strict=True))
+    numbers = [1 + n * 37 % 23 for n in range(len(history))]
+    market = table(spark, "market_data", **keys, close_price=numbers, value_idr=numbers)
+    expert = table(spark, "expert_scores", **keys, accumulation_score=numbers, distribution_score=8)
+    bars = table(spark, "market_data", ticker=[*rows_since_resuming, "NEW"], trade_date=day(300), close_price=99)
+    refresh.store_baseline(warehouse, market, expert)
+
+    refresh.incremental_score_refresh(warehouse, bars, expert)
+
+    assert_same_rows(warehouse["sig_accumulation"], sig_accumulation(upserts.overwrite_keys(market, bars), expert))
+
+
 def test_an_upsert_after_a_stop_neither_loses_nor_doubles_a_bar(spark, warehouse):
     with warehouse.update() as draft:
         upserts.store_prices(
