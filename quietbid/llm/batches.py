@@ -50,10 +50,10 @@ class Words:
         self.counts = np.diff(self.first)
         self.text_of = np.repeat(np.arange(len(texts)), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """64 bits for each word, from all of its bytes, read eight at a time."""
+    def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
+        """64 bits for each word, or for its stem if a length is given. Bytes are read eight at a time."""
         eights = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=(1,))
-        lengths = self.ends - self.starts
+        lengths = (self.ends - self.starts).clip(0, stem_bytes)
 
         def mixed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
             return scramble(scramble(eights[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.astype(np.uint64) * GOLDEN)

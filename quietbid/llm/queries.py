@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quietbid.llm.columns import total_length
 from quietbid.llm.credentials import CERTAIN_KINDS, find_credentials
 from quietbid.llm.decontamination import find_contamination
+from quietbid.llm.html_extraction import train_content_model
+from quietbid.llm.language_model import train_language_model
 from quietbid.llm.mixing import mix_sources
+from quietbid.llm.near_duplicates import Similarity, group_near_duplicates
 from quietbid.llm.quality import judge_quality
+from quietbid.llm.substrings import find_repeats
+from quietbid.llm.toxicity import train_toxicity
 
 # Dealt to the sources in code point order, again and again.
 SOURCE_WEIGHTS = (3, 1, 2)
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +65,49 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_table(spark, data_dir, "documents"))
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *measures, "base_failed", "kept", "host_failure_rate", "host_rejected")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, by weights learned from the pages that mark theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    text = train_content_model(pages).main_text(F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies on four-word shingles, and whether it is the one to keep."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of the corpus. One document in seven is not trained on."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.smoothing.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of one document in three are not trained on."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the long passages that occur earlier in the corpus, and how many words those were."""
+    return find_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.size("repeated") > 0).alias("has_repeat"),
+        total_length(F.col("repeated")).alias("n_repeated_words"),
+        total_length(F.col("removed")).alias("n_removed_words"),
+        "text",
+    )
+
+
+def _in_fold(fold: int, *, of: int) -> Column:
+    """A split that any engine can repeat. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
