@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from quietbid.llm.batches import GOLDEN, Words, distinct, ranges, run_starts, scramble
+from quietbid.llm.batches import GOLDEN, Words, ranges, run_starts, scramble
 
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint32)
 # After this many shifts, a byte has left the hash.
@@ -39,11 +39,12 @@ def gear_hashes(content: bytes) -> np.ndarray:
 
 
 def chunk(words: Words) -> Chunks:
+    """The chunks that begin at a cut. A text's first words are in none, since no content says where they begin."""
     remaining = words.remaining()
-    starts = distinct(np.concatenate([words.first, _last_words(words, remaining) + 1]))
-    starts, lengths = starts[:-1], np.maximum(np.diff(starts), MIN_DIGEST_WORDS)
-    fits = lengths <= remaining[starts]
-    starts, lengths = starts[fits], lengths[fits]
+    last_words = _last_words(words, remaining)
+    starts = last_words[remaining[last_words] > 1] + 1
+    lengths = np.diff(starts, append=len(remaining)).clip(MIN_DIGEST_WORDS, remaining[starts])
+    starts, lengths = starts[lengths >= MIN_DIGEST_WORDS], lengths[lengths >= MIN_DIGEST_WORDS]
 
     places = ranges(np.zeros_like(starts), lengths)
     placed = scramble(words.hashes()[np.repeat(starts, lengths) + places] + places.astype(np.uint64) * GOLDEN)

@@ -47,17 +47,21 @@ class FactorizationMachine(NamedTuple):
 
 
 def fit_machine(
-    rows: FeatureSets, examples: np.ndarray, positives: np.ndarray, n_features: int, rank: int, penalty: float
+    rows: FeatureSets, examples: np.ndarray, positives: np.ndarray, prior_weights: np.ndarray, rank: int, penalty: float
 ) -> FactorizationMachine:
-    """Minimise the log loss plus an L2 ``penalty`` with Adam. Row ``i`` stands for ``examples[i]`` examples."""
-    factors = np.random.default_rng(0).normal(scale=0.1, size=(rank, n_features))
-    machine = FactorizationMachine(np.zeros(1), np.zeros(n_features), factors)
+    """Minimise the log loss with Adam, under an L2 ``penalty`` towards ``prior_weights`` and no interactions.
+
+    Row ``i`` stands for ``examples[i]`` examples, of which ``positives[i]`` have the label 1.
+    """
+    prior = FactorizationMachine(np.zeros(1), prior_weights, np.zeros((rank, len(prior_weights))))
+    factors = np.random.default_rng(0).normal(scale=0.1, size=prior.factors.shape)
+    machine = FactorizationMachine(np.zeros(1), prior_weights.copy(), factors)
     means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
     for step in range(1, _STEPS + 1):
         gradients = machine.gradients(rows, examples * machine.probabilities(rows) - positives)
         step_size = _STEP_SIZE * min(1, 2 - 2 * step / _STEPS) / (1 - _MOMENTUM**step)
-        for part, of_loss, mean, square in zip(machine, gradients, means, squares, strict=True):
-            gradient = of_loss + penalty * part
+        for part, expected, of_loss, mean, square in zip(machine, prior, gradients, means, squares, strict=True):
+            gradient = of_loss + penalty * (part - expected)
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _SCALE_MOMENTUM) * (gradient**2 - square)
             part -= step_size * mean / (np.sqrt(square / (1 - _SCALE_MOMENTUM**step)) + 1e-8)

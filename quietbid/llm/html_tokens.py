@@ -156,6 +156,7 @@ class Page:
             return None
         if name in _CLAIMS and parent.furniture == "wrapper":
             self._wrappers.update(self._hinted_at.values())
+            self._hinted_at.clear()
         hint = _FURNITURE_HINT.search(hints) if hints and name != "main" else None
         if hint and hint[0].startswith(("comment", "repl", "related")) or name == "article" and parent.in_article:
             return "other articles"

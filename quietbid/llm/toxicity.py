@@ -36,10 +36,10 @@ class ToxicitySettings:
     """
 
     max_examples: int = 50_000
-    max_terms: int = 2048
+    max_terms: int = 4096
     min_evidence: float = 15.0
     rank: int = 8
-    penalty: float = 0.02
+    penalty: float = 0.2
 
 
 DEFAULT_TOXICITY = ToxicitySettings()
@@ -68,24 +68,30 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     """Fit a model to ``labels``, which has ``doc_id`` and ``toxic`` as 0 or 1.
 
     Labels with a null are ignored. A repeated id counts once: as toxic if any of its labels is, and
-    with its greatest text. Null texts are empty. Without examples, every text scores 0.5.
+    with its greatest text. Copies of a text count once too, or their every word would seem telling.
+    Null texts are empty. Without examples, every text scores 0.5.
     """
-    verdicts = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     with scratch_scope(docs.sparkSession):
         examples = labelled.groupBy("doc_id", "toxic").agg(F.max(text_or_empty()).alias("text"))
-        examples = materialize(examples.drop("doc_id"), "toxicity-examples")
-        terms = _telling_terms(examples, settings)
+        examples = materialize(examples.drop("doc_id").distinct(), "toxicity-examples")
+        terms, log_odds = _telling_terms(examples, settings)
         patterns = _patterns(examples, terms)
     sizes = pc.list_value_length(patterns["features"]).to_numpy()
     rows = FeatureSets(pc.list_flatten(patterns["features"]).to_numpy(), sizes)
     counts = patterns["texts"].to_numpy(), patterns["toxic"].to_numpy()
-    return ToxicityModel(terms, fit_machine(rows, *counts, len(terms), settings.rank, settings.penalty))
+    return ToxicityModel(terms, fit_machine(rows, *counts, log_odds, settings.rank, settings.penalty))
 
 
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The terms whose presence says most about the label, by a G-test."""
+def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose presence says most about the label, by a G-test, and how far each moves its log odds.
+
+    The latter are the prior for the weights. Insults come in crowds, so with a prior of zero they
+    would share one weight between them, and a lone insult would pass.
+    """
     schema = arrow_schema(_TERM_COUNTS)
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,9 +111,14 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
     texts, toxic = F.sum("texts"), F.sum("toxic")
     apart = log_likelihood(texts, toxic) + log_likelihood(all_texts - texts, all_toxic - toxic)
     evidence = 2 * (apart - log_likelihood(all_texts, all_toxic))
-    tested = examples.mapInArrow(count_terms, _TERM_COUNTS).groupBy("term").agg(evidence.alias("evidence"))
+    sides = (toxic, all_toxic), (texts - toxic, all_texts - all_toxic)
+    # Half an average text is added to either side, which keeps the odds finite.
+    lift = [F.log(F.try_divide(part * all_texts, whole) + 0.5) for part, whole in sides]
+    counted = examples.mapInArrow(count_terms, _TERM_COUNTS).groupBy("term")
+    tested = counted.agg(evidence.alias("evidence"), (lift[0] - lift[1]).alias("log_odds"))
     best = tested.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "term")
-    return np.array(sorted(row.term for row in best.limit(settings.max_terms).collect()), np.int64)
+    chosen = sorted(best.limit(settings.max_terms).collect())
+    return np.array([row.term for row in chosen], np.int64), np.array([row.log_odds for row in chosen], float)
 
 
 def _patterns(examples: DataFrame, terms: np.ndarray) -> pa.Table:
