@@ -32,6 +32,7 @@ from quietbid.llm.batches import (
     text_slices,
 )
 from quietbid.llm.frequency_filter import build_cells, by_shard, expected_counts, read_levels
+from quietbid.llm.shared_array import SharedArray
 from quietbid.scaling.scratch import materialize
 
 _END_TOKEN = np.uint64(1)
@@ -68,6 +69,12 @@ class Counts(NamedTuple):
     tokens: np.ndarray
     token_counts: np.ndarray
 
+    @classmethod
+    def within(cls, packed: np.ndarray, lengths: Sequence[int]) -> Counts:
+        """The four arrays as consecutive stretches of one."""
+        cells, shard_sizes, tokens, token_counts = np.split(packed, np.cumsum(lengths[:-1]))
+        return cls(cells, shard_sizes.view(np.int64), tokens, token_counts.view(np.int64))
+
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The level of every key, and the exact count of those that are single tokens."""
         tokens = keys[_is_token(keys)]
@@ -149,7 +156,11 @@ class LanguageModel:
 
     @property
     def size_in_bytes(self) -> int:
-        return 8 * (self.n_cells + self.n_shards + 2 * self.smoothing.n_distinct)
+        return 8 * sum(self._array_lengths)
+
+    @property
+    def _array_lengths(self) -> tuple[int, ...]:
+        return self.n_cells, self.n_shards, self.smoothing.n_distinct, self.smoothing.n_distinct
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
@@ -163,30 +174,26 @@ class LanguageModel:
         return self._score_by_broadcast(texts) if fits else self._score_by_routing(texts)
 
     def _score_by_broadcast(self, texts: DataFrame) -> DataFrame:
-        shared, smoothing = texts.sparkSession.sparkContext.broadcast(tuple(self._gathered())), self.smoothing
+        smoothing, lengths = self.smoothing, self._array_lengths
+        shared = SharedArray(texts.sparkSession.sparkContext, sum(lengths), self._gather)
 
         def score(some: Sequence[bytes]) -> dict:
             grams = Ngrams(some, smoothing.settings.order)
             keys, numbers = np.unique(grams.keys, return_inverse=True)
-            return smoothing.scores(grams, keys, numbers, Counts(*shared.value).look_up(keys))
+            return smoothing.scores(grams, keys, numbers, Counts.within(shared.value, lengths).look_up(keys))
 
         return texts.select("doc_id", text_function(score, _SCORES)("text").alias("of")).select("doc_id", "of.*")
 
-    def _gathered(self) -> Counts:
-        """All shards in one set of arrays, filled in place so that the model is held only once."""
-        sizes = np.zeros((2, self.n_shards), np.int64)
-        for shard, *own in self.shards.select("shard", "n_cells", "n_distinct").collect():
-            sizes[:, shard] = own
-        cell_starts, token_starts = np.cumsum(sizes, axis=1) - sizes
-        n_distinct = self.smoothing.n_distinct
-        cells, tokens = np.empty(self.n_cells, np.uint64), np.empty(n_distinct, np.uint64)
-        token_counts = np.empty(n_distinct, np.int64)
+    def _gather(self, packed: np.ndarray) -> None:
+        """Copy all shards into one array, a few at a time, so that the model is held only once."""
+        whole, distinct_tokens = Counts.within(packed, self._array_lengths), np.zeros(self.n_shards, np.int64)
+        for shard, n_cells, n_distinct in self.shards.select("shard", "n_cells", "n_distinct").collect():
+            whole.shard_sizes[shard], distinct_tokens[shard] = n_cells, n_distinct
+        sizes = {"cells": whole.shard_sizes, "tokens": distinct_tokens, "token_counts": distinct_tokens}
         for row in self.shards.toLocalIterator():
-            parts = (cells, cell_starts, row.cells), (tokens, token_starts, row.tokens)
-            for whole, starts, packed in (*parts, (token_counts, token_starts, row.token_counts)):
-                part = np.frombuffer(packed, whole.dtype)
-                whole[starts[row.shard] : starts[row.shard] + len(part)] = part
-        return Counts(cells, sizes[0], tokens, token_counts)
+            for name, by_number in sizes.items():
+                own = getattr(whole, name)[by_number[: row.shard].sum() :][: by_number[row.shard]]
+                own[:] = np.frombuffer(row[name], own.dtype)
 
     def _score_by_routing(self, texts: DataFrame) -> DataFrame:
         """Texts are dealt into batches. Each batch asks every shard about its distinct keys, once."""

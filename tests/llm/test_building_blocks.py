@@ -2,6 +2,7 @@
 
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quietbid.llm import batches
 from quietbid.llm.columns import merged_spans, running, words
+from quietbid.llm.shared_array import SharedArray
 from quietbid.sources.tables import small_table
 from tests.llm.corpus import words_of
 
@@ -49,3 +51,12 @@ def test_spans_merge_where_they_touch_overlap_or_nest(spark):
 def test_only_ascii_white_space_separates_words(spark):
     text = "\t a\x0bb\xa0c\x1cd\r\n😀 "
     assert spark.range(1).select(words(F.lit(text))).first()[0] == ["a", "b\xa0c\x1cd", "😀"]
+
+
+def test_workers_read_a_shared_array_without_copying_it(spark):
+    shared = SharedArray(spark.sparkContext, 100_000, lambda array: array.fill(3))
+
+    def inspect(_) -> tuple:
+        return int(np.sum(shared.value)), shared.value.flags.aligned, shared.value.flags.writeable
+
+    assert spark.sparkContext.parallelize([0], 1).map(inspect).collect() == [(300_000, True, False)]
