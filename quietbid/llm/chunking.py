@@ -1,8 +1,10 @@
 """Content-defined chunks of text from a gear rolling hash.
 
-A chunk ends after a word whose gear hash is the least of some 16 words in a row. Unlike the usual
-test against a bit mask, this bounds every chunk without forced cuts, which would depend on position.
-So a passage of 50 words holds the same whole chunk wherever it is inserted.
+A text is cut after each word whose gear hash is the least of some 12 words in a row. Unlike the usual
+test against a bit mask, this bounds the distance between cuts without forcing any by position. A
+chunk runs from a cut to the first one at least 18 words later, since shorter phrases recur by chance
+in a large corpus. Every cut begins a chunk, so chunks overlap and none depends on those before it:
+a passage of 50 words holds the same whole chunk wherever it is inserted.
 """
 
 from __future__ import annotations
@@ -13,16 +15,15 @@ import numpy as np
 
 from quietbid.llm.batches import GOLDEN, Words, ranges, run_starts, scramble
 
-GEAR = scramble(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint32)
+GEAR = scramble(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 # After this many shifts, a byte has left the hash.
-_GEAR_BYTES = 32
-MAX_CHUNK_WORDS = 16
-# A shorter chunk would recur by chance, so its digest takes in the words that follow it.
-MIN_DIGEST_WORDS = 8
+_GEAR_BYTES = 16
+WINDOW_WORDS = 12
+MIN_CHUNK_WORDS = 18
 
 
 class Chunks(NamedTuple):
-    """Each chunk's text, the range of that text's words that its digest covers, and the digest."""
+    """Each chunk's text, its range of that text's words, and its digest."""
 
     text_of: np.ndarray
     starts: np.ndarray
@@ -31,38 +32,40 @@ class Chunks(NamedTuple):
 
 
 def gear_hashes(content: bytes) -> np.ndarray:
-    """``hash = (hash << 1) + GEAR[byte]`` in 32 bits after every byte, summed over doubling spans."""
+    """``hash = (hash << 1) + GEAR[byte]`` in 16 bits after every byte, summed over doubling spans."""
     hashes = GEAR.take(np.frombuffer(content, np.uint8))
-    for span in _powers_of_two_below(_GEAR_BYTES):
-        hashes[span:] += hashes[:-span] << np.uint32(span)
+    for span in _spans_to_cover(_GEAR_BYTES):
+        hashes[span:] += hashes[:-span] << np.uint16(span)
     return hashes
 
 
 def chunk(words: Words) -> Chunks:
-    """The chunks that begin at a cut. A text's first words are in none, since no content says where they begin."""
-    remaining = words.remaining()
-    last_words = _last_words(words, remaining)
-    starts = last_words[remaining[last_words] > 1] + 1
-    lengths = np.diff(starts, append=len(remaining)).clip(MIN_DIGEST_WORDS, remaining[starts])
-    starts, lengths = starts[lengths >= MIN_DIGEST_WORDS], lengths[lengths >= MIN_DIGEST_WORDS]
-
-    places = ranges(np.zeros_like(starts), lengths)
-    placed = scramble(words.hashes()[np.repeat(starts, lengths) + places] + places.astype(np.uint64) * GOLDEN)
-    digests = np.add.reduceat(placed, np.cumsum(lengths) - lengths).view(np.int64)
+    last_words = _last_words(words)
+    closing = last_words.searchsorted(last_words + MIN_CHUNK_WORDS)
+    before, last = last_words[closing < len(last_words)], last_words[closing[closing < len(last_words)]]
+    within_text = words.text_of[before] == words.text_of[last]
+    starts, ends = before[within_text] + 1, last[within_text] + 1
+
+    # A polynomial in the words' hashes: differences of its running sum, scaled back to the chunk's start.
+    powers = np.full(len(words.starts), GOLDEN).cumprod()
+    inverses = np.full(len(words.starts), pow(int(GOLDEN), -1, 2**64), np.uint64).cumprod()
+    sums = (words.hashes() * powers).cumsum()
+    digests = (sums[ends - 1] - sums[starts - 1]) * inverses[starts]
     text_of = words.text_of[starts]
-    own_starts = starts - words.first[text_of]
-    return Chunks(text_of, own_starts, own_starts + lengths, digests)
+    return Chunks(text_of, starts - words.first[text_of], ends - words.first[text_of], digests.view(np.int64))
 
 
-def _last_words(words: Words, remaining: np.ndarray) -> np.ndarray:
-    """The words that end a chunk. Windows whose hashes would depend on a neighbouring text do not count."""
+def _last_words(words: Words) -> np.ndarray:
+    """The words that a cut follows. Windows whose hashes would depend on a neighbouring text do not count."""
+    remaining = words.remaining()
     least = gear_hashes(words.content)[words.ends - 1].astype(np.int64) << 31 | np.arange(len(remaining))
-    for span in _powers_of_two_below(MAX_CHUNK_WORDS):
+    for span in _spans_to_cover(WINDOW_WORDS):
         least[:-span] = np.minimum(least[:-span], least[span:])
     settled = words.ends - words.text_starts[words.text_of] >= _GEAR_BYTES - 1
-    winners = least[settled & (remaining >= MAX_CHUNK_WORDS)] & (2**31 - 1)
+    winners = least[settled & (remaining >= WINDOW_WORDS)] & (2**31 - 1)
     return winners[run_starts(winners)]
 
 
-def _powers_of_two_below(limit: int) -> list[int]:
-    return [2**power for power in range(limit.bit_length() - 1)]
+def _spans_to_cover(width: int) -> list[int]:
+    """The steps by which a window of 1 grows to ``width``, at most doubling each time."""
+    return [min(2**power, width - 2**power) for power in range((width - 1).bit_length())]

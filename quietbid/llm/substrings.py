@@ -12,17 +12,19 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietbid.llm.batches import EXACT_WORDS, Words, cut_words, text_function, text_slices
 from quietbid.llm.chunking import chunk
 from quietbid.llm.columns import merged_spans, record
-from quietbid.llm.documents import join_side, keyed, result_of, row_key, with_text
-from quietbid.scaling.joins import broadcast_if_small
+from quietbid.llm.documents import keyed, result_of, row_key, with_text
 from quietbid.scaling.scratch import materialize
 
 MIN_PASSAGE_WORDS = 50
+
+# A digest is common from about this many occurrences, as a sample of the documents estimates them.
+_COMMON_FROM, _SAMPLE_SHARE, _MOST_COMMON_DIGESTS = 1000, 0.01, 200_000
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -37,32 +39,45 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFra
     same id and text are one document listed twice: they get the same result and do not repeat each
     other. Null ids come last, and no rows give no rows.
     """
-    marked = _marked(docs.select("doc_id", "text"), min_words)
-    return marked.select("doc.doc_id", "repeated", "removed", _remainder().alias("text"))
+    texts = _texts(docs)
+    marked = _marked(texts, texts, min_words)
+    return marked.select("key.doc_id", "repeated", "removed", _remainder("text").alias("text"))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """All rows of ``docs`` with the texts that :func:`find_repeats` leaves."""
-    return with_text(_marked(docs, min_words), _remainder())
+    return with_text(_marked(keyed(docs), _texts(docs), min_words), _remainder("doc.text"))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """Every join with these takes the same columns, so that one shuffle of the corpus serves them all."""
+    return docs.select(row_key().alias("key"), "text")
+
+
+def _remainder(text: str) -> Column:
+    return cut_words(F.col(text), F.col("removed"), EXACT_WORDS)
+
 
+def _marked(rows: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    regions = result_of(texts.sparkSession, "copied-regions", lambda: _regions(_copied_chunks(texts), min_words))
+    marked = rows.join(_spans_by_document(_passages(regions, texts, min_words)), "key", "left")
+    return marked.withColumns({name: F.coalesce(name, F.array().cast(_SPANS)) for name in ("repeated", "removed")})
 
-def _remainder() -> Column:
-    return cut_words(F.col("doc.text"), F.col("removed"), EXACT_WORDS)
 
+def _regions(copies: DataFrame, min_words: int) -> DataFrame:
+    """What to compare: the copied chunks at one shift from one original, and enough words on either side.
 
-def _marked(docs: DataFrame, min_words: int) -> DataFrame:
-    texts = docs.select(row_key().alias("key"), "text")
-    spans = result_of(docs.sparkSession, "repeated-spans", lambda: _spans_by_document(_passages(texts, min_words)))
-    none = F.array().cast(_SPANS)
-    marked = keyed(docs).join(broadcast_if_small(spans), "key", "left")
-    return marked.withColumns({name: F.coalesce(name, none) for name in ("repeated", "removed")})
+    Both ends are rounded outwards to a grid over the original, so that even one with millions of
+    partial copies is asked for few different regions.
+    """
+    first, last = F.min("start") - min_words + F.col("shift"), F.max("end") + min_words + F.col("shift")
+    grid = F.call_function("shiftleft", F.lit(1), F.log2(last - first).cast("int") - 2)
+    start, end = first - F.pmod(first, grid) - F.col("shift"), last + F.pmod(-last, grid) - F.col("shift")
+    return copies.groupBy("key", "original", "shift").agg(start.alias("start"), end.alias("end"))
 
 
-def _passages(texts: DataFrame, min_words: int) -> DataFrame:
+def _passages(regions: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
     """The words of ``key`` from ``start`` to ``end`` are those of ``original``, ``shift`` words further on."""
-    copies = _copied_chunks(texts)
-    reach = (F.min("start") - min_words).alias("start"), (F.max("end") + min_words).alias("end")
-    regions = materialize(copies.groupBy("key", "original", "shift").agg(*reach), "copied-regions")
 
     def place_of(key: str, shift: Column | int) -> Column:
         return record(key=F.col(key), start=F.col("start") + shift, end=F.col("end") + shift)
@@ -80,20 +95,33 @@ def _passages(texts: DataFrame, min_words: int) -> DataFrame:
 
 
 def _copied_chunks(texts: DataFrame) -> DataFrame:
-    """Every chunk that is not the first with its digest, with the ``original`` document and the ``shift`` to it."""
+    """Every chunk that is not the first with its digest, with the ``original`` document and the ``shift`` to it.
+
+    Most digests find their first occurrence in one shuffle. Very common ones would crowd a task there,
+    so theirs is aggregated and broadcast. Which way a digest takes does not change the result.
+    """
     chunker = text_function(_chunk_lists, "chunks array<struct<start: int, end: int, digest: long>>")
     chunked = materialize(texts.select("key", chunker("text")["chunks"].alias("chunks")), "chunks")
-    chunks = chunked.select("key", F.inline("chunks"))
-    common = chunks.groupBy("digest").count().where("count > 1").select("digest")
-    repeated = materialize(chunks.join(join_side(common, "common-digests"), "digest", "left_semi"), "repeated-chunks")
-    firsts = repeated.groupBy("digest").agg(F.min(F.struct("key", "start")).alias("first"))
-    later = repeated.join(firsts, "digest").where(F.struct("key", "start") != F.col("first"))
+    chunks, place = chunked.select("key", F.inline("chunks")), F.struct("key", "start")
+    common = F.broadcast(materialize(_common_digests(chunked), "common-digests"))
+
+    crowded, others = (chunks.join(common, "digest", how) for how in ("left_semi", "left_anti"))
+    crowded = crowded.join(F.broadcast(crowded.groupBy("digest").agg(F.min(place).alias("first"))), "digest")
+    others = others.withColumn("first", F.min(place).over(Window.partitionBy("digest")))
+    later = crowded.unionByName(others).where(place != F.col("first"))
     return later.selectExpr("key", "start", "end", "first.key AS original", "first.start - start AS shift")
 
 
+def _common_digests(chunked: DataFrame) -> DataFrame:
+    seen = chunked.sample(_SAMPLE_SHARE, seed=0).select(F.explode("chunks.digest").alias("digest"))
+    common = seen.groupBy("digest").count().where(F.col("count") >= _COMMON_FROM * _SAMPLE_SHARE)
+    return common.orderBy(F.desc("count")).limit(_MOST_COMMON_DIGESTS).select("digest")
+
+
 def _chunk_lists(texts: Sequence[bytes]) -> dict:
     text_of, starts, ends, digests = chunk(Words(texts, EXACT_WORDS))
-    chunks = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32), digests], ["start", "end", "digest"])
+    fields = {"start": starts.astype(np.int32), "end": ends.astype(np.int32), "digest": digests}
+    chunks = pa.RecordBatch.from_pydict(fields).to_struct_array()
     return {"chunks": pa.ListArray.from_arrays(text_of.searchsorted(np.arange(len(texts) + 1)), chunks)}
 
 
@@ -111,7 +139,7 @@ def _with_fingerprints(regions: DataFrame, texts: DataFrame) -> DataFrame:
 
     wanted = regions.groupBy("key").agg(F.collect_list(F.struct(*regions.drop("key").columns)).alias("regions"))
     prints = F.arrow_udf(excerpts, "array<binary>")("text", "regions.start", "regions.end")
-    read = texts.join(join_side(wanted, "wanted-regions"), "key").withColumn("prints", prints)
+    read = texts.join(wanted, "key").withColumn("prints", prints)
     return read.select("key", F.inline(F.arrays_zip("regions", "prints"))).select("key", "regions.*", "prints")
 
 

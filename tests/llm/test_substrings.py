@@ -4,9 +4,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from quietbid.llm.batches import EXACT_WORDS, Words, merge_spans
-from quietbid.llm.chunking import GEAR, MAX_CHUNK_WORDS, chunk, gear_hashes
+from quietbid.llm.chunking import GEAR, WINDOW_WORDS, chunk, gear_hashes
 from quietbid.llm.substrings import find_repeats, remove_repeats
 from tests.llm.corpus import by_id, documents, invented_words, numbered, odd_documents, prose, words_of
 
@@ -33,14 +34,14 @@ def spans_by_all_windows(texts: list[str]) -> list[tuple]:
 def test_the_vectorised_hash_is_the_rolling_one():
     content, rolling = prose(40, 0).encode(), [0]
     for byte in content:
-        rolling.append(((rolling[-1] << 1) + int(GEAR[byte])) % 2**32)
+        rolling.append(((rolling[-1] << 1) + int(GEAR[byte])) % 2**16)
     assert gear_hashes(content).tolist() == rolling[1:]
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
     words = invented_words(3000, 0)
     original, shifted = digests(" ".join(words), " ".join([*words[:1500], "inserted", *words[1500:]]))
-    assert len(original) > 3000 / MAX_CHUNK_WORDS and 0 < len(original - shifted) <= 8
+    assert len(original) > 3000 / WINDOW_WORDS and 0 < len(original - shifted) <= 8
 
 
 def test_fifty_words_always_hold_a_whole_chunk_even_if_they_are_single_letters():
@@ -56,7 +57,10 @@ def test_chunks_do_not_depend_on_neighbouring_texts():
     assert digests(*texts) == [digests(text)[0] for text in texts]
 
 
-def test_passages_equal_those_found_by_all_windows(either_spark):
+@pytest.mark.parametrize("common_from", [10, 10**6])
+def test_passages_equal_those_found_by_all_windows(spark, monkeypatch, common_from):
+    monkeypatch.setattr("quietbid.llm.substrings._SAMPLE_SHARE", 0.5)
+    monkeypatch.setattr("quietbid.llm.substrings._COMMON_FROM", common_from)
     pick = random.Random(0)
     passages = [prose(length, length) for length in (20, 49, 50, 51, 80, 300)]
     texts = [
@@ -64,7 +68,7 @@ def test_passages_equal_those_found_by_all_windows(either_spark):
         for doc in range(80)
     ]
     texts += [texts[3], "same " * 200, f"{prose(7, 'line')}\n" * 30, prose(500, "clean")]
-    found = find_repeats(documents(either_spark, texts))
+    found = find_repeats(documents(spark, texts))
     assert sorted(found.drop("text").collect()) == spans_by_all_windows(texts)
 
 
