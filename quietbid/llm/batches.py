@@ -163,14 +163,13 @@ def text_function(compute: Callable[[list[bytes]], Mapping[str, Sequence]], fiel
 
 
 def cut_words(text: Column, spans: Column, table: bytes) -> Column:
-    """``text`` without the word ranges in ``spans``, an array of ``start`` and ``end``. Other texts stay in the JVM."""
+    """``text`` without the merged word ranges in ``spans``. A text that has none stays in the JVM."""
 
-    def cut(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
-        def shortened(one: bytes, own: list[dict]) -> bytes:
-            return without_words(one, merge_spans([(span["start"], span["end"]) for span in own]), table)
+    def cut_one(content: bytes | None, own: list[dict] | None) -> bytes | None:
+        return content and without_words(content, [(span["start"], span["end"]) for span in own], table)
 
-        pairs = zip(texts, all_spans, strict=True)
-        return pa.array([shortened(one.as_py(), own.as_py()) if one.is_valid else None for one, own in pairs], pa.binary())
+    def cut(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
+        return pa.array(map(cut_one, texts.to_pylist(), all_spans.to_pylist()), pa.binary())
 
     affected = F.when(F.size(spans) > 0, text.cast("binary"))
     return F.coalesce(F.arrow_udf(cut, "binary")(affected, spans).cast("string"), text)

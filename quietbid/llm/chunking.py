@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from quietbid.llm.batches import GOLDEN, Words, ranges, run_starts, scramble
+from quietbid.llm.batches import GOLDEN, Words, run_starts, scramble
 
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 # After this many shifts, a byte has left the hash.

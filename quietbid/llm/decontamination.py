@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietbid.llm.batches import FOLDED_TERMS, Words, cut_words, growing_windows, merge_spans, shingles, text_function
-from quietbid.llm.columns import merged_spans, record, total_length
+from quietbid.llm.columns import merged_spans, record, text_or_empty, total_length
 from quietbid.llm.documents import with_text
 from quietbid.scaling.scratch import materialize
 
@@ -65,7 +65,8 @@ class WindowSet(NamedTuple):
         """The items that hold exactly the words of ``window``."""
         wanted = window.split()
         entries = range(self.hashes.searchsorted(window_hash), self.hashes.searchsorted(window_hash, "right"))
-        return {self.item_ids[self.items[i]] for i in entries if self.content[self.starts[i] : self.ends[i]].split() == wanted}
+        equal = (i for i in entries if self.content[self.starts[i] : self.ends[i]].split() == wanted)
+        return {self.item_ids[self.items[i]] for i in equal}
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = DEFAULT_RULE) -> DataFrame:
@@ -144,7 +145,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> Dat
 
 
 def _hits_by_part(text: Column, benchmark: DataFrame, rule: ContaminationRule) -> Iterator[Column]:
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().cast("binary").alias("text")).distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 1
     parts = math.ceil(size / rule.broadcast_bytes)
     for part in range(parts):

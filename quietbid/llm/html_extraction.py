@@ -102,7 +102,7 @@ def train_content_model(pages: DataFrame) -> ContentModel:
 
 
 def best_run(scores: Iterable[float]) -> tuple[int, int]:
-    """The start and end of the contiguous run with the greatest sum: the first if tied, and empty if none is positive."""
+    """The start and end of the run with the greatest sum: the first if tied, and empty if none is positive."""
     best, best_sum, start, current = (0, 0), 0.0, 0, 0.0
     for end, score in enumerate(scores, 1):
         current += score

@@ -46,7 +46,7 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """An n-gram's own estimate gets a weight of up to ``trust``, and half of that from ``half_trust_count`` contexts on.
+    """An n-gram's own estimate weighs up to ``trust``; half of that if its context has ``half_trust_count``.
 
     The rest goes to the next shorter context. A task builds the shard for ``shard_text_bytes`` of text.
     """
@@ -198,7 +198,7 @@ class LanguageModel:
     def _score_by_routing(self, texts: DataFrame) -> DataFrame:
         """Texts are dealt into batches. Each batch asks every shard about its distinct keys, once."""
         n_shards, smoothing, order = self.n_shards, self.smoothing, self.smoothing.settings.order
-        probes, answers, scores = map(arrow_schema, (_PROBES, _ANSWERS, _SCORES))
+        probes, answers = arrow_schema(_PROBES), arrow_schema(_ANSWERS)
 
         def grams_of(batch: pa.Table) -> Ngrams:
             return Ngrams([text for some in text_slices(batch["text"]) for text in some], order)
@@ -220,7 +220,7 @@ class LanguageModel:
             grams, answered = grams_of(batch), answered.sort_by("shard")
             found = _unpacked(answered["levels"], np.uint8), _unpacked(answered["token_counts"], np.int64)
             scored = smoothing.scores(grams, *np.unique(grams.keys, return_inverse=True), found)
-            return pa.table(scored, scores).add_column(0, "doc_id", batch["doc_id"]).append_column("copies", batch["copies"])
+            return pa.table({"doc_id": batch["doc_id"], **scored, "copies": batch["copies"]})
 
         n_batches = _parts_for(texts, smoothing.settings.shard_text_bytes // 4)
         batches = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))

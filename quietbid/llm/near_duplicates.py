@@ -32,6 +32,7 @@ from quietbid.scaling.scratch import materialize
 
 # Anchors take up about a quarter of a tile, within these numbers.
 _FEWEST_ANCHORS, _MOST_ANCHORS = 2, 32
+_SIGNED = "n_shingles long, digest binary, buckets array<long>"
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def compute() -> DataFrame:
         texts = docs.select(row_key().alias("key"), F.col("text").cast("binary"))
-        sign = text_function(lambda some: _sign(some, similarity), "n_shingles long, digest binary, buckets array<long>")
+        sign = text_function(lambda some: _sign(some, similarity), _SIGNED)
         signed = materialize(texts.select("key", sign("text").alias("signed")).select("key", "signed.*"), "signatures")
         nodes = materialize(_equal_sets(signed), "distinct-sets")
 

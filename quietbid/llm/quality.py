@@ -131,9 +131,7 @@ def _judged(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     )
     outcomes = materialize(measured, "text-measures").withColumns({"base_failed": base_failed, "failed": failed})
     judged = look_up(outcomes, host_verdicts(outcomes, rules), "host", spread_by=["key"])
-    host_rejected = F.coalesce("host_rejected", F.lit(False))
-    kept = ~F.col("failed") & ~host_rejected
-    return judged.select(*outcomes.columns, "host_failure_rate", host_rejected.alias("host_rejected"), kept.alias("kept"))
+    return judged.fillna({"host_rejected": False}).withColumn("kept", ~F.col("failed") & ~F.col("host_rejected"))
 
 
 def _repeated_words(tokens: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quietbid.llm.chat_layouts import as_record
+from quietbid.llm.chat_template import format_conversations
 from quietbid.llm.columns import total_length
 from quietbid.llm.credentials import CERTAIN_KINDS, find_credentials
 from quietbid.llm.decontamination import find_contamination
@@ -74,6 +76,11 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the ranges that the loss is taken on."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), as_record("role", "text"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies on four-word shingles, and whether it is the one to keep."""
     return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))

@@ -1,14 +1,12 @@
 WITH texts AS (
     SELECT doc_id, source, ifnull(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
+        [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)] AS windows
     FROM documents
 ),
 repeated_windows AS (
     SELECT doc_id, place
-    FROM (
-        SELECT doc_id, generate_subscripts(windows, 1) AS place, unnest(windows) AS spelled
-        FROM (SELECT doc_id, [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)] AS windows FROM texts)
-    )
+    FROM (SELECT doc_id, generate_subscripts(windows, 1) AS place, unnest(windows) AS spelled FROM texts)
     QUALIFY count(*) OVER (PARTITION BY doc_id, spelled) > 1
 ),
 repeats AS (
@@ -29,9 +27,11 @@ hosts AS (
 ),
 prior AS (
     SELECT mean, (variance / (mean * (1 - mean)) - noise) / (1 - noise) AS between_hosts,
-        if(variance > 0 AND noise < 1 AND between_hosts > 0, least(greatest(1 / between_hosts - 1, 2), 1000), 1000) AS strength
+        if(variance > 0 AND noise < 1 AND between_hosts > 0,
+            least(greatest(1 / between_hosts - 1, 2), 1000), 1000) AS strength
     FROM (
-        SELECT avg(failures / documents) AS mean, var_samp(failures / documents) AS variance, avg(1 / documents) AS noise
+        SELECT avg(failures / documents) AS mean, var_samp(failures / documents) AS variance,
+            avg(1 / documents) AS noise
         FROM hosts
     )
 ),

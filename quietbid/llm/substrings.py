@@ -84,7 +84,7 @@ def _passages(regions: DataFrame, texts: DataFrame, min_words: int) -> DataFrame
 
     own = _with_fingerprints(regions, texts).withColumn("place", place_of("original", F.col("shift")))
     places = regions.select(F.inline(F.array(place_of("original", F.col("shift"))))).distinct()
-    theirs = _with_fingerprints(places, texts).select(place_of("key", 0).alias("place"), F.col("prints").alias("theirs"))
+    theirs = _with_fingerprints(places, texts).select(place_of("key", 0), "prints").toDF("place", "theirs")
 
     def agreeing(left: pa.Array, right: pa.Array) -> pa.Array:
         runs = [_equal_runs(one.as_py(), other.as_py(), min_words) for one, other in zip(left, right, strict=True)]

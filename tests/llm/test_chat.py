@@ -45,7 +45,8 @@ def test_one_table_may_mix_all_layouts(spark):
 
 
 def test_optional_fields_unknown_records_and_layouts_of_ones_own(spark):
-    records = [{"system": "S", "instruction": "Add", "input": "1 1", "output": 2.0}, {"ask": {"text": "Q"}}, "{", None, "[" * 10**5]
+    unknown = [{"ask": {"text": "Q"}}, "{", None, "[" * 10**5]
+    records = [{"system": "S", "instruction": "Add", "input": "1 1", "output": 2.0}, *unknown]
     full = ("instruction_output", [("system", "S"), ("user", "Add\n\n1 1"), ("assistant", "2.0")])
     assert read(spark, records) == [full, *[(None, [])] * 4]
     assert read(spark, records[1:2], {"own": [Fields("user", ["ask.text"])]}) == [("own", EXCHANGE[:1])]
@@ -53,7 +54,8 @@ def test_optional_fields_unknown_records_and_layouts_of_ones_own(spark):
 
 def test_a_fingerprint_depends_on_field_paths_alone():
     assert field_paths({"a": [{"b": 1}, {"c": {"d": None}}]}) == {"a", "a[].b", "a[].c", "a[].c.d"}
-    prints = [fingerprint_of(field_paths(record)) for record in ({"a": 1, "b": []}, {"b": "x", "a": None}, {"a": {"b": 1}})]
+    records = {"a": 1, "b": []}, {"b": "x", "a": None}, {"a": {"b": 1}}
+    prints = [fingerprint_of(field_paths(record)) for record in records]
     assert prints[0] == prints[1] != prints[2]
 
 
@@ -87,7 +89,8 @@ def test_odd_rows(spark):
     parts = formatted(spark, [*rows, (None, -1, None, None), (None, 3, "assistant", long_text)]).orderBy("part")
     turns = list(parse_turns("".join(row.text for row in parts.collect())))
     assert turns == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", long_text), ("user", "last")]
-    assert audit_conversations(parts).select("conv_id", "n_turns", "loss_chars").collect() == [(None, 6, len(long_text))]
+    (audit,) = audit_conversations(parts).collect()
+    assert (audit.conv_id, audit.n_turns, audit.loss_chars) == (None, 6, len(long_text))
 
 
 def test_unread_records_are_counted(spark):

@@ -37,7 +37,8 @@ def test_windows_are_found_through_case_and_punctuation_in_one_pass_or_several(s
         "twowords two wordsé two": (0, [], False),
         "words": (0, [], False),
     }
-    found = find_contamination(documents(spark, list(cases)).coalesce(1), items, ContaminationRule(13, 5, broadcast_bytes))
+    rule = ContaminationRule(broadcast_bytes=broadcast_bytes)
+    found = find_contamination(documents(spark, list(cases)).coalesce(1), items, rule)
     assert found.orderBy("doc_id").select("n_hit", "item_ids", "contaminated").collect() == list(cases.values())
 
 

@@ -25,7 +25,8 @@ LAYOUTS = {
     f"<form><label>Mail<input></label></form><div hidden>{NOISE}</div><p>End.</article>",
     "headline in a header": f"<article><header><h1>Title</h1>By someone</header><p>{ONE}<p>{TWO}<p>End.</article>",
     "wrapped in a form": f'<body class="sidebar"><form><div class="has-ads"><article>{BODY}</article></div></form>',
-    "code": f'<title>{NOISE}</title><SCRIPT>a = "<p>{NOISE}</p>"</script ><!-- <p>{NOISE} --><style>p{{}}</style>{BODY}',
+    "code": f'<title>{NOISE}</title><SCRIPT>a = "<p>{NOISE}</p>"</script ><!-- <p>{NOISE} -->'
+    f"<style>p{{}}</style>{BODY}",
 }
 
 
@@ -39,7 +40,8 @@ def test_the_article_is_taken_whole_and_alone(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    html = '<p><a title="a>b">Fish</a> &amp;\n chi<b>ps</b>&#x21;<br>1 < 2 &lt;b&gt; &amp;amp; <a href=x>caf&eacute;</a></p>'
+    html = '<p><a title="a>b">Fish</a> &amp;\n chi<b>ps</b>&#x21;<br>1 < 2 &lt;b&gt; &amp;amp; '
+    html += "<a href=x>caf&eacute;</a></p>"
     assert ContentModel().extract(html) == "Fish & chips! 1 < 2 <b> &amp; café"
 
 

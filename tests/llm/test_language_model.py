@@ -83,7 +83,8 @@ def test_scores_follow_exact_counts_and_do_not_depend_on_where_the_model_lives(s
 def test_unseen_text_scores_above_its_own_words_shuffled_and_above_the_baseline(spark):
     words = " ".join(sentences(5, 1)).split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))]
-    fluent, shuffled = sorted(train_language_model(documents(spark, sentences(400, 0))).score(documents(spark, texts)).collect())
+    model = train_language_model(documents(spark, sentences(400, 0)))
+    fluent, shuffled = sorted(model.score(documents(spark, texts)).collect())
     assert fluent.base_score == pytest.approx(shuffled.base_score)
     assert fluent.score > fluent.base_score + 0.5 * len(words) and shuffled.score < shuffled.base_score
 

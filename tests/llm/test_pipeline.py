@@ -15,7 +15,8 @@ QUESTION = prose(20, "question")
 def run(spark, tmp_path):
     def run(docs) -> list:
         docs.write.parquet(str(tmp_path / "documents.parquet"))
-        small_table(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+        benchmark = small_table(spark, [(1, QUESTION)], "item_id long, text string")
+        benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
         return corpus_pipeline.run(spark, str(tmp_path)).collect()
 
     return run

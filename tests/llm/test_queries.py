@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from quietbid.llm import plain_sql, queries
+from quietbid.llm.__main__ import main
 from tests.comparing import assert_same_rows
 
 
@@ -60,3 +61,9 @@ def test_scans_shuffle_nothing_and_work_on_each_text_once(spark, sample_dir, cap
     plan = capsys.readouterr().out
     assert "Exchange" not in plan
     assert plan.count("EvalPython") == (query is not queries.secret_scan)
+
+
+def test_a_report_can_be_written_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["formatted_conversations", sample_dir, str(tmp_path / "chats")])
+    conversations = queries.read_table(spark, sample_dir, "conversations").select("conv_id").distinct()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "chats")).select("conv_id"), conversations)

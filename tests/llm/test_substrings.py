@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import count, islice
 
 import numpy as np
 import pytest
@@ -26,9 +27,8 @@ def spans_by_all_windows(texts: list[str]) -> list[tuple]:
         for spans, occurrences in ((repeated, found), (removed, found[1:])):
             for doc, start in occurrences:
                 spans[doc].append((start, start + 50))
-    return [
-        (doc, *(list(map(tuple, merge_spans(spans[doc]))) for spans in (repeated, removed))) for doc in range(len(texts))
-    ]
+    merged = ([list(map(tuple, merge_spans(spans[doc]))) for doc in range(len(texts))] for spans in (repeated, removed))
+    return list(zip(range(len(texts)), *merged, strict=True))
 
 
 def test_the_vectorised_hash_is_the_rolling_one():
@@ -48,8 +48,8 @@ def test_fifty_words_always_hold_a_whole_chunk_even_if_they_are_single_letters()
     pick = random.Random(0)
     for number in range(500):
         passage = " ".join(pick.choices("abcdefgh", k=50)) if number % 2 else prose(50, number)
-        one, other = digests(*(f"{prose(pick.randrange(30), side)} {passage} {prose(number % 5, side)}" for side in "ab"))
-        assert one & other
+        texts = (f"{prose(pick.randrange(30), side)} {passage} {prose(number % 5, side)}" for side in "ab")
+        assert set.intersection(*digests(*texts))
 
 
 def test_chunks_do_not_depend_on_neighbouring_texts():
@@ -63,10 +63,8 @@ def test_passages_equal_those_found_by_all_windows(spark, monkeypatch, common_fr
     monkeypatch.setattr("quietbid.llm.substrings._COMMON_FROM", common_from)
     pick = random.Random(0)
     passages = [prose(length, length) for length in (20, 49, 50, 51, 80, 300)]
-    texts = [
-        pick.choice(" \n").join(f"{prose(pick.randrange(1, 40), (doc, n))} {pick.choice(passages)}" for n in range(doc % 4))
-        for doc in range(80)
-    ]
+    parts = (f"{prose(pick.randrange(1, 40), ('own', number))} {pick.choice(passages)}" for number in count())
+    texts = [pick.choice(" \n").join(islice(parts, doc % 4)) for doc in range(80)]
     texts += [texts[3], "same " * 200, f"{prose(7, 'line')}\n" * 30, prose(500, "clean")]
     found = find_repeats(documents(spark, texts))
     assert sorted(found.drop("text").collect()) == spans_by_all_windows(texts)
