@@ -19,6 +19,8 @@ from quietbid.config import HISTORY_START, ScoreConfig, SizingConfig
 from quietbid.operators import lookup, metrics, screens, sizing
 from quietbid.operators.extracts import extract_market_data
 from quietbid.plans import broker_mart, end_to_end, export, gates, load, refresh, saved_queries, signal_mart, upserts
+from quietbid.plans.adjusted_prices import store_adjusted_prices
+from quietbid.plans.settle import settle_tables
 from quietbid.queries.catalog import all_queries
 from quietbid.schemas import BROKER_SUMMARY, PRICE_FEED
 from quietbid.session import build_session
@@ -39,6 +41,16 @@ _SCREENS = {
     "real-edge": ("position_sizing", screens.sizing_with_real_edge),
     "disclosure": ("position_sizing", screens.edge_disclosure),
 }
+# Each is passed on, if given, as the screen's parameter of the same name.
+_SCREEN_SETTINGS = {
+    "sector": {"help": "only this sector"},
+    "limit": {"type": int, "help": "most rows to return"},
+    "min_value": {"type": float, "help": "least mean traded value"},
+    "min_persist_days": {"type": int, "help": "fewest accumulation days"},
+    "max_abs_ret_pct": {"type": float, "help": "largest price move in percent"},
+    "sort_by": {"help": "column to order by"},
+    "ascending": {"action": "store_const", "const": True, "help": "order from the least"},
+}
 
 
 class Run:
@@ -78,6 +90,10 @@ class Run:
         """Export the operational tables into the landing area."""
         return export.export_source_tables(self.operational, self.landing, self.args.since, self.args.delivery)
 
+    def export_brokers(self) -> None:
+        """Export the broker summaries and the broker list into the landing area."""
+        export.export_broker_tables(self.operational, self.landing, self.args.delivery)
+
     def convert(self) -> DataFrame:
         """Convert the landing area's tab-separated exports to comma files."""
         return export.convert_tsv_exports(self.landing).groupBy("csv_path").count()
@@ -87,12 +103,16 @@ class Run:
         return self.landing.list_files(self.args.like).orderBy("relative_path")
 
     def load(self) -> DataFrame:
-        """Load new staged files and settle the tables to one row per key."""
+        """Load new and changed staged files, and settle the tables to one row per key."""
         report = load.load_staged_files(self.landing, self.warehouse, folder=self.args.folder)
         with self.warehouse.update() as draft:
-            load.settle_tables(draft)
+            settle_tables(draft)
         return report
 
+    def load_brokers(self) -> DataFrame:
+        """Load new and changed broker files, and store the reports on them."""
+        return end_to_end.load_broker_files(self.landing, self.warehouse)
+
     def merge_issuers(self) -> DataFrame:
         """Merge the active operational stocks into the stored issuer dimension."""
         return upserts.refresh_issuers(self.warehouse, self.operational["stocks"], self._stored_or_given("issuers"))
@@ -119,6 +139,23 @@ class Run:
         """Load, check and build in one go."""
         return end_to_end.staged_files_to_views(self.landing, self.warehouse, self.scoring, self.sizing)
 
+    def reload(self) -> DataFrame:
+        """Like run, but report how many keys of each table were added, removed and changed."""
+        return end_to_end.reload_files(self.landing, self.warehouse, self.scoring, self.sizing)
+
+    def start(self) -> None:
+        """Start a warehouse from ready-made tables."""
+        end_to_end.start_warehouse(ParquetTables(self.spark, self._required("tables")), self.warehouse, self.scoring)
+
+    def update(self) -> DataFrame:
+        """Merge the operational prices and stocks, then load, check and build."""
+        return end_to_end.update_warehouse(self.operational, self.landing, self.warehouse, self.scoring, self.sizing)
+
+    def adjust(self) -> DataFrame:
+        """Store the prices adjusted for the listed splits that they still hold."""
+        actions = self.operational["corporate_actions"]
+        return store_adjusted_prices(self.warehouse, self._stored_or_given("market_data"), actions)
+
     def refresh(self) -> DataFrame:
         """Apply the price feed to the stored prices and mart, and list the scores that changed."""
         bars = extract_market_data(self.operational["price_feed"], self.args.since)
@@ -145,7 +182,8 @@ class Run:
         """Run SQL over the stored tables and, where their inputs are at hand, the two views."""
         stored = self.warehouse.snapshot()
         for name in stored:
-            stored[name].createOrReplaceTempView(name)
+            rows = signal_mart.current_edge(stored) if name == "signal_edge" else stored[name]
+            rows.createOrReplaceTempView(name)
         with suppress(MissingTableError):
             self._views()
         return self.spark.sql(self.args.statement)
@@ -153,7 +191,10 @@ class Run:
     def screen(self) -> DataFrame:
         """Ask one of the ready-made questions of the stored mart."""
         view, ask = _SCREENS[self.args.name]
-        return ask(self._views()[view])
+        given = {name: value for name in _SCREEN_SETTINGS if (value := getattr(self.args, name)) is not None}
+        if unknown := sorted(given.keys() - inspect.signature(ask).parameters.keys()):
+            raise ValueError(f"the screen {self.args.name} takes no {', '.join(map(_option, unknown))}")
+        return ask(self._views()[view], **given)
 
     def saved(self) -> DataFrame:
         """Run the saved smoke queries and store their answers."""
@@ -173,13 +214,15 @@ class Run:
     def explain(self) -> DataFrame:
         """Show the evidence behind the weights of some tickers."""
         stored = self.warehouse.snapshot()
-        return sizing.explain_sizing(stored["score_history"], stored["signal_edge"], self.sizing, self.args.tickers)
+        edge = signal_mart.current_edge(stored)
+        return sizing.explain_sizing(stored["score_history"], edge, self.sizing, self.args.tickers)
 
     def compact(self) -> None:
         """Rewrite tables that many small batches have fragmented, and print the folders that are no longer used."""
         with self.warehouse.update() as draft:
             in_step = signal_mart.is_in_step(draft)
-            draft.replace_all({name: draft[name] for name in self.args.names})
+            for name in self.args.names:
+                draft.compact(name)
             if in_step:
                 signal_mart.mark_in_step(draft)
         print(*self.warehouse.unused_folders(), sep="\n")
@@ -201,7 +244,10 @@ class Run:
         stored, expert = self.warehouse.snapshot(), self._stored_or_given("expert_scores")
         if not signal_mart.is_in_step(stored):
             scoring = signal_mart.stored_scoring(stored) if "score_history" in stored else self.scoring
-            refresh.store_baseline(self.warehouse, self._stored_or_given("market_data"), expert, scoring)
+            with self.warehouse.update() as draft:
+                if "market_data" not in draft:
+                    upserts.store_prices(draft, self.inputs["market_data"])
+                signal_mart.build_from_stored(draft, scoring, expert)
         return expert
 
     def _stored_or_given(self, name: str) -> DataFrame:
@@ -215,6 +261,10 @@ class Run:
         return getattr(self.args, option) or sys.exit(f"quietbid: this command needs --{option}")
 
 
+def _option(setting: str) -> str:
+    return f"--{setting.replace('_', '-')}"
+
+
 def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--tables", help="folder of <table>.parquet inputs; without it, the warehouse's own tables")
@@ -237,15 +287,21 @@ def build_parser() -> argparse.ArgumentParser:
     exporting = add(Run.export)
     exporting.add_argument("--since", **since)
     exporting.add_argument("--delivery", default="export", help="folder under stage/ to write")
+    add(Run.export_brokers).add_argument("--delivery", default="brokers", help="folder under stage/ to write")
     add(Run.convert)
     add(Run.files).add_argument("--like", default="%", help="SQL pattern for the relative path")
     add(Run.load).add_argument("--folder", default="stage", help="folder of the landing area to load from")
+    add(Run.load_brokers)
     add(Run.merge_issuers)
     add(Run.check)
     add(Run.check_brokers).add_argument("--allowance", type=float, default=gates.IMBALANCE_ALLOWANCE)
     add(Run.build)
     add(Run.build_brokers)
     add(Run.run)
+    add(Run.reload)
+    add(Run.start)
+    add(Run.update)
+    add(Run.adjust)
     add(Run.refresh).add_argument("--since", **since)
     streaming = add(Run.stream)
     streaming.add_argument("job", choices=["load", "prices", "features", "quality", "brokers", "alerts"])
@@ -253,7 +309,10 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help='poll interval such as "1 minute"; without it, catch up and end')
     add(Run.publish).add_argument("database", help="an existing database of the session catalog")
     add(Run.sql).add_argument("statement")
-    add(Run.screen).add_argument("name", choices=_SCREENS)
+    screening = add(Run.screen)
+    screening.add_argument("name", choices=_SCREENS)
+    for setting, described in _SCREEN_SETTINGS.items():
+        screening.add_argument(_option(setting), **described)
     add(Run.saved)
     measuring = add(Run.metrics)
     measuring.add_argument("view", choices=metrics.MODELS)

@@ -28,6 +28,16 @@ def on_dates(dates: Iterable[dt.date], column: str = "trade_date") -> Column:
     return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
 
 
+def between(first: dt.date, last: dt.date) -> Column:
+    """Whether ``trade_date`` lies in a period, ends included, as literals that reach the Parquet scan."""
+    return F.expr(f"trade_date >= {_literals([first])} AND trade_date <= {_literals([last])}")
+
+
+def shifted(day: dt.date, days: int) -> dt.date:
+    """A date some days later, stopping at the ends of the calendar."""
+    return dt.date.fromordinal(min(max(day.toordinal() + days, 1), dt.date.max.toordinal()))
+
+
 def date_array(dates: Iterable[dt.date]) -> Column:
     """``dates`` as a sorted literal array."""
     return F.expr(f"cast(array({_literals(dates)}) AS array<date>)")

@@ -23,8 +23,15 @@ def newest_versions(updates: DataFrame) -> DataFrame:
 
 
 def traded_value() -> Column:
-    """Close times volume in whole rupiah, 0 if either is missing. The source's own figure is always 0."""
-    return F.expr("cast(try_multiply(ifnull(close_price, 0), ifnull(volume_shares, 0)) AS decimal(38, 0))")
+    """Close times volume in whole rupiah, 0 if either is missing. The source's own figure is always 0.
+
+    A plain product would spend four of its 38 digits on decimals. Whole ten thousands of shares give
+    whole rupiah, so only the remaining shares need rounding, and every value that fits the column is exact.
+    """
+    close, volume = "ifnull(close_price, 0)", "ifnull(volume_shares, 0)"
+    ten_thousands = f"cast(({volume} - {volume} % 10000) * 0.0001 AS decimal(34, 0))"
+    bulk = f"try_multiply(cast({close} * 10000 AS decimal(18, 0)), {ten_thousands})"
+    return F.expr(f"try_add({bulk}, cast({close} * ({volume} % 10000) AS decimal(38, 0)))")
 
 
 def current_bars(feed: DataFrame) -> DataFrame:

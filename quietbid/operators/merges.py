@@ -14,6 +14,11 @@ from quietbid.schemas import ISSUERS, MARKET_DATA, TICKER_DAY
 HAND_FILLED = ["listed_shares", "free_float_pct", "is_lq45"]
 
 
+def overwrite_keys(stored: DataFrame, arrived: DataFrame, key: Sequence[str] = tuple(TICKER_DAY)) -> DataFrame:
+    """The merge in which an arrived row simply takes the place of the stored one."""
+    return stored.join(arrived, list(key), "left_anti").unionByName(arrived)
+
+
 def merge_issuer_dimension(active: DataFrame, issuers: DataFrame) -> DataFrame:
     """Refresh the issuer dimension from the active stocks without losing what was filled in by hand.
 
@@ -43,6 +48,16 @@ def changed_bars(prices: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def count_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row with the keys of ``new``, and how many were added, removed and changed since ``old``."""
+    return side_by_side(key, old=old, new=new).selectExpr(
+        "count(new) AS n_keys",
+        "count_if(old IS NULL) AS n_added",
+        "count_if(new IS NULL) AS n_removed",
+        "count_if(old IS NOT NULL AND new IS NOT NULL AND NOT old <=> new) AS n_changed",
+    )
+
+
 def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Ticker-days whose score or label was ``ADDED``, ``REMOVED`` or ``CHANGED`` between two histories."""
     published = [*TICKER_DAY, "bandar_score", "signal_label"]

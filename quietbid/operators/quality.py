@@ -121,30 +121,6 @@ def trading_gaps(market: DataFrame) -> DataFrame:
     )
 
 
-def suspected_splits(market: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """Lasting price jumps by nearly a whole factor. An unadjusted split passes for a huge return in 20 outcomes.
-
-    A jump counts if it is within ``tolerance`` of a factor of 2 or more, and both levels hold: the
-    closes before and after it each lie nearer to their own side. Only positive closes take part.
-    """
-    history = ticker_history()
-    jump = F.expr("double(greatest(previous_close, close_price)) / double(least(previous_close, close_price))")
-    closes = (
-        without_copies(market.where("close_price > 0"), "close_price")
-        .withColumn("older_close", F.lag("close_price", 2).over(history))
-        .withColumn("previous_close", F.lag("close_price").over(history))
-        .withColumn("next_close", F.lead("close_price").over(history))
-    )
-    return (
-        closes.withColumns({"jump": jump, "factor": F.floor(jump + 0.5)})
-        .where((F.col("factor") >= 2) & (F.expr("abs(jump / factor - 1)") <= tolerance))
-        .where("older_close IS NULL OR abs(older_close - previous_close) <= abs(older_close - close_price)")
-        .where("next_close IS NULL OR abs(next_close - close_price) <= abs(next_close - previous_close)")
-        .withColumn("is_reverse", F.expr("close_price > previous_close"))
-        .select(*TICKER_DAY, "previous_close", "close_price", "factor", "is_reverse")
-    )
-
-
 def unmapped_brokers(summary: DataFrame, brokers: DataFrame) -> DataFrame:
     """Trading brokers missing from the broker list, which would silently count as domestic."""
     trading = summary.where("broker_code IS NOT NULL").groupBy("broker_code").agg(F.count("*").alias("n_rows"))

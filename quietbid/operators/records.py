@@ -1,4 +1,4 @@
-"""From lines of text to typed rows. A bad record gets a reason and never affects another."""
+"""Between lines of text and typed rows. A bad record gets a reason and never affects another."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietbid.functions.delimited import null_if_token, split_fields, strict_cast, unquote
+from quietbid.functions.delimited import NULL_TOKENS, null_if_token, split_fields, strict_cast, unquote
 from quietbid.schemas import TEXT, Field, TableSpec
 
+_LINE_BREAK = r"[\r\n]"
+
 
 def split_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the fields of ``line_text`` as text columns, named by their position in ``spec``.
@@ -50,6 +52,25 @@ def parse_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return conform_table(split_records(lines, spec), spec)
 
 
+def on_one_line(rows: DataFrame) -> DataFrame:
+    """``rows`` with a space for each carriage return and line feed in their text, as a record needs."""
+    texts = [field.name for field in rows.schema if field.dataType == TEXT]
+    return rows.withColumns({name: F.regexp_replace(name, _LINE_BREAK, " ") for name in texts})
+
+
+def altered_text(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per value that a record cannot carry: ``tbl``, ``column_name``, ``reason`` and its whole row as JSON."""
+
+    def finding(name: str) -> Column:
+        text = F.col(name)
+        reason = F.when(text.isin(*NULL_TOKENS), "loads as null").when(text.rlike(_LINE_BREAK), "holds a line break")
+        return F.struct(F.lit(name).alias("column_name"), reason.alias("reason"))
+
+    findings = F.inline(F.array(*(finding(field.name) for field in spec.fields if field.type == TEXT)))
+    found = rows.select(F.struct("*").alias("source_row"), findings).where("reason IS NOT NULL")
+    return found.selectExpr(f"'{spec.name}' AS tbl", "column_name", "reason", "to_json(source_row) AS source_row")
+
+
 def _first_broken_rule(fields: Sequence[Field]) -> Column:
     cases = (f"WHEN {broken} THEN '{field.name} {fault}'" for field in fields for broken, fault in _rules(field))
     return F.expr(f"CASE {' '.join(cases)} END")

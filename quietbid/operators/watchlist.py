@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quietbid.functions.numeric import as_percent
 from quietbid.operators.panels import latest_per_ticker, without_copies
+from quietbid.scaling.joins import broadcast_if_small
 from quietbid.schemas import TICKER_DAY
 
 
@@ -14,11 +15,13 @@ def watchlist(scores: DataFrame, issuers: DataFrame, stock_scores: DataFrame) ->
     """Each ticker's last scored day, however old, with its company and the upstream labels of that very day.
 
     The latest row is picked before the joins, so they see one row per ticker instead of all history.
+    The upstream labels are cut down to those rows before their copies are dropped.
     """
-    upstream = without_copies(stock_scores, "src_bandar_signal", "src_smart_money_label")
+    latest = latest_per_ticker(scores)
+    on_latest_days = stock_scores.join(broadcast_if_small(latest.select(TICKER_DAY)), TICKER_DAY, "left_semi")
+    upstream = without_copies(on_latest_days, "src_bandar_signal", "src_smart_money_label")
     return (
-        latest_per_ticker(scores)
-        .join(issuers.select("ticker", "company_name", "sector"), "ticker", "left")
+        latest.join(issuers.select("ticker", "company_name", "sector"), "ticker", "left")
         .join(upstream, TICKER_DAY, "left")
         .select(
             "ticker",

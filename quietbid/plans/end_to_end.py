@@ -1,15 +1,24 @@
-"""The whole run, from staged files to served views."""
+"""Whole runs, from staged files to served views."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quietbid.config import DEFAULT_SCORING, DEFAULT_SIZING, ScoreConfig, SizingConfig
-from quietbid.plans.gates import quality_gate
-from quietbid.plans.load import load_staged_files, raw_table, settle_tables
-from quietbid.plans.signal_mart import build_layers, mark_in_step, publish_views, served_signals
-from quietbid.schemas import STAGED_TABLES
+from quietbid.functions.numeric import sum_or_zero
+from quietbid.operators.extracts import extract_market_data
+from quietbid.operators.merges import count_changes, settle_keys
+from quietbid.operators.panels import latest_per_ticker, stack
+from quietbid.plans.gates import broker_feed_gate, quality_gate
+from quietbid.plans.load import create_tables, load_staged_files, loaded_records
+from quietbid.plans.settle import settle_tables, store_starting_tables
+from quietbid.plans.signal_mart import build_from_stored, publish_views, served_signals
+from quietbid.plans.upserts import refresh_issuers, upsert_market_data
+from quietbid.scaling.scratch import scratch_scope
+from quietbid.schemas import BROKER_TABLES, BROKERS, LOAD_HISTORY, STAGED_TABLES
 from quietbid.sources.landing import LandingArea
+from quietbid.sources.tables import Tables, no_rows
 from quietbid.sources.warehouse import Warehouse
 
 
@@ -19,13 +28,69 @@ def staged_files_to_views(
     scoring: ScoreConfig = DEFAULT_SCORING,
     sizing: SizingConfig = DEFAULT_SIZING,
 ) -> DataFrame:
-    """Load what is new, report on its quality, set conflicting keys aside, rebuild the mart and publish it."""
+    """Load what is new or changed, report on its quality, set conflicts aside, rebuild the mart and publish it."""
     load_staged_files(landing, warehouse)
-    loaded = warehouse.snapshot()
-    quality_gate({spec.name: loaded[raw_table(spec.name)] for spec in STAGED_TABLES}, warehouse)
+    quality_gate(loaded_records(warehouse.snapshot()), warehouse)
     with warehouse.update() as draft:
         settle_tables(draft)
-        build_layers(draft, draft["market_data"], draft["expert_scores"], scoring)
-        mark_in_step(draft)
+        build_from_stored(draft, scoring)
     built = warehouse.snapshot()
     return served_signals(publish_views(built, built, sizing))
+
+
+def reload_files(
+    landing: LandingArea,
+    warehouse: Warehouse,
+    scoring: ScoreConfig = DEFAULT_SCORING,
+    sizing: SizingConfig = DEFAULT_SIZING,
+) -> DataFrame:
+    """Run :func:`staged_files_to_views`; return each table's load counts and how many of its keys the run changed."""
+    before = warehouse.snapshot()
+    staged_files_to_views(landing, warehouse, scoring, sizing)
+    after = warehouse.snapshot()
+    figures = [after[LOAD_HISTORY.name].select("tbl", "n_records", "n_rejected")]
+    for spec in STAGED_TABLES:
+        old = before[spec.name] if spec.name in before else no_rows(warehouse.spark, spec.schema)
+        figures.append(count_changes(old, after[spec.name], spec.key).withColumn("tbl", F.lit(spec.name)))
+    stacked = stack(figures)
+    return stacked.groupBy("tbl").agg(*(sum_or_zero(name).alias(name) for name in stacked.drop("tbl").columns))
+
+
+def start_warehouse(tables: Tables, warehouse: Warehouse, scoring: ScoreConfig = DEFAULT_SCORING) -> None:
+    """Store four ready-made tables and the mart built from them, for later merges and loads to build on."""
+    with warehouse.update() as draft:
+        create_tables(draft)
+        store_starting_tables(draft, {spec.name: tables[spec.name] for spec in STAGED_TABLES})
+        build_from_stored(draft, scoring)
+
+
+def update_warehouse(
+    source: Tables,
+    landing: LandingArea,
+    warehouse: Warehouse,
+    scoring: ScoreConfig = DEFAULT_SCORING,
+    sizing: SizingConfig = DEFAULT_SIZING,
+) -> DataFrame:
+    """Merge the source's prices and stocks into a built warehouse, then run :func:`staged_files_to_views`.
+
+    Its result comes with each ticker's ``old_label``. The mart changes in the last step only, so a
+    run that follows a stop still finds the old labels.
+    """
+    old = latest_per_ticker(warehouse["score_history"]).selectExpr("ticker", "signal_label AS old_label")
+    with scratch_scope(warehouse.spark):
+        upsert_market_data(warehouse, extract_market_data(source["price_feed"]))
+        refresh_issuers(warehouse, source["stocks"], warehouse["issuers"])
+    return staged_files_to_views(landing, warehouse, scoring, sizing).join(old, "ticker", "left")
+
+
+def load_broker_files(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
+    """Load new and changed broker files into the tables of the broker mart, and return the feed gate's verdict.
+
+    Every summary record is kept. A broker code that is listed more than once is left out, and so shows as unmapped.
+    """
+    load_staged_files(landing, warehouse, BROKER_TABLES)
+    with warehouse.update() as draft:
+        loaded = loaded_records(draft, BROKER_TABLES)
+        listed_once = settle_keys(loaded[BROKERS.name], BROKERS.key).where("n_rows = 1").select(BROKERS.columns)
+        draft.replace_all(loaded | {BROKERS.name: listed_once})
+    return broker_feed_gate(warehouse.snapshot(), warehouse)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +16,15 @@ from quietbid.operators import extracts
 from quietbid.operators.merges import merge_issuer_dimension
 from quietbid.operators.panels import stack
 from quietbid.operators.quality import profile
-from quietbid.scaling.scratch import rereadable
+from quietbid.operators.records import altered_text, on_one_line
+from quietbid.scaling.scratch import materialize, rereadable, scratch_scope
 from quietbid.scaling.together import for_each_table
-from quietbid.sources.landing import LandingArea, file_of, volume_of, write_comma_dataset
+from quietbid.schemas import BROKER_TABLES, TABLES
+from quietbid.sources.landing import LandingArea, file_of, in_steps, volume_of
 from quietbid.sources.tables import Tables
 
+_log = logging.getLogger(__name__)
+
 # The column of each dataset whose sum lets the receiver check that nothing was lost on the way.
 CONTROL_COLUMNS = {
     "market_data": "value_idr",
@@ -26,27 +32,56 @@ CONTROL_COLUMNS = {
     "stock_scores": "final_score",
     "issuers": "listed_shares",
 }
+ALTERED_TEXT = "altered_text"
 
 
 def export_source_tables(
     source: Tables, landing: LandingArea, since: dt.date = HISTORY_START, delivery: str = "export"
 ) -> DataFrame:
-    """Write prices, factor scores, verdicts and issuers as one delivery that replaces any of that name.
+    """Write prices, factor scores, verdicts and issuers as one delivery; see :func:`deliver`.
 
     Returns one row per dataset with its rows, tickers, span of dates and control total.
     """
+    datasets = deliver(extracted_datasets(source, since), landing, delivery)
+    return stack(profile(name, rows, _control_total(name)) for name, rows in datasets.items())
+
+
+def export_broker_tables(source: Tables, landing: LandingArea, delivery: str = "brokers") -> None:
+    """Write all broker summaries and the broker list as one delivery; see :func:`deliver`."""
+    deliver({spec.name: source[spec.name].select(spec.columns) for spec in BROKER_TABLES}, landing, delivery)
+
+
+def extracted_datasets(source: Tables, since: dt.date = HISTORY_START) -> dict[str, DataFrame]:
     issuers = merge_issuer_dimension(extracts.extract_active_issuers(source["stocks"]), source["issuers"])
-    extracted = {
+    return {
         "market_data": extracts.extract_market_data(source["price_feed"], since),
         "expert_scores": extracts.extract_expert_scores(source["expert_scores"], since),
         "stock_scores": extracts.extract_stock_scores(source["stock_scores"], since),
         "issuers": issuers.drop("merge_action"),
     }
-    # A database keeps changing, so the files and their totals must come from a single read of it.
-    datasets = for_each_table(extracted, lambda name, rows: rereadable(rows, name))
-    with landing.delivery(delivery) as url:
-        for_each_table(datasets, lambda name, rows: write_comma_dataset(rows, f"{url}/{name}.csv"))
-    return stack(profile(name, rows, _control_total(name)) for name, rows in datasets.items())
+
+
+def deliver(tables: Mapping[str, DataFrame], landing: LandingArea, delivery: str) -> dict[str, DataFrame]:
+    """Write tables as a delivery that replaces any of that name, and return them as they were read.
+
+    Every row is written. Text that will not load back unchanged is listed beside them in ``altered_text.csv``.
+    """
+    # A database keeps changing, so the files and all that is said about them must come from a single read of it.
+    datasets = for_each_table(tables, lambda name, rows: rereadable(rows, name))
+    with scratch_scope(landing.spark), landing.delivery(delivery) as url:
+        report = materialize(stack(altered_text(rows, TABLES[name]) for name, rows in datasets.items()), ALTERED_TEXT)
+        written = datasets | {ALTERED_TEXT: report}
+        for_each_table(written, lambda name, rows: write_comma_dataset(rows, f"{url}/{name}.csv"))
+        if altered := report.count():
+            _log.warning("%d values of delivery %s cannot be carried; see its %s.csv", altered, delivery, ALTERED_TEXT)
+    return datasets
+
+
+def write_comma_dataset(rows: DataFrame, url: str) -> None:
+    """Write ``rows`` as a folder of comma files with headers, keeping every digit and, line breaks apart, all text."""
+    on_one_line(rows).write.csv(
+        url, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n"
+    )
 
 
 def convert_tsv_exports(landing: LandingArea) -> DataFrame:
@@ -54,16 +89,22 @@ def convert_tsv_exports(landing: LandingArea) -> DataFrame:
 
     Each block of an export becomes one volume of its comma file, so lines keep their order without a shuffle.
     """
-    exports = landing.pieces().where(file_of("piece").rlike(r"\Aexport/[^/]+/[^/]*\.tsv\z"))
-    lines = landing.read_lines([row.piece for row in exports.collect()])
-    converted = lines.withColumn("piece", landing.relative("url")).select(
-        F.regexp_replace(file_of("piece"), r"\.tsv\z", ".csv").alias("file_path"),
-        F.concat(volume_of("piece"), F.lpad("block_start", 19, "0")).alias("volume"),
-        F.monotonically_increasing_id().alias("position"),
-        tabs_to_commas(F.col("line_text")).alias("line_text"),
-    )
-    written = landing.read_lines(landing.write_lines(converted)).withColumn("piece", landing.relative("url"))
-    return written.select(file_of("piece").alias("csv_path"), F.col("line_text").alias("csv_line"))
+    exports = landing.files("export").where(F.col("file_path").rlike(r"\Aexport/[^/]+/[^/]*\.tsv\z"))
+
+    def converted(pieces: list[str]) -> DataFrame:
+        return landing.read_lines(pieces).select(
+            F.regexp_replace(file_of("piece"), r"\.tsv\z", ".csv").alias("file_path"),
+            F.concat(volume_of("piece"), F.lpad("block_start", 19, "0")).alias("volume"),
+            tabs_to_commas(F.col("line_text")).alias("line_text"),
+        )
+
+    def written() -> Iterator[DataFrame]:
+        for step in in_steps(exports):
+            lines = converted([piece for file in step for piece in file.pieces])
+            landing.write_lines(lines.withColumn("position", F.monotonically_increasing_id()))
+            yield lines
+
+    return stack(list(written()) or [converted([])]).selectExpr("file_path AS csv_path", "line_text AS csv_line")
 
 
 def _control_total(name: str) -> Column:

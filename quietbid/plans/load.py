@@ -1,118 +1,132 @@
 """Loading staged comma files into typed tables.
 
-Good records are appended to ``raw_<table>``, bad ones to ``load_rejects``, and each piece is noted
-in ``load_history``. All three are published together, which is why no piece can be loaded twice.
+Good records are appended to ``raw_<table>``, bad ones to ``load_rejects``, and each file is noted in
+``load_history`` with its fingerprint. All three are published together, which is why no file can be
+loaded twice. A file that is sent again under its name replaces what it gave to all three.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import batched
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quietbid.operators.merges import settle_keys
 from quietbid.operators.panels import stack
 from quietbid.operators.records import parse_records
-from quietbid.scaling.joins import broadcast_if_small
-from quietbid.scaling.scratch import cached, materialize, scratch_scope
+from quietbid.scaling.scratch import cached
 from quietbid.scaling.together import for_each_table
-from quietbid.schemas import LOAD_HISTORY, LOAD_REJECTS, STAGED_TABLES, TABLES, TICKER_DAY, TableSpec
-from quietbid.sources.landing import LandingArea, file_of, volume_of
+from quietbid.schemas import LOAD_HISTORY, LOAD_REJECTS, STAGED_TABLES, TABLES, TEXT, TableSpec
+from quietbid.sources.landing import STAGE, LandingArea, file_of, in_steps, volume_of
+from quietbid.sources.tables import Tables, small_table
 from quietbid.sources.warehouse import Draft, Warehouse
 
-# Pieces per publication. A long backlog is loaded in such steps, and a stop loses only the last one.
-PIECES_PER_STEP = 10_000
+_COUNTS = ["n_records", "n_loaded", "n_rejected"]
 
 
 def raw_table(name: str) -> str:
-    """The table that collects everything loaded for ``name``, repeats and conflicts included."""
+    """The table that collects everything loaded for ``name`` with its ``file_path``, repeats and conflicts included."""
     return f"raw_{name}"
 
 
+def loaded_records(stored: Tables, specs: Sequence[TableSpec] = STAGED_TABLES) -> dict[str, DataFrame]:
+    """The raw tables in their declared columns."""
+    return {spec.name: stored[raw_table(spec.name)].select(spec.columns) for spec in specs}
+
+
 def create_tables(draft: Draft, specs: Sequence[TableSpec] = STAGED_TABLES) -> None:
     """Declare the tables of a load, so that they can be read before any file has arrived."""
     for spec in specs:
-        draft.create(raw_table(spec.name), spec.schema)
+        draft.create(raw_table(spec.name), spec.schema.add("file_path", TEXT))
     for spec in (LOAD_REJECTS, LOAD_HISTORY):
         draft.create(spec.name, spec.schema)
 
 
 def load_staged_files(
-    landing: LandingArea, warehouse: Warehouse, specs: Sequence[TableSpec] = STAGED_TABLES, folder: str = "stage"
+    landing: LandingArea, warehouse: Warehouse, specs: Sequence[TableSpec] = STAGED_TABLES, folder: str = STAGE
 ) -> DataFrame:
-    """Load every ``<folder>/*/<table>.csv`` that has not been loaded yet, and return :func:`load_report`.
-
-    A file is known by its path, so a repaired one has to come in a new delivery.
-    """
+    """Load every new or changed ``<folder>/*/<table>.csv``; return the counts of all files loaded so far."""
     with warehouse.update() as draft:
         create_tables(draft, specs)
-    staged = staged_pieces(landing, specs, folder).join(warehouse[LOAD_HISTORY.name], "piece", "left_anti")
-    for step in batched(sorted(staged.collect()), PIECES_PER_STEP):
-        names = {row.tbl for row in step}
-        lines = {name: landing.read_lines([row.piece for row in step if row.tbl == name]) for name in names}
+    load_files(landing, warehouse, still_to_load(staged_files(landing, specs, folder), warehouse))
+    return warehouse[LOAD_HISTORY.name].drop("fingerprint")
+
+
+def staged_files(landing: LandingArea, specs: Sequence[TableSpec], folder: str = STAGE) -> DataFrame:
+    """The files ``<folder>/*/<table>.csv``, each with its table as ``tbl``."""
+    table = F.regexp_extract("file_path", r"\A[^/]+/[^/]+/([^/]+)\.csv\z", 1)
+    return landing.files(folder).withColumn("tbl", table).where(F.col("tbl").isin([spec.name for spec in specs]))
+
+
+def still_to_load(files: DataFrame, stored: Tables) -> DataFrame:
+    """The :func:`staged_files` that are new or, if ``resent``, differ from what was loaded under their name."""
+    history = stored[LOAD_HISTORY.name].select("file_path", F.col("fingerprint").alias("loaded"))
+    changed = files.join(history, "file_path", "left").where("NOT fingerprint <=> loaded")
+    return changed.selectExpr("* EXCEPT (loaded)", "loaded IS NOT NULL AS resent")
+
+
+def load_files(landing: LandingArea, warehouse: Warehouse, files: DataFrame) -> None:
+    """Load rows of :func:`still_to_load`. A long backlog is published in steps, and a stop loses only the last."""
+    for step in in_steps(files):
         with warehouse.update() as draft:
-            load_lines(draft, landing, lines)
-    return load_report(warehouse[LOAD_HISTORY.name])
+            _forget(draft, [file for file in step if file.resent])
+            _load_step(draft, landing, step)
 
 
-def staged_pieces(landing: LandingArea, specs: Sequence[TableSpec], folder: str = "stage") -> DataFrame:
-    """The pieces of the files ``<folder>/*/<table>.csv``, each with its table as ``tbl``."""
-    table = F.regexp_extract(file_of("piece"), r"\A[^/]+/[^/]+/([^/]+)\.csv\z", 1)
-    pieces = landing.pieces().where(F.col("piece").startswith(f"{folder}/")).select("piece", table.alias("tbl"))
-    return pieces.where(F.col("tbl").isin([spec.name for spec in specs]))
+def _forget(draft: Draft, files: Sequence[Row]) -> None:
+    if files:
+        names = {LOAD_REJECTS.name, LOAD_HISTORY.name, *(raw_table(file.tbl) for file in files)}
+        theirs = F.col("file_path").isin([file.file_path for file in files])
+        for_each_table({name: draft[name] for name in names}, lambda name, _: draft.delete(name, theirs))
 
 
-def load_lines(draft: Draft, landing: LandingArea, lines: Mapping[str, DataFrame]) -> None:
-    """Load the lines of whole pieces, given per table, leaving out pieces that are in the history.
+def _load_step(draft: Draft, landing: LandingArea, files: Sequence[Row]) -> None:
+    """The text is read and parsed once.
 
-    The text is read and parsed once. A header is told from a record that looks like one by its
-    position, which is known only after a pass over the piece; that pass also fills the cache.
+    A header is told from a record that looks like one by its position, which is known only after a
+    pass over the piece; that pass also fills the cache.
     """
-    parsed = {name: _parse(rows, TABLES[name]) for name, rows in lines.items()}
-    with scratch_scope(draft.spark), cached(*parsed.values()):
+    pieces_by_table = defaultdict(list)
+    for file in files:
+        pieces_by_table[file.tbl] += file.pieces
+    parsed = {name: _parse(landing.read_lines(pieces), TABLES[name]) for name, pieces in pieces_by_table.items()}
+    with cached(*parsed.values()):
         verdicts = stack(rows.drop(*TABLES[name].columns) for name, rows in parsed.items())
-        counted = _count_records(verdicts).withColumn("piece", landing.relative("url"))
-        new = counted.join(draft[LOAD_HISTORY.name], "piece", "left_anti").withColumn("file_path", file_of("piece"))
-        pieces = materialize(new, "loaded-pieces")
+        pieces = _count_records(verdicts).collect()
+        headers = [(piece.piece, piece.file_path, piece.header) for piece in pieces]
+        headers = F.broadcast(small_table(draft.spark, headers, "piece string, file_path string, header long"))
 
-        def records(rows: DataFrame, condition: str, spec: TableSpec) -> DataFrame:
-            placed = rows.join(broadcast_if_small(pieces.select("url", "file_path", "header")), "url")
-            return placed.where(f"NOT blank AND NOT position <=> header AND {condition}").select(spec.columns)
+        def records(rows: DataFrame, condition: str, *columns: str) -> DataFrame:
+            placed = rows.join(headers, "piece")
+            return placed.where(f"NOT blank AND NOT position <=> header AND {condition}").select(*columns)
 
-        good = {raw_table(name): records(rows, "reject_reason IS NULL", TABLES[name]) for name, rows in parsed.items()}
+        good = {
+            raw_table(name): records(rows, "reject_reason IS NULL", *TABLES[name].columns, "file_path")
+            for name, rows in parsed.items()
+        }
+        history = small_table(draft.spark, _history(files, pieces), LOAD_HISTORY.schema.toDDL())
         bookkeeping = {
-            LOAD_REJECTS.name: records(verdicts, "reject_reason IS NOT NULL", LOAD_REJECTS),
-            LOAD_HISTORY.name: pieces.select(LOAD_HISTORY.columns),
+            LOAD_REJECTS.name: records(verdicts, "reject_reason IS NOT NULL", *LOAD_REJECTS.columns),
+            LOAD_HISTORY.name: history.coalesce(1),
         }
         for_each_table(good | bookkeeping, draft.append)
 
 
-def load_report(history: DataFrame) -> DataFrame:
-    """One row per loaded file with its records, and how many were loaded and rejected."""
-    counts = (F.sum(name).alias(name) for name in ("n_records", "n_loaded", "n_rejected"))
-    return history.groupBy("file_path", "tbl").agg(*counts)
-
-
-def settle_tables(draft: Draft, specs: Sequence[TableSpec] = STAGED_TABLES) -> None:
-    """Rebuild each table from its raw rows with one row per key.
-
-    Copies count once. Nothing says which of two different rows is right, so such a key is left out
-    and reported in ``key_conflicts``; its rows stay in the raw table.
-    """
-    by_key = {spec.name: settle_keys(draft[raw_table(spec.name)], spec.key) for spec in specs}
-    with scratch_scope(draft.spark):
-        by_key = for_each_table(by_key, lambda name, rows: materialize(rows, name))
-        conflicts = stack(rows.where("conflict").withColumn("tbl", F.lit(name)) for name, rows in by_key.items())
-        settled = {name: rows.where("NOT conflict").select(TABLES[name].columns) for name, rows in by_key.items()}
-        draft.replace_all({**settled, "key_conflicts": conflicts.select("tbl", *TICKER_DAY, "n_rows")})
+def _history(files: Sequence[Row], pieces: Sequence[Row]) -> list[tuple]:
+    totals = Counter()
+    for piece in pieces:
+        totals.update({(piece.file_path, name): piece[name] for name in _COUNTS})
+    return [
+        (file.file_path, file.tbl, file.fingerprint, *(totals[file.file_path, name] for name in _COUNTS))
+        for file in files
+    ]
 
 
 def _parse(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return parse_records(lines, spec).selectExpr(
         f"'{spec.name}' AS tbl",
-        "url",
+        "piece",
         "block_start",
         "monotonically_increasing_id() AS position",
         "line_text = '' AS blank",
@@ -125,7 +139,7 @@ def _parse(lines: DataFrame, spec: TableSpec) -> DataFrame:
 def _count_records(verdicts: DataFrame) -> DataFrame:
     """Per piece, the position of its ``header``, if it has one, and the counts of its other non-empty lines."""
     lines = verdicts.selectExpr("*", "int(NOT blank) AS record", "int(NOT blank AND reject_reason IS NULL) AS good")
-    counted = lines.groupBy("tbl", "url").agg(
+    counted = lines.groupBy("piece").agg(
         F.sum("record").alias("records"),
         F.sum("good").alias("good"),
         F.expr("min(if(block_start = 0, position, NULL)) AS first_line"),
@@ -133,13 +147,12 @@ def _count_records(verdicts: DataFrame) -> DataFrame:
         F.expr("min(if(block_start = 0 AND good = 1, position, NULL)) AS first_good"),
     )
     return (
-        counted.withColumn("header", F.when(volume_of("url").cast("int") == 0, F.col("first_line")))
+        counted.withColumn("header", F.when(volume_of("piece").cast("int") == 0, F.col("first_line")))
         .selectExpr(
-            "tbl",
-            "url",
+            "piece",
             "header",
             "records - if(first_record = header, 1, 0) AS n_records",
             "good - if(first_good = header, 1, 0) AS n_loaded",
         )
-        .withColumn("n_rejected", F.expr("n_records - n_loaded"))
+        .withColumns({"n_rejected": F.expr("n_records - n_loaded"), "file_path": file_of("piece")})
     )

@@ -1,21 +1,20 @@
 """Bringing the signal mart up to date after late and corrected prices, without a full rebuild.
 
 A changed bar reaches 20 rows back through forward returns and 20 rows ahead through the trailing
-frames, and through the ranks every other ticker on those dates. So windows are recomputed only from
-shortly before a ticker's first change, and ranks only on the dates within a change's reach.
+frames, and through the ranks every other ticker on those dates. So windows are recomputed only
+around a ticker's changes, ranks only on the dates within their reach, and only those months are read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietbid.config import DEFAULT_SCORING, ScoreConfig
-from quietbid.functions.dates import on_dates
+from quietbid.functions.dates import between, shifted
 from quietbid.functions.frames import MONTH_ROWS, ticker_history
-from quietbid.operators.edge import signal_edge
 from quietbid.operators.merges import score_changes
 from quietbid.operators.panels import stack, trade_dates
 from quietbid.operators.scoring import score_history
@@ -27,10 +26,10 @@ from quietbid.scaling.together import for_each_table
 from quietbid.schemas import TICKER_DAY
 from quietbid.sources.warehouse import Draft, Warehouse
 
-# The earliest row that a change reaches has a frame of its own to fill.
-_LEAD_IN_ROWS = 2 * MONTH_ROWS
+# The farthest row that a change reaches has a frame of its own to fill.
+_MARGIN_ROWS = 2 * MONTH_ROWS
 # Calendar days in which a ticker that trades normally has that many rows.
-_LEAD_IN_DAYS = 75
+_MARGIN_DAYS = 75
 
 
 def store_baseline(
@@ -38,56 +37,70 @@ def store_baseline(
 ) -> None:
     """Store the prices and the mart built from them, as the state that refreshes start from."""
     with warehouse.update() as draft:
-        signal_mart.build_layers(draft, store_prices(draft, market), expert, scoring)
-        signal_mart.mark_in_step(draft)
+        store_prices(draft, market)
+        signal_mart.build_from_stored(draft, scoring, expert)
 
 
 def incremental_score_refresh(warehouse: Warehouse, bars: DataFrame, expert: DataFrame) -> DataFrame:
     """Merge ``bars`` and update every layer to equal a full rebuild; return the published scores that changed.
 
-    ``expert`` must hold the factor scores that the stored dates were built with.
+    ``expert`` must hold the factor scores that the stored dates were built with. An edge that a
+    stream has left behind is brought up to date even if no bar changes anything.
     """
+    before = warehouse.snapshot()
     with warehouse.update() as draft:
-        before = draft["score_history"]
         dates = apply_bars(draft, bars, expert)
-        after = draft["score_history"]
-        if dates:
-            draft.replace("signal_edge", signal_edge(after))
-    return score_changes(before.where(on_dates(dates)), after.where(on_dates(dates)))
+        signal_mart.refresh_edge(draft)
+    return score_changes(before.on_dates("score_history", dates), draft.on_dates("score_history", dates))
 
 
 def apply_bars(draft: Draft, bars: DataFrame, expert: DataFrame) -> list[dt.date]:
-    """Carry ``bars`` through the stored prices, features, signals and scores; return the dates that were rescored."""
+    """Carry ``bars`` through the stored prices, features, signals and scores; return the dates that were rescored.
+
+    The edge depends on all history, so it is only marked as stale; see :func:`signal_mart.current_edge`.
+    """
     if not signal_mart.is_in_step(draft):
         raise ValueError("the stored scores were not built from the stored prices; store a baseline first")
     changes = merge_prices(draft, bars)
-    reached = materialize(_rows_within_reach(changes, draft["market_data"], expert), "reached-rows")
+    first, last = changes.agg(F.min("trade_date"), F.max("trade_date")).first()
+    if first is None:
+        return []
+    nearby = draft.between("market_data", shifted(first, -_MARGIN_DAYS), shifted(last, _MARGIN_DAYS))
+    spans = materialize(_spans_to_recompute(changes, nearby), "recomputed-spans")
+    reached = materialize(_rows_within_reach(draft, changes, spans, expert), "reached-rows")
     dates = trade_dates(reached)
-    if dates:
-        layers = {name: reached.select(columns) for name, columns in signal_mart.PANEL_LAYERS.items()}
-        for_each_table(layers, lambda name, rows: merge_into(draft, name, rows, dates))
-        scores = score_history(draft["sig_accumulation"].where(on_dates(dates)), signal_mart.stored_scoring(draft))
-        draft.replace_dates("score_history", scores, dates)
-        signal_mart.mark_in_step(draft)
+
+    layers = {name: reached.select(columns) for name, columns in signal_mart.PANEL_LAYERS.items()}
+    for_each_table(layers, lambda name, rows: merge_into(draft, name, rows, dates))
+    scores = score_history(draft.on_dates("sig_accumulation", dates), signal_mart.stored_scoring(draft))
+    draft.replace_dates("score_history", scores, dates)
+    signal_mart.mark_in_step(draft)
+    signal_mart.mark_edge_stale(draft)
     return dates
 
 
-def _rows_within_reach(changes: DataFrame, prices: DataFrame, expert: DataFrame) -> DataFrame:
+def _rows_within_reach(draft: Draft, changes: DataFrame, spans: DataFrame, expert: DataFrame) -> DataFrame:
     """The changed bars join their tickers' prices as flagged copies, and leave the flag behind when copies merge."""
-    starts = materialize(_history_starts(changes, prices), "history-starts")
+    period = spans.agg(F.min("start"), F.max("end")).first()
 
     def needed(rows: DataFrame) -> DataFrame:
-        return rows.join(starts, "ticker").where("trade_date >= start").drop("start")
+        return rows.join(spans, "ticker").where("trade_date BETWEEN start AND `end`").drop("start", "end")
 
-    flagged = stack([needed(prices), changes.selectExpr(*TICKER_DAY, "true AS changed")])
-    panel = with_signals(flagged, needed(expert))
+    flagged = stack([needed(draft.between("market_data", *period)), changes.selectExpr(*TICKER_DAY, "true AS changed")])
+    panel = with_signals(flagged, needed(expert.where(between(*period))))
     nearby = F.count("changed").over(ticker_history().rowsBetween(-MONTH_ROWS, MONTH_ROWS))
     return panel.withColumn("changes_nearby", nearby).where("changes_nearby > 0").select(signal_mart.PANEL_COLUMNS)
 
 
-def _history_starts(changes: DataFrame, prices: DataFrame) -> DataFrame:
-    """From when each changed ticker must be recomputed: its lead-in, or its first bar if that holds too few rows."""
-    first_changes = changes.groupBy("ticker").agg(F.min("trade_date").alias("first_change"))
-    lead_in = f"datediff(first_change, trade_date) BETWEEN 1 AND {_LEAD_IN_DAYS}"
-    start = f"if(count_if({lead_in}) >= {_LEAD_IN_ROWS}, min(trade_date) FILTER (WHERE {lead_in}), min(trade_date))"
-    return prices.join(first_changes, "ticker").groupBy("ticker").agg(F.expr(start).alias("start"))
+def _spans_to_recompute(changes: DataFrame, nearby_prices: DataFrame) -> DataFrame:
+    """Each changed ticker's ``start`` and ``end``: a margin around its changes, open where that holds too few rows."""
+
+    def edge(pick: str, days_away: str, open_end: dt.date) -> Column:
+        within = f"{days_away} BETWEEN 1 AND {_MARGIN_DAYS}"
+        farthest = f"{pick}(trade_date) FILTER (WHERE {within})"
+        return F.expr(f"if(count_if({within}) >= {_MARGIN_ROWS}, {farthest}, DATE '{open_end.isoformat()}')")
+
+    changed = changes.groupBy("ticker").agg(F.min("trade_date").alias("earliest"), F.max("trade_date").alias("latest"))
+    start = edge("min", "datediff(earliest, trade_date)", dt.date.min).alias("start")
+    end = edge("max", "datediff(trade_date, latest)", dt.date.max).alias("end")
+    return nearby_prices.join(changed, "ticker").groupBy("ticker").agg(start, end)

@@ -16,7 +16,7 @@ from quietbid.operators.sizing import position_sizing
 from quietbid.operators.watchlist import watchlist
 from quietbid.scaling.scratch import materialize, scratch_scope
 from quietbid.sources.tables import Tables
-from quietbid.sources.warehouse import Draft, Snapshot, Warehouse
+from quietbid.sources.warehouse import BY_MONTH, Draft, Snapshot, Warehouse
 
 # The layers that are computed ticker by ticker, and their columns.
 PANEL_LAYERS = {"daily_price_feat": FEATURE_COLUMNS, "sig_accumulation": SIGNAL_COLUMNS}
@@ -42,11 +42,33 @@ def build_layers(draft: Draft, market: DataFrame, expert: DataFrame, scoring: Sc
     with scratch_scope(draft.spark):
         panel = materialize(signal_panel(market, expert).select(PANEL_COLUMNS), "signal-panel")
         layers = {name: panel.select(columns) for name, columns in PANEL_LAYERS.items()}
-        draft.replace_all({**layers, "score_history": score_history(panel, scoring)})
+        draft.replace_all({**layers, "score_history": score_history(panel, scoring)}, BY_MONTH)
         draft.replace("signal_edge", signal_edge(draft["score_history"]))
     draft.notes["mart"] = {"scoring": asdict(scoring)}
 
 
+def build_from_stored(draft: Draft, scoring: ScoreConfig, expert: DataFrame | None = None) -> None:
+    """Build the layers from the stored prices and, unless others are given, the stored factor scores."""
+    build_layers(draft, draft["market_data"], draft["expert_scores"] if expert is None else expert, scoring)
+    mark_in_step(draft)
+
+
+def mark_edge_stale(draft: Draft) -> None:
+    draft.notes["mart"]["edge_is_stale"] = True
+
+
+def current_edge(mart: Snapshot) -> DataFrame:
+    """The edge of the stored scores: the stored table, or measured afresh if scores have changed since."""
+    is_stale = mart.notes.get("mart", {}).get("edge_is_stale")
+    return signal_edge(mart["score_history"]) if is_stale else mart["signal_edge"]
+
+
+def refresh_edge(draft: Draft) -> None:
+    """Store the :func:`current_edge` if it is not stored yet."""
+    if draft.notes["mart"].pop("edge_is_stale", False):
+        draft.replace("signal_edge", signal_edge(draft["score_history"]))
+
+
 def stored_scoring(mart: Snapshot) -> ScoreConfig:
     """The settings of the last rebuild. A refresh must use the same, or its dates would not compare."""
     return ScoreConfig(**mart.notes["mart"]["scoring"])
@@ -62,12 +84,18 @@ def is_in_step(mart: Snapshot) -> bool:
     return "market_data" in mart and mart.notes.get("mart", {}).get("prices") == mart.folders("market_data")
 
 
-def publish_views(mart: Tables, inputs: Tables, sizing: SizingConfig = DEFAULT_SIZING) -> dict[str, DataFrame]:
+def publish_views(mart: Snapshot, inputs: Tables, sizing: SizingConfig = DEFAULT_SIZING) -> dict[str, DataFrame]:
+    """The :func:`register_views` of a stored mart."""
+    return register_views(mart["score_history"], current_edge(mart), inputs, sizing)
+
+
+def register_views(
+    scores: DataFrame, edge: DataFrame, inputs: Tables, sizing: SizingConfig = DEFAULT_SIZING
+) -> dict[str, DataFrame]:
     """Make ``watchlist`` and ``position_sizing`` available to SQL in this session, and return them."""
-    scores = mart["score_history"]
     views = {
         "watchlist": watchlist(scores, inputs["issuers"], inputs["stock_scores"]),
-        "position_sizing": position_sizing(scores, mart["signal_edge"], sizing),
+        "position_sizing": position_sizing(scores, edge, sizing),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)

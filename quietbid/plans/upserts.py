@@ -8,18 +8,14 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quietbid.functions.dates import on_dates
-from quietbid.operators import merges
 from quietbid.operators.extracts import extract_active_issuers
-from quietbid.operators.panels import trade_dates, without_copies
+from quietbid.operators.merges import changed_bars, merge_issuer_dimension, overwrite_keys
+from quietbid.operators.panels import trade_dates
+from quietbid.plans.settle import MERGED_BARS, MERGED_STOCKS, starting_table, store_starting_tables
 from quietbid.scaling.scratch import materialize, rereadable
-from quietbid.schemas import TICKER_DAY
-from quietbid.sources.warehouse import Draft, Warehouse
-
-
-def overwrite_keys(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The merge in which an arrived row simply takes the place of the stored one."""
-    return stored.join(arrived, TICKER_DAY, "left_anti").unionByName(arrived)
+from quietbid.scaling.together import for_each_table
+from quietbid.schemas import MARKET_DATA
+from quietbid.sources.warehouse import BY_MONTH, Draft, Warehouse
 
 
 def merge_into(
@@ -28,26 +24,34 @@ def merge_into(
     arrived: DataFrame,
     dates: Collection[dt.date],
     merge: Callable[[DataFrame, DataFrame], DataFrame] = overwrite_keys,
-) -> DataFrame:
-    """Store ``merge(stored, arrived)`` on ``dates``, those of the arrived rows, and return the whole table."""
-    stored = draft.create(name, arrived.schema)
-    if not dates:
-        return stored
-    return draft.replace_dates(name, merge(stored.where(on_dates(dates)), arrived), dates)
+) -> None:
+    """Store ``merge(stored, arrived)`` on ``dates``, those of the arrived rows."""
+    draft.create(name, arrived.schema, BY_MONTH)
+    if dates:
+        draft.replace_dates(name, merge(draft.on_dates(name, dates), arrived), dates)
 
 
 def store_prices(draft: Draft, market: DataFrame) -> DataFrame:
-    """Make ``market`` the stored price table that later bars are merged into: one row per key, clustered by date."""
-    return draft.replace("market_data", without_copies(market).sortWithinPartitions("trade_date"))
+    """Make ``market`` the stored price table that later bars are merged into, with one row per key."""
+    store_starting_tables(draft, {"market_data": market})
+    return draft["market_data"]
 
 
 def merge_prices(draft: Draft, bars: DataFrame) -> DataFrame:
-    """Merge ``bars`` into the stored prices; return those that changed anything, with their ``merge_action``."""
+    """Merge ``bars`` into the stored prices; return those that changed anything, with their ``merge_action``.
+
+    All of them are also kept apart, so that they win over whatever is loaded later.
+    """
     bars = rereadable(bars, "arrived-bars")
-    same_days = draft["market_data"].where(on_dates(trade_dates(bars)))
-    changes = materialize(merges.changed_bars(same_days, bars), "changed-bars")
-    merge_into(draft, "market_data", changes.drop("merge_action"), trade_dates(changes))
-    return changes
+    dates = trade_dates(bars)
+
+    def merge(name: str, arrived: DataFrame) -> DataFrame:
+        changes = materialize(changed_bars(draft.on_dates(name, dates), arrived), "changed-bars")
+        merge_into(draft, name, changes.drop("merge_action"), trade_dates(changes))
+        return changes
+
+    draft.create(MERGED_BARS, MARKET_DATA.schema, BY_MONTH)
+    return for_each_table(dict.fromkeys([MARKET_DATA.name, MERGED_BARS], bars), merge)[MARKET_DATA.name]
 
 
 def upsert_market_data(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
@@ -58,8 +62,17 @@ def upsert_market_data(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
 
 
 def refresh_issuers(warehouse: Warehouse, stocks: DataFrame, issuers: DataFrame) -> DataFrame:
-    """Store ``issuers`` with the active stocks merged in; return the merged rows with their ``merge_action``."""
-    merged = materialize(merges.merge_issuer_dimension(extract_active_issuers(stocks), issuers), "merged-issuers")
+    """Store ``issuers`` with the active stocks merged in; return the merged rows with their ``merge_action``.
+
+    The stocks are also kept apart, so that they can be merged into whatever is loaded later.
+    """
+    active = rereadable(extract_active_issuers(stocks), "active-stocks")
+    merged = materialize(merge_issuer_dimension(active, issuers), "merged-issuers")
     with warehouse.update() as draft:
-        draft.replace("issuers", merged.drop("merge_action"))
+        tables = {"issuers": merged.drop("merge_action"), MERGED_STOCKS: active}
+        if MERGED_STOCKS in draft:
+            tables[MERGED_STOCKS] = overwrite_keys(draft[MERGED_STOCKS], active, ["ticker"])
+        if "issuers" not in draft:
+            tables[starting_table("issuers")] = issuers
+        draft.replace_all(tables)
     return merged

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quietbid.operators import quality, watchlist
+from quietbid.operators import quality, splits, watchlist
 from quietbid.plans import gates
 from quietbid.queries.inputs import LABELLED_DAY, Inputs
 
@@ -64,8 +64,9 @@ def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lasting price jumps that look like unadjusted splits."""
-    return quality.suspected_splits(Inputs(spark, data_dir)["market_data"])
+    """Price jumps that look like unadjusted splits, and whether the register confirms them."""
+    inputs = Inputs(spark, data_dir)
+    return splits.suspected_splits(inputs["market_data"], inputs["corporate_actions"])
 
 
 def stale_watchlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quietbid.operators import extracts
-from quietbid.plans import export, load, upserts
+from quietbid.plans import adjusted_prices, end_to_end, export, load, settle, upserts
 from quietbid.queries.inputs import Inputs
-from quietbid.schemas import EXPERT_SCORES, ISSUERS, LOAD_REJECTS, MARKET_DATA, STOCK_SCORES, TableSpec
+from quietbid.scaling.joins import look_up
+from quietbid.schemas import EXPERT_SCORES, ISSUERS, LOAD_REJECTS, MARKET_DATA, STOCK_SCORES, TICKER_DAY, TableSpec
 
 
 def extract_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def staged_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.empty_warehouse()
     load.load_staged_files(inputs.landing_area("stage/%"), warehouse)
     with warehouse.update() as draft:
-        load.settle_tables(draft)
+        settle.settle_tables(draft)
     return warehouse["key_conflicts"]
 
 
@@ -96,6 +97,17 @@ def load_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_table(Inputs(spark, data_dir), ISSUERS)
 
 
+def load_broker_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the broker tables, load and check them, and give each loaded summary with its broker."""
+    inputs = Inputs(spark, data_dir)
+    landing, warehouse = inputs.empty_landing_area(), inputs.empty_warehouse()
+    export.export_broker_tables(inputs, landing)
+    end_to_end.load_broker_files(landing, warehouse)
+    summary, brokers = warehouse["broker_summary"], warehouse["brokers"]
+    named = look_up(summary, brokers, "broker_code", spread_by=TICKER_DAY)
+    return named.select(*summary.columns, *brokers.drop("broker_code").columns)
+
+
 def upsert_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the prices, merge the feed's current bars into them, and show what happened to each row."""
     inputs = Inputs(spark, data_dir)
@@ -105,7 +117,14 @@ def upsert_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return upserts.upsert_market_data(warehouse, extracts.extract_market_data(inputs["price_feed"]))
 
 
+def adjust_for_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the price history adjusted for the listed splits that it still holds."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.empty_warehouse()
+    return adjusted_prices.store_adjusted_prices(warehouse, inputs["market_data"], inputs["corporate_actions"])
+
+
 def _load_table(inputs: Inputs, spec: TableSpec) -> DataFrame:
     warehouse = inputs.empty_warehouse()
     load.load_staged_files(inputs.landing_area(f"stage/%/{spec.name}.csv"), warehouse, [spec])
-    return warehouse[load.raw_table(spec.name)]
+    return load.loaded_records(warehouse, [spec])[spec.name]

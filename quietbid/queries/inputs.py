@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quietbid.operators import broker_flow
 from quietbid.operators.edge import OUTCOME, label_edge
+from quietbid.operators.panels import latest_per_ticker
 from quietbid.operators.scoring import SCORE_COLUMNS, score_history
 from quietbid.operators.signals import signal_panel
 from quietbid.operators.sizing import position_sizing
@@ -43,8 +44,12 @@ class Inputs(ParquetTables):
         scores = materialize(self.scores([*columns, OUTCOME]), "scores")
         return scores, label_edge(scores)
 
-    def watchlist(self) -> DataFrame:
-        return watchlist(self.scores([*_SERVED, "avg_value_20d"]), self["issuers"], self["stock_scores"])
+    def watchlist(self, *, for_upstream_labels: bool = False) -> DataFrame:
+        """Finding the upstream labels reads the latest scores twice, so they are stored if those are wanted."""
+        scores = self.scores([*_SERVED, "avg_value_20d"])
+        if for_upstream_labels:
+            scores = materialize(latest_per_ticker(scores), "latest-scores")
+        return watchlist(scores, self["issuers"], self["stock_scores"])
 
     def position_sizing(self) -> DataFrame:
         return position_sizing(*self.scores_and_edge([*_SERVED, "vol_20d"]))

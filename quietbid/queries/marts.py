@@ -53,6 +53,14 @@ def staged_files_to_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.staged_files_to_views(inputs.landing_area("stage/%"), inputs.empty_warehouse())
 
 
+def update_standing_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse, merge price and issuer changes into it, load a later delivery, and show what it serves."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.empty_warehouse()
+    end_to_end.start_warehouse(inputs, warehouse)
+    return end_to_end.update_warehouse(inputs, inputs.landing_area("stage/%"), warehouse)
+
+
 def incremental_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart, apply the price feed to it, and list the published scores that changed."""
     inputs = Inputs(spark, data_dir)

@@ -8,13 +8,13 @@ from quietbid.operators import lookup, metrics, screens, sizing
 from quietbid.operators.edge import OUTCOME
 from quietbid.operators.scoring import SCORE_COLUMNS, eligible_universe
 from quietbid.plans.saved_queries import run_saved_queries
-from quietbid.plans.signal_mart import publish_views
+from quietbid.plans.signal_mart import register_views
 from quietbid.queries.inputs import LABELLED_DAY, Inputs
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's latest signal with its company, sector and upstream labels."""
-    return Inputs(spark, data_dir).watchlist()
+    return Inputs(spark, data_dir).watchlist(for_upstream_labels=True)
 
 
 def position_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,32 +24,32 @@ def position_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stealth_accumulation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty clearest cases of quiet accumulation, filled up with plain accumulation."""
-    return screens.stealth_accumulation_screen(watchlist(spark, data_dir))
+    return screens.stealth_accumulation_screen(Inputs(spark, data_dir).watchlist())
 
 
 def strict_stealth_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to twenty highly liquid tickers in stealth accumulation."""
-    return screens.strict_stealth_screen(watchlist(spark, data_dir))
+    return screens.strict_stealth_screen(Inputs(spark, data_dir).watchlist())
 
 
 def persistent_accumulation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty tickers whose accumulation has been most consistent."""
-    return screens.persistent_accumulation_screen(watchlist(spark, data_dir))
+    return screens.persistent_accumulation_screen(Inputs(spark, data_dir).watchlist())
 
 
 def distribution_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty tickers under the strongest distribution."""
-    return screens.distribution_warning(watchlist(spark, data_dir))
+    return screens.distribution_warning(Inputs(spark, data_dir).watchlist())
 
 
 def sector_distribution_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty tickers under the strongest distribution in each sector."""
-    return screens.sector_distribution_warning(watchlist(spark, data_dir))
+    return screens.sector_distribution_warning(Inputs(spark, data_dir).watchlist())
 
 
 def quiet_liquid_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every highly liquid ticker in plain accumulation."""
-    return screens.quiet_liquid_watchlist(watchlist(spark, data_dir))
+    return screens.quiet_liquid_watchlist(Inputs(spark, data_dir).watchlist())
 
 
 def sizing_with_real_edge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist's measures by sector and label."""
-    return metrics.metric_query(watchlist(spark, data_dir), metrics.WATCHLIST, by=["sector", "signal_label"])
+    return metrics.metric_query(Inputs(spark, data_dir).watchlist(), metrics.WATCHLIST, by=["sector", "signal_label"])
 
 
 def sizing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,5 +109,5 @@ def saved_query_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the views, store the answers of the five saved queries, and list one line per answer row."""
     inputs = Inputs(spark, data_dir)
     scores, edge = inputs.scores_and_edge([name for name in SCORE_COLUMNS if name != OUTCOME])
-    views = publish_views({"score_history": scores, "signal_edge": edge}, inputs)
+    views = register_views(scores, edge, inputs)
     return run_saved_queries(views, inputs.empty_warehouse()).summary

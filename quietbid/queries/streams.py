@@ -5,11 +5,10 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quietbid.operators.broker_flow import BROKER_DAY_COLUMNS
 from quietbid.operators.quality import ticker_profile
-from quietbid.plans.load import raw_table, staged_pieces
+from quietbid.plans import load
 from quietbid.plans.refresh import store_baseline
 from quietbid.queries.inputs import Inputs
 from quietbid.schemas import STAGED_TABLES
@@ -21,10 +20,9 @@ def stream_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged files as a stream, and describe the four tables ticker by ticker."""
     inputs = Inputs(spark, data_dir)
     landing, warehouse = inputs.landing_area("stage/%"), inputs.empty_warehouse()
-    (longest_queue,) = staged_pieces(landing, STAGED_TABLES).groupBy("tbl").count().agg(F.max("count")).first()
-    files_per_batch = math.ceil((longest_queue or 1) / REPLAY_BATCHES)
+    files_per_batch = math.ceil((load.staged_files(landing, STAGED_TABLES).count() or 1) / REPLAY_BATCHES)
     staged_files.stream_staged_load(landing, warehouse, files_per_batch=files_per_batch).awaitTermination()
-    return ticker_profile({spec.name: warehouse[raw_table(spec.name)] for spec in STAGED_TABLES})
+    return ticker_profile(load.loaded_records(warehouse.snapshot()))
 
 
 def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

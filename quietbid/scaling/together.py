@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from itertools import batched
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame
 
 Result = TypeVar("Result")
 
+_FILE_THREADS = 8
+_NAMES_IN_FLIGHT = 1024
+
 
 def for_each_table(tables: Mapping[str, DataFrame], action: Callable[[str, DataFrame], Result]) -> dict[str, Result]:
     """Run ``action(name, rows)`` for all tables at once, under the caller's job group and scratch scope."""
@@ -21,3 +25,10 @@ def for_each_table(tables: Mapping[str, DataFrame], action: Callable[[str, DataF
             for name, rows in tables.items()
         }
         return {name: future.result() for name, future in running.items()}
+
+
+def for_each_name(names: Iterable[str], action: Callable[[str], object]) -> None:
+    """Run a file operation for any number of names, several at a time."""
+    with ThreadPoolExecutor(_FILE_THREADS) as pool:
+        for some in batched(names, _NAMES_IN_FLIGHT):
+            list(pool.map(action, some))

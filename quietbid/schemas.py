@@ -198,6 +198,16 @@ TICKER_REQUESTS = TableSpec(
     ),
 )
 
+CORPORATE_ACTIONS = TableSpec(
+    "corporate_actions",
+    key=("ticker", "ex_date"),
+    fields=(
+        Field("ticker", TEXT, required=True),
+        Field("ex_date", DATE, required=True),
+        Field("split_ratio", DecimalType(9, 4)),
+    ),
+)
+
 LOAD_REJECTS = TableSpec(
     "load_rejects",
     key=(),
@@ -206,20 +216,27 @@ LOAD_REJECTS = TableSpec(
 
 LOAD_HISTORY = TableSpec(
     "load_history",
-    key=("piece",),
+    key=("file_path",),
     fields=(
-        Field("piece", TEXT),
         Field("file_path", TEXT),
         Field("tbl", TEXT),
+        Field("fingerprint", LONG),
         Field("n_records", LONG),
         Field("n_loaded", LONG),
         Field("n_rejected", LONG),
     ),
 )
 
-# The tables that arrive as comma files in the landing area.
+KEY_CONFLICTS = TableSpec(
+    "key_conflicts",
+    key=("tbl", "ticker", "trade_date"),
+    fields=(Field("tbl", TEXT), Field("ticker", TEXT), Field("trade_date", DATE), Field("n_rows", LONG)),
+)
+
+# The tables that arrive as comma files in the landing area, for the signal mart and for the broker mart.
 STAGED_TABLES = (MARKET_DATA, EXPERT_SCORES, STOCK_SCORES, ISSUERS)
+BROKER_TABLES = (BROKER_SUMMARY, BROKERS)
 
-OTHER_INPUTS = (INDEX_DAILY, STOCKS, PRICE_FEED, BROKER_SUMMARY, BROKERS, STAGED_LINES, TICKER_REQUESTS)
+OTHER_INPUTS = (INDEX_DAILY, STOCKS, PRICE_FEED, STAGED_LINES, TICKER_REQUESTS, CORPORATE_ACTIONS)
 
-TABLES = {spec.name: spec for spec in STAGED_TABLES + OTHER_INPUTS}
+TABLES = {spec.name: spec for spec in STAGED_TABLES + BROKER_TABLES + OTHER_INPUTS}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _WORK_PREFIX = "_work-"
@@ -21,7 +23,8 @@ class Folder:
     """A folder on a Hadoop file system. Names are relative to it. It only ever removes work folders of its own."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path, self._file_util = hadoop.Path, hadoop.FileUtil
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         qualified = self._fs.makeQualified(given)
@@ -33,28 +36,26 @@ class Folder:
             raise ValueError(f"{name!r} is not a path inside {self.url}")
         return f"{self.url}/{name}"
 
-    def glob(self, pattern: str) -> list[str]:
-        """The names that match a Hadoop glob, in order."""
-        return sorted(map(self._name, self._matches(pattern)))
+    def walk(self, name: str = "", *skipping: str) -> Iterator[tuple[str, int, int]]:
+        """The name, size and modification time of each file below ``name``, listing every folder once.
 
-    def hidden_files(self, skipping: tuple[str, ...] = ()) -> Iterator[tuple[str, int]]:
-        """The name and size of each file that Spark's listing leaves out for a leading ``_`` or ``.`` in its path.
-
-        Work folders are passed over, and so are names that start with one of ``skipping``.
+        Work folders are passed over, and so are the folders in ``skipping``.
         """
-        pending, visible = [], ""
-        while self._matches(f"{visible}*"):
-            pending += self._matches(f"{visible}[._]*")
-            visible += "[^._]*/"
-        while pending:
-            entry = pending.pop()
-            name = self._name(entry)
-            if name.startswith((_WORK_PREFIX, *skipping)):
-                continue
+        for child, entry in self._entries(name):
             if entry.isFile():
-                yield name, entry.getLen()
-            else:
-                pending += self._fs.listStatus(entry.getPath())
+                yield child, entry.getLen(), entry.getModificationTime()
+            elif child not in skipping and (name or not child.startswith(_WORK_PREFIX)):
+                yield from self.walk(child, *skipping)
+
+    def subfolders(self, name: str) -> Iterator[str]:
+        return (child for child, entry in self._entries(name) if entry.isDirectory())
+
+    def size_of(self, name: str) -> int:
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
+    def create(self, name: str) -> None:
+        """Make a folder unless it exists."""
+        self._fs.mkdirs(self._path(name))
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
@@ -74,6 +75,9 @@ class Folder:
         finally:
             stream.close()
 
+    def copy(self, name: str, target: Folder, new_name: str) -> None:
+        self._file_util.copy(self._fs, self._path(name), target._fs, target._path(new_name), False, self._fs.getConf())
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder; fails if the new name is taken."""
         target = self._path(new_name)
@@ -100,14 +104,16 @@ class Folder:
 
     def _make_hidden_folder(self) -> str:
         name = f"{_WORK_PREFIX}{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(name))
+        self.create(name)
         return name
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._new_path(f"{escape_glob(self.url)}/{pattern}")) or []
-
-    def _name(self, entry) -> str:
-        return entry.getPath().toString().removeprefix(f"{self.url}/")
+    def _entries(self, name: str) -> Iterator[tuple[str, JavaObject]]:
+        """What a folder holds, if it exists. Hadoop's patterns are avoided because they fail on a colon."""
+        path = self._path(name) if name else self._new_path(self.url)
+        entries = self._fs.listStatusIterator(path) if self._fs.exists(path) else None
+        while entries is not None and entries.hasNext():
+            entry = entries.next()
+            yield posixpath.join(name, entry.getPath().getName()), entry
 
-    def _path(self, name: str):
+    def _path(self, name: str) -> JavaObject:
         return self._new_path(self.url_of(name))

@@ -3,32 +3,40 @@
 ``stage/<delivery>/<table>.csv`` is ready to load and ``export/<delivery>/<name>.tsv`` still has to
 be converted. So that no task has to write a large file alone, a file may come in pieces: either
 continued in ``<name>.vol-000001`` and so on, or as a folder of part files that each have a header.
-Empty files, such as Spark's success markers, are not seen.
+Names are streamed and worked on in steps, so their number is not limited by memory.
 """
 
 from __future__ import annotations
 
-import logging
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from itertools import count, takewhile
+from posixpath import basename
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quietbid.scaling.scratch import scratch_path
 from quietbid.scaling.sizes import rows_per_task
+from quietbid.scaling.together import for_each_name
 from quietbid.sources.filesystem import Folder, escape_glob
-from quietbid.sources.tables import small_table
+from quietbid.sources.tables import streamed_table
 
-_log = logging.getLogger(__name__)
+STAGE = "stage"
+# A step takes whole files until it has this many pieces or bytes.
+PIECES_PER_STEP = 10_000
+BYTES_PER_STEP = 64 * 2**30
 
 _ARCHIVE = "_replaced"
+_SUCCESS_MARKER = "_SUCCESS"
 _VOLUME = r"\.vol-([0-9]{6})\z"
+_FILE_STATUS = "path string, modificationTime timestamp, length long, content binary"
 
 
-def file_of(piece: str) -> Column:
+def file_of(piece: str | Column) -> Column:
     """The name of the file that a piece belongs to, given the piece's relative path."""
     return F.regexp_replace(piece, rf"{_VOLUME}|(?<=\.csv)/part-[^/]*\z", "")
 
@@ -38,11 +46,17 @@ def volume_of(piece: str) -> Column:
     return F.lpad(F.regexp_extract(piece, _VOLUME, 1), 6, "0")
 
 
-def write_comma_dataset(rows: DataFrame, url: str) -> None:
-    """Write ``rows`` as a folder of comma files with headers, keeping white space and every digit."""
-    rows.write.csv(
-        url, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n"
-    )
+def in_steps(files: DataFrame) -> Iterator[list[Row]]:
+    """Rows of :meth:`LandingArea.files`, a bounded amount at a time."""
+    step, pieces, size = [], 0, 0
+    for file in files.toLocalIterator():
+        step.append(file)
+        pieces, size = pieces + len(file.pieces), size + file.size_bytes
+        if pieces >= PIECES_PER_STEP or size >= BYTES_PER_STEP:
+            yield step
+            step, pieces, size = [], 0, 0
+    if step:
+        yield step
 
 
 class LandingArea:
@@ -52,79 +66,96 @@ class LandingArea:
         self.spark = spark
         self.folder = Folder(spark, root)
 
-    def pieces(self) -> DataFrame:
-        """Every physical file's relative path, as ``piece``, and its ``size_bytes``. No content is read."""
-        listing = self.spark.read.load(escape_glob(self.folder.url), format="binaryFile", recursiveFileLookup=True)
-        found = listing.select(self.relative("_metadata.file_path").alias("piece"), F.col("length").alias("size_bytes"))
-        found = found.coalesce(self.spark.sparkContext.defaultParallelism)
-        hidden = [(name, size) for name, size in self.folder.hidden_files(skipping=(_ARCHIVE,)) if size]
-        return found.union(small_table(self.spark, hidden, found.schema.toDDL())).distinct() if hidden else found
+    def files(self, folder: str = "") -> DataFrame:
+        """The files below ``folder``: ``file_path``, ``size_bytes``, ``pieces`` and ``fingerprint``.
+
+        The fingerprint changes whenever a file is written again. No content is read.
+        """
+        found = (piece for piece in self.folder.walk(folder, _ARCHIVE) if basename(piece[0]) != _SUCCESS_MARKER)
+        pieces = streamed_table(self.spark, found, "piece string, size_bytes long, modified long")
+        return pieces.groupBy(file_of("piece").alias("file_path")).agg(
+            F.sum("size_bytes").alias("size_bytes"),
+            F.collect_list("piece").alias("pieces"),
+            F.bit_xor(F.xxhash64("piece", "size_bytes", "modified")).alias("fingerprint"),
+        )
 
     def list_files(self, pattern: str = "%") -> DataFrame:
         """The files whose relative path matches a SQL ``LIKE`` pattern in any case, with their sizes."""
-        files = self.pieces().withColumn("relative_path", file_of("piece")).where(F.col("relative_path").ilike(pattern))
-        return files.groupBy("relative_path").agg(F.sum("size_bytes").alias("size_bytes"))
-
-    def relative(self, url: str) -> Column:
-        """The path below the root of a column of encoded file URLs."""
-        encoded = F.regexp_replace(url, rf"\A[^/]*(?://[^/]*)?+/(?:[^/]+/){{{self.folder.depth}}}", "")
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        matching = self.files().where(F.col("file_path").ilike(pattern))
+        return matching.select(F.col("file_path").alias("relative_path"), "size_bytes")
 
-    def read_lines(self, pieces: Sequence[str]) -> DataFrame:
-        """The lines of some pieces: ``url``, ``block_start`` and ``line_text``. Large pieces are read in parallel."""
-        if unreadable := [piece for piece in pieces if piece.rpartition("/")[2].startswith(("_", "."))]:
-            _log.warning("Spark does not read files whose name starts with _ or a dot; rename %s", unreadable)
-        urls = [escape_glob(self.folder.url_of(piece)) for piece in pieces]
-        return _located(self.spark.read.text(urls, lineSep="\n", recursiveFileLookup=True))
-
-    def watch_lines(self, pattern: str, files_per_batch: int) -> DataFrame:
-        """Like :meth:`read_lines`, as a stream of the pieces of all files that match a glob."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    def watch_files(self, folder: str, pieces_per_batch: int) -> DataFrame:
+        """A stream with a ``file_path`` for every new piece below ``folder``, unless Spark takes its path as hidden."""
+        self.folder.create(folder)
+        reader = self.spark.readStream.schema(_FILE_STATUS).option("maxFilesPerTrigger", pieces_per_batch)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        glob = f"{escape_glob(self.folder.url)}/{pattern}{{,.vol-[0-9]*}}"
-        return _located(reader.text(glob, lineSep="\n", recursiveFileLookup=True))
+        reader = reader.options(maxFileAge="36500d", recursiveFileLookup=True, ignoreMissingFiles=True)
+        arrivals = reader.load(escape_glob(self.folder.url_of(folder)), format="binaryFile")
+        return arrivals.select(file_of(_path_below(self.folder)).alias("file_path"))
 
-    def write_lines(self, lines: DataFrame) -> list[str]:
-        """Write files from ``file_path``, ``volume``, ``position`` and ``line_text``; return their pieces.
+    def read_lines(self, pieces: Sequence[str]) -> DataFrame:
+        """The lines of some pieces: ``piece``, ``block_start`` and ``line_text``. Large ones are read in parallel."""
+        hidden = {piece for piece in pieces if basename(piece).startswith(("_", "."))}
+        readings = [_read_text(self.spark, self.folder, [piece for piece in pieces if piece not in hidden])]
+        if hidden:
+            # Spark passes over a file with such a name, but not over one in a folder with such a name.
+            copies = Folder(self.spark, scratch_path(self.spark, "visible-copies"))
+            for_each_name(hidden, lambda piece: self.folder.copy(piece, copies, f"{piece}/lines"))
+            copied = _read_text(self.spark, copies, [f"{piece}/lines" for piece in hidden])
+            readings.append(copied.withColumn("piece", F.regexp_replace("piece", r"/lines\z", "")))
+        return reduce(DataFrame.union, readings)
+
+    def write_lines(self, lines: DataFrame) -> None:
+        """Write files from ``file_path``, ``volume``, ``position`` and ``line_text``.
 
         The lines of one volume must lie in one partition, and volumes must sort as text.
         """
+
+        def land(written: str) -> None:
+            parts = sorted(name for name, *_ in self.folder.walk(written))
+            self._land(parts, unquote(basename(written).removeprefix("file_path=")))
+
         volume = ["file_path", "volume"]
         in_order = lines.sortWithinPartitions(*volume, "position").select(*volume, "line_text")
         with self.folder.workspace() as work:
             in_order.write.partitionBy(volume).text(self.folder.url_of(f"{work}/lines"), lineSep="\n")
-            parts_by_file = defaultdict(list)
-            for part in self.folder.glob(f"{work}/lines/*/*/part-*"):
-                parts_by_file[unquote(part.split("/")[2].removeprefix("file_path="))].append(part)
-            return [piece for name, parts in parts_by_file.items() for piece in self._land(parts, name)]
+            for_each_name(self.folder.subfolders(f"{work}/lines"), land)
 
-    def restore(self, archived: DataFrame) -> list[str]:
+    def restore(self, archived: DataFrame) -> None:
         """Write out files that are archived as rows of ``file_path``, ``line_no`` and ``line_text``."""
         volume = F.expr(f"lpad(greatest(line_no - 1, 0) DIV {rows_per_task(self.spark)}, 19, '0')")
         lines = archived.withColumns({"volume": volume, "position": F.col("line_no")})
-        return self.write_lines(lines.repartition("file_path", "volume"))
+        self.write_lines(lines.repartition("file_path", "volume"))
 
     @contextmanager
     def delivery(self, name: str) -> Iterator[str]:
-        """A URL to write into. Once complete, it takes the place of ``stage/<name>``."""
+        """A URL to write into. Once complete, it takes the place of the folder or file ``stage/<name>``."""
         with self.folder.workspace() as work:
             yield self.folder.url_of(f"{work}/delivery")
-            self._land([f"{work}/delivery"], f"stage/{name}")
+            self._land([f"{work}/delivery"], f"{STAGE}/{name}")
 
-    def _land(self, parts: list[str], name: str) -> list[str]:
+    def _land(self, parts: Sequence[str], name: str) -> None:
         """Move ``parts`` into place as the volumes of ``name``. What was there is kept under ``_replaced``."""
-        pieces = [name] + [f"{name}.vol-{number:06d}" for number in range(1, len(parts))]
-        if self.folder.exists(name):
-            archive = f"{_ARCHIVE}/{uuid.uuid4().hex}"
-            for earlier in [*self.folder.glob(f"{escape_glob(name)}.vol-[0-9]*"), name]:
-                self.folder.move(earlier, f"{archive}/{earlier}")
-        for part, piece in zip(parts, pieces, strict=True):
+        archive = f"{_ARCHIVE}/{uuid.uuid4().hex}"
+        for earlier in reversed(list(takewhile(self.folder.exists, _volumes(name)))):
+            self.folder.move(earlier, f"{archive}/{earlier}")
+        for part, piece in zip(parts, _volumes(name), strict=False):
             self.folder.move(part, piece)
-        return pieces
 
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS url", "_metadata.file_block_start AS block_start", "value AS line_text"
-    )
+def _volumes(name: str) -> Iterator[str]:
+    return (f"{name}.vol-{number:06d}" if number else name for number in count())
+
+
+def _read_text(spark: SparkSession, folder: Folder, names: Sequence[str]) -> DataFrame:
+    # The paths are exact. Taken as patterns, they could not have a colon in a folder's name.
+    reader = spark.read.option("__globPaths__", False)
+    text = reader.text([folder.url_of(name) for name in names], lineSep="\n", recursiveFileLookup=True)
+    block_start = F.col("_metadata.file_block_start").alias("block_start")
+    return text.select(_path_below(folder).alias("piece"), block_start, F.col("value").alias("line_text"))
+
+
+def _path_below(root: Folder) -> Column:
+    """The path of the file that a row is read from, relative to ``root``."""
+    encoded = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?+/(?:[^/]+/){{{root.depth}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

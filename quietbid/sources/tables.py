@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 from typing import Protocol
 
 import pyarrow as pa
@@ -12,7 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quietbid.scaling.scratch import scratch_path
 from quietbid.schemas import TABLES
+from quietbid.sources.filesystem import escape_glob
+
+_ROWS_IN_MEMORY = 100_000
 
 
 class Tables(Protocol):
@@ -42,3 +47,15 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def streamed_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Any number of rows, such as a folder's listing, as a table. Only some of them are in memory at a time."""
+    batches = batched(rows, _ROWS_IN_MEMORY)
+    first = next(batches, ())
+    if len(first) < _ROWS_IN_MEMORY:
+        return small_table(spark, first, schema)
+    path = scratch_path(spark, "streamed-rows")
+    for batch in chain([first], batches):
+        small_table(spark, batch, schema).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(escape_glob(path))

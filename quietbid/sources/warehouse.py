@@ -3,26 +3,38 @@
 A job writes new folders and then one small numbered file that names the current folders of every
 table. Readers follow the newest such file. A job that stops at any point has therefore changed
 nothing, and running it again is the whole recovery. One job writes to a warehouse at a time.
+
+A table may have a *layout*: a SQL expression that numbers each row's section, such as its month.
+Each section has folders of its own, so that a job can read or replace some without touching the rest.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Container, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from copy import deepcopy
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quietbid.functions.dates import on_dates
+from quietbid.functions.dates import between, on_dates
 from quietbid.scaling.together import for_each_table
 from quietbid.sources.filesystem import Folder, escape_glob
 from quietbid.sources.tables import no_rows
 
+BY_MONTH = "year(trade_date) * 100 + month(trade_date)"
+
+# Once a section has more than this many folders below this size, they are rewritten as one.
+_MOST_SMALL_FOLDERS = 8
+_SMALL_FOLDER_BYTES = 2**30
+
 
 class MissingTableError(LookupError):
     """A table was asked for that no job has stored."""
@@ -41,26 +53,47 @@ class Snapshot:
         return iter(sorted(self._tables))
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self._read(name, self._table(name)["parts"])
+
+    def sections(self, name: str, layout: str, wanted: Container[int]) -> DataFrame:
+        """Some sections of a table, without even listing the others; all of it if it has another layout."""
+        table = self._table(name)
+        laid_out = table.get("layout") == layout
+        return self._read(name, [part for part in table["parts"] if not laid_out or part["section"] in wanted])
+
+    def on_dates(self, name: str, dates: Collection[dt.date]) -> DataFrame:
+        return self.sections(name, BY_MONTH, set(map(_month, dates))).where(on_dates(dates))
+
+    def between(self, name: str, first: dt.date, last: dt.date) -> DataFrame:
+        return self.sections(name, BY_MONTH, range(_month(first), _month(last) + 1)).where(between(first, last))
+
+    def folders(self, *names: str) -> list[str]:
+        """The folders that some tables, or else all, are read from."""
+        return sorted(part["folder"] for name in names or self for part in self._table(name)["parts"])
+
+    def _table(self, name: str) -> dict:
         if name not in self._tables:
             raise MissingTableError(f"{self._folder.url} has no table {name}")
-        urls_by_replaced_dates = defaultdict(list)
-        for part in self._tables[name]["parts"]:
-            replaced = tuple(map(dt.date.fromisoformat, part["replaced_dates"]))
-            urls_by_replaced_dates[replaced].append(escape_glob(self._folder.url_of(part["folder"])))
+        return self._tables[name]
+
+    def _read(self, name: str, parts: Collection[dict]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
-        if not urls_by_replaced_dates:
+        if not parts:
             return no_rows(self.spark, schema)
+        # The months of one write hold different dates, so one filter and one scan serve them all.
+        replaced_by_write, urls_by_replaced = defaultdict(set), defaultdict(list)
+        for part in parts:
+            replaced_by_write[_write_of(part)].update(map(dt.date.fromisoformat, part["replaced_dates"]))
+        for part in parts:
+            replaced = frozenset(replaced_by_write[_write_of(part)])
+            urls_by_replaced[replaced].append(escape_glob(self._folder.url_of(part["folder"])))
         reader = self.spark.read.schema(schema)
         scans = (
             reader.parquet(*urls).where(~on_dates(replaced)) if replaced else reader.parquet(*urls)
-            for replaced, urls in urls_by_replaced_dates.items()
+            for replaced, urls in urls_by_replaced.items()
         )
         return reduce(DataFrame.union, scans)
 
-    def folders(self, *names: str) -> list[str]:
-        """The folders that some tables, or else all, are read from."""
-        return sorted(part["folder"] for name in names or self for part in self._tables[name]["parts"])
-
 
 class Draft(Snapshot):
     """The tables as a running job sees them: its own writes are visible to it and to nobody else.
@@ -68,48 +101,95 @@ class Draft(Snapshot):
     ``notes`` holds small JSON values, such as a stream's progress, that are published with them.
     """
 
-    def create(self, name: str, schema: StructType) -> DataFrame:
-        """Declare an empty table unless it exists, and return the stored table."""
-        self._parts(name, schema)
-        return self[name]
+    def create(self, name: str, schema: StructType, layout: str | None = None) -> None:
+        """Declare an empty table. One that exists must have this schema, and keeps its layout."""
+        table = self._tables.setdefault(name, {"schema": schema.jsonValue(), "layout": layout, "parts": []})
+        stored, given = StructType.fromJson(table["schema"]).simpleString(), schema.simpleString()
+        if stored != given:
+            raise ValueError(f"{name} holds {stored}, not {given}")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return the stored table."""
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [self._write(name, rows)]}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "layout": layout, "parts": []}
+        self._swap(name, [], rows)
         return self[name]
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace_all(self, tables: Mapping[str, DataFrame], layout: str | None = None) -> dict[str, DataFrame]:
         """Replace several tables, writing them side by side."""
-        return for_each_table(tables, self.replace)
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, which is created if need be, and return the stored table."""
-        self._parts(name, rows.schema).append(self._write(name, rows))
-        return self[name]
-
-    def replace_dates(self, name: str, rows: DataFrame, dates: Collection[dt.date]) -> DataFrame:
-        """Make ``rows`` the table's content on these trade dates, and return the stored table.
-
-        Other dates are neither read nor rewritten.
-        """
-        parts, days = self._parts(name, rows.schema), {day.isoformat() for day in dates}
-        new_part = self._write(name, rows.sortWithinPartitions("trade_date")) | {"dates": sorted(days)}
-        for part in parts:
-            part["replaced_dates"] = sorted(days.intersection(part.get("dates", days)).union(part["replaced_dates"]))
-        parts[:] = [part for part in parts if part["replaced_dates"] != part.get("dates")] + [new_part]
-        return self[name]
-
-    def _parts(self, name: str, schema: StructType) -> list[dict]:
-        table = self._tables.setdefault(name, {"schema": schema.jsonValue(), "parts": []})
-        stored, given = StructType.fromJson(table["schema"]).simpleString(), schema.simpleString()
-        if stored != given:
-            raise ValueError(f"{name} holds {stored}, not {given}")
-        return table["parts"]
-
-    def _write(self, name: str, rows: DataFrame) -> dict:
-        folder = f"tables/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.url_of(folder))
-        return {"folder": folder, "replaced_dates": []}
+        return for_each_table(tables, lambda name, rows: self.replace(name, rows, layout))
+
+    def keep_as(self, name: str, other_name: str) -> None:
+        """Keep a table's present rows under a second name. Nothing is copied."""
+        self._tables[other_name] = deepcopy(self._table(name))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to the table, which is created if need be."""
+        self.create(name, rows.schema)
+        self._swap(name, [], rows)
+        self._merge_small_folders(name)
+
+    def delete(self, name: str, condition: Column) -> None:
+        """Remove the rows that meet ``condition``. Only folders that hold any are rewritten."""
+        write = F.regexp_extract(F.input_file_name(), r".*/tables/[^/]+/([0-9a-f]{32})/", 1)
+        holding = {row[0] for row in self[name].where(condition).select(write).distinct().collect()}
+        if parts := [part for part in self._table(name)["parts"] if _write_of(part) in holding]:
+            self._swap(name, parts, self._read(name, parts).where(~condition.eqNullSafe(True)))
+
+    def replace_sections(self, name: str, rows: DataFrame, layout: str, sections: Container[int]) -> None:
+        """Make ``rows`` the content of these sections. The others are neither read nor rewritten."""
+        self.create(name, rows.schema, layout)
+        if self._tables[name].get("layout") != layout:
+            raise ValueError(f"{name} is not laid out by {layout}")
+        self._swap(name, [part for part in self._tables[name]["parts"] if part["section"] in sections], rows)
+
+    def replace_dates(self, name: str, rows: DataFrame, dates: Collection[dt.date]) -> None:
+        """Make ``rows`` the table's content on these trade dates. Earlier folders are read without them from now on."""
+
+        def days_in(part: dict) -> set[str]:
+            days = {day.isoformat() for day in dates if part.get("section") in (None, _month(day))}
+            return days.intersection(part.get("dates", days))
+
+        self.create(name, rows.schema, BY_MONTH)
+        earlier = self._tables[name]["parts"]
+        for part in earlier:
+            part["replaced_dates"] = sorted(days_in(part).union(part["replaced_dates"]))
+        for part in self._swap(name, [part for part in earlier if part["replaced_dates"] == part.get("dates")], rows):
+            part["dates"] = sorted(days_in(part))
+        self._merge_small_folders(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table with one folder for each section."""
+        self._swap(name, self._table(name)["parts"], self[name].hint("rebalance"))
+
+    def _merge_small_folders(self, name: str) -> None:
+        by_section = defaultdict(list)
+        for part in self._tables[name]["parts"]:
+            if not part.get("is_large"):
+                by_section[part.get("section")].append(part)
+        for parts in (parts for parts in by_section.values() if len(parts) > _MOST_SMALL_FOLDERS):
+            for part in parts:
+                part["is_large"] = self._folder.size_of(part["folder"]) >= _SMALL_FOLDER_BYTES
+            if not any(part["is_large"] for part in parts):
+                self._swap(name, parts, self._read(name, parts).hint("rebalance"))
+
+    def _swap(self, name: str, old_parts: Iterable[dict], rows: DataFrame) -> list[dict]:
+        """Write ``rows`` in the place of some folders, and return the new ones."""
+        table, gone, new_parts = self._tables[name], {part["folder"] for part in old_parts}, self._write(name, rows)
+        table["parts"] = [part for part in table["parts"] if part["folder"] not in gone] + new_parts
+        return new_parts
+
+    def _write(self, name: str, rows: DataFrame) -> list[dict]:
+        folder, layout = f"tables/{name}/{uuid.uuid4().hex}", self._tables[name].get("layout")
+        if not layout:
+            rows.write.parquet(self._folder.url_of(folder))
+            return [{"folder": folder, "replaced_dates": []}]
+        order = ["section", "trade_date"] if layout == BY_MONTH else ["section"]
+        in_sections = rows.withColumn("section", F.expr(layout)).sortWithinPartitions(order)
+        in_sections.write.partitionBy("section").parquet(self._folder.url_of(folder))
+        return [
+            {"folder": section, "section": int(section.rpartition("=")[2]), "replaced_dates": []}
+            for section in sorted(self._folder.subfolders(folder))
+        ]
 
 
 class Warehouse:
@@ -139,8 +219,11 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and stopped runs, for a retention job to clear while no job runs."""
-        unused = set(self.folder.glob("tables/*/*")).difference(self.snapshot().folders())
-        return [self.folder.url_of(name) for name in sorted(unused)]
+        used = set(self.snapshot().folders())
+        partly_used = set(map(posixpath.dirname, used))
+        writes = (write for table in self.folder.subfolders("tables") for write in self.folder.subfolders(table))
+        stored = (self.folder.subfolders(write) if write in partly_used else [write] for write in writes)
+        return [self.folder.url_of(name) for name in sorted(set().union(*stored) - used)]
 
     def _contents(self, number: int) -> dict:
         return json.loads(self.folder.read_text(_publication(number))) if number else {"tables": {}, "notes": {}}
@@ -158,3 +241,11 @@ class Warehouse:
 
 def _publication(number: int) -> str:
     return f"published/{number:010d}.json"
+
+
+def _month(day: dt.date) -> int:
+    return day.year * 100 + day.month
+
+
+def _write_of(part: dict) -> str:
+    return part["folder"].split("/")[2]

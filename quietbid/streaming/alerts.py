@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quietbid.config import HISTORY_START
+from quietbid.functions.dates import on_dates
 from quietbid.operators.extracts import dated_from
 from quietbid.operators.merges import label_alerts
 from quietbid.operators.panels import latest_per_ticker
 from quietbid.plans.refresh import apply_bars
+from quietbid.scaling.scratch import materialize
 from quietbid.schemas import MARKET_DATA, TICKER_DAY
 from quietbid.sources.warehouse import Draft, Warehouse
 from quietbid.streaming.prices import merge_updates
@@ -21,7 +24,7 @@ from quietbid.streaming.runner import start_job
 def reset_alerts(warehouse: Warehouse) -> None:
     """Take the stored scores as the state that alerts compare with."""
     with warehouse.update() as draft:
-        baseline = draft.replace("baseline_signals", _latest_signals(draft))
+        baseline = draft.replace("baseline_signals", _latest(draft["score_history"]))
         draft.replace_all({"latest_signals": baseline, "open_alerts": label_alerts(baseline, baseline).limit(0)})
         draft.notes["mart"]["has_alert_baseline"] = True
 
@@ -32,19 +35,32 @@ def stream_watchlist_alerts(
     """Refresh the stored prices and scores after each batch, and keep ``latest_signals`` and ``open_alerts``.
 
     An alert is open while a ticker's label differs from the last rebuild's, and closes if it changes back.
-    The edge is measured over all history and barely moves with a batch, so it waits for the next rebuild.
+    A batch does not reread all history for the edge: the views measure it, and the next refresh stores it.
     """
     if not warehouse.snapshot().notes.get("mart", {}).get("has_alert_baseline"):
         reset_alerts(warehouse)
 
     def apply_updates(draft: Draft, updates: DataFrame) -> None:
         bars = merge_updates(draft, dated_from(updates, since)).select(MARKET_DATA.columns)
-        if apply_bars(draft, bars, expert):
-            latest = draft.replace("latest_signals", _latest_signals(draft))
+        if dates := apply_bars(draft, bars, expert):
+            latest = draft.replace("latest_signals", _latest_after_rescoring(draft, dates))
             draft.replace("open_alerts", label_alerts(draft["baseline_signals"], latest))
 
     return start_job("watchlist_alerts", feed, warehouse, apply_updates, every)
 
 
-def _latest_signals(draft: Draft) -> DataFrame:
-    return latest_per_ticker(draft["score_history"].select(*TICKER_DAY, "bandar_score", "signal_label"))
+def _latest_after_rescoring(draft: Draft, dates: Sequence[dt.date]) -> DataFrame:
+    """The rest of history is searched only for tickers that lost their latest score and gained no later one."""
+    old = draft["latest_signals"]
+    rescored = draft.on_dates("score_history", dates).select(old.columns)
+    found = materialize(_latest(old.where(~on_dates(dates)).union(rescored)), "latest-signals")
+    beside = old.join(found.selectExpr("ticker", "trade_date AS found_on"), "ticker", "left")
+    lost = beside.where("found_on IS NULL OR found_on < trade_date").select("ticker")
+    if lost.isEmpty():
+        return found
+    earlier = _latest(draft["score_history"].join(lost, "ticker", "left_semi"))
+    return found.join(lost, "ticker", "left_anti").union(earlier)
+
+
+def _latest(scores: DataFrame) -> DataFrame:
+    return latest_per_ticker(scores.select(*TICKER_DAY, "bandar_score", "signal_label"))

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quietbid.functions.dates import on_dates, utc_date, utc_hour
+from quietbid.functions.dates import utc_date, utc_hour
 from quietbid.functions.frames import MONTH_ROWS
 from quietbid.operators.extracts import BAR_VERSION, current_bars, newest_versions
 from quietbid.operators.features import price_features
+from quietbid.operators.merges import overwrite_keys
 from quietbid.operators.panels import latest_per_ticker, trade_dates
 from quietbid.operators.quality import is_broken_bar
 from quietbid.plans.upserts import merge_into
 from quietbid.scaling.scratch import materialize
+from quietbid.scaling.together import for_each_table
 from quietbid.schemas import TICKER_DAY
 from quietbid.sources.warehouse import Draft, Warehouse
 from quietbid.streaming.runner import start_job
 
 LATEST_FEATURE_COLUMNS = [*TICKER_DAY, "close_price", "ret_1d", "ret_20d", "avg_value_20d", "vol_20d"]
+TICKER_BUCKETS = 16
 
 
 def stream_price_upsert(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -26,9 +31,14 @@ def stream_price_upsert(feed: DataFrame, warehouse: Warehouse, every: str | None
     return start_job("price_upsert", feed, warehouse, merge_updates, every)
 
 
-def stream_price_features(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``latest_features``: each ticker's return, liquidity and volatility at its latest bar."""
-    return start_job("price_features", feed, warehouse, update_features, every)
+def stream_price_features(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = TICKER_BUCKETS
+) -> StreamingQuery:
+    """Keep ``latest_features``: each ticker's return, liquidity and volatility at its latest bar.
+
+    A batch rewrites only the ``buckets`` that its tickers fall in. Their number is fixed by the first run.
+    """
+    return start_job("price_features", feed, warehouse, partial(update_features, buckets=buckets), every)
 
 
 def stream_feed_quality(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -40,11 +50,11 @@ def merge_updates(draft: Draft, updates: DataFrame) -> DataFrame:
     """Merge feed rows into ``current_bars``; return that table on the dates that they mention."""
     arrived = materialize(current_bars(updates), "arrived-bars")
     dates = trade_dates(arrived)
-    merged = merge_into(draft, "current_bars", arrived, dates, lambda stored, new: newest_versions(stored.union(new)))
-    return merged.where(on_dates(dates))
+    merge_into(draft, "current_bars", arrived, dates, lambda stored, new: newest_versions(stored.union(new)))
+    return draft.on_dates("current_bars", dates)
 
 
-def update_features(draft: Draft, updates: DataFrame) -> None:
+def update_features(draft: Draft, updates: DataFrame, buckets: int = TICKER_BUCKETS) -> None:
     """Recompute the latest features of the tickers in a batch.
 
     Those depend on a ticker's last 21 bars, and since bars are never withdrawn an older one cannot
@@ -52,16 +62,19 @@ def update_features(draft: Draft, updates: DataFrame) -> None:
     """
     bars = current_bars(updates).select(*TICKER_DAY, *BAR_VERSION, "close_price", "value_idr")
     arrived = materialize(bars, "arrived-bars")
-    tickers = arrived.select("ticker").distinct()
-    known = draft.create("recent_bars", arrived.schema).join(tickers, "ticker", "left_semi")
+    layout = f"pmod(xxhash64(ticker), {buckets})"
+    touched = {bucket for (bucket,) in arrived.selectExpr(layout).distinct().collect()}
+
+    def stored(name: str, like: DataFrame) -> DataFrame:
+        draft.create(name, like.schema, layout)
+        return draft.sections(name, layout, touched)
+
+    known = stored("recent_bars", arrived).join(arrived, "ticker", "left_semi")
     recent = materialize(latest_per_ticker(newest_versions(known.union(arrived)), MONTH_ROWS + 1), "recent-bars")
     features = latest_per_ticker(price_features(recent)).select(LATEST_FEATURE_COLUMNS)
-    draft.replace_all(
-        {
-            name: draft.create(name, fresh.schema).join(tickers, "ticker", "left_anti").union(fresh)
-            for name, fresh in {"recent_bars": recent, "latest_features": features}.items()
-        }
-    )
+    fresh = {"recent_bars": recent, "latest_features": materialize(features, "latest-features")}
+    merged = {name: overwrite_keys(stored(name, rows), rows, ["ticker"]) for name, rows in fresh.items()}
+    for_each_table(merged, lambda name, rows: draft.replace_sections(name, rows.hint("rebalance"), layout, touched))
 
 
 def update_feed_quality(draft: Draft, updates: DataFrame) -> None:
@@ -80,11 +93,12 @@ def update_feed_quality(draft: Draft, updates: DataFrame) -> None:
     first, last = arrived.selectExpr("unix_micros(min(hour_start))", "unix_micros(max(hour_start))").first()
 
     ids = ["update_id", F.unix_micros("hour_start").alias("hour_micros")]
-    counted = draft.create("counted_updates", arrived.select(ids).schema)
-    counted_nearby = counted.where(F.col("hour_micros").between(first, last))
+    draft.create("counted_updates", arrived.select(ids).schema)
+    counted_nearby = draft["counted_updates"].where(F.col("hour_micros").between(first, last))
     new = materialize(arrived.join(counted_nearby, "update_id", "left_anti"), "new-updates")
     draft.append("counted_updates", new.select(ids).sortWithinPartitions("hour_micros"))
 
     added = new.groupBy("hour_start").agg(*(F.count_if(name).alias(name) for name in findings))
-    report = draft.create("feed_quality", added.schema).union(added)
+    draft.create("feed_quality", added.schema)
+    report = draft["feed_quality"].union(added)
     draft.replace("feed_quality", report.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in findings)))

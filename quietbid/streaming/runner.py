@@ -29,7 +29,8 @@ def replay(rows: DataFrame, spec: TableSpec, batches: int = REPLAY_BATCHES) -> D
     """A stored table as a stream of about ``batches`` batches, for backfilling a job from history."""
     spark, inbox = rows.sparkSession, scratch_path(rows.sparkSession, f"{spec.name}-replay")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
-    return watch_folder(spark, inbox, spec, math.ceil(len(Folder(spark, inbox).glob("part-*")) / batches))
+    files = sum(name.startswith("part-") for name, *_ in Folder(spark, inbox).walk())
+    return watch_folder(spark, inbox, spec, math.ceil(files / batches))
 
 
 def start_job(
@@ -39,10 +40,9 @@ def start_job(
     apply_batch: Callable[[Draft, DataFrame], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Apply each batch of ``stream`` to the warehouse, resuming where the job ``name`` last stopped.
+    """Apply each batch of ``stream`` to the warehouse once; see :func:`start_batches`.
 
-    The job polls at the interval ``every``; without one it works off what has arrived and ends. A
-    batch's number is published with its tables, so one that Spark repeats after a stop is skipped.
+    A batch's number is published with its tables, so one that Spark repeats after a stop is skipped.
     """
     progress = f"last batch of {name}"
 
@@ -55,6 +55,16 @@ def start_job(
                 apply_batch(draft, batch)
                 draft.notes[progress] = number
 
+    return start_batches(name, stream, warehouse, apply_once, every)
+
+
+def start_batches(
+    name: str, stream: DataFrame, warehouse: Warehouse, handle: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    """Hand over each batch of ``stream`` with its number, resuming where the job ``name`` last stopped.
+
+    The job polls at the interval ``every``; without one it works off what has arrived and ends.
+    """
     checkpoint = warehouse.folder.url_of(f"streams/{name}")
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

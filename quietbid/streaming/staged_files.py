@@ -6,31 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quietbid.operators.panels import stack
-from quietbid.plans.load import create_tables, load_lines
-from quietbid.scaling.scratch import cached
+from quietbid.plans.load import create_tables, load_files, staged_files, still_to_load
+from quietbid.scaling.scratch import scratch_scope
 from quietbid.schemas import STAGED_TABLES
-from quietbid.sources.landing import LandingArea
-from quietbid.sources.warehouse import Draft, Warehouse
-from quietbid.streaming.runner import FILES_PER_BATCH, start_job
+from quietbid.sources.landing import STAGE, LandingArea
+from quietbid.sources.warehouse import Warehouse
+from quietbid.streaming.runner import FILES_PER_BATCH, start_batches
 
 
 def stream_staged_load(
     landing: LandingArea, warehouse: Warehouse, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Load each ``stage/*/<table>.csv`` once, into the same tables and by the same rules as the bulk load.
+    """Load each version of a ``stage/*/<table>.csv`` once, into the same tables and by the same rules as the bulk load.
 
-    A batch takes up to ``files_per_batch`` pieces for each table.
+    A batch takes the files of up to ``files_per_batch`` new pieces. Spark announces neither a path
+    that it has seen before nor a hidden one, so a clock makes every trigger look for those as well.
     """
     with warehouse.update() as draft:
         create_tables(draft)
-    names = [spec.name for spec in STAGED_TABLES]
 
-    def watch(name: str) -> DataFrame:
-        return landing.watch_lines(f"stage/*/{name}.csv", files_per_batch).withColumn("tbl", F.lit(name))
+    def load_batch(announced: DataFrame, _number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            paths = [row.file_path for row in announced.dropna().collect()]
+            due = F.col("file_path").isin(paths) | F.col("resent") | F.col("file_path").rlike("/[._]")
+            load_files(landing, warehouse, still_to_load(staged_files(landing, STAGED_TABLES), warehouse).where(due))
 
-    def load_batch(draft: Draft, lines: DataFrame) -> None:
-        with cached(lines):
-            load_lines(draft, landing, {name: lines.where(F.col("tbl") == name).drop("tbl") for name in names})
-
-    return start_job("staged_load", stack(map(watch, names)), warehouse, load_batch, every)
+    clock = landing.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    arrivals = landing.watch_files(STAGE, files_per_batch).union(clock.select(F.lit(None).cast("string")))
+    return start_batches("staged_files", arrivals, warehouse, load_batch, every)

@@ -3,7 +3,10 @@
 import pytest
 
 from quietbid.cli import main
+from quietbid.operators.edge import label_edge
 from quietbid.plans.signal_mart import stored_scoring
+from tests.building import SCORES, day, table
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -30,11 +33,35 @@ def test_export_run_and_ask(quietbid, spark, tiny, warehouse, tmp_path):
     assert [answer in quietbid("lookup", ticker.lower(), "no such") for answer in ("true", "false")] == [True, True]
     assert "NEUTRAL" in quietbid("metrics", "watchlist", "--by", "signal_label")
     assert "n_tickers" in quietbid("screen", "disclosure")
+    assert "split_factor" in quietbid("adjust", "--tables", tiny.folder)
 
     quietbid("publish", "default")
     assert (ticker,) in spark.newSession().sql("SELECT ticker FROM default.watchlist").collect()
 
 
+def test_a_screen_takes_its_settings(quietbid, spark, warehouse):
+    tickers = ["FIRST", "SECOND", "THIRD"]
+    warnings = {"trade_date": day(1), "bandar_score": [1.0, 2.0, 3.0], "signal_label": "DISTRIBUTION"}
+    scores = table(spark, SCORES, ticker=tickers, **warnings)
+    with warehouse.update() as draft:
+        draft.replace_all({"score_history": scores, "signal_edge": label_edge(scores)})
+        draft.replace("issuers", table(spark, "issuers", ticker=tickers, sector=["Banks", "Mines", "Mines"]))
+        draft.replace("stock_scores", table(spark, "stock_scores", ticker=[]))
+
+    shown = quietbid("screen", "distribution", "--sector", "Mines", "--limit", "1")
+
+    assert [ticker in shown for ticker in tickers] == [False, True, False]
+    with pytest.raises(SystemExit, match="takes no --sector"):
+        quietbid("screen", "disclosure", "--sector", "Mines")
+
+
+def test_broker_tables_come_back_unchanged_through_the_landing_area(quietbid, tiny, warehouse):
+    quietbid("export-brokers", "--tables", tiny.folder)
+    assert "n_unmapped_brokers" in quietbid("load-brokers")
+    for name in ("broker_summary", "brokers"):
+        assert_same_rows(warehouse[name], tiny[name])
+
+
 def test_issuers_are_merged_into_the_warehouse(quietbid, tiny, warehouse):
     assert "MATCHED" in quietbid("merge-issuers", "--tables", tiny.folder)
     assert warehouse["issuers"].columns == tiny["issuers"].columns

@@ -2,17 +2,18 @@
 
 import datetime as dt
 from contextlib import nullcontext
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
 from quietbid import Warehouse
 from quietbid.operators.extracts import extract_market_data
 from quietbid.operators.records import conform_table, parse_records
-from quietbid.plans import export, load
+from quietbid.plans import export, load, settle
+from quietbid.plans.end_to_end import load_broker_files
 from quietbid.schemas import EXPERT_SCORES, ISSUERS, MARKET_DATA
 from quietbid.sources.landing import LandingArea
-from tests.building import column, day, table, write_files
+from tests.building import column, day, days, table, write_files
 from tests.comparing import assert_same_rows
 from tests.stopping import stop_after_writing
 
@@ -66,7 +67,7 @@ def test_only_the_first_line_of_a_split_file_is_a_header(spark, landing_dir, tmp
 
 
 def test_no_file_is_loaded_twice_after_a_rerun_or_a_stop(landing, landing_dir, warehouse, monkeypatch):
-    monkeypatch.setattr(load, "PIECES_PER_STEP", 1)
+    monkeypatch.setattr("quietbid.sources.landing.PIECES_PER_STEP", 1)
     write_files(landing_dir, {"stage/1/expert_scores.csv": [HEADER, GOOD, "bad"]})
     load.load_staged_files(landing, warehouse)
     write_files(landing_dir, {f"stage/{n}/expert_scores.csv": [HEADER, GOOD] for n in (2, 3)})
@@ -80,11 +81,12 @@ def test_no_file_is_loaded_twice_after_a_rerun_or_a_stop(landing, landing_dir, w
 
 def test_copies_settle_and_conflicts_are_set_aside(spark, warehouse):
     raw = table(spark, "expert_scores", ticker=list("AABBB"), trade_date=day(1), volume_score=[None, None, 1, 1, None])
+    issuers = table(spark, "issuers", ticker="A", sector=["x", "X"])
     with warehouse.update() as draft:
         load.create_tables(draft)
-        draft.append("raw_expert_scores", raw)
-        draft.append("raw_issuers", table(spark, "issuers", ticker="A", sector=["x", "X"]))
-        load.settle_tables(draft)
+        for name, rows in {"expert_scores": raw, "issuers": issuers}.items():
+            draft.append(load.raw_table(name), rows.selectExpr("*", "'a file' AS file_path"))
+        settle.settle_tables(draft)
     assert column(warehouse["expert_scores"], "ticker") == ["A"]
     assert_same_rows(warehouse["key_conflicts"], [("expert_scores", "B", day(1), 3), ("issuers", "A", None, 2)])
 
@@ -122,9 +124,10 @@ def test_an_export_loads_back_unchanged_and_replaces_the_earlier_one(spark, land
 
     assert column(summary, "n_rows", "tbl") == [3, 0, 3, 3]
     assert column(load.load_staged_files(landing, warehouse), "n_loaded", "tbl") == [3, 0, 3, 3]
-    assert_same_rows(warehouse["raw_market_data"], extract_market_data(source["price_feed"], day(1)))
+    loaded = load.loaded_records(warehouse)
+    assert_same_rows(loaded["market_data"], extract_market_data(source["price_feed"], day(1)))
     for name in ("expert_scores", "stock_scores"):
-        assert_same_rows(warehouse[load.raw_table(name)], source[name].where("ticker <> 'D'"))
+        assert_same_rows(loaded[name], source[name].where("ticker <> 'D'"))
 
 
 def test_a_converted_export_keeps_its_order_and_loads(spark, landing_dir, tmp_path):
@@ -144,3 +147,60 @@ def test_a_converted_export_keeps_its_order_and_loads(spark, landing_dir, tmp_pa
         landing, Warehouse(session, str(tmp_path / "warehouse")), [MARKET_DATA], folder="export"
     )
     assert_same_rows(report, [("export/d/market_data.csv", "market_data", 40, 40, 0)])
+
+
+def test_exports_are_converted_whatever_their_names(landing, landing_dir):
+    names = ["export/d/_b", "export/d/.c", "export/2024-10-01T08:00 [x]/a", "export/_d/_é %"]
+    write_files(landing_dir, {f"{name}.tsv": ["h\tNULL"] for name in names})
+
+    for _ in range(2):
+        assert_same_rows(export.convert_tsv_exports(landing), [(f"{name}.csv", "h,") for name in names])
+        assert [(landing_dir / f"{name}.csv").read_text() for name in names] == ["h,\n"] * 4
+
+
+def test_an_empty_landing_area_converts_and_loads_nothing(landing, warehouse):
+    assert export.convert_tsv_exports(landing).collect() == load.load_staged_files(landing, warehouse).collect() == []
+
+
+def test_every_traded_value_that_fits_its_column_is_exact(spark):
+    bars = [("1", 10**34), ("1", 10**38 - 1), ("0.9999", 10**38 - 1), ("-0.5", 10**37 + 1), ("12.3456", -98765)]
+    closes, volumes = map(list, zip(*bars, strict=True))
+    feed = table(spark, "price_feed", ticker="A", trade_date=days(5), close_price=closes, volume_shares=volumes)
+    with localcontext(prec=60, rounding=ROUND_HALF_UP):
+        expected = [(Decimal(close) * volume).to_integral_value() for close, volume in bars]
+    assert column(extract_market_data(feed), "value_idr") == expected
+
+
+def test_text_that_the_format_cannot_carry_is_written_and_reported(spark, landing, landing_dir, warehouse, caplog):
+    issuers = table(spark, "issuers", ticker=list("ABCD"), company_name=["two\r\nlines", "NaN", "", "Null"])
+
+    export.deliver({"issuers": issuers}, landing, "d")
+
+    assert_same_rows(load.load_staged_files(landing, warehouse), [("stage/d/issuers.csv", "issuers", 4, 4, 0)])
+    assert column(warehouse["raw_issuers"], "company_name") == ["two  lines", None, None, "Null"]
+    report = spark.read.csv(str(landing_dir / "stage/d/altered_text.csv"), header=True, escape='"')
+    assert_same_rows(
+        report.selectExpr("get_json_object(source_row, '$.company_name')", "reason"),
+        [("two\r\nlines", "holds a line break"), ("NaN", "loads as null"), ("", "loads as null")],
+    )
+    assert "3 values of delivery d" in caplog.text
+
+
+def test_broker_files_keep_repeats_and_nulls_and_reject_what_does_not_fit(landing, landing_dir, warehouse):
+    row = "T,2024-03-01, a,1,9223372036854775807,0,0"
+    files = {
+        "stage/d/broker_summary.csv": ["h", ",,,,,,", ",,,,,,", row, row.replace("807", "808"), "U,2024-03-01,B,,,,"],
+        "stage/d/brokers.csv": ["h", " a,Padded,,", "B,Twice,1,", "B,Twice,1,", ",No code,0,"],
+    }
+    write_files(landing_dir, files)
+
+    for _ in range(2):
+        verdict = load_broker_files(landing, warehouse).first()
+
+    assert (verdict.n_rows, verdict.passed) == (4, False)
+    assert_same_rows(warehouse["brokers"], [(" a", "Padded", None, None)])
+    assert_same_rows(warehouse["unmapped_brokers"].select("broker_code"), [("B",)])
+    assert column(warehouse["load_rejects"], "reject_reason", "tbl") == [
+        "buy_value is not a valid bigint",
+        "broker_code is missing",
+    ]

@@ -1,13 +1,17 @@
 """Building, refreshing and querying stored marts, with stops in between."""
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from quietbid import ScoreConfig
+from quietbid.functions.dates import between
 from quietbid.operators.edge import signal_edge
 from quietbid.operators.features import daily_price_feat
+from quietbid.operators.merges import overwrite_keys
 from quietbid.operators.scoring import score_history
 from quietbid.operators.signals import sig_accumulation
 from quietbid.plans import refresh, upserts
@@ -65,7 +69,7 @@ def test_a_refresh_rescores_only_nearby_dates_and_equals_a_rebuild(spark, wareho
 
     changes = refresh.incremental_score_refresh(warehouse, bars, expert)
 
-    prices = upserts.overwrite_keys(market, bars)
+    prices = overwrite_keys(market, bars)
     scores = score_history(sig_accumulation(prices, expert), scoring)
     rebuilt = {
         "market_data": prices,
@@ -90,7 +94,29 @@ def test_a_refresh_rescores_only_nearby_dates_and_equals_a_rebuild(spark, wareho
         refresh.incremental_score_refresh(warehouse, bars, expert)
 
 
-def test_a_refresh_reaches_across_a_long_suspension(spark, warehouse):
+def test_a_corrected_bar_needs_only_the_months_around_it(spark, warehouse):
+    keys = {"ticker": ["A"] * 400 + ["B"] * 400, "trade_date": days(400) * 2}
+    numbers = [1 + n * 37 % 23 for n in range(800)]
+    market = table(spark, "market_data", **keys, close_price=numbers, value_idr=10**9)
+    expert = table(spark, "expert_scores", **keys, accumulation_score=numbers, distribution_score=8)
+    bar = table(spark, "market_data", ticker="A", trade_date=day(200), close_price=99, value_idr=10**9)
+    refresh.store_baseline(warehouse, market, expert)
+    first, last = dt.date(2024, 7, 1), dt.date(2024, 11, 30)
+    # The files of all other months are deliberately corrupted, so that reading any of them fails.
+    for file in Path(urlparse(warehouse.folder.url).path).glob("tables/*/*/section=*/*.parquet"):
+        if not "section=202407" <= file.parent.name <= "section=202411":
+            file.write_bytes(b"unreadable")
+
+    with warehouse.update() as draft:
+        dates = refresh.apply_bars(draft, bar, expert)
+
+    rebuilt = score_history(sig_accumulation(overwrite_keys(market, bar), expert))
+    assert dates == days(220)[179:]
+    assert_same_rows(draft.between("score_history", first, last), rebuilt.where(between(first, last)))
+
+
+@pytest.mark.parametrize("changed", [40, 300])
+def test_a_refresh_reaches_across_a_long_suspension(spark, warehouse, changed):
     rows_since_resuming = {"LONG": 100, "JUST ENOUGH": 40, "ONE SHORT": 39, "FRESH": 0}
     history = [
         (ticker, day(n))
@@ -101,12 +127,12 @@ def test_a_refresh_reaches_across_a_long_suspension(spark, warehouse):
     numbers = [1 + n * 37 % 23 for n in range(len(history))]
     market = table(spark, "market_data", **keys, close_price=numbers, value_idr=numbers)
     expert = table(spark, "expert_scores", **keys, accumulation_score=numbers, distribution_score=8)
-    bars = table(spark, "market_data", ticker=[*rows_since_resuming, "NEW"], trade_date=day(300), close_price=99)
+    bars = table(spark, "market_data", ticker=[*rows_since_resuming, "NEW"], trade_date=day(changed), close_price=99)
     refresh.store_baseline(warehouse, market, expert)
 
     refresh.incremental_score_refresh(warehouse, bars, expert)
 
-    assert_same_rows(warehouse["sig_accumulation"], sig_accumulation(upserts.overwrite_keys(market, bars), expert))
+    assert_same_rows(warehouse["sig_accumulation"], sig_accumulation(overwrite_keys(market, bars), expert))
 
 
 def test_an_upsert_after_a_stop_neither_loses_nor_doubles_a_bar(spark, warehouse):

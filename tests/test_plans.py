@@ -59,3 +59,8 @@ def test_cutoffs_and_column_lists_reach_the_scan(plan):
 def test_top_rows_are_cut_before_the_shuffle(plan):
     assert "TakeOrderedAndProject" in plan(serving.distribution_warning)
     assert re.search(r"WindowGroupLimit \[sector.*20, Partial", plan(serving.sector_distribution_warning))
+
+
+def test_upstream_labels_are_cut_to_the_latest_days_before_they_are_sorted(plan):
+    above_the_scan = plan(serving.watchlist).partition("stock_scores.parquet")[0]
+    assert re.findall(r"Exchange hash|Sort|LeftSemi", above_the_scan)[-1] == "LeftSemi"

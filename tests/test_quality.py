@@ -35,13 +35,6 @@ def test_gaps_count_market_days_not_calendar_days(spark):
     assert_same_rows(quality.trading_gaps(market), [("B", day(1), day(20), 2)])
 
 
-def test_a_split_is_a_lasting_jump_by_a_whole_factor(spark):
-    closes = [1000, None, 0, 205, 200, 400, 201, 300, 610]
-    market = table(spark, "market_data", ticker="A", trade_date=days(9), close_price=closes)
-    found = quality.suspected_splits(market).select("trade_date", "factor", "is_reverse")
-    assert_same_rows(found, [(day(4), 5, False), (day(9), 2, True)])
-
-
 def test_the_quality_gate_reports_and_never_fails(spark, warehouse):
     loaded = {
         "market_data": table(

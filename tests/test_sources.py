@@ -3,12 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quietbid.schemas import PRICE_FEED
 from quietbid.sources.jdbc import JdbcTables
-from quietbid.sources.landing import LandingArea
+from quietbid.sources.landing import LandingArea, in_steps
 from quietbid.sources.tables import small_table
-from quietbid.sources.warehouse import MissingTableError
+from quietbid.sources.warehouse import BY_MONTH, MissingTableError
 from tests.building import day, table, write_files
 from tests.comparing import assert_same_rows
 
@@ -62,9 +63,42 @@ def test_replacing_dates_leaves_the_others_and_can_empty_one(spark, warehouse):
     assert len(warehouse.unused_folders()) == 1
 
 
+def test_reading_some_dates_opens_only_their_months(spark, warehouse):
+    with warehouse.update() as draft:
+        draft.replace("t", small_table(spark, [(day(n), n) for n in (1, 2, 40, 70)], DATED).coalesce(1), BY_MONTH)
+        draft.replace_dates("t", small_table(spark, [(day(2), 0)], DATED), [day(2), day(70)])
+    stored = warehouse.snapshot()
+    assert_same_rows(stored["t"], [(day(1), 1), (day(2), 0), (day(40), 40)])
+    assert_same_rows(stored.between("t", day(2), day(40)), [(day(2), 0), (day(40), 40)])
+    assert [file.split("/")[-2] for file in stored.on_dates("t", [day(40)]).inputFiles()] == ["section=202404"]
+
+
+def test_small_batches_do_not_pile_up_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("quietbid.sources.warehouse._MOST_SMALL_FOLDERS", 2)
+    rows = [(day(n), n) for n in range(1, 7)]
+    with warehouse.update() as draft:
+        for row in rows:
+            draft.append("appended", small_table(spark, [row], DATED))
+            draft.replace_dates("dated", small_table(spark, [row], DATED), [row[0]])
+            assert len(draft.folders("appended")) <= 2 and len(draft.folders("dated")) <= 2
+    assert_same_rows(warehouse["appended"], rows)
+    assert_same_rows(warehouse["dated"], rows)
+
+
+def test_deleting_rewrites_only_the_folders_that_hold_such_rows(spark, warehouse):
+    with warehouse.update() as draft:
+        draft.append("t", table(spark, DATED, value=1))
+        untouched = draft.folders("t")
+        draft.append("t", table(spark, DATED, value=[2, 3, None]))
+        draft.delete("t", F.col("value") == 2)
+    assert_same_rows(warehouse["t"].select("value"), [(1,), (3,), (None,)])
+    assert set(untouched) < set(warehouse.snapshot().folders("t"))
+
+
 def test_tables_keep_their_declared_schema(spark, warehouse):
     with warehouse.update() as draft:
-        assert draft.create("t", table(spark, DATED).schema).collect() == []
+        draft.create("t", table(spark, DATED).schema)
+        assert draft["t"].collect() == []
         with pytest.raises(ValueError, match="holds"):
             draft.append("t", spark.range(1))
     with pytest.raises(MissingTableError):
@@ -83,6 +117,18 @@ def test_names_that_spark_hides_are_listed_too(landing, landing_dir):
     assert_same_rows(landing.list_files(), [(name, 2) for name in names])
 
 
+def test_a_long_listing_is_streamed_and_worked_off_in_steps_of_whole_files(landing, landing_dir, monkeypatch):
+    monkeypatch.setattr("quietbid.sources.tables._ROWS_IN_MEMORY", 4)
+    monkeypatch.setattr("quietbid.sources.landing.BYTES_PER_STEP", 8)
+    pieces = [f"stage/08:0{n}/a.csv/part-{part}" for n in range(5) for part in range(2)]
+    write_files(landing_dir, dict.fromkeys([*pieces, "elsewhere/a.csv"], ["x"]))
+
+    steps = list(in_steps(landing.files("stage")))
+
+    assert [[len(file.pieces) for file in step] for step in steps] == [[2, 2], [2, 2], [2]]
+    assert sorted(piece for step in steps for file in step for piece in file.pieces) == pieces
+
+
 def test_a_long_file_is_restored_in_volumes_that_read_as_one(splitting_spark, landing_dir):
     lines = [f"line {n}" for n in range(1, 41)]
     archived = table(
@@ -90,9 +136,10 @@ def test_a_long_file_is_restored_in_volumes_that_read_as_one(splitting_spark, la
     )
     landing = LandingArea(splitting_spark, str(landing_dir))
 
-    pieces = landing.restore(archived)
+    landing.restore(archived)
 
-    content = "".join((landing_dir / piece).read_text() for piece in pieces)
+    pieces = sorted(landing_dir.glob("m/a.yaml*"))
+    content = "".join(piece.read_text() for piece in pieces)
     assert (len(pieces), content.splitlines()) == (3, lines)
     assert_same_rows(landing.list_files(), [("m/a.yaml", len(content))])
 

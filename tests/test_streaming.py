@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quietbid.operators.broker_flow import BROKER_DAY_COLUMNS, broker_net, daily_broker_agg
+from quietbid.operators.edge import signal_edge
 from quietbid.plans.load import load_staged_files
-from quietbid.plans.refresh import store_baseline
+from quietbid.plans.refresh import incremental_score_refresh, store_baseline
+from quietbid.plans.signal_mart import current_edge
 from quietbid.schemas import BROKER_SUMMARY, PRICE_FEED
 from quietbid.streaming import prices
 from quietbid.streaming.alerts import stream_watchlist_alerts
@@ -71,6 +73,18 @@ def test_a_late_bar_takes_its_place_in_the_features_and_state_stays_bounded(spar
     assert warehouse["recent_bars"].count() == 21
 
 
+def test_a_batch_of_one_ticker_rewrites_one_bucket_of_the_feature_state(spark, warehouse, deliver):
+    feed = deliver(updates(spark, 0, update_id=list(range(40)), ticker=[f"T{n}" for n in range(40)], close_price=1))
+    prices.stream_price_features(feed, warehouse, buckets=4).awaitTermination()
+    before = warehouse.snapshot().folders()
+
+    deliver(updates(spark, 1, update_id=99, ticker="T0", close_price=2))
+    prices.stream_price_features(feed, warehouse, buckets=4).awaitTermination()
+
+    assert (len(before), len(set(before) & set(warehouse.snapshot().folders()))) == (8, 6)
+    assert column(warehouse["latest_features"], "close_price") == [2] + [1] * 39
+
+
 def test_a_redelivered_update_is_counted_once(spark, warehouse, deliver):
     first = updates(spark, 23.5, update_id=[1, 1, 2], high_price=1, low_price=[2, 2, 1])
     deliver(first)
@@ -145,3 +159,23 @@ def test_an_alert_opens_when_a_label_moves_and_closes_when_it_returns(spark, war
 
     assert_same_rows(apply(1, volume=0), [("A", "DISTRIBUTION", None), ("B", "NEUTRAL", "DISTRIBUTION")])
     assert_same_rows(apply(2, volume=10**9), [])
+
+
+def test_after_a_stream_the_latest_signals_and_the_edge_equal_a_rebuild(spark, warehouse, deliver):
+    keys = {"ticker": ["A"] * 60 + ["B"] * 60, "trade_date": days(60) * 2}
+    expert = table(spark, "expert_scores", **keys, accumulation_score=1)
+    # B is liquid only for 20 rows after each of two large days, and the stream takes the second one back.
+    values = [10**10] * 60 + [10**11] + [0] * 58 + [10**11]
+    store_baseline(warehouse, table(spark, "market_data", **keys, close_price=1, value_idr=values), expert)
+    stale = warehouse["signal_edge"].collect()
+    arrived = {"update_id": [1, 2], "ticker": ["A", "B"], "trade_date": [day(61), day(60)]}
+
+    feed = deliver(updates(spark, 0, **arrived, close_price=2, volume_shares=0))
+    stream_watchlist_alerts(feed, expert, warehouse).awaitTermination()
+
+    assert column(warehouse["latest_signals"], "trade_date") == [day(61), day(20)]
+    rebuilt = signal_edge(warehouse["score_history"])
+    assert rebuilt.collect() != stale
+    assert_same_rows(current_edge(warehouse.snapshot()), rebuilt)
+    incremental_score_refresh(warehouse, table(spark, "market_data", ticker=[]), expert)
+    assert_same_rows(warehouse["signal_edge"], rebuilt)
