@@ -3,7 +3,8 @@
 Comparing all pairs is hopeless for a large market, so series are hashed into buckets by the random
 direction they point along most (Andoni et al., "Practical and Optimal LSH for Angular Distance",
 2015). Correlated series often share a bucket, and the hashing is repeated until a pair right at the
-threshold is unlikely to be missed. Within a bucket, correlations are exact.
+threshold is unlikely to be missed. Buckets hold sketches of one byte a day. A pair that passes on
+these is reported by the first bucket that it shares, and then checked once on its exact series.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PERIOD_DAYS = 60
 BUCKET_ROWS = 1024
 
+_FEWEST_BUCKETS = 8
 _MAX_DIRECTIONS = 256
+_SKETCH_SCALE = 127
 _CALIBRATION_PAIRS = 20_000
 
 
@@ -53,18 +56,14 @@ class Hashing:
         first, noise = np.random.default_rng(seed).standard_normal((2, _CALIBRATION_PAIRS, directions))
         second = correlation * first + math.sqrt(1 - correlation**2) * noise
         together = float(np.mean(first.argmax(axis=1) == second.argmax(axis=1))) ** digits
-        repeats = 1 if together == 1 else math.ceil(math.log(miss_rate) / math.log1p(-together))
+        repeats = math.ceil(math.log(miss_rate) / math.log1p(-together))
         return cls(directions, digits, repeats, seed)
 
-    def buckets(self, series: np.ndarray) -> np.ndarray:
-        """One bucket per series and repeat. No two repeats use the same bucket numbers."""
-        numbers = np.tile(np.arange(self.repeats), (len(series), 1))
-        for repeat in range(self.repeats):
-            for digit in range(self.digits):
-                random = np.random.default_rng([self.seed, repeat, digit])
-                axes = random.standard_normal((series.shape[1], self.directions))
-                numbers[:, repeat] = numbers[:, repeat] * self.directions + (series @ axes).argmax(axis=1)
-        return numbers
+    def buckets(self, sketches: np.ndarray, repeat: int) -> np.ndarray:
+        """Each sketch's bucket in one repeat. All arithmetic is on whole numbers, so every task gets the same."""
+        shape = self.digits, sketches.shape[1], self.directions
+        axes = np.rint(1024 * np.random.default_rng([self.seed, repeat]).standard_normal(shape))
+        return self.directions ** np.arange(self.digits) @ (sketches @ axes).argmax(axis=2)
 
 
 def return_series(
@@ -89,57 +88,80 @@ def return_series(
 def correlated_pairs(
     series: DataFrame,
     min_correlation: float = 0.7,
-    miss_rate: float = 0.005,
+    miss_rate: float = 1e-5,
     seed: int = 0,
     bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Pairs of :func:`return_series` with at least ``min_correlation``, and their exact correlation.
 
-    A pair at the threshold is missed with probability ``miss_rate`` and a stronger one less often.
-    Up to ``bucket_rows`` series fit one bucket, and then none is missed.
+    At any size, a pair at the threshold is missed with probability ``miss_rate`` and a stronger one less often.
     """
-    series = materialize(series, "return-series")
+    series = materialize(_standardised(series), "return-series")
     count = series.count()
-    hashing = Hashing.sized_for(max(math.ceil(count / bucket_rows), 1), min_correlation, miss_rate, seed)
-
-    @F.pandas_udf("array<bigint>")
-    def buckets(returns: pd.Series) -> pd.Series:
-        return pd.Series(list(hashing.buckets(_standardised(returns))))
-
-    def pairs_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        rows, columns = (tile[tile.slice == tile[side]] for side in ("row_slice", "column_slice"))
-        if rows.empty or columns.empty:
-            return pd.DataFrame()
-        correlations = _standardised(rows.returns) @ _standardised(columns.returns).T
-        close = correlations >= min_correlation
-        i, j = np.nonzero(np.triu(close, 1) if len(rows) == len(tile) else close)
-        one, other = rows.ticker.to_numpy()[i], columns.ticker.to_numpy()[j]
-        return pd.DataFrame({"one": one, "other": other, "correlation": np.minimum(correlations[i, j], 1.0)})
-
-    hashed = materialize(series.withColumn("buckets", buckets("returns")), "hashed-series")
-    tile = ["bucket", "row_slice", "column_slice"]
+    hashing = Hashing.sized_for(max(math.ceil(count / bucket_rows), _FEWEST_BUCKETS), min_correlation, miss_rate, seed)
+
+    @F.pandas_udf("sketch binary, buckets array<int>")
+    def hashed(returns: pd.Series) -> pd.DataFrame:
+        sketches = np.rint(_SKETCH_SCALE * np.stack(returns.to_numpy()))
+        buckets = np.column_stack([hashing.buckets(sketches, repeat) for repeat in range(hashing.repeats)])
+        return pd.DataFrame({"sketch": list(map(bytes, sketches.astype(np.int8))), "buckets": list(buckets)})
+
+    def screen(tile: pd.DataFrame) -> pd.DataFrame:
+        return _first_met_in(tile, hashing, min_correlation)
+
+    sketched = materialize(series.select("ticker", hashed("returns").alias("of")).select("ticker", "of.*"), "sketches")
+    tile_key = ["repeat_no", "bucket", "row_slice", "column_slice"]
     tasks = tasks_for(series.sparkSession, count * hashing.repeats)
-    tiles = _cut_into_tiles(hashed, 2 * bucket_rows).repartition(tasks, *tile)
-    found = tiles.groupBy(tile).applyInPandas(pairs_in_tile, "one string, other string, correlation double")
-    pair = F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b")
-    return found.groupBy(*pair).agg(F.max("correlation").alias("correlation"))
+    tiles = _cut_into_tiles(sketched, 2 * bucket_rows).repartition(tasks, *tile_key)
+    likely = tiles.groupBy(tile_key).applyInPandas(screen, "one string, other string")
+    return (
+        likely.selectExpr("least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b")
+        .join(series.toDF("ticker_a", "a"), "ticker_a")
+        .join(series.toDF("ticker_b", "b"), "ticker_b")
+        .selectExpr("ticker_a", "ticker_b", f"least({_total('zip_with(a, b, (x, y) -> x * y)')}, 1D) AS correlation")
+        .where(F.col("correlation") >= min_correlation)
+    )
 
 
-def _cut_into_tiles(hashed: DataFrame, slice_rows: int) -> DataFrame:
-    """Cut crowded buckets into slices, and send a series to one tile for each slice that it has to meet."""
-    members = hashed.select("ticker", "returns", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
+def _first_met_in(tile: pd.DataFrame, hashing: Hashing, min_correlation: float) -> pd.DataFrame:
+    """The pairs of a tile that may be correlated enough, whatever rounding did, and shared no earlier bucket."""
+    sketches = np.frombuffer(b"".join(tile.sketch), np.int8).reshape(len(tile), -1).astype(float)
+    rows, columns = (np.flatnonzero(tile.slice == tile[side]) for side in ("row_slice", "column_slice"))
+    rounding = math.sqrt(sketches.shape[1]) / 2
+    lowest = min_correlation * _SKETCH_SCALE**2 - 2 * _SKETCH_SCALE * rounding - rounding**2
+    close = sketches[rows] @ sketches[columns].T >= lowest
+    i, j = np.nonzero(np.triu(close, 1) if len(rows) == len(tile) else close)
+    involved, ends = np.unique(np.concatenate([rows[i], columns[j]]), return_inverse=True)
+    one, other = np.split(ends, 2)
+    for earlier in range(tile.repeat_no.iloc[0]):
+        if not len(one):
+            break
+        buckets = hashing.buckets(sketches[involved], earlier)
+        apart = buckets[one] != buckets[other]
+        one, other = one[apart], other[apart]
+    tickers = tile.ticker.to_numpy()[involved]
+    return pd.DataFrame({"one": tickers[one], "other": tickers[other]})
+
+
+def _cut_into_tiles(sketched: DataFrame, slice_rows: int) -> DataFrame:
+    """Cut crowded buckets into slices, and send a sketch to one tile for each slice that it has to meet."""
+    members = sketched.selectExpr("ticker", "sketch", "posexplode(buckets) AS (repeat_no, bucket)")
+    sizes = members.groupBy("repeat_no", "bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
     crowded = materialize(sizes.where("slices > 1"), "crowded-buckets")
     return (
-        members.join(crowded, "bucket", "left")
+        members.join(crowded, ["repeat_no", "bucket"], "left")
         .fillna({"slices": 1})
         .selectExpr("*", "pmod(xxhash64(ticker), slices) AS slice", "explode(sequence(0, slices - 1)) AS met")
         .selectExpr("* EXCEPT (slices, met)", "least(slice, met) AS row_slice", "greatest(slice, met) AS column_slice")
     )
 
 
-def _standardised(returns: pd.Series) -> np.ndarray:
-    """Series as rows with mean 0 and length 1, whose dot products are correlations."""
-    centred = np.stack(returns.to_numpy())
-    centred = centred - centred.mean(axis=1, keepdims=True)
-    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+def _standardised(series: DataFrame) -> DataFrame:
+    """Series with mean 0 and length 1, whose dot products are correlations."""
+    centred = _total("returns", "total -> transform(returns, r -> r - total / size(returns))")
+    unit = _total("transform(returns, r -> r * r)", "total -> transform(returns, r -> r / sqrt(total))")
+    return series.selectExpr("ticker", f"{centred} AS returns").selectExpr("ticker", f"{unit} AS returns")
+
+
+def _total(numbers: str, then: str = "total -> total") -> str:
+    return f"aggregate({numbers}, 0D, (so_far, number) -> so_far + number, {then})"

@@ -7,8 +7,6 @@ excess is centred on 0.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Row
@@ -21,25 +19,17 @@ from quietbid.scaling.scratch import materialize, rereadable
 from quietbid.schemas import TICKER_DAY
 from quietbid.sources.tables import small_table
 
-# Lyapunov ratio below which a shuffled sum is taken as normal. The error of doing so is of that order.
-_NEARLY_NORMAL = 0.02
-
 
 def edge_negative_control(scores: DataFrame, resampling: Resampling = DEFAULT_RESAMPLING) -> DataFrame:
     """Each label's mean return, its expectation under the control, and the chance of doing as well there.
 
-    A label with so many observations that its shuffled sum is demonstrably close to normal needs
-    only the control's exact variance; the others are shuffled. Neither way resolves the far tail,
-    so no p-value is below one in the number of resamples plus one.
+    Every label is shuffled, however many observations it has, so no p-value is below one in the
+    number of resamples plus one.
     """
     centred = _with_excess(rereadable(observations(scores).select(*TICKER_DAY, "signal_label", OUTCOME), "outcomes"))
     label_days = materialize(_label_days(centred), "label-days")
-    labels = _control_moments(label_days).collect()
-
-    p_values = {label.signal_label: max(_normal_tail(label), 1 / (resampling.resamples + 1)) for label in labels}
-    lumpy = [label for label in labels if label.third_moment > _NEARLY_NORMAL * label.variance**1.5]
-    if lumpy:
-        p_values |= _shuffled_p_values(centred, label_days, lumpy, resampling)
+    labels = _label_totals(label_days).collect()
+    p_values = _shuffled_p_values(centred, label_days, labels, resampling) if labels else {}
     return small_table(
         scores.sparkSession,
         [(row.signal_label, row.n_obs, row.mean, row.control_mean, p_values[row.signal_label]) for row in labels],
@@ -60,33 +50,18 @@ def _label_days(centred: DataFrame) -> DataFrame:
         F.first("day_mean").alias("day_mean"),
         stable_sum(OUTCOME).alias("total"),
         stable_sum("excess").alias("excess"),
-        stable_sum("pow(excess, 2)").alias("squares"),
-        stable_sum("pow(abs(excess), 3)").alias("cubes"),
     )
 
 
-def _control_moments(label_days: DataFrame) -> DataFrame:
-    """Per label, its summed excess and that sum's moments under the control."""
-    day_sums = (stable_sum(name).alias(f"day_{name}") for name in ("n", "squares", "cubes"))
-    return (
-        label_days.join(F.broadcast(label_days.groupBy("trade_date").agg(*day_sums)), "trade_date")
-        .withColumn("pq", F.expr("n / day_n * (1 - n / day_n)"))
-        .groupBy("signal_label")
-        .agg(
-            F.sum("n").alias("n_obs"),
-            (stable_sum("total") / F.sum("n")).alias("mean"),
-            (stable_sum("n * day_mean") / F.sum("n")).alias("control_mean"),
-            stable_sum("excess").alias("excess"),
-            stable_sum("pq * day_squares * day_n / greatest(day_n - 1, 1)").alias("variance"),
-            stable_sum("pq * (1 - 2 * pq) * day_cubes").alias("third_moment"),
-        )
+def _label_totals(label_days: DataFrame) -> DataFrame:
+    return label_days.groupBy("signal_label").agg(
+        F.sum("n").alias("n_obs"),
+        (stable_sum("total") / F.sum("n")).alias("mean"),
+        (stable_sum("n * day_mean") / F.sum("n")).alias("control_mean"),
+        stable_sum("excess").alias("excess"),
     )
 
 
-def _normal_tail(label: Row) -> float:
-    return math.erfc(label.excess / math.sqrt(2 * label.variance)) / 2 if label.variance else 1.0
-
-
 def _shuffled_p_values(
     centred: DataFrame, label_days: DataFrame, labels: list[Row], resampling: Resampling
 ) -> dict[str, float]:

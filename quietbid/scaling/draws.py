@@ -24,9 +24,6 @@ from quietbid.scaling.sizes import tasks_for
 # The code that runs in tasks travels with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# NumPy's limit for either side of a hypergeometric draw.
-_MAX_URN = 10**9
-
 
 @dataclass(frozen=True)
 class Resampling:
@@ -69,12 +66,22 @@ def in_blocks(members: DataFrame, group: str, identity: str, resampling: Resampl
 
 def _deal(random: np.random.Generator, draws: np.ndarray, left: int, right: int, replace: bool) -> np.ndarray:
     """How many of ``draws`` from ``left + right`` members fall among the left ones."""
-    share = left / (left + right)
     if replace:
-        return random.binomial(draws, share)
-    if max(left, right) < _MAX_URN:
-        return random.hypergeometric(left, right, draws)
-    # Among billions, a binomial draw shrunk to the right variance stands in.
-    deviation = (random.binomial(draws, share) - draws * share) * np.sqrt(1 - draws / (left + right))
-    dealt = np.rint(draws * share + deviation).astype(np.int64)
-    return np.clip(dealt, np.maximum(draws - right, 0), np.minimum(draws, left))
+        return random.binomial(draws, left / (left + right))
+    return hypergeometric(random, draws, left, right)
+
+
+def hypergeometric(random: np.random.Generator, draws: np.ndarray, left: int, right: int) -> np.ndarray:
+    """Exact draws without replacement from an urn of any size; NumPy's own stop at a billion members.
+
+    Think of each member as having a random key, and of the sample as the lowest keys. Two binomials
+    tell how many members of each side lie below a guessed cut. Either all of those are drawn, or the
+    sample lies among them; both leave a smaller problem.
+    """
+    dealt, sides = np.zeros_like(draws), np.array([[left], [right]])
+    while draws.any():
+        below = random.binomial(sides, draws / np.maximum(sides.sum(axis=0), 1))
+        all_drawn = below.sum(axis=0) <= draws
+        dealt, draws = dealt + below[0] * all_drawn, draws - below.sum(axis=0) * all_drawn
+        sides = np.where(all_drawn, sides - below, below)
+    return dealt

@@ -5,6 +5,7 @@ than there are dates. Once a group outgrows a task it is ranked like a sample so
 
 1. Pick bounds that cut each group's values into ranges of similar size.
 2. Count the rows inside each range and on each bound, which tells how many rows precede it.
+   One pass counts for all the values that are ranked.
 3. Rank each range by itself and add that count.
 
 A value that many rows share is all but certain to become a bound, and rows on a bound need no
@@ -62,11 +63,19 @@ def count_smaller(
     bounds = materialize(_pick_bounds(rows, groups, names, few_valued, range_rows), "rank-bounds")
     most_bounds = bounds.agg(*(F.max(F.size(name)).alias(name) for name in names)).first()
 
+    def located(side: DataFrame, name: str) -> DataFrame:
+        own_bounds = F.broadcast(bounds.select(*groups, F.col(name).alias("_bounds")))
+        return _locate(side.join(own_bounds, groups), name, most_bounds[name])
+
+    places = rows
+    for name in names:
+        places = located(places, name).withColumn(name, F.struct(F.lit(name).alias("_value"), "_range", "_on_bound"))
+    places = places.select(*groups, F.inline(F.array(*names)))
+    starts = materialize(_range_starts(places, [*groups, "_value"]), "range-starts")
+
     ranked = rows
     for name in names:
-        own_bounds = F.broadcast(bounds.select(*groups, F.col(name).alias("_bounds")))
-        counted, ranked = (_locate(side.join(own_bounds, groups), name, most_bounds[name]) for side in (rows, ranked))
-        ranked = _with_rows_before(ranked, _range_starts(counted, groups), groups)
+        ranked = _with_rows_before(located(ranked, name), starts.where(F.col("_value") == name), groups)
         inside = F.lit(0) if name in few_valued else _rank_inside_range(groups, name, spread_by)
         ranked = ranked.withColumn(name, F.col("_before") + inside).select(rows.columns)
     return ranked.join(F.broadcast(bounds.select(*groups, GROUP_ROWS)), groups).select(*rows.columns, GROUP_ROWS)

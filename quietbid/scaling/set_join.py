@@ -1,8 +1,8 @@
-"""An exact Jaccard similarity join that does not compare all pairs.
+"""An exact Jaccard similarity join for dense sets of small integers, such as days of a calendar.
 
-It uses the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection" (2008). With all sets in one order, two that overlap enough must share an
-element near the start of both, so only those leading elements serve as join keys.
+Such sets nearly always share an element, so joining on elements meets a pair many times over. Here
+each set is a few 64-bit masks instead, and a pair is met at most once, inside the join, where a test
+of the sizes and a count of bits decide it. Only similar pairs become rows.
 """
 
 from __future__ import annotations
@@ -12,33 +12,43 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SETS_PER_TILE = 2048
+
 
 def similar_sets(
-    sets: DataFrame, scope: str, owner: str, elements: str, min_overlap: int, min_jaccard: Fraction
+    sets: DataFrame,
+    scope: str,
+    owner: str,
+    elements: str,
+    min_overlap: int,
+    min_jaccard: Fraction,
+    sets_per_tile: int = SETS_PER_TILE,
 ) -> DataFrame:
     """Every pair of owners in a ``scope`` whose sets reach both limits, once: ``scope``, ``first``, ``second``.
 
-    ``elements`` is an array without nulls or repeats. The join key includes the element, so a
-    large scope is spread over many tasks.
+    ``elements`` is an array of integers without nulls or repeats. A crowded scope is cut into slices,
+    and each two of them meet under a join key of their own.
     """
-
-    def overlap_for(share: Fraction, size: str) -> str:
-        rounded_up = f"(({size}) * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
-        return f"greatest({min_overlap}, {rounded_up})"
-
-    def leading_elements(side: str, share: Fraction) -> DataFrame:
-        ordered = sets.select(scope, F.col(owner).alias(side), F.sort_array(elements).alias(f"{side}_set"))
-        sized = ordered.withColumn(f"{side}_size", F.size(f"{side}_set"))
-        length = f"int(greatest({side}_size - {overlap_for(share, f'{side}_size')} + 1, 0))"
-        return sized.selectExpr("*", f"posexplode(slice({side}_set, 1, {length})) AS ({side}_skipped, element)")
-
-    # "first" is the smaller set of a pair. Its partner is at least as large, which shortens its prefix.
-    share_of_both = min_jaccard / (1 + min_jaccard)
-    needed = overlap_for(share_of_both, "first_size + second_size")
+    used = sets.select(F.explode(F.array_distinct(F.transform(elements, lambda element: F.shiftright(element, 6)))))
+    masks = [
+        f"aggregate({elements}, 0L, (mask, e) -> if(shiftright(e, 6) = {word}, mask | shiftleft(1L, e & 63), mask))"
+        for (word,) in used.distinct().collect()
+    ]
+    slices = sets.groupBy(scope).agg(F.ceil(F.count("*") / sets_per_tile).alias("slices"))
+    sliced = sets.join(slices, scope).withColumn("slice", F.pmod(F.xxhash64(owner), "slices"))
+
+    def side(name: str, own_slice: str, other_slices: str) -> DataFrame:
+        described = f"{owner} AS {name}", f"size({elements}) AS {name}_size"
+        packed = sliced.selectExpr("*", *described, *(f"{mask} AS {name}_{i}" for i, mask in enumerate(masks)))
+        return packed.selectExpr(scope, *packed.columns[len(sliced.columns) :], own_slice, other_slices)
+
+    firsts = side("first", "slice AS low", "explode(sequence(slice, slices - 1)) AS high")
+    seconds = side("second", "slice AS high", "explode(sequence(0, slice)) AS low")
+    overlap = " + ".join(f"bit_count(first_{i} & second_{i})" for i in range(len(masks))) or "0"
+    part, whole = min_jaccard.numerator, min_jaccard.denominator
+    needed = f"((first_size + second_size) * {part} + {part + whole - 1}) DIV {part + whole}"
     is_match = f"""CASE
-        WHEN first_size > second_size OR first_size = second_size AND first >= second THEN false
-        WHEN least(first_size - first_skipped, second_size - second_skipped) < {needed} THEN false
-        WHEN arrays_overlap(slice(first_set, 1, first_skipped), slice(second_set, 1, second_skipped)) THEN false
-        ELSE size(array_intersect(first_set, second_set)) >= {needed} END"""
-    met = leading_elements("first", 2 * share_of_both).join(leading_elements("second", min_jaccard), [scope, "element"])
-    return met.where(is_match).select(scope, "first", "second")
+        WHEN low = high AND first >= second THEN false
+        WHEN least(first_size, second_size) * {whole} < greatest(first_size, second_size) * {part} THEN false
+        ELSE ({overlap}) >= greatest({min_overlap}, {needed}) END"""
+    return firsts.join(seconds, [scope, "low", "high"]).where(is_match).select(scope, "first", "second")

@@ -1,15 +1,24 @@
 """Hand-computed cases for broker flows and behaviour."""
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from quietbid import ParquetTables
 from quietbid.operators import broker_behaviour, broker_flow
+from quietbid.operators.quality import traded_value_reconciliation
 from quietbid.research.broker_origin import infer_broker_origin
-from tests.building import column, day, days, table
+from quietbid.scaling.set_join import SETS_PER_TILE
+from tests.building import SCORES, column, day, days, table
 from tests.comparing import assert_same_rows
 
+FLOW_SIGNALS = (
+    "ticker string, trade_date date, close_price decimal(18,4), close_lag20 decimal(18,4), close_fwd20 decimal(18,4), "
+    "foreign_net_20d bigint, total_value_20d double, hhi_20d double, top_buyer_code string, "
+    "top_buyer_persistence bigint, vol_20d double"
+)
+
 
 def net(spark, **columns):
     summary = table(spark, "broker_summary", **{"ticker": "T", "trade_date": day(1), "sell_value": 0, **columns})
@@ -109,3 +118,121 @@ def test_a_brokers_own_flag_does_not_move_its_estimate(spark, hostile_dir):
     as_foreign, as_domestic = estimates(True), estimates(False)
     assert as_foreign["B1"] == as_domestic["B1"]
     assert as_foreign["B2"] != as_domestic["B2"]
+
+
+def test_a_crowded_ticker_is_compared_in_tiles(spark):
+    # Each two brokers buy in two spells of five days. No other broker shares both spells with them.
+    spells = [spell for spell in list(combinations(range(52), 2))[:1300] for _ in range(2)]
+    bought = [(f"{n:04}", day(5 * spell + d)) for n, both in enumerate(spells) for spell in both for d in range(5)]
+    codes, dates = map(list, zip(*bought, strict=True))
+    assert len(spells) > SETS_PER_TILE
+
+    rings = broker_behaviour.buyer_rings(net(spark, broker_code=codes, trade_date=dates, buy_value=1))
+
+    assert_same_rows(rings, [("T", f"{n:04}", f"{n - n % 2:04}", 2, 10) for n in range(len(spells))])
+
+
+def test_the_order_flow_score_by_hand(either_spark):
+    signals = table(
+        either_spark,
+        FLOW_SIGNALS,
+        ticker=list("ABCDEXY"),
+        trade_date=[day(1)] * 5 + [day(2)] * 2,
+        foreign_net_20d=[50, 10, -20, 0, 0, None, 0],
+        total_value_20d=[100.0, 0.0, 100.0, 1.0, 1.0, 1.0, 1.0],
+        hhi_20d=[0.5, 0.5, 0.2, 1.0, 1.0, 0.9, 0.1],
+        top_buyer_persistence=[3, 5, 1, 9, 9, 2, 1],
+        close_price=[100, 90, 120, 100, 100, 200, 0],
+        close_lag20=[100, 100, 100, 0, None, 100, 100],
+        close_fwd20=[110, None, 120, 100, 100, 100, 100],
+    )
+    scores = broker_flow.broker_score(signals)
+    assert_same_rows(
+        scores.select("ticker", "accum_intensity", "ret_20d", "fwd_ret_20d", "bandar_score", "signal_label"),
+        [
+            ("A", 0.5, 0.0, 0.1, 50.0, "NEUTRAL"),
+            ("B", None, -0.1, None, 40 + 12.5 + 20 + 15, "STEALTH_ACCUMULATION"),
+            ("C", -0.2, 0.2, 0.0, 0.0, "DISTRIBUTION"),
+            ("X", None, 1.0, -0.5, 85.0, "STEALTH_ACCUMULATION"),
+            ("Y", 0.0, -1.0, None, 15.0, "DISTRIBUTION"),
+        ],
+    )
+
+
+def test_the_order_flow_edge_takes_zero_as_a_loss_and_skips_unknown_returns(spark):
+    returns = [0.2, 0.2, 0.0, -0.2, None, 0.1, 0.0, None]
+    edge = broker_flow.broker_signal_edge(table(spark, SCORES, signal_label=list("AAAAABCD"), fwd_ret_20d=returns))
+    assert_same_rows(edge, [("A", 4, 0.5, 0.2, 0.1), ("B", 1, 1.0, 0.1, None), ("C", 1, 0.0, None, 0.0)])
+
+
+def test_order_flow_sizes_at_the_edges_of_both_haircuts(spark):
+    edge = table(
+        spark,
+        "signal_label string, n_obs bigint, win_rate double, avg_win double, avg_loss double",
+        signal_label=list("ABC"),
+        n_obs=[100, 99, 500],
+        win_rate=[0.6, 0.5625, 1.0],
+        avg_win=[0.2, 0.1, 0.1],
+        avg_loss=[0.1, 0.1, None],
+    )
+    scores = table(
+        spark,
+        f"{SCORES}, top_buyer_code string",
+        ticker=["calm", "wild", "unknown", "thin", "lossless", "unmeasured", "unmeasured"],
+        trade_date=[day(2)] * 6 + [day(1)],
+        signal_label=list("AAABCDA"),
+        vol_20d=[0.05, 0.0501, None, 0.0, 0.0, 0.0, 0.0],
+    )
+    sized = broker_flow.broker_sizing(scores, edge)
+    assert_same_rows(
+        sized.select("ticker", "win_rate", "payoff", "kelly_full", "suggested_weight"),
+        [
+            ("calm", 0.6, 2.0, 0.4, 0.1),
+            ("wild", 0.6, 2.0, 0.4, 0.05),
+            ("unknown", 0.6, 2.0, 0.4, 0.1),
+            ("thin", 0.563, 1.0, 0.125, 0.0156),
+            ("lossless", 1.0, None, 0.0, 0.0),
+        ],
+    )
+
+
+def test_the_league_table_across_the_end_of_a_month(spark):
+    rows = net(
+        spark,
+        ticker=["T", "U", "T", "T", "T", None],
+        trade_date=[day(31)] * 4 + [day(32), day(32)],
+        broker_code=["A", "A", "B", None, "B", "B"],
+        buy_value=[30, 60, 30, 5, None, 7],
+    )
+    league = broker_behaviour.broker_league_table(rows, broker_flow.daily_broker_agg(rows))
+    assert_same_rows(
+        league,
+        [
+            (day(1), "A", True, 2, 90, 90, 0.75, 2),
+            (day(1), "B", False, 1, 30, 30, 0.25, 0),
+            (day(32), "B", False, 1, 0, 0, None, 1),
+        ],
+    )
+
+
+def test_following_a_broker_counts_its_net_buying_days_with_an_outcome(spark):
+    dates = [day(n) for n in (1, 1, 2, 3, 3, 4, 5, 6, 1)]
+    rows = net(spark, trade_date=dates, broker_code=list("AAAAAAAAB"), buy_value=[15, 15, 10, 5, -5, 1, 1, 1, None])
+    features = table(
+        spark,
+        FLOW_SIGNALS,
+        ticker="T",
+        trade_date=days(5),
+        close_price=[100, 100, 100, 0, 100],
+        close_fwd20=[120, 100, 900, 900, None],
+    )
+    assert_same_rows(broker_behaviour.broker_follow_edge(rows, features), [("A", 2, 0.5, 0.1, 0.15, 0.1)])
+
+
+def test_traded_value_is_compared_only_where_both_sides_have_one(spark):
+    totals = {"ticker": list("TTTTTU"), "trade_date": days(6), "total_value": [100.0, 100.0, 0.0, 9.0, 9.0, 9.0]}
+    broker_days = table(spark, "ticker string, trade_date date, total_value double", **totals)
+    market = table(spark, "market_data", ticker="T", trade_date=[day(1), *days(4)], value_idr=[110, 110, 70, 5, None])
+    assert_same_rows(
+        traded_value_reconciliation(broker_days, market), [("T", 5, 1, 2, 0.2, 0.3), ("U", 1, 1, 0, None, None)]
+    )

@@ -194,19 +194,19 @@ def test_p_values_match_the_share_of_all_possible_shuffles(spark):
     assert found == by_label(negative_control.edge_negative_control(scores.repartition(5), Resampling(block_rows=3)))
 
 
-def test_the_normal_shortcut_agrees_with_shuffling(spark, monkeypatch):
+def test_a_day_of_many_blocks_is_shuffled_like_one_deck(spark):
     generator = np.random.default_rng(0)
     returns, held = generator.uniform(-1, 1, 40_000), generator.random(40_000) < 0.4
     rows = [(str(i), day(1), "A" if held[i] else "B", r) for i, r in enumerate(returns.tolist())]
     shuffled = np.array([generator.permutation(returns)[: held.sum()].sum() for _ in range(2000)])
-    monkeypatch.delattr(negative_control, "_shuffled_p_values")
 
     found = by_label(negative_control.edge_negative_control(small_table(spark, rows, OUTCOMES)))
 
     assert found["A"].p_value == approx((shuffled >= returns[held].sum()).mean(), abs=0.04)
 
 
-def test_hashing_finds_nearly_all_correlated_pairs_and_no_others(spark):
+@pytest.mark.parametrize("bucket_rows", [32, comovement.BUCKET_ROWS])
+def test_hashing_finds_nearly_all_correlated_pairs_once_and_no_others(spark, bucket_rows):
     generator = np.random.default_rng(0)
     common = np.repeat(generator.normal(size=(151, 60)), [150] + [3] * 150, axis=0)
     series = math.sqrt(0.7) * common + math.sqrt(0.3) * generator.normal(size=common.shape)
@@ -216,10 +216,11 @@ def test_hashing_finds_nearly_all_correlated_pairs_and_no_others(spark):
         spark, [(f"{n:03}", row) for n, row in enumerate(series.tolist())], "ticker string, returns array<double>"
     )
 
-    found = {(a, b): c for a, b, c in comovement.correlated_pairs(given, bucket_rows=32).collect()}
+    pairs = comovement.correlated_pairs(given, bucket_rows=bucket_rows).collect()
 
+    found = {(a, b): c for a, b, c in pairs}
     assert found == approx({pair: truth[pair] for pair in found})
-    assert len(found) >= 0.97 * len(truth)
+    assert len(pairs) == len(found) >= 0.999 * len(truth)
 
 
 def test_series_need_enough_varying_returns_and_a_score(spark):

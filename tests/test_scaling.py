@@ -1,5 +1,6 @@
 """The distributed building blocks against brute force, with hot keys."""
 
+import math
 import random
 import statistics
 from collections import Counter
@@ -9,10 +10,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quietbid.scaling.components import connected_components
+from quietbid.scaling.draws import hypergeometric
 from quietbid.scaling.joins import look_up, with_share
 from quietbid.scaling.medians import aggregate_with_median
 from quietbid.scaling.ranks import count_smaller
@@ -104,16 +107,17 @@ def test_components_follow_long_chains_and_hubs_within_a_scope(spark):
 
 
 @pytest.mark.parametrize(("min_overlap", "min_jaccard"), [(10, Fraction(2, 5)), (1, Fraction(3, 4))])
-def test_set_join_finds_each_similar_pair_once(spark, min_overlap, min_jaccard):
+@pytest.mark.parametrize("sets_per_tile", [7, 1000])
+def test_set_join_finds_each_similar_pair_once(spark, min_overlap, min_jaccard, sets_per_tile):
     pick = random.Random(0)
-    sets = [(n % 2, n, pick.sample(range(30), pick.randint(0, 28))) for n in range(160)]
+    sets = [(n % 2, n, pick.sample(range(-70, 140, 7), pick.randint(0, 28))) for n in range(160)]
     expected = [
         (scope, a, b)
         for (scope, a, first), (other_scope, b, second) in combinations(sets, 2)
         if scope == other_scope and len({*first} & {*second}) >= max(min_overlap, min_jaccard * len({*first, *second}))
     ]
     given = small_table(spark, sets, "g int, owner int, items array<int>")
-    found = similar_sets(given, "g", "owner", "items", min_overlap, min_jaccard)
+    found = similar_sets(given, "g", "owner", "items", min_overlap, min_jaccard, sets_per_tile)
     assert expected
     assert_same_rows(found.select("g", F.least("first", "second"), F.greatest("first", "second")), expected)
 
@@ -144,6 +148,22 @@ def test_only_plain_scans_are_reread_without_being_stored(tiny):
         assert rereadable(computed, "x").inputFiles() != scan.inputFiles()
 
 
+def test_draws_without_replacement_follow_their_distribution_at_any_size():
+    generator, times = np.random.default_rng(0), 50_000
+    small = hypergeometric(generator, np.full(times, 6), 5, 4)
+    exact = [math.comb(5, k) * math.comb(4, 6 - k) / math.comb(9, 6) for k in range(6)]
+    assert np.bincount(small) / times == pytest.approx(exact, abs=0.01)
+
+    huge = hypergeometric(generator, np.full(times, 2 * 10**12), 10**12, 3 * 10**12) - 10**12 // 2
+    deviation = math.sqrt(2e12 * 0.25 * 0.75 * 0.5)
+    assert (huge.mean() / deviation, huge.std() / deviation) == pytest.approx((0, 1), abs=0.02)
+
+
+def test_a_local_session_gets_a_folder_without_having_its_checkpoint_folder_set():
+    local = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert Path(shared_path(local, "x")).parent == Path(shared_path(local, "y")).parent
+
+
 def test_intermediate_results_go_to_the_configured_folder():
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://shared/checkpoints/"}, sparkContext=None)
     assert shared_path(session, "x").startswith("hdfs://shared/checkpoints/quietbid/x-")
