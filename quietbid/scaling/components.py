@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quietbid.scaling.joins import totals_to_join
 from quietbid.scaling.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame, scope: str, left: str, right: str) ->
 
 def _large_star(edges: DataFrame, scope: str) -> DataFrame:
     """Attach every node's higher neighbours to its lowest neighbour."""
-    lowest = edges.groupBy(scope, "node").agg(F.min("lower").alias("lowest")).withColumnRenamed("node", "lower")
+    lowest = totals_to_join(edges, [scope, "node"], F.min("lower").alias("lowest")).withColumnRenamed("node", "lower")
     target = F.coalesce("lowest", "lower").alias("lower")
     return edges.join(lowest, [scope, "lower"], "left").select(scope, "node", target)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietbid.scaling.scratch import materialize
@@ -30,6 +30,17 @@ def look_up(rows: DataFrame, answers: DataFrame, key: str, spread_by: Sequence[s
     return salted.join(wanted, [key, "_salt"], "left").drop("_salt")
 
 
+def totals_to_join(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """An aggregate by ``keys`` that is to be joined back to rows in which a few keys are very common.
+
+    Spark splits a skewed join only if each side has a shuffle of its own. It would reuse that of a
+    plain aggregate, so here the keys are themselves aggregated, which hides how they are spread.
+    """
+    hidden = {f"_grouped_{key}": F.col(key) for key in keys}
+    grouped = rows.withColumns(hidden).groupBy(*hidden)
+    return grouped.agg(*(F.min(key).alias(key) for key in keys), *totals).drop(*hidden)
+
+
 def with_share(rows: DataFrame, groups: Sequence[str], part: str, name: str) -> DataFrame:
     """Add ``part`` as a share of its total over the non-null ``groups``; null if that total is 0.
 

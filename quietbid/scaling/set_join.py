@@ -12,6 +12,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quietbid.scaling.joins import totals_to_join
+
 SETS_PER_TILE = 2048
 
 
@@ -34,7 +36,7 @@ def similar_sets(
         f"aggregate({elements}, 0L, (mask, e) -> if(shiftright(e, 6) = {word}, mask | shiftleft(1L, e & 63), mask))"
         for (word,) in used.distinct().collect()
     ]
-    slices = sets.groupBy(scope).agg(F.ceil(F.count("*") / sets_per_tile).alias("slices"))
+    slices = totals_to_join(sets, [scope], F.ceil(F.count("*") / sets_per_tile).alias("slices"))
     sliced = sets.join(slices, scope).withColumn("slice", F.pmod(F.xxhash64(owner), "slices"))
 
     def side(name: str, own_slice: str, other_slices: str) -> DataFrame:

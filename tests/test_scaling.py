@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quietbid.scaling.components import connected_components
 from quietbid.scaling.draws import hypergeometric
-from quietbid.scaling.joins import look_up, with_share
+from quietbid.scaling.joins import look_up, totals_to_join, with_share
 from quietbid.scaling.medians import aggregate_with_median
 from quietbid.scaling.ranks import count_smaller
 from quietbid.scaling.scratch import materialize, rereadable, scratch_path, scratch_scope, shared_path
@@ -148,6 +148,19 @@ def test_only_plain_scans_are_reread_without_being_stored(tiny):
         assert rereadable(computed, "x").inputFiles() != scan.inputFiles()
 
 
+def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, capsys):
+    session = spark.newSession()
+    for name in ("adaptive.skewJoin.skewedPartitionThresholdInBytes", "adaptive.advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.{name}", "1k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(50_000, numPartitions=8).selectExpr("id", "if(id % 50 = 0, id, 1) AS key")
+    joined = rows.join(totals_to_join(rows, ["key"], F.count("*").alias("n")), "key")
+
+    assert Counter(row.n for row in joined.collect()) == {1: 1000, 49_000: 49_000}
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_draws_without_replacement_follow_their_distribution_at_any_size():
     generator, times = np.random.default_rng(0), 50_000
     small = hypergeometric(generator, np.full(times, 6), 5, 4)
