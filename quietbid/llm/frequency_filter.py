@@ -9,12 +9,10 @@ build their parts of a filter independently.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 
-from quietbid.llm.batches import GOLDEN, run_starts, scramble
+from quietbid.llm.batches import GOLDEN, scramble
 
 _BITS_PER_INSERTION = 12
 # The bits of one insertion lie in one 64-bit cell, so a probe touches memory once.
@@ -34,11 +32,9 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
     return _LEVEL_MIDDLES[levels]
 
 
-def by_shard(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that has any of the keys, and where they are."""
-    numbers = _scaled(sorted_keys, shards)
-    for start, end in pairwise([*run_starts(numbers), len(numbers)]):
-        yield int(numbers[start]), slice(start, end)
+def by_shard(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that have any of the keys, and how many each has."""
+    return np.unique(_scaled(sorted_keys, shards).astype(np.int32), return_counts=True)
 
 
 def build_cells(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:

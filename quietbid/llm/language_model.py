@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -204,17 +205,18 @@ class LanguageModel:
             return Ngrams([text for some in text_slices(batch["text"]) for text in some], order)
 
         def ask(batch: pa.Table) -> pa.Table:
-            keys, number = distinct(grams_of(batch).keys), batch["batch"][0].as_py()
-            asked = [{"shard": n, "batch": number, "keys": keys[own].tobytes()} for n, own in by_shard(keys, n_shards)]
-            return pa.Table.from_pylist(asked, probes)
+            keys = distinct(grams_of(batch).keys)
+            shards, sizes = by_shard(keys, n_shards)
+            return pa.table([shards, pa.repeat(batch["batch"][0], len(shards)), _packed(keys, sizes)], schema=probes)
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
             cells, tokens = _unpacked(shard["cells"], np.uint64), _unpacked(shard["tokens"], np.uint64)
             counts = Counts(cells, np.array([len(cells)]), tokens, _unpacked(shard["token_counts"], np.int64))
-            rows = asked.to_pylist()
-            for row in rows:
-                row["levels"], row["token_counts"] = map(bytes, counts.look_up(np.frombuffer(row["keys"], np.uint64)))
-            return pa.Table.from_pylist(rows, answers)
+            keys, sizes = _unpacked(asked["keys"], np.uint64), pc.binary_length(asked["keys"]).to_numpy() // 8
+            levels, exact = counts.look_up(keys)
+            n_tokens = np.add.reduceat(_is_token(keys), np.cumsum(sizes) - sizes, dtype=np.int64)
+            found = _packed(levels, sizes), _packed(exact, n_tokens)
+            return pa.table([asked["batch"], asked["shard"], *found], schema=answers)
 
         def score(batch: pa.Table, answered: pa.Table) -> pa.Table:
             grams, answered = grams_of(batch), answered.sort_by("shard")
@@ -244,11 +246,8 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = DEFAULT_MODE
         all_keys = (Ngrams(some, settings.order).keys for batch in batches for some in text_slices(batch["text"]))
         for some in _pooled(all_keys, _KEYS_PER_FLUSH):
             keys, counts = np.unique(some, return_counts=True)
-            rows = [
-                {"shard": shard, "keys": keys[own].tobytes(), "counts": counts[own].astype(np.uint32).tobytes()}
-                for shard, own in by_shard(keys, n_shards)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, tallies)
+            shards, sizes = by_shard(keys, n_shards)
+            yield pa.record_batch([shards, _packed(keys, sizes), _packed(counts.astype(np.uint32), sizes)], tallies)
 
     def build(parts: pa.Table) -> pa.Table:
         return pa.Table.from_pylist([_built_shard(parts)], shard_fields)
@@ -299,5 +298,11 @@ def _pooled(arrays: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.concatenate(pending)
 
 
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive stretches of ``values``, each as one string of bytes."""
+    offsets = (np.concatenate([[0], np.cumsum(sizes)]) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def _unpacked(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), dtype)
+    return np.frombuffer(b"".join(b"".join(chunk.to_pylist()) for chunk in packed.chunks), dtype)
