@@ -27,7 +27,7 @@ from quietbid.llm.documents import join_side, keyed, result_of, row_key
 from quietbid.llm.groups import map_groups
 from quietbid.llm.superminhash import band_keys, rare_prefixes, shingle_sets, signatures, unite_similar
 from quietbid.scaling.components import connected_components
-from quietbid.scaling.joins import look_up
+from quietbid.scaling.joins import look_up, totals_to_join
 from quietbid.scaling.scratch import materialize
 
 # Anchors take up about a quarter of a tile, within these numbers.
@@ -92,7 +92,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         components = connected_components(links, "graph", "node", "root").drop("graph")
         members = nodes.join(components, "node", "left").where("root IS NOT NULL OR copies > 1")
         members = members.select("digest", "key", F.coalesce("root", "node").alias("root"))
-        firsts = members.groupBy("root").agg(F.min("key").alias("first_key"))
+        firsts = totals_to_join(members, ["root"], F.min("key").alias("first_key"))
         by_digest = materialize(members.join(firsts, "root").select("digest", "first_key"), "group-firsts")
         grouped = look_up(signed, by_digest, "digest", spread_by=["key"])
         return grouped.select("key", "n_shingles", F.coalesce("first_key", "key").alias("first_key"))
@@ -132,11 +132,13 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         "hub long, tile long, node long, root long, n_shingles long, prefix array<long>",
     )
     within = materialize(within, "tile-links")
-    links = within.select("node", "root")
-    if within.where("prefix IS NOT NULL").isEmpty():
+    links, followers = within.select("node", "root"), within.where("prefix IS NOT NULL")
+    divided = materialize(followers.groupBy("hub").agg(_is_divided()).where("is_divided"), "divided-hubs")
+    if divided.isEmpty():
         return links
+    undecided = _with_contested_prefix(look_up(followers, divided, "hub", ["node"]).where("is_divided"))
     across = map_groups(
-        _tile_pairs(materialize(_undecided(within), "undecided"), similarity).join(candidates, "node"),
+        _tile_pairs(materialize(undecided, "undecided"), similarity).join(candidates, "node"),
         ["hub", "tile", "other_tile"],
         ["node"],
         lambda tiles: _unite_roots(list(tiles), similarity),
@@ -148,17 +150,18 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """Rows of ``hub`` and ``node`` in which any two nodes of a bucket have a hub in common."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("members"))
+    buckets = totals_to_join(banded, ["bucket"], F.min("node").alias("lowest"), F.count("*").alias("members"))
     neighbours = banded.join(buckets.where("members > 1"), "bucket").select("node", "lowest").distinct()
     neighbours = materialize(neighbours, "bucket-neighbours")
-    hubs = neighbours.groupBy("node").agg(F.min("lowest").alias("hub")).withColumnRenamed("node", "lowest")
+    hubs = totals_to_join(neighbours, ["node"], F.min("lowest").alias("hub")).withColumnRenamed("node", "lowest")
     return neighbours.join(hubs, "lowest").select("hub", "node").distinct()
 
 
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each member in one ``tile`` of its neighbourhood if it is a ``follower``, and in all if it is an anchor."""
     tiles = F.least(_tiles_for(F.sum("n_shingles"), similarity), F.count("*"))
-    sized = members.join(members.groupBy("hub").agg(F.count("*").alias("members"), tiles.alias("tiles")), "hub")
+    crowded = members.groupBy("hub").agg(F.count("*").alias("members"), tiles.alias("tiles")).where("tiles > 1")
+    sized = look_up(members, materialize(crowded, "crowded-hubs"), "hub", ["node"]).fillna(1, ["members", "tiles"])
     anchors = F.least(F.greatest(F.expr("members / tiles / 4"), F.lit(_FEWEST_ANCHORS)), F.lit(_MOST_ANCHORS))
     follower = F.pmod(F.xxhash64("hub", "node"), "members") >= anchors
     own_tile, all_tiles = F.array(F.pmod(F.xxhash64("node"), "tiles")), F.sequence(F.lit(0), F.col("tiles") - 1)
@@ -180,16 +183,15 @@ def _unite_tile(tile: Sequence[dict], similarity: Similarity) -> Iterator[dict]:
         yield place | {"root": tile[root]["node"], "n_shingles": len(elements), "prefix": prefix}
 
 
-def _undecided(within: DataFrame) -> DataFrame:
-    """The nodes with a prefix element that also occurs under another root and in another tile."""
+def _is_divided() -> Column:
+    """Whether a group of rows has more than one root and more than one tile."""
+    return ((F.min("root") < F.max("root")) & (F.min("tile") < F.max("tile"))).alias("is_divided")
 
-    def varies(*columns: str) -> Column:
-        return F.least(*(F.min(name) < F.max(name) for name in columns)).alias("varies")
 
-    followers = within.where("prefix IS NOT NULL")
-    divided = followers.groupBy("hub").agg(varies("root", "tile")).where("varies")
-    elements = followers.join(divided, "hub", "left_semi").withColumn("element", F.explode("prefix"))
-    contested = elements.groupBy("hub", "element").agg(varies("root", "tile")).where("varies")
+def _with_contested_prefix(followers: DataFrame) -> DataFrame:
+    """The nodes with a prefix element that also occurs under another root and in another tile."""
+    elements = followers.withColumn("element", F.explode("prefix"))
+    contested = totals_to_join(elements, ["hub", "element"], _is_divided()).where("is_divided")
     undecided = elements.join(contested, ["hub", "element"], "left_semi")
     return undecided.select("hub", "node", "root", "n_shingles").distinct()
 
@@ -205,7 +207,8 @@ def _tile_pairs(undecided: DataFrame, similarity: Similarity) -> DataFrame:
     inside, inner, outer = F.col("root") == F.col("largest"), F.col("inner"), F.col("outer")
     own = F.when(inside, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    paired = undecided.join(layout, "hub").withColumn("own", own).withColumn("partner", F.explode(partners))
+    laid_out = look_up(undecided, materialize(layout, "tile-layout"), "hub", ["node"])
+    paired = laid_out.withColumn("own", own).withColumn("partner", F.explode(partners))
     pair = F.least("own", "partner").alias("tile"), F.greatest("own", "partner").alias("other_tile")
     return paired.where("own <> partner").select("hub", "node", "root", *pair)
 
