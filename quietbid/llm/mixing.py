@@ -67,7 +67,9 @@ class Mixture:
         A row holds ``n_words`` words of a document from ``first_word`` on: all of it, unless a block ends inside it.
         """
         wanted = self._pieces().groupBy("key", "source", "offset", "size").agg(F.collect_list("piece").alias("pieces"))
-        texts = self.docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
+        # With the key in exactly its stored type, the join can reuse the shuffle that drops repeated rows.
+        key = row_key().cast(wanted.schema["key"].dataType)
+        texts = self.docs.select(key.alias("key"), "text").dropDuplicates(["key"])
 
         def cut(spaced_words: Column) -> Column:
             def with_text(piece: Column) -> Column:
