@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
-_STEPS, _STEP_SIZE = 400, 0.1
+from quietbid.llm.batches import ranges
+
+_FEWEST_STEPS, _FEWEST_PASSES, _STEP_SIZE = 400, 3, 0.1
+_FEATURES_PER_STEP = 50_000
 _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 
 
@@ -14,13 +18,13 @@ class FeatureSets:
     """Rows of unit length: row ``i`` has the next ``sizes[i]`` of ``features``, all with the same value."""
 
     def __init__(self, features: np.ndarray, sizes: np.ndarray) -> None:
-        self.features, self.n_rows = features, len(sizes)
+        self.features, self.sizes = features.astype(np.intp), sizes
         self.rows = np.repeat(np.arange(len(sizes)), sizes)
         self.values = 1 / np.sqrt(sizes[self.rows])
 
     def times(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
         """For each row, the sum of its features' weights times their values to the ``power``."""
-        return np.bincount(self.rows, weights[self.features] * self.values**power, self.n_rows)
+        return np.bincount(self.rows, weights[self.features] * self.values**power, len(self.sizes))
 
     def back(self, errors: np.ndarray, n_features: int, power: int = 1) -> np.ndarray:
         """The transpose of :meth:`times`."""
@@ -46,20 +50,32 @@ class FactorizationMachine(NamedTuple):
         return errors.sum(keepdims=True), rows.back(errors, n_features), factors
 
 
-def fit_machine(
-    rows: FeatureSets, examples: np.ndarray, positives: np.ndarray, prior_weights: np.ndarray, rank: int, penalty: float
-) -> FactorizationMachine:
-    """Minimise the log loss with Adam, under an L2 ``penalty`` towards ``prior_weights`` and no interactions.
+class Examples(NamedTuple):
+    """Rows as for :class:`FeatureSets`. Row ``i`` stands for ``counts[i]`` examples, ``positives[i]`` with label 1."""
+
+    features: np.ndarray
+    sizes: np.ndarray
+    counts: np.ndarray
+    positives: np.ndarray
+
+    def every(self, nth: int, first: int) -> Examples:
+        starts, sizes = (np.cumsum(self.sizes) - self.sizes)[first::nth], self.sizes[first::nth]
+        return Examples(self.features[ranges(starts, sizes)], *(column[first::nth] for column in self[1:]))
+
 
-    Row ``i`` stands for ``examples[i]`` examples, of which ``positives[i]`` have the label 1.
-    """
+def fit_machine(examples: Examples, prior_weights: np.ndarray, rank: int, penalty: float) -> FactorizationMachine:
+    """Minimise the log loss by Adam on batches, with an L2 ``penalty`` towards ``prior_weights`` and no factors."""
+    batches = math.ceil((len(examples.features) + 1) / _FEATURES_PER_STEP)
+    steps = max(_FEWEST_STEPS, _FEWEST_PASSES * batches)
     prior = FactorizationMachine(np.zeros(1), prior_weights, np.zeros((rank, len(prior_weights))))
     factors = np.random.default_rng(0).normal(scale=0.1, size=prior.factors.shape)
     machine = FactorizationMachine(np.zeros(1), prior_weights.copy(), factors)
     means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
-    for step in range(1, _STEPS + 1):
-        gradients = machine.gradients(rows, examples * machine.probabilities(rows) - positives)
-        step_size = _STEP_SIZE * min(1, 2 - 2 * step / _STEPS) / (1 - _MOMENTUM**step)
+    for step in range(1, steps + 1):
+        batch = examples.every(batches, step % batches)
+        rows = FeatureSets(batch.features, batch.sizes)
+        gradients = machine.gradients(rows, batches * (batch.counts * machine.probabilities(rows) - batch.positives))
+        step_size = _STEP_SIZE * min(1, 2 - 2 * step / steps) / (1 - _MOMENTUM**step)
         for part, expected, of_loss, mean, square in zip(machine, prior, gradients, means, squares, strict=True):
             gradient = of_loss + penalty * (part - expected)
             mean += (1 - _MOMENTUM) * (gradient - mean)

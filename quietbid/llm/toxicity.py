@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quietbid.llm.batches import FOLDED_TERMS, Words, arrow_schema, distinct, run_starts, text_function, text_slices
 from quietbid.llm.columns import text_or_empty
-from quietbid.llm.factorization import FactorizationMachine, FeatureSets, fit_machine
+from quietbid.llm.factorization import Examples, FactorizationMachine, FeatureSets, fit_machine
 from quietbid.scaling.scratch import materialize, scratch_scope
 
 _STEM_BYTES = (4, 6)
@@ -33,11 +33,13 @@ class ToxicitySettings:
     """The fit sees a fixed random sample of at most ``max_examples`` labelled documents and ``max_terms`` terms.
 
     A term needs a likelihood-ratio statistic of ``min_evidence``; 15 is a p-value of about 0.0001.
+    With enough examples every common word has that, so it must also move the log odds by ``min_effect``.
     """
 
     max_examples: int = 50_000
     max_terms: int = 4096
     min_evidence: float = 15.0
+    min_effect: float = 0.7
     rank: int = 8
     penalty: float = 0.2
 
@@ -80,10 +82,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
         examples = materialize(examples.drop("doc_id").distinct(), "toxicity-examples")
         terms, log_odds = _telling_terms(examples, settings)
         patterns = _patterns(examples, terms)
-    sizes = pc.list_value_length(patterns["features"]).to_numpy()
-    rows = FeatureSets(pc.list_flatten(patterns["features"]).to_numpy(), sizes)
-    counts = patterns["texts"].to_numpy(), patterns["toxic"].to_numpy()
-    return ToxicityModel(terms, fit_machine(rows, *counts, log_odds, settings.rank, settings.penalty))
+    features, *counts = patterns.columns
+    columns = (column.to_numpy() for column in (pc.list_flatten(features), pc.list_value_length(features), *counts))
+    return ToxicityModel(terms, fit_machine(Examples(*columns), log_odds, settings.rank, settings.penalty))
 
 
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +117,8 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.
     lift = [F.log(F.try_divide(part * all_texts, whole) + 0.5) for part, whole in sides]
     counted = examples.mapInArrow(count_terms, _TERM_COUNTS).groupBy("term")
     tested = counted.agg(evidence.alias("evidence"), (lift[0] - lift[1]).alias("log_odds"))
-    best = tested.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "term")
+    telling = (F.col("evidence") >= settings.min_evidence) & (F.abs("log_odds") >= settings.min_effect)
+    best = tested.where(telling).orderBy(F.desc("evidence"), "term")
     chosen = sorted(best.limit(settings.max_terms).collect())
     return np.array([row.term for row in chosen], np.int64), np.array([row.log_odds for row in chosen], float)
 
