@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 # Texts are worked on in slices of about this size, which keeps the arrays in the processor's cache.
 SLICE_BYTES = 2**20
 _BYTES_PER_ROW = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _SPACE = ord(" ")
@@ -147,12 +148,22 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
         yield [text or b"" for text in texts[start:end].to_pylist()]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python a few slices at a time, unless the session sets a batch size of its own.
+
+    By default a batch of texts reaches 64 MiB, and the JVM and the worker each hold it more than once.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * SLICE_BYTES)
+
+
 def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
 def text_function(compute: Callable[[list[bytes]], Mapping[str, Sequence]], fields: str) -> Callable[..., Column]:
     """A column function from a text to a struct of ``fields``, which ``compute`` gives for a slice of texts."""
+    prefer_small_batches(SparkSession.active())
     schema = arrow_schema(fields)
 
     def over_texts(texts: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietbid.llm.batches import arrow_schema, text_function, text_slices
+from quietbid.llm.batches import arrow_schema, prefer_small_batches, text_function, text_slices
 from quietbid.llm.html_tokens import ARTICLE_CLAIM, INLINE, LINK_WORDS, LISTS, PROSE, Page
 
 # A tag that never occurs in a main text outweighs this many words that always do.
@@ -80,6 +80,7 @@ def train_content_model(pages: DataFrame) -> ContentModel:
 
     Without any labelled page the priors stand. There are fewer than 200 kinds of token to collect.
     """
+    prefer_small_batches(pages.sparkSession)
     schema = arrow_schema(_TOKEN_COUNTS)
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

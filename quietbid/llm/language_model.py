@@ -27,6 +27,7 @@ from quietbid.llm.batches import (
     Words,
     arrow_schema,
     distinct,
+    prefer_small_batches,
     run_starts,
     scramble,
     text_function,
@@ -70,12 +71,6 @@ class Counts(NamedTuple):
     tokens: np.ndarray
     token_counts: np.ndarray
 
-    @classmethod
-    def within(cls, packed: np.ndarray, lengths: Sequence[int]) -> Counts:
-        """The four arrays as consecutive stretches of one."""
-        cells, shard_sizes, tokens, token_counts = np.split(packed, np.cumsum(lengths[:-1]))
-        return cls(cells, shard_sizes.view(np.int64), tokens, token_counts.view(np.int64))
-
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The level of every key, and the exact count of those that are single tokens."""
         tokens = keys[_is_token(keys)]
@@ -157,11 +152,7 @@ class LanguageModel:
 
     @property
     def size_in_bytes(self) -> int:
-        return 8 * sum(self._array_lengths)
-
-    @property
-    def _array_lengths(self) -> tuple[int, ...]:
-        return self.n_cells, self.n_shards, self.smoothing.n_distinct, self.smoothing.n_distinct
+        return 8 * (self.n_cells + self.n_shards + 2 * self.smoothing.n_distinct)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
@@ -175,26 +166,29 @@ class LanguageModel:
         return self._score_by_broadcast(texts) if fits else self._score_by_routing(texts)
 
     def _score_by_broadcast(self, texts: DataFrame) -> DataFrame:
-        smoothing, lengths = self.smoothing, self._array_lengths
-        shared = SharedArray(texts.sparkSession.sparkContext, sum(lengths), self._gather)
+        sizes, smoothing = np.zeros((2, self.n_shards), np.int64), self.smoothing
+        for shard, *own in self.shards.select("shard", "n_cells", "n_distinct").collect():
+            sizes[:, shard] = own
+        cells = self._broadcast("cells", sizes[0])
+        tokens, token_counts = (self._broadcast(name, sizes[1]) for name in ("tokens", "token_counts"))
 
         def score(some: Sequence[bytes]) -> dict:
             grams = Ngrams(some, smoothing.settings.order)
             keys, numbers = np.unique(grams.keys, return_inverse=True)
-            return smoothing.scores(grams, keys, numbers, Counts.within(shared.value, lengths).look_up(keys))
+            counts = Counts(cells.value, sizes[0], tokens.value, token_counts.value.view(np.int64))
+            return smoothing.scores(grams, keys, numbers, counts.look_up(keys))
 
         return texts.select("doc_id", text_function(score, _SCORES)("text").alias("of")).select("doc_id", "of.*")
 
-    def _gather(self, packed: np.ndarray) -> None:
-        """Copy all shards into one array, a few at a time, so that the model is held only once."""
-        whole, distinct_tokens = Counts.within(packed, self._array_lengths), np.zeros(self.n_shards, np.int64)
-        for shard, n_cells, n_distinct in self.shards.select("shard", "n_cells", "n_distinct").collect():
-            whole.shard_sizes[shard], distinct_tokens[shard] = n_cells, n_distinct
-        sizes = {"cells": whole.shard_sizes, "tokens": distinct_tokens, "token_counts": distinct_tokens}
-        for row in self.shards.toLocalIterator():
-            for name, by_number in sizes.items():
-                own = getattr(whole, name)[by_number[: row.shard].sum() :][: by_number[row.shard]]
-                own[:] = np.frombuffer(row[name], own.dtype)
+    def _broadcast(self, column: str, sizes: np.ndarray) -> SharedArray:
+        """One column of all shards as one array. Shards are fetched a few at a time, so that it is held only once."""
+
+        def gather(whole: np.ndarray) -> None:
+            places = np.split(whole, np.cumsum(sizes))
+            for shard, packed in self.shards.select("shard", column).toLocalIterator():
+                places[shard][:] = np.frombuffer(packed, np.uint64)
+
+        return SharedArray(self.shards.sparkSession.sparkContext, sizes.sum(), gather)
 
     def _score_by_routing(self, texts: DataFrame) -> DataFrame:
         """Texts are dealt into batches. Each batch asks every shard about its distinct keys, once."""
@@ -239,6 +233,7 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = DEFAULT_MODE
 
     Without rows, nothing is known and every text has probability 1.
     """
+    prefer_small_batches(docs.sparkSession)
     n_shards = _parts_for(docs, settings.shard_text_bytes)
     tallies, shard_fields = arrow_schema(_TALLIES), arrow_schema(_SHARDS)
 
