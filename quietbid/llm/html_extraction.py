@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietbid.llm.batches import arrow_schema, prefer_small_batches, text_function, text_slices
-from quietbid.llm.html_tokens import ARTICLE_CLAIM, INLINE, LINK_WORDS, LISTS, PROSE, Page
+from quietbid.llm.html_tokens import ARTICLE_CLAIM, INLINE, LAYOUT, LINK_WORDS, LISTS, PROSE, Page
 
 # A tag that never occurs in a main text outweighs this many words that always do.
 _TAG_COST = 5.0
+# However short, a headline counts as this many words: enough to reach across one division to its text.
+_HEADLINE_WORDS = 6
 # No kind of token is taken to be surer than this, either way.
 _SUREST = 0.98
 # What is assumed before any page is seen counts as this many tokens.
@@ -31,10 +33,13 @@ _PRIORS = {
     **{f"<{name}>": 0.98 for name in INLINE | PROSE},
     **{f"<{name}>": 0.95 for name in LISTS},
     **{f"words in {name}": 0.95 for name in PROSE | LISTS},
+    **{f"words in {name}": 0.7 for name in LAYOUT},
     "<a>": 0.85,
     LINK_WORDS: 0.1,
 }
 _OTHER_PRIOR = 0.3
+# On a page without a marked article, tokens away from its densest prose have this share of their usual odds.
+_ODDS_AWAY_FROM_PROSE = 0.01
 _TOKEN_COUNTS = "feature string, inside long, total long"
 
 
@@ -69,10 +74,13 @@ class ContentModel:
     def _scores(self, page: Page) -> Iterator[float]:
         claim, _, start, end, _ = page.marked or (0, 0, 0, 0, False)
         for_marked, for_others = math.exp(claim), math.exp(-claim)
+        near_prose = range(len(page.tokens)) if claim == ARTICLE_CLAIM else page.densest
         for place, (feature, words, _) in enumerate(page.tokens):
             probability = self.probabilities.get(feature) or _PRIORS.get(feature, _OTHER_PRIOR)
             odds = probability / (1 - probability) * (for_marked if start <= place < end else for_others)
-            yield (-_TAG_COST if words is None else words * odds) / (1 + odds)
+            odds *= 1 if place in near_prose else _ODDS_AWAY_FROM_PROSE
+            counted = max(words, _HEADLINE_WORDS) if words and feature == "words in h1" else words
+            yield (-_TAG_COST if words is None else counted * odds) / (1 + odds)
 
 
 def train_content_model(pages: DataFrame) -> ContentModel:

@@ -21,10 +21,10 @@ INLINE = frozenset(
 )
 PROSE = frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
 LISTS = frozenset("caption dd dl dt figcaption figure hr li ol table tbody td th thead tr ul".split())
-_LAYOUT = frozenset("article body div head html main section".split())
+LAYOUT = frozenset("article body div head html main section".split())
 _FURNITURE = frozenset("aside button dialog footer form header label menu nav select svg".split())
 _ENDED_BY_THEIR_LIKE = frozenset("dd dt li option td th tr".split())
-_KNOWN = INLINE | PROSE | LISTS | _LAYOUT
+_KNOWN = INLINE | PROSE | LISTS | LAYOUT
 
 # Parts of class names, ids and roles, in lower case.
 _FURNITURE_HINT = re.compile(
@@ -39,6 +39,8 @@ _STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 # What an element's claim to hold the main text adds to the log odds of its tokens.
 ARTICLE_CLAIM, _MAIN_CLAIM, _HINTED_CLAIM = 8.0, 4.0, 2.0
 _CLAIMS = {"article": ARTICLE_CLAIM, "main": _MAIN_CLAIM}
+# Prose counts this many times in an element that has the headline as its own child.
+_HEADLINE_BONUS = 4
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -84,10 +86,17 @@ class _Element:
     claim: float = 0.0
     start: int = 0
     words_before: int = 0
+    # The nearest two layout elements around this one, innermost first, and what their paragraphs have earned it.
+    containers: tuple[_Element, ...] = ()
+    density: float = 0.0
+    is_headed: bool = False
 
 
 class Page:
-    """The ``tokens`` of a page, and its ``marked`` region if it has a credible one."""
+    """The ``tokens`` of a page, and its ``marked`` region if it has a credible one.
+
+    ``densest`` is the range of tokens whose element holds the most prose, from the headline before it on.
+    """
 
     def __init__(self, source: str) -> None:
         self._wrappers: set[int] = set()
@@ -99,6 +108,7 @@ class Page:
         self.tokens: list[Token] = []
         self._open, self._open_names = [_Element("")], Counter()
         self._regions: list[Region] = []
+        self.densest, self._greatest_density = range(len(source)), 0.0
         self._words, self._last_headline, self._hinted_at, position = 0, -1, {}, 0
         for markup in _MARKUP.finditer(source):
             self._text(source[position : markup.start()])
@@ -108,7 +118,7 @@ class Page:
             elif markup["name"]:
                 self._start(markup["name"].lower(), markup["attributes"], position)
         self._text(source[position:])
-        while len(self._open) > 1:
+        while self._open:
             self._pop()
         credible = (region for region in self._regions if region.has_headline or 4 * region.words >= self._words > 0)
         self.marked: Region | None = max(credible, default=None)
@@ -118,7 +128,10 @@ class Page:
         if text and not within.furniture:
             text = _decoded(text)
             words = len(text.split())
-            self._words += 0 if within.is_link else words
+            if words and not within.is_link:
+                self._words += words
+                for distance, container in enumerate(within.containers, 1):
+                    container.density += words / distance
             self.tokens.append(Token(LINK_WORDS if within.is_link else f"words in {within.block}", words, text))
 
     def _start(self, name: str, attributes: str, position: int) -> None:
@@ -138,13 +151,16 @@ class Page:
         if name in _VOID or attributes.endswith("/") and name not in _KNOWN:
             return
 
-        claim = _CLAIMS.get(name) or (_HINTED_CLAIM if name in _LAYOUT and _CONTENT_HINT.search(hints) else 0.0)
+        claim = _CLAIMS.get(name) or (_HINTED_CLAIM if name in LAYOUT and _CONTENT_HINT.search(hints) else 0.0)
         block = name if is_block and name in _KNOWN else parent.block
         flags = parent.is_link or name == "a", parent.in_article or name == "article"
-        self._open.append(_Element(name, block, *flags, furniture, claim, len(self.tokens), self._words))
+        in_container = is_block and (parent.name in LAYOUT or parent.name in ("td", ""))
+        containers = (parent, *parent.containers[:1]) if in_container else parent.containers
+        self._open.append(_Element(name, block, *flags, furniture, claim, len(self.tokens), self._words, containers))
         self._open_names[name] += 1
         if name == "h1" and not furniture:
             self._last_headline = len(self.tokens)
+            parent.is_headed = True
 
     def _furniture(self, name: str, parent: _Element, hints: str, position: int) -> str | None:
         """Why an element is furniture, if it is.
@@ -184,6 +200,9 @@ class Page:
         if element.claim and not element.furniture:
             words, has_headline = self._words - element.words_before, self._last_headline >= element.start
             self._regions.append(Region(element.claim, words, element.start, len(self.tokens), has_headline))
+        if (density := element.density * (_HEADLINE_BONUS if element.is_headed else 1)) > self._greatest_density:
+            start = self._last_headline if 0 <= self._last_headline < element.start else element.start
+            self.densest, self._greatest_density = range(start, len(self.tokens)), density
         return element
 
     def _tag(self, name: str) -> None:

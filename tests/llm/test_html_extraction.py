@@ -12,11 +12,16 @@ from tests.llm.corpus import prose
 ONE, TWO, NOISE = prose(40, 1), prose(30, 2), prose(90, 3)
 BODY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>End.</p>", f"Title {ONE} {TWO} End."
 LINKS = "<ul>" + '<li><a href="/">Some section</a></li>' * 6 + "</ul>"
+REMARK = f"<div><b>A reader</b><p>{prose(40, 7)}</p></div>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>{NOISE}</footer>",
     "classes": f'<div id="topMenu">{LINKS}</div><div class="post">{BODY}</div><div class="side-bar"><p>{NOISE}</div>',
     "bare": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>All rights reserved</div>",
+    "nameless furniture": f"<div><p>{prose(30, 6)}</p></div><div>{BODY}</div><div>{REMARK * 9}</div>",
+    "headline apart": f"<div>{LINKS}</div><div><h1>Title</h1><div><p>{ONE}<p>{TWO}<p>End.</div></div>{REMARK}",
+    "sections": f"<main><h1>Title</h1><section><p>{ONE}</p></section><section><p>{TWO} End.</p></section></main>",
+    "divisions as paragraphs": f"<div>{LINKS}</div><div><div>Title {ONE}</div><div>{TWO} End.</div></div>{REMARK}",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</table>",
     "comments": f'<main><article>{BODY}</article><section id="comments"><article><p>{NOISE}</article></section></main>',
     "nested comments": f"<article>{BODY}<article><p>{NOISE}</p></article></article>",
