@@ -23,11 +23,10 @@ MIN_CHUNK_WORDS = 18
 
 
 class Chunks(NamedTuple):
-    """Each chunk's text, its range of that text's words, and its digest."""
+    """Each chunk's text, the word of that text that it starts with, and its digest."""
 
     text_of: np.ndarray
     starts: np.ndarray
-    ends: np.ndarray
     digests: np.ndarray
 
 
@@ -52,7 +51,7 @@ def chunk(words: Words) -> Chunks:
     sums = (words.hashes() * powers).cumsum()
     digests = (sums[ends - 1] - sums[starts - 1]) * inverses[starts]
     text_of = words.text_of[starts]
-    return Chunks(text_of, starts - words.first[text_of], ends - words.first[text_of], digests.view(np.int64))
+    return Chunks(text_of, starts - words.first[text_of], digests.view(np.int64))
 
 
 def _last_words(words: Words) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietbid.llm.batches import EXACT_WORDS, Words, cut_words, text_function, text_slices
-from quietbid.llm.chunking import chunk
+from quietbid.llm.chunking import MIN_CHUNK_WORDS, chunk
 from quietbid.llm.columns import merged_spans, record
 from quietbid.llm.documents import keyed, result_of, row_key, with_text
 from quietbid.scaling.scratch import materialize
@@ -70,7 +70,8 @@ def _regions(copies: DataFrame, min_words: int) -> DataFrame:
     Both ends are rounded outwards to a grid over the original, so that even one with millions of
     partial copies is asked for few different regions.
     """
-    first, last = F.min("start") - min_words + F.col("shift"), F.max("end") + min_words + F.col("shift")
+    first = F.min("start") - min_words + F.col("shift")
+    last = F.max("start") + MIN_CHUNK_WORDS + min_words + F.col("shift")
     grid = F.call_function("shiftleft", F.lit(1), F.log2(last - first).cast("int") - 2)
     start, end = first - F.pmod(first, grid) - F.col("shift"), last + F.pmod(-last, grid) - F.col("shift")
     return copies.groupBy("key", "original", "shift").agg(start.alias("start"), end.alias("end"))
@@ -98,31 +99,32 @@ def _copied_chunks(texts: DataFrame) -> DataFrame:
     """Every chunk that is not the first with its digest, with the ``original`` document and the ``shift`` to it.
 
     Most digests find their first occurrence in one shuffle. Very common ones would crowd a task there,
-    so theirs is aggregated and broadcast. Which way a digest takes does not change the result.
+    so theirs is found beforehand and they are salted. Which way a digest takes does not change the result.
     """
-    chunker = text_function(_chunk_lists, "chunks array<struct<start: int, end: int, digest: long>>")
+    chunker = text_function(_chunk_lists, "chunks array<struct<start: int, digest: long>>")
     chunked = materialize(texts.select("key", chunker("text")["chunks"].alias("chunks")), "chunks")
-    chunks, place = chunked.select("key", F.inline("chunks")), F.struct("key", "start")
-    common = F.broadcast(materialize(_common_digests(chunked), "common-digests"))
+    chunks = chunked.select("key", F.inline("chunks")).select("digest", F.struct("key", "start").alias("place"))
+    early = chunks.join(F.broadcast(_common_digests(chunked)), "digest").where("place.key <= seen_in")
+    known = early.groupBy("digest").agg(F.min("place").alias("first"))
 
-    crowded, others = (chunks.join(common, "digest", how) for how in ("left_semi", "left_anti"))
-    crowded = crowded.join(F.broadcast(crowded.groupBy("digest").agg(F.min(place).alias("first"))), "digest")
-    others = others.withColumn("first", F.min(place).over(Window.partitionBy("digest")))
-    later = crowded.unionByName(others).where(place != F.col("first"))
-    return later.selectExpr("key", "start", "end", "first.key AS original", "first.start - start AS shift")
+    salt = F.when(F.col("first").isNotNull(), F.xxhash64("place"))
+    first = F.coalesce("first", F.min("place").over(Window.partitionBy("digest", salt)))
+    later = chunks.join(F.broadcast(known), "digest", "left").withColumn("first", first).where("place <> first")
+    return later.selectExpr("place.*", "first.key AS original", "first.start - place.start AS shift")
 
 
 def _common_digests(chunked: DataFrame) -> DataFrame:
-    seen = chunked.sample(_SAMPLE_SHARE, seed=0).select(F.explode("chunks.digest").alias("digest"))
-    common = seen.groupBy("digest").count().where(F.col("count") >= _COMMON_FROM * _SAMPLE_SHARE)
-    return common.orderBy(F.desc("count")).limit(_MOST_COMMON_DIGESTS).select("digest")
+    """The digests that a sample of the documents shows to be common, each with the first one it was ``seen_in``."""
+    sampled = chunked.sample(_SAMPLE_SHARE, seed=0).select("key", F.inline("chunks"))
+    seen = sampled.groupBy("digest").agg(F.count("*").alias("times"), F.min("key").alias("seen_in"))
+    common = seen.where(F.col("times") >= _COMMON_FROM * _SAMPLE_SHARE)
+    return common.orderBy(F.desc("times")).limit(_MOST_COMMON_DIGESTS).drop("times")
 
 
 def _chunk_lists(texts: Sequence[bytes]) -> dict:
-    text_of, starts, ends, digests = chunk(Words(texts, EXACT_WORDS))
-    fields = {"start": starts.astype(np.int32), "end": ends.astype(np.int32), "digest": digests}
-    chunks = pa.RecordBatch.from_pydict(fields).to_struct_array()
-    return {"chunks": pa.ListArray.from_arrays(text_of.searchsorted(np.arange(len(texts) + 1)), chunks)}
+    found = chunk(Words(texts, EXACT_WORDS))
+    chunks = pa.StructArray.from_arrays([found.starts.astype(np.int32), found.digests], ["start", "digest"])
+    return {"chunks": pa.ListArray.from_arrays(found.text_of.searchsorted(np.arange(len(texts) + 1)), chunks)}
 
 
 def _with_fingerprints(regions: DataFrame, texts: DataFrame) -> DataFrame:
