@@ -34,7 +34,7 @@ _FURNITURE_HINT = re.compile(
     r"|sponsor\w*|subscribe|toolbar|topbar|widget)(?![a-z])"
 )
 _CONTENT_HINT = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+_STATE_CLASS = re.compile(r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]\S*|comments-(?:open|closed))")
 
 # What an element's claim to hold the main text adds to the log odds of its tokens.
 ARTICLE_CLAIM, _MAIN_CLAIM, _HINTED_CLAIM = 8.0, 4.0, 2.0
@@ -144,6 +144,9 @@ class Page:
         parent = self._open[-1]
         hints, hidden = _hints(attributes) if attributes and name not in ("html", "body") else ("", False)
         furniture = self._furniture(name, parent, hints, position) or ("hidden" if hidden else None)
+        if name in _CLAIMS and furniture == "wrapper":
+            self._wrappers.update(self._hinted_at.values())
+            self._hinted_at.clear()
         if not furniture:
             self._tag(name)
         elif not parent.furniture:
@@ -170,9 +173,6 @@ class Page:
         """
         if name == "h1" and parent.in_article and parent.furniture == "header":
             return None
-        if name in _CLAIMS and parent.furniture == "wrapper":
-            self._wrappers.update(self._hinted_at.values())
-            self._hinted_at.clear()
         hint = _FURNITURE_HINT.search(hints) if hints and name != "main" else None
         if hint and hint[0].startswith(("comment", "repl", "related")) or name == "article" and parent.in_article:
             return "other articles"

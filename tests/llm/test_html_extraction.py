@@ -30,6 +30,7 @@ LAYOUTS = {
     f"<form><label>Mail<input></label></form><div hidden>{NOISE}</div><p>End.</article>",
     "headline in a header": f"<article><header><h1>Title</h1>By someone</header><p>{ONE}<p>{TWO}<p>End.</article>",
     "wrapped in a form": f'<body class="sidebar"><form><div class="has-ads"><article>{BODY}</article></div></form>',
+    "misleading classes": f'<nav>{LINKS}</nav><article class="sponsored comments-open">{BODY}</article>',
     "code": f'<title>{NOISE}</title><SCRIPT>a = "<p>{NOISE}</p>"</script ><!-- <p>{NOISE} -->'
     f"<style>p{{}}</style>{BODY}",
 }
