@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quietbid.functions.dates import between, on_dates
+from quietbid.scaling.sizes import reads_little
 from quietbid.scaling.together import for_each_table
 from quietbid.sources.filesystem import Folder, escape_glob
 from quietbid.sources.tables import no_rows
@@ -184,8 +185,11 @@ class Draft(Snapshot):
             rows.write.parquet(self._folder.url_of(folder))
             return [{"folder": folder, "replaced_dates": []}]
         order = ["section", "trade_date"] if layout == BY_MONTH else ["section"]
-        in_sections = rows.withColumn("section", F.expr(layout)).sortWithinPartitions(order)
-        in_sections.write.partitionBy("section").parquet(self._folder.url_of(folder))
+        in_sections = rows.withColumn("section", F.expr(layout))
+        if reads_little(rows):
+            # Every task would write a tiny file for every section, which costs more than this shuffle.
+            in_sections = in_sections.repartition("section")
+        in_sections.sortWithinPartitions(order).write.partitionBy("section").parquet(self._folder.url_of(folder))
         return [
             {"folder": section, "section": int(section.rpartition("=")[2]), "replaced_dates": []}
             for section in sorted(self._folder.subfolders(folder))
