@@ -37,6 +37,20 @@ def by_shard(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarr
     return np.unique(_scaled(sorted_keys, shards).astype(np.int32), return_counts=True)
 
 
+def in_shard(keys: np.ndarray, shard: np.ndarray, shards: int) -> np.ndarray:
+    """The lowest keys of ``shard`` that have the same lower half as ``keys``."""
+    upper_half = ((shard.astype(np.uint64) << np.uint64(32)) + np.uint64(shards - 1)) // np.uint64(shards)
+    return upper_half << np.uint64(32) | keys.astype(np.uint32)
+
+
+def shortened(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Keys that follow from their shard and their lower half, so that four bytes of each are enough to send.
+
+    In a shard of a million keys, that confuses far fewer of them than the filter itself does.
+    """
+    return in_shard(keys, _scaled(keys, shards), shards)
+
+
 def build_cells(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One shard of a filter, as large as its distinct ``keys`` and their counts require."""
     levels = quantise(counts)

@@ -2,7 +2,8 @@
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text,
 which is also the context of its first word. Every n-gram of the training texts is counted; none is
-pruned. Tasks count in packed arrays, so a shuffled row carries thousands of keys.
+pruned. Tasks count in packed arrays and send a shard all its keys in one row: eight bytes for a
+single token, whose count must be exact, and four for a longer n-gram.
 
 A model within the broadcast bound goes to the workers, and scoring shuffles nothing. A larger one
 stays in its shards and the probes travel to it. Both ways give the same scores.
@@ -33,15 +34,16 @@ from quietbid.llm.batches import (
     text_function,
     text_slices,
 )
-from quietbid.llm.frequency_filter import build_cells, by_shard, expected_counts, read_levels
+from quietbid.llm.frequency_filter import build_cells, by_shard, expected_counts, in_shard, read_levels, shortened
 from quietbid.llm.shared_array import SharedArray
 from quietbid.scaling.scratch import materialize
 
 _END_TOKEN = np.uint64(1)
 _KEYS_PER_FLUSH = 2**20
-_TALLIES = "shard int, keys binary, counts binary"
+_KEYS = "shard int, lower_halves binary, upper_halves binary"
+_TALLIES = f"{_KEYS}, counts binary"
 _SHARDS = "shard int, cells binary, tokens binary, token_counts binary, n_cells long, n_distinct long, n_tokens long"
-_PROBES = "shard int, batch long, keys binary"
+_PROBES = f"{_KEYS}, batch long"
 _ANSWERS = "batch long, shard int, levels binary, token_counts binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
@@ -85,7 +87,7 @@ class Counts(NamedTuple):
 class Ngrams:
     """The ``keys`` of all n-grams of several texts, order by order. ``ends`` gives the token that each ends on."""
 
-    def __init__(self, texts: Sequence[bytes], order: int) -> None:
+    def __init__(self, texts: Sequence[bytes], order: int, n_shards: int) -> None:
         words = Words(texts, FOLDED_WORDS)
         tokens = np.insert(words.hashes(), words.first[1:], _END_TOKEN)
         self.lengths = words.counts + 1
@@ -95,7 +97,7 @@ class Ngrams:
         grams, keys = tokens, [scramble(tokens) | np.uint64(1)]
         for ends in self.ends[1:]:
             grams = np.roll(grams, 1) * GOLDEN + tokens
-            keys.append(scramble(grams[ends]) & ~np.uint64(1))
+            keys.append(shortened(scramble(grams[ends]), n_shards) & ~np.uint64(1))
         self.keys = np.concatenate(keys)
 
     def per_token(self, values: np.ndarray) -> Iterator[np.ndarray]:
@@ -166,14 +168,15 @@ class LanguageModel:
         return self._score_by_broadcast(texts) if fits else self._score_by_routing(texts)
 
     def _score_by_broadcast(self, texts: DataFrame) -> DataFrame:
-        sizes, smoothing = np.zeros((2, self.n_shards), np.int64), self.smoothing
+        n_shards, smoothing = self.n_shards, self.smoothing
+        sizes = np.zeros((2, n_shards), np.int64)
         for shard, *own in self.shards.select("shard", "n_cells", "n_distinct").collect():
             sizes[:, shard] = own
         cells = self._broadcast("cells", sizes[0])
         tokens, token_counts = (self._broadcast(name, sizes[1]) for name in ("tokens", "token_counts"))
 
         def score(some: Sequence[bytes]) -> dict:
-            grams = Ngrams(some, smoothing.settings.order)
+            grams = Ngrams(some, smoothing.settings.order, n_shards)
             keys, numbers = np.unique(grams.keys, return_inverse=True)
             counts = Counts(cells.value, sizes[0], tokens.value, token_counts.value.view(np.int64))
             return smoothing.scores(grams, keys, numbers, counts.look_up(keys))
@@ -196,20 +199,18 @@ class LanguageModel:
         probes, answers = arrow_schema(_PROBES), arrow_schema(_ANSWERS)
 
         def grams_of(batch: pa.Table) -> Ngrams:
-            return Ngrams([text for some in text_slices(batch["text"]) for text in some], order)
+            return Ngrams([text for some in text_slices(batch["text"]) for text in some], order, n_shards)
 
         def ask(batch: pa.Table) -> pa.Table:
-            keys = distinct(grams_of(batch).keys)
-            shards, sizes = by_shard(keys, n_shards)
-            return pa.table([shards, pa.repeat(batch["batch"][0], len(shards)), _packed(keys, sizes)], schema=probes)
+            columns, sizes = _packed_keys(distinct(grams_of(batch).keys), n_shards)
+            return pa.table([*columns, pa.repeat(batch["batch"][0], len(sizes))], schema=probes)
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
             cells, tokens = _unpacked(shard["cells"], np.uint64), _unpacked(shard["tokens"], np.uint64)
             counts = Counts(cells, np.array([len(cells)]), tokens, _unpacked(shard["token_counts"], np.int64))
-            keys, sizes = _unpacked(asked["keys"], np.uint64), pc.binary_length(asked["keys"]).to_numpy() // 8
+            keys, sizes = _unpacked_keys(asked, n_shards)
             levels, exact = counts.look_up(keys)
-            n_tokens = np.add.reduceat(_is_token(keys), np.cumsum(sizes) - sizes, dtype=np.int64)
-            found = _packed(levels, sizes), _packed(exact, n_tokens)
+            found = _packed(levels, sizes), _packed(exact, _tokens_among(keys, sizes))
             return pa.table([asked["batch"], asked["shard"], *found], schema=answers)
 
         def score(batch: pa.Table, answered: pa.Table) -> pa.Table:
@@ -238,14 +239,14 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = DEFAULT_MODE
     tallies, shard_fields = arrow_schema(_TALLIES), arrow_schema(_SHARDS)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_keys = (Ngrams(some, settings.order).keys for batch in batches for some in text_slices(batch["text"]))
-        for some in _pooled(all_keys, _KEYS_PER_FLUSH):
+        slices = (texts for batch in batches for texts in text_slices(batch["text"]))
+        for some in _pooled((Ngrams(texts, settings.order, n_shards).keys for texts in slices), _KEYS_PER_FLUSH):
             keys, counts = np.unique(some, return_counts=True)
-            shards, sizes = by_shard(keys, n_shards)
-            yield pa.record_batch([shards, _packed(keys, sizes), _packed(counts.astype(np.uint32), sizes)], tallies)
+            columns, sizes = _packed_keys(keys, n_shards)
+            yield pa.record_batch([*columns, _packed(counts.astype(np.uint32), sizes)], tallies)
 
     def build(parts: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([_built_shard(parts)], shard_fields)
+        return pa.Table.from_pylist([_built_shard(parts, n_shards)], shard_fields)
 
     tallied = docs.select("text").mapInArrow(tally, _TALLIES)
     shards = materialize(tallied.repartition(n_shards, "shard").groupBy("shard").applyInArrow(build, _SHARDS), "ngrams")
@@ -253,8 +254,8 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = DEFAULT_MODE
     return LanguageModel(shards, n_shards, n_cells, Smoothing(settings, n_tokens, n_distinct))
 
 
-def _built_shard(parts: pa.Table) -> dict:
-    keys = _unpacked(parts["keys"], np.uint64)
+def _built_shard(parts: pa.Table, n_shards: int) -> dict:
+    keys, _ = _unpacked_keys(parts, n_shards)
     order = np.argsort(keys)
     keys = keys[order]
     firsts = run_starts(keys)
@@ -276,6 +277,29 @@ def _is_token(keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64(1)).astype(bool)
 
 
+def _tokens_among(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many single tokens there are in each of the consecutive, non-empty stretches of ``keys``."""
+    return np.add.reduceat(_is_token(keys), np.cumsum(sizes) - sizes, dtype=np.int64)
+
+
+def _packed_keys(sorted_keys: np.ndarray, n_shards: int) -> tuple[list[pa.Array], np.ndarray]:
+    """The columns of one row per shard, and how many keys each row has. Only single tokens send their upper half."""
+    shards, sizes = by_shard(sorted_keys, n_shards)
+    upper = (sorted_keys[_is_token(sorted_keys)] >> np.uint64(32)).astype(np.uint32)
+    halves = _packed(sorted_keys.astype(np.uint32), sizes), _packed(upper, _tokens_among(sorted_keys, sizes))
+    return [pa.array(shards), *halves], sizes
+
+
+def _unpacked_keys(rows: pa.Table, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in rows of :func:`_packed_keys`, and how many each row has."""
+    sizes = pc.binary_length(rows["lower_halves"]).to_numpy() // 4
+    lower, upper = (_unpacked(rows[name], np.uint32) for name in ("lower_halves", "upper_halves"))
+    keys = in_shard(lower, np.repeat(rows["shard"].to_numpy(), sizes), n_shards)
+    is_token = _is_token(keys)
+    keys[is_token] = upper.astype(np.uint64) << np.uint64(32) | lower[is_token]
+    return keys, sizes
+
+
 def _parts_for(docs: DataFrame, text_bytes: int) -> int:
     # A row costs something even if its text is empty.
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]

@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from quietbid.llm.frequency_filter import build_cells, expected_counts, quantise, read_levels
+from quietbid.llm.frequency_filter import build_cells, by_shard, expected_counts, quantise, read_levels, shortened
 from quietbid.llm.language_model import ModelSettings, train_language_model
 from tests.llm.corpus import LONG_WORDS, by_id, documents, odd_documents, words_of
 
@@ -66,6 +66,14 @@ def test_a_level_is_never_read_too_low_and_seldom_too_high():
     assert expected_counts(quantise(counts)) == pytest.approx(counts, rel=0.21)
 
 
+@pytest.mark.parametrize("shards", [1, 7, 12_500_000])
+def test_shortened_keys_stay_in_their_shard_and_apart(shards):
+    keys = np.append(np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64), np.uint64([0, 2**64 - 1]))
+    short = shortened(keys, shards)
+    assert np.array_equal(by_shard(np.sort(short), shards), by_shard(np.sort(keys), shards))
+    assert len(np.unique(short)) >= len(keys) - 10
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_follow_exact_counts_and_do_not_depend_on_where_the_model_lives(spark, order):
     training, texts = sentences(400, 0), [*sentences(40, 1), "w1 Unknown É w2", ""]
