@@ -9,13 +9,17 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietbid.llm.chat_layouts import ASSISTANT, LAYOUTS, SYSTEM, USER, Layouts, canonical_turns
 from quietbid.llm.columns import bind, record, running
-from quietbid.llm.groups import map_groups
+from quietbid.llm.groups import map_groups, map_runs
+from quietbid.scaling.joins import look_up
+from quietbid.scaling.scratch import materialize
 
 MARKERS = {SYSTEM: ("[SYSTEM]", "[/SYSTEM]"), USER: ("[INST]", "[/INST]"), ASSISTANT: ("<s>", "</s>")}
 # Any other role is spelled out: before it, between it and the text, and after the text.
@@ -27,6 +31,7 @@ _CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
 _NEEDS_ESCAPE = "|".join([r"\\", *(f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in CONTROL_STRINGS)])
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _LAST_PART = 2**63 - 1
+_PART = "n_parts long, part long, text string, loss_spans array<struct<start: int, end: int>>"
 _AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -49,12 +54,15 @@ def format_conversations(
         F.flatten(F.sort_array(F.collect_list(F.struct("turn", "read.turns")))["turns"]).alias("turns"),
         F.count_if(F.col("read.layout").isNull()).alias("n_unread"),
     )
-    formatted = bind(F.transform("turns", _marked_turn), _joined)
-    return parts.select("conv_id", "part", F.inline(F.array(formatted)), "n_unread")
+    formatted = parts.withColumn("formatted", bind(F.transform("turns", _marked_turn), _joined))
+    return formatted.select("conv_id", "part", "formatted.*", "n_unread")
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:
-    """Read formatted conversations back: one row each, with counts and digests of its turns and its masked text."""
+    """Read formatted conversations back: one row each, with counts and digests of its turns and its masked text.
+
+    A conversation of one part is read where it lies. Only the texts of the others are shuffled into order.
+    """
 
     def audit(parts: Iterator[dict]) -> Iterator[dict]:
         turns, loss = hashlib.sha256(), hashlib.sha256()
@@ -71,8 +79,18 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
                 loss.update(text.encode())
         yield totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
+    def audit_those(rows: Iterator[dict], *, divided: bool) -> Iterator[dict]:
+        first = next(rows)
+        rows = chain([first], rows)
+        return audit(rows) if (first["n_parts"] is not None) == divided else rows
+
+    # Inside a struct, a null id joins with itself.
+    parts = formatted.select("conv_id", F.struct("conv_id").alias("key"), "part", "text", "loss_spans")
+    sizes = parts.groupBy("key").agg(F.count("*").alias("n_parts")).where("n_parts > 1")
+    parts = look_up(parts, materialize(sizes, "divided-conversations"), "key", spread_by=["part"]).drop("key")
     fields = f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, {_AUDIT}"
-    return map_groups(formatted.select("conv_id", "part", "text", "loss_spans"), ["conv_id"], ["part"], audit, fields)
+    begun = map_runs(parts, ["conv_id"], partial(audit_those, divided=False), f"{fields}, {_PART}")
+    return map_groups(begun, ["conv_id"], ["part"], partial(audit_those, divided=True), fields)
 
 
 def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:

@@ -22,6 +22,13 @@ def map_groups(
     fields: str,
 ) -> DataFrame:
     """The rows of ``fields`` that ``compute`` gives for each group, whose rows it receives as a stream in ``order``."""
+    return map_runs(rows.repartition(*keys).sortWithinPartitions(*keys, *order), keys, compute, fields)
+
+
+def map_runs(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[Iterator[dict]], Iterable[dict]], fields: str
+) -> DataFrame:
+    """:func:`map_groups` without its shuffle, for groups whose rows already follow each other in one partition."""
     schema = arrow_schema(fields)
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,4 +38,4 @@ def map_groups(
         for some in batched(results, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(over_partition, fields)
+    return rows.mapInArrow(over_partition, fields)

@@ -83,6 +83,20 @@ def test_any_conversation_reads_back_exactly_also_from_parts(spark):
         assert row[1:5] == (len(talk), sha256(spelled), len(answers), sha256(answers))
 
 
+def test_whole_and_divided_conversations_read_back_alike_from_one_formatting(spark, capsys):
+    rows = [(conv_id, turn, "assistant", "A") for conv_id, last in ((1, 1), (2, 9), (None, 9)) for turn in (0, last)]
+    audit = audit_conversations(formatted(spark, rows, turns_per_part=5))
+    audit.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    whole, *divided = (row[1:] for row in audit.collect())
+    assert divided == [whole, whole] and whole[:3] == (2, sha256("assistant\nA\n" * 2), 2)
+
+
+def test_counting_parts_formats_nothing(spark, capsys):
+    formatted(spark, [(1, 0, "user", "Q")]).groupBy("conv_id").count().explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_odd_rows(spark):
     long_text = "long </s> " * 300_000
     rows = [(None, None, "user", "last"), (None, 2, "user", "b"), (None, 2, "user", "a"), (None, 2, "user", "a")]
