@@ -23,11 +23,16 @@ MIN_CHUNK_WORDS = 18
 
 
 class Chunks(NamedTuple):
-    """Each chunk's text, the word of that text that it starts with, and its digest."""
+    """Each chunk's text, the word of that text that it starts with, and its digest.
+
+    The words from ``since`` to ``until`` decide both its cuts, so any text that has them has the chunk.
+    """
 
     text_of: np.ndarray
     starts: np.ndarray
     digests: np.ndarray
+    since: np.ndarray
+    until: np.ndarray
 
 
 def gear_hashes(content: bytes) -> np.ndarray:
@@ -39,30 +44,41 @@ def gear_hashes(content: bytes) -> np.ndarray:
 
 
 def chunk(words: Words) -> Chunks:
-    last_words = _last_words(words)
+    last_words, since, until = _cuts(words)
     closing = last_words.searchsorted(last_words + MIN_CHUNK_WORDS)
-    before, last = last_words[closing < len(last_words)], last_words[closing[closing < len(last_words)]]
-    within_text = words.text_of[before] == words.text_of[last]
-    starts, ends = before[within_text] + 1, last[within_text] + 1
+    opening = np.flatnonzero(closing < len(last_words))
+    opening = opening[words.text_of[last_words[opening]] == words.text_of[last_words[closing[opening]]]]
+    closing = closing[opening]
+    starts, ends = last_words[opening] + 1, last_words[closing] + 1
+    text_of = words.text_of[starts]
+    first = words.first[text_of]
+    return Chunks(text_of, starts - first, digests(words, starts, ends), since[opening] - first, until[closing] - first)
+
 
-    # A polynomial in the words' hashes: differences of its running sum, scaled back to the chunk's start.
+def digests(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial in the hashes of each range's words: differences of its running sum, scaled back to the start."""
     powers = np.full(len(words.starts), GOLDEN).cumprod()
     inverses = np.full(len(words.starts), pow(int(GOLDEN), -1, 2**64), np.uint64).cumprod()
-    sums = (words.hashes() * powers).cumsum()
-    digests = (sums[ends - 1] - sums[starts - 1]) * inverses[starts]
-    text_of = words.text_of[starts]
-    return Chunks(text_of, starts - words.first[text_of], digests.view(np.int64))
+    sums = np.insert((words.hashes() * powers).cumsum(), 0, 0)
+    return ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
+
 
+def _cuts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words that a cut follows, the first word read by the last window to choose each, and the end of the first.
 
-def _last_words(words: Words) -> np.ndarray:
-    """The words that a cut follows. Windows whose hashes would depend on a neighbouring text do not count."""
-    remaining = words.remaining()
-    least = gear_hashes(words.content)[words.ends - 1].astype(np.int64) << 31 | np.arange(len(remaining))
+    Windows whose hashes would depend on a neighbouring text do not count.
+    """
+    content, starts, ends = words.content, words.starts, words.ends
+    least = gear_hashes(content)[ends - 1].astype(np.int64) << 31 | np.arange(len(ends))
     for span in _spans_to_cover(WINDOW_WORDS):
         least[:-span] = np.minimum(least[:-span], least[span:])
-    settled = words.ends - words.text_starts[words.text_of] >= _GEAR_BYTES - 1
-    winners = least[settled & (remaining >= WINDOW_WORDS)] & (2**31 - 1)
-    return winners[run_starts(winners)]
+    settled = ends - starts[words.first[words.text_of]] >= _GEAR_BYTES - 1
+    windows = np.flatnonzero(settled & (words.remaining() >= WINDOW_WORDS))
+    winners = least[windows] & (2**31 - 1)
+    firsts = run_starts(winners)
+    lasts = firsts + np.diff(firsts, append=len(winners)) - 1
+    since = starts.searchsorted(ends[windows[lasts]] - (_GEAR_BYTES - 1), "right") - 1
+    return winners[firsts], since, windows[firsts] + WINDOW_WORDS
 
 
 def _spans_to_cover(width: int) -> list[int]:

@@ -4,6 +4,9 @@ Chunks are deduplicated by digest: the first occurrence, by ``doc_id`` and posit
 A chunk seldom ends where a passage does, so the words around each repeated chunk are then compared
 with those around its original. That confirms the match and finds the passage's exact ends. Only
 digests and word fingerprints meet each other, and a passage with n copies takes n comparisons.
+
+That settles every passage in which some chunk occurs for the first time. All chunks of any other
+passage may lead to shorter excerpts of it, so its windows are deduplicated by digests of their own.
 """
 
 from __future__ import annotations
@@ -15,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quietbid.llm.batches import EXACT_WORDS, Words, cut_words, text_function, text_slices
-from quietbid.llm.chunking import MIN_CHUNK_WORDS, chunk
+from quietbid.llm.batches import EXACT_WORDS, Words, cut_words, ranges, text_function, text_slices
+from quietbid.llm.chunking import MIN_CHUNK_WORDS, chunk, digests
 from quietbid.llm.columns import merged_spans, record
 from quietbid.llm.documents import keyed, result_of, row_key, with_text
 from quietbid.scaling.scratch import materialize
@@ -26,14 +29,14 @@ MIN_PASSAGE_WORDS = 50
 # A digest is common from about this many occurrences, as a sample of the documents estimates them.
 _COMMON_FROM, _SAMPLE_SHARE, _MOST_COMMON_DIGESTS = 1000, 0.01, 200_000
 _SPANS = "array<struct<start: int, end: int>>"
+_DIGESTS = "array<struct<start: int, digest: long>>"
 
 
 def find_repeats(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the word ranges ``repeated`` and ``removed``, and the ``text`` left.
 
     A passage is ``min_words`` or more equal words in a row, in two documents or twice in one. All its
-    occurrences are repeated, and all but the first are removed. One of 50 words or more is missed only
-    if its spacing differs throughout or each of its chunks first occurs somewhere else.
+    occurrences are repeated, and all but the first are removed. One is missed only if its spacing differs.
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Rows with the
     same id and text are one document listed twice: they get the same result and do not repeat each
@@ -60,7 +63,9 @@ def _remainder(text: str) -> Column:
 
 def _marked(rows: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
     regions = result_of(texts.sparkSession, "copied-regions", lambda: _regions(_copied_chunks(texts), min_words))
-    marked = rows.join(_spans_by_document(_passages(regions, texts, min_words)), "key", "left")
+    compared = _spans(_passages(regions.drop("chunks"), texts, min_words))
+    hidden = _spans(_copied_windows(_unsettled_windows(regions, compared, texts, min_words), min_words))
+    marked = rows.join(_spans_by_document(compared.union(hidden)), "key", "left")
     return marked.withColumns({name: F.coalesce(name, F.array().cast(_SPANS)) for name in ("repeated", "removed")})
 
 
@@ -74,7 +79,8 @@ def _regions(copies: DataFrame, min_words: int) -> DataFrame:
     last = F.max("start") + MIN_CHUNK_WORDS + min_words + F.col("shift")
     grid = F.call_function("shiftleft", F.lit(1), F.log2(last - first).cast("int") - 2)
     start, end = first - F.pmod(first, grid) - F.col("shift"), last + F.pmod(-last, grid) - F.col("shift")
-    return copies.groupBy("key", "original", "shift").agg(start.alias("start"), end.alias("end"))
+    chunks = F.sort_array(F.collect_set("start")).alias("chunks")
+    return copies.groupBy("key", "original", "shift").agg(start.alias("start"), end.alias("end"), chunks)
 
 
 def _passages(regions: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
@@ -101,7 +107,7 @@ def _copied_chunks(texts: DataFrame) -> DataFrame:
     Most digests find their first occurrence in one shuffle. Very common ones would crowd a task there,
     so theirs is found beforehand and they are salted. Which way a digest takes does not change the result.
     """
-    chunker = text_function(_chunk_lists, "chunks array<struct<start: int, digest: long>>")
+    chunker = text_function(_chunk_lists, f"chunks {_DIGESTS}")
     chunked = materialize(texts.select("key", chunker("text")["chunks"].alias("chunks")), "chunks")
     chunks = chunked.select("key", F.inline("chunks")).select("digest", F.struct("key", "start").alias("place"))
     early = chunks.join(F.broadcast(_common_digests(chunked)), "digest").where("place.key <= seen_in")
@@ -123,8 +129,67 @@ def _common_digests(chunked: DataFrame) -> DataFrame:
 
 def _chunk_lists(texts: Sequence[bytes]) -> dict:
     found = chunk(Words(texts, EXACT_WORDS))
-    chunks = pa.StructArray.from_arrays([found.starts.astype(np.int32), found.digests], ["start", "digest"])
-    return {"chunks": pa.ListArray.from_arrays(found.text_of.searchsorted(np.arange(len(texts) + 1)), chunks)}
+    return {"chunks": _digest_lists(len(texts), found.text_of, found.starts, found.digests)}
+
+
+def _digest_lists(n_texts: int, text_of: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> pa.Array:
+    entries = pa.StructArray.from_arrays([starts.astype(np.int32), hashes], ["start", "digest"])
+    return pa.ListArray.from_arrays(text_of.searchsorted(np.arange(n_texts + 1)), entries)
+
+
+def _unsettled_windows(regions: DataFrame, compared: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The ``digest`` and ``place`` of each window of ``min_words`` that is known as neither an original nor a copy."""
+
+    def listed(all_texts: pa.Array, chunks: pa.Array, copies: pa.Array) -> pa.Array:
+        found, done = [], 0
+        for some in text_slices(all_texts):
+            own = slice(done, done := done + len(some))
+            found.append(_window_lists(Words(some, EXACT_WORDS), chunks[own], copies[own], min_words))
+        return pa.concat_arrays(found)
+
+    chunks = regions.groupBy("key").agg(F.flatten(F.collect_list("chunks")).alias("chunks"))
+    copy = F.when(F.col("is_copy"), F.struct("start", "end"))
+    copies = compared.groupBy("key").agg(F.collect_list(copy).alias("copies"))
+    # Shorter windows need not hold a chunk, so they may also repeat in texts that have no copied one.
+    read = texts.join(chunks, "key", "inner" if min_words >= MIN_PASSAGE_WORDS else "left").join(copies, "key", "left")
+    windows = read.select("key", F.inline(F.arrow_udf(listed, _DIGESTS)("text", "chunks", "copies")))
+    return windows.select("digest", F.struct("key", "start").alias("place"))
+
+
+def _window_lists(words: Words, copied_chunks: pa.Array, copies: pa.Array, min_words: int) -> pa.Array:
+    """Two kinds of window are settled: those inside one of ``copies``, and those that decide an original chunk.
+
+    Every other occurrence of the latter has that chunk too, and so has been compared with it.
+    """
+
+    def numbered_through(lists: pa.Array, positions: pa.Array) -> np.ndarray:
+        return np.repeat(words.first[:-1], lists.value_lengths().fill_null(0).to_numpy()) + positions.to_numpy()
+
+    found = chunk(words)
+    first = words.first[found.text_of]
+    is_original = ~np.isin(first + found.starts, numbered_through(copied_chunks, copied_chunks.flatten()))
+    copy_starts, copy_ends = (numbered_through(copies, edges) for edges in copies.flatten().flatten())
+    lowest = np.concatenate([(first + np.maximum(found.until - min_words, 0))[is_original], copy_starts])
+    highest = np.concatenate([(first + found.since)[is_original], copy_ends - min_words])
+    edges = lowest, np.maximum(highest + 1, lowest)
+    opened, closed = (np.bincount(edge, minlength=len(words.starts) + 1) for edge in edges)
+    starts = np.flatnonzero(((opened - closed).cumsum()[:-1] == 0) & (words.remaining() >= min_words))
+    text_of, hashes = words.text_of[starts], digests(words, starts, starts + min_words)
+    return _digest_lists(len(words.counts), text_of, starts - words.first[text_of], hashes)
+
+
+def _copied_windows(windows: DataFrame, min_words: int) -> DataFrame:
+    """Each window that equals an earlier one, as a passage copied from that.
+
+    So that a common window crowds no task, its occurrences meet in salted groups, and then only their firsts meet.
+    """
+    salts = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = Window.partitionBy("digest", F.pmod(F.xxhash64("place"), F.lit(salts)))
+    firsts = Window.partitionBy("digest", F.when(F.col("place") != F.col("first"), F.xxhash64("place")))
+    placed = windows.withColumn("first", F.min("place").over(groups)).withColumn("first", F.min("first").over(firsts))
+    later = placed.where("place <> first")
+    copies = later.selectExpr("place.*", "first.key AS original", "first.start - place.start AS shift")
+    return copies.withColumn("end", F.col("start") + min_words)
 
 
 def _with_fingerprints(regions: DataFrame, texts: DataFrame) -> DataFrame:
@@ -156,14 +221,17 @@ def _equal_runs(left: bytes, right: bytes, min_words: int) -> list[tuple[int, in
     return [(breaks[i] + 1, breaks[i + 1]) for i in np.flatnonzero(np.diff(breaks) > min_words)]
 
 
-def _spans_by_document(passages: DataFrame) -> DataFrame:
-    """At most one span is gathered per word of a document, however often it has been copied."""
+def _spans(passages: DataFrame) -> DataFrame:
+    """Both sides of the passages. At most one span of each side starts at a word, however often it has been copied."""
 
     def side(key: str, shift: Column | int, *, is_copy: bool) -> Column:
         return record(key=F.col(key), start=F.col("start") + shift, end=F.col("end") + shift, is_copy=F.lit(is_copy))
 
     both = F.array(side("key", 0, is_copy=True), side("original", F.col("shift"), is_copy=False))
-    spans = passages.select(F.inline(both)).groupBy("key", "is_copy", "start").agg(F.max("end").alias("end"))
+    return passages.select(F.inline(both)).groupBy("key", "is_copy", "start").agg(F.max("end").alias("end"))
+
+
+def _spans_by_document(spans: DataFrame) -> DataFrame:
     span = F.struct("start", "end")
     gathered = spans.groupBy("key").agg(
         F.collect_list(span).alias("repeated"), F.collect_list(F.when(F.col("is_copy"), span)).alias("removed")

@@ -70,6 +70,25 @@ def test_passages_equal_those_found_by_all_windows(spark, monkeypatch, common_fr
     assert sorted(found.drop("text").collect()) == spans_by_all_windows(texts)
 
 
+def test_earlier_excerpts_do_not_hide_a_passage(spark):
+    texts = []
+    for number in range(30):
+        words = invented_words(52 + number // 2, ("quoted", number))
+        excerpts = [words[:49], words[-49:]] if number % 2 else [words[:49]]
+        texts += [" ".join(excerpt) for excerpt in excerpts]
+        texts += [f"{prose(copy, (number, copy))} {' '.join(words)}" for copy in range(2 + number % 12)]
+    pick, source = random.Random(0), invented_words(400, "source")
+    for length in range(20, 90):
+        texts.append(" ".join(word for at in pick.choices(range(350), k=3) for word in source[at : at + length]))
+    found = find_repeats(documents(spark, texts))
+    assert sorted(found.drop("text").collect()) == spans_by_all_windows(texts)
+
+
+def test_passages_too_short_to_hold_a_chunk_are_found_on_request(spark):
+    texts = [f"a {prose(10, 0)}", None, f"b {prose(10, 0)} c", prose(9, 0)]
+    assert by_id(remove_repeats(documents(spark, texts), min_words=10), "text") == [texts[0], None, "b  c", texts[3]]
+
+
 def test_later_occurrences_are_cut_and_the_first_stays(spark):
     passage = prose(50, 0)
     texts = [f"First:\n{passage}", f"Später\t{passage}\nEnde", passage]
