@@ -4,7 +4,8 @@ A text is cut after each word whose gear hash is the least of some 12 words in a
 test against a bit mask, this bounds the distance between cuts without forcing any by position. A
 chunk runs from a cut to the first one at least 18 words later, since shorter phrases recur by chance
 in a large corpus. Every cut begins a chunk, so chunks overlap and none depends on those before it:
-a passage of 50 words holds the same whole chunk wherever it is inserted.
+a passage of 50 words holds the same whole chunk wherever it is inserted. The hash reads every run
+of white space as one space, so the same holds however the passage is spaced.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def _cuts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Windows whose hashes would depend on a neighbouring text do not count.
     """
-    content, starts, ends = words.content, words.starts, words.ends
+    content, starts, ends = _single_spaced(words)
     least = gear_hashes(content)[ends - 1].astype(np.int64) << 31 | np.arange(len(ends))
     for span in _spans_to_cover(WINDOW_WORDS):
         least[:-span] = np.minimum(least[:-span], least[span:])
@@ -81,6 +82,16 @@ def _cuts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return winners[firsts], since, windows[firsts] + WINDOW_WORDS
 
 
+def _single_spaced(words: Words) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All words with one space before each, and where they then start and end."""
+    content = np.frombuffer(words.content, np.uint8)
+    kept = content != ord(" ")
+    kept[words.starts - 1] = True
+    lengths = words.ends - words.starts
+    ends = np.cumsum(lengths + 1)
+    return content[kept].tobytes(), ends - lengths, ends
+
+
 def _spans_to_cover(width: int) -> list[int]:
     """The steps by which a window of 1 grows to ``width``, at most doubling each time."""
     return [min(2**power, width - 2**power) for power in range((width - 1).bit_length())]

@@ -36,7 +36,7 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFra
     """One row per row of ``docs``: ``doc_id``, the word ranges ``repeated`` and ``removed``, and the ``text`` left.
 
     A passage is ``min_words`` or more equal words in a row, in two documents or twice in one. All its
-    occurrences are repeated, and all but the first are removed. One is missed only if its spacing differs.
+    occurrences are repeated, and all but the first are removed. Their spacing does not matter.
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Rows with the
     same id and text are one document listed twice: they get the same result and do not repeat each

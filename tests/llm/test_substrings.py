@@ -89,6 +89,15 @@ def test_passages_too_short_to_hold_a_chunk_are_found_on_request(spark):
     assert by_id(remove_repeats(documents(spark, texts), min_words=10), "text") == [texts[0], None, "b  c", texts[3]]
 
 
+def test_spacing_changes_neither_chunks_nor_passages(spark):
+    passages = [invented_words(51, ("spaced", number)) for number in range(60)]
+    plain = [" ".join(words) for words in passages]
+    spaced = [gap + gap.join(words) for words, gap in zip(passages, ["\r\n    ", "  ", "\r\n\t"] * 20, strict=True)]
+    found = find_repeats(documents(spark, plain + spaced))
+    assert sorted(found.drop("text").collect()) == spans_by_all_windows(plain + spaced)
+    assert digests(*spaced) == digests(*plain)
+
+
 def test_later_occurrences_are_cut_and_the_first_stays(spark):
     passage = prose(50, 0)
     texts = [f"First:\n{passage}", f"Später\t{passage}\nEnde", passage]
