@@ -15,12 +15,16 @@ _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 
 
 class FeatureSets:
-    """Rows of unit length: row ``i`` has the next ``sizes[i]`` of ``features``, all with the same value."""
+    """Rows of unit length: row ``i`` has the next ``sizes[i]`` of ``features``, all with the same value.
 
-    def __init__(self, features: np.ndarray, sizes: np.ndarray) -> None:
+    Features marked in ``apart`` are brought to unit length on their own, so that they do not dilute the others.
+    """
+
+    def __init__(self, features: np.ndarray, sizes: np.ndarray, apart: np.ndarray | None = None) -> None:
         self.features, self.sizes = features.astype(np.intp), sizes
         self.rows = np.repeat(np.arange(len(sizes)), sizes)
-        self.values = 1 / np.sqrt(sizes[self.rows])
+        groups = self.rows if apart is None else 2 * self.rows + apart[self.features]
+        self.values = 1 / np.sqrt(np.bincount(groups)[groups])
 
     def times(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
         """For each row, the sum of its features' weights times their values to the ``power``."""
@@ -63,7 +67,9 @@ class Examples(NamedTuple):
         return Examples(self.features[ranges(starts, sizes)], *(column[first::nth] for column in self[1:]))
 
 
-def fit_machine(examples: Examples, prior_weights: np.ndarray, rank: int, penalty: float) -> FactorizationMachine:
+def fit_machine(
+    examples: Examples, prior_weights: np.ndarray, rank: int, penalty: float, apart: np.ndarray | None = None
+) -> FactorizationMachine:
     """Minimise the log loss by Adam on batches, with an L2 ``penalty`` towards ``prior_weights`` and no factors."""
     batches = math.ceil((len(examples.features) + 1) / _FEATURES_PER_STEP)
     steps = max(_FEWEST_STEPS, _FEWEST_PASSES * batches)
@@ -73,7 +79,7 @@ def fit_machine(examples: Examples, prior_weights: np.ndarray, rank: int, penalt
     means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
     for step in range(1, steps + 1):
         batch = examples.every(batches, step % batches)
-        rows = FeatureSets(batch.features, batch.sizes)
+        rows = FeatureSets(batch.features, batch.sizes, apart)
         gradients = machine.gradients(rows, batches * (batch.counts * machine.probabilities(rows) - batch.positives))
         step_size = _STEP_SIZE * min(1, 2 - 2 * step / steps) / (1 - _MOMENTUM**step)
         for part, expected, of_loss, mean, square in zip(machine, prior, gradients, means, squares, strict=True):

@@ -1,9 +1,10 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 Terms are words and their stems, so that an inflection that no label has shown still counts. Spark
-tests every term of the labelled texts for association with the label. The machine is fitted on the
-telling ones, and learns what pairs of them mean together, such as an insult beside the name of a
-group. Scoring is one pass over the corpus with a model of a few hundred kilobytes.
+tests every term of the labelled texts for association with the label, first among all texts and then
+among the holders of each term so found. The machine is fitted on the terms that tell in either way,
+and learns what pairs of them mean together, such as an insult beside the name of a group.
+Scoring is one pass over the corpus with a model of a few hundred kilobytes.
 """
 
 from __future__ import annotations
@@ -14,10 +15,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quietbid.llm.batches import FOLDED_TERMS, Words, arrow_schema, distinct, run_starts, text_function, text_slices
+from quietbid.llm.batches import (
+    FOLDED_TERMS,
+    Words,
+    arrow_schema,
+    distinct,
+    ranges,
+    run_starts,
+    text_function,
+    text_slices,
+)
 from quietbid.llm.columns import text_or_empty
 from quietbid.llm.factorization import Examples, FactorizationMachine, FeatureSets, fit_machine
 from quietbid.scaling.scratch import materialize, scratch_scope
@@ -26,6 +36,7 @@ _STEM_BYTES = (4, 6)
 # A term's hash and the number of a text within its slice share one integer.
 _TEXT_BITS = 20
 _TERM_COUNTS = "term long, texts long, toxic long"
+_TERM_HOLDERS = "term long, holders array<int>"
 
 
 @dataclass(frozen=True)
@@ -34,6 +45,7 @@ class ToxicitySettings:
 
     A term needs a likelihood-ratio statistic of ``min_evidence``; 15 is a p-value of about 0.0001.
     With enough examples every common word has that, so it must also move the log odds by ``min_effect``.
+    It may meet both among all examples, or among those that hold any one term which does.
     """
 
     max_examples: int = 50_000
@@ -49,9 +61,13 @@ DEFAULT_TOXICITY = ToxicitySettings()
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` are sorted hashes; the machine's feature ``i`` is the presence of ``terms[i]``."""
+    """``terms`` are sorted hashes; the machine's feature ``i`` is the presence of ``terms[i]``.
+
+    ``is_partner`` marks those that tell only beside another term.
+    """
 
     terms: np.ndarray
+    is_partner: np.ndarray
     machine: FactorizationMachine
 
     def score(self, text: Column) -> Column:
@@ -61,7 +77,7 @@ class ToxicityModel:
         """
 
         def probabilities(texts: Sequence[bytes]) -> dict:
-            return {"score": self.machine.probabilities(FeatureSets(*_features(texts, self.terms)))}
+            return {"score": self.machine.probabilities(FeatureSets(*_features(texts, self.terms), self.is_partner))}
 
         return text_function(probabilities, "score double")(text)["score"]
 
@@ -80,14 +96,24 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     with scratch_scope(docs.sparkSession):
         examples = labelled.groupBy("doc_id", "toxic").agg(F.max(text_or_empty()).alias("text"))
         examples = materialize(examples.drop("doc_id").distinct(), "toxicity-examples")
-        terms, log_odds = _telling_terms(examples, settings)
+        alone = _telling_terms(examples, settings)
+        terms, log_odds = _in_order(alone)
         patterns = _patterns(examples, terms)
-    features, *counts = patterns.columns
-    columns = (column.to_numpy() for column in (pc.list_flatten(features), pc.list_value_length(features), *counts))
-    return ToxicityModel(terms, fit_machine(Examples(*columns), log_odds, settings.rank, settings.penalty))
+        if partners := _partner_terms(examples, terms, patterns, settings):
+            terms, log_odds = _in_order(alone + partners)
+            patterns = _patterns(examples, terms)
+    is_partner = np.isin(terms, [row.term for row in partners])
+    machine = fit_machine(patterns, log_odds, settings.rank, settings.penalty, is_partner)
+    return ToxicityModel(terms, is_partner, machine)
 
 
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+def _in_order(tested: Sequence[Row]) -> tuple[np.ndarray, np.ndarray]:
+    """The terms in the order of their hashes, and their log odds."""
+    chosen = sorted(tested)
+    return np.array([row.term for row in chosen], np.int64), np.array([row.log_odds for row in chosen], float)
+
+
+def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[Row]:
     """The terms whose presence says most about the label, by a G-test, and how far each moves its log odds.
 
     The latter are the prior for the weights. Insults come in crowds, so with a prior of zero they
@@ -119,12 +145,72 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.
     tested = counted.agg(evidence.alias("evidence"), (lift[0] - lift[1]).alias("log_odds"))
     telling = (F.col("evidence") >= settings.min_evidence) & (F.abs("log_odds") >= settings.min_effect)
     best = tested.where(telling).orderBy(F.desc("evidence"), "term")
-    chosen = sorted(best.limit(settings.max_terms).collect())
-    return np.array([row.term for row in chosen], np.int64), np.array([row.log_odds for row in chosen], float)
+    return best.limit(settings.max_terms).collect()
+
+
+def _partner_terms(examples: DataFrame, terms: np.ndarray, patterns: Examples, settings: ToxicitySettings) -> list[Row]:
+    """The other terms that tell the label among the holders of one of ``terms``. Their prior weight is zero.
+
+    Every such pair is counted, inside a task and one partner at a time, so pairs never become rows.
+    """
+    by_label = patterns.counts - patterns.positives, patterns.positives
+    totals = np.array([np.bincount(patterns.features, np.repeat(n, patterns.sizes), len(terms)) for n in by_label])
+    mixed = totals.all(axis=0)
+    if not mixed.any():
+        return []
+    # A partner is tested many times, so each test needs more evidence for the same rate of false finds.
+    for_many_tests = 2 * np.log(mixed.sum())
+    starts = np.cumsum(patterns.sizes) - patterns.sizes
+
+    def best_evidence(holders: np.ndarray) -> float:
+        pattern, label = np.divmod(holders, 2)
+        sizes = patterns.sizes[pattern]
+        cells = patterns.features[ranges(starts[pattern], sizes)] + np.repeat(label, sizes) * len(terms)
+        present = np.bincount(cells, minlength=totals.size).reshape(totals.shape)
+        met = mixed & present.any(axis=0)
+        tables = np.stack([present, totals - present])[:, :, met]
+        expected = tables.sum(axis=1, keepdims=True) * totals[:, met] / totals[:, met].sum(axis=0)
+        evidence = 2 * (tables * np.log(np.maximum(tables, 1) / np.where(tables, expected, 1))).sum(axis=(0, 1))
+        log_odds = np.log((tables[:, 1] + 0.5) / (tables[:, 0] + 0.5))
+        return evidence[np.abs(log_odds[0] - log_odds[1]) >= settings.min_effect].max(initial=0) - for_many_tests
+
+    def evidences(all_holders: pa.Array) -> pa.Array:
+        return pa.array([best_evidence(holders.values.to_numpy()) for holders in all_holders], pa.float64())
+
+    evidence = F.arrow_udf(evidences, "double")("holders").alias("evidence")
+    tested = _holders(examples, terms, patterns, mixed).select("term", evidence, F.lit(0.0).alias("log_odds"))
+    best = tested.orderBy(F.desc("evidence"), "term").limit(settings.max_terms - len(terms))
+    return [row for row in best.collect() if row.evidence >= settings.min_evidence]
+
+
+def _holders(examples: DataFrame, terms: np.ndarray, patterns: Examples, wanted: np.ndarray) -> DataFrame:
+    """For each other term, the texts that have it beside a ``wanted`` one, as twice their pattern plus their label."""
+    schema = arrow_schema(_TERM_HOLDERS)
+
+    def names(features: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        return [own.tobytes() for own in np.split(features, np.cumsum(sizes))[:-1]]
+
+    def list_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {name: number for number, name in enumerate(names(patterns.features, patterns.sizes))}
+        for batch in batches:
+            for label in (0, 1):
+                for texts in text_slices(batch["text"].filter(pc.equal(batch["toxic"], label))):
+                    features, sizes = _features(texts, terms)
+                    codes = np.array([2 * numbers[name] + label for name in names(features, sizes)], np.int32)
+                    found, text_of = _hashed_terms(texts)
+                    has_wanted = FeatureSets(features, sizes).times(wanted) > 0
+                    pairs = distinct((found << _TEXT_BITS | text_of)[has_wanted[text_of]])
+                    found, text_of = np.divmod(pairs[~np.isin(pairs >> _TEXT_BITS, terms)], 2**_TEXT_BITS)
+                    firsts = run_starts(found)
+                    holders = pa.ListArray.from_arrays(np.append(firsts, len(found)), codes[text_of])
+                    yield pa.record_batch([found[firsts], holders], schema)
+
+    listed = examples.mapInArrow(list_holders, _TERM_HOLDERS).groupBy("term")
+    return listed.agg(F.flatten(F.collect_list("holders")).alias("holders"))
 
 
-def _patterns(examples: DataFrame, terms: np.ndarray) -> pa.Table:
-    """Each distinct set of ``features``, with how many ``texts`` have it and how many of those are ``toxic``."""
+def _patterns(examples: DataFrame, terms: np.ndarray) -> Examples:
+    """Each distinct set of features, with how many texts have it and how many of those are toxic."""
 
     def listed(texts: Sequence[bytes]) -> dict:
         features, sizes = _features(texts, terms)
@@ -132,7 +218,8 @@ def _patterns(examples: DataFrame, terms: np.ndarray) -> pa.Table:
 
     features = text_function(listed, "features array<int>")("text")["features"]
     patterns = examples.select(features.alias("features"), "toxic").groupBy("features")
-    return patterns.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).orderBy("features").toArrow()
+    sets, *counts = patterns.agg(F.count("*"), F.sum("toxic")).orderBy("features").toArrow().columns
+    return Examples(*(column.to_numpy() for column in (pc.list_flatten(sets), pc.list_value_length(sets), *counts)))
 
 
 def _hashed_terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

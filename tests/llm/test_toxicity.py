@@ -35,6 +35,14 @@ def test_pairs_of_terms_are_learned_where_no_sum_of_weights_could_be_right(spark
     assert additive == pytest.approx([0.5] * 4, abs=0.1)
 
 
+def test_a_term_that_is_equally_common_in_both_classes_counts_in_a_pair(spark):
+    # A fifth of either class names the group.
+    kinds = [("bzt tac", 1)] * 40 + [("fnc", 1)] * 160 + [("bzt", 0)] * 40 + [("tac", 0)] * 160 + [("", 0)] * 600
+    texts = [f"{prose(5, n)} {words}" for n, (words, _) in enumerate(kinds)]
+    model = train_toxicity(documents(spark, texts), labels(spark, enumerate(toxic for _, toxic in kinds)))
+    assert scores(spark, model, ["bzt tac", "fnc", "bzt", "tac"]) == pytest.approx([1, 1, 0, 0], abs=0.1)
+
+
 def test_an_unseen_inflection_at_the_end_of_a_long_text_is_caught(spark):
     pick = random.Random(0)
     texts = [prose(20, n) + (f" Bfstac{pick.choice('xyz')}!" if n < 30 else "") for n in range(300)]
