@@ -1,8 +1,8 @@
 """Finding and masking credentials, in built-in expressions only.
 
 Some patterns prove a leak on their own. Others, such as a user name, a host or an opaque string,
-mean something only together: they are reported when a secret and something that it unlocks lie close
-to each other in one scope, that is, one paragraph or configuration section.
+mean something only together: they are reported when a secret and something that it unlocks lie
+anywhere in one scope, that is, one paragraph or configuration section.
 
 The parts of a credential never span documents, so their interval join is a sort and a sweep inside
 the row. Nothing is shuffled, and a text with n parts takes n log n steps.
@@ -20,7 +20,8 @@ from quietbid.llm.columns import bind, record, running, text_or_empty
 from quietbid.llm.documents import with_text
 
 SECRET, IDENTIFIER, ENDPOINT, SCOPE_END = "secret", "identifier", "endpoint", "scope end"
-DEFAULT_REACH = 200
+# No text is longer than this, so only the end of a scope keeps parts apart.
+DEFAULT_REACH = 2**31 - 1
 MASK = "[REDACTED]"
 
 
@@ -64,7 +65,8 @@ CERTAIN_KINDS = tuple(part.kind for part in PARTS if not part.weak)
 def find_credentials(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``spans``, an array of ``kind``, ``start``, ``end`` and ``weak``.
 
-    Positions count code points from 0 and exclude the end. Partners are at most ``reach`` apart.
+    Positions count code points from 0 and exclude the end. Partners lie anywhere in one scope, unless
+    a ``reach`` is given to limit the code points between them.
     A null or empty text has no spans, texts of any length are searched whole, repeated rows each
     get a row, and no rows give no rows.
     """

@@ -42,7 +42,7 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
         f"{OPAQUE} {HEX}": [HEX],
         f"{ACCESS_ID} 😀 {OPAQUE}": [ACCESS_ID, OPAQUE],
         f"{OPAQUE}{'é' * 200}{ACCESS_ID}": [OPAQUE, ACCESS_ID],
-        f"{OPAQUE}{'é' * 201}{ACCESS_ID}": [ACCESS_ID],
+        f"{OPAQUE}{'é' * 201}{ACCESS_ID}": [OPAQUE, ACCESS_ID],
         f"{ACCESS_ID}\n \n{OPAQUE}": [ACCESS_ID],
         "[one]\nuser=alice\n[two]\nuser=bob\npwd=made-up!": ["bob", "made-up!"],
         "see db://alice:made-up@db.example.org:5432/x": ["alice", "made-up", "db.example.org:5432"],
@@ -53,6 +53,19 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
     assert spelled == cases
 
 
+def test_parts_are_linked_across_a_whole_section_and_no_further(spark):
+    settings = "".join(f"option_{n}=some value\n" for n in range(500))
+    texts = [f"[one]\nhost=db.example.org\n{settings}{header}pwd=made-up!" for header in ("", "[two]\n")]
+    expected = [f"[one]\nhost=[REDACTED]\n{settings}pwd=[REDACTED]", texts[1]]
+    assert by_id(mask_credentials(documents(spark, texts)), "text") == expected
+
+
+def test_a_given_reach_limits_the_distance_between_partners(spark):
+    docs = documents(spark, [f"{OPAQUE}{'é' * gap}{ACCESS_ID}" for gap in (200, 201)])
+    found = by_id(find_credentials(docs, reach=200), "spans")
+    assert [[span.kind for span in spans] for spans in found] == [["opaque", "access"], ["access"]]
+
+
 def test_masking_covers_overlapping_spans_once_and_leaves_the_rest(spark):
     texts = [f'é😀 token = "x{HEX}y" ß {HEX}', f"{ACCESS_ID}, {OPAQUE}.", "nothing here"]
     expected = ['é😀 token = "[REDACTED]" ß [REDACTED]', "[REDACTED], [REDACTED].", "nothing here"]
