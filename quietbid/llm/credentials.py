@@ -27,7 +27,10 @@ MASK = "[REDACTED]"
 
 @dataclass(frozen=True)
 class Part:
-    """A kind of span. It is group 1 of ``pattern``, which must end the match. A ``weak`` one needs a partner."""
+    """A kind of span. Its value is group 1 of ``pattern``, which must end the match.
+
+    A ``weak`` one needs a partner and is reported as its value. Any other is reported as its whole match.
+    """
 
     kind: str
     role: str
@@ -66,17 +69,21 @@ def find_credentials(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``spans``, an array of ``kind``, ``start``, ``end`` and ``weak``.
 
     Positions count code points from 0 and exclude the end. Partners lie anywhere in one scope, unless
-    a ``reach`` is given to limit the code points between them.
+    a ``reach`` is given to limit the code points between them. An ``assign`` span starts at its keyword.
     A null or empty text has no spans, texts of any length are searched whole, repeated rows each
     get a row, and no rows give no rows.
     """
-    spans = _spans(text_or_empty(), reach)
+
+    def reported(span: Column) -> Column:
+        return span.withField("start", F.when(span["weak"], span["start"]).otherwise(span["match_start"]))
+
+    spans = F.sort_array(F.transform(_spans(text_or_empty(), reach), reported))
     public = F.transform(spans, lambda span: record(**{name: span[name] for name in ("kind", "start", "end", "weak")}))
     return docs.select("doc_id", public.alias("spans"))
 
 
 def mask_credentials(docs: DataFrame, reach: int = DEFAULT_REACH, mask: str = MASK) -> DataFrame:
-    """All rows of ``docs``, with ``mask`` for each run of overlapping spans. Null texts stay null."""
+    """All rows of ``docs``, with ``mask`` for each run of overlapping values. Null texts stay null."""
 
     def masked(found: Column) -> Column:
         # Cutting bytes takes no search for the n-th code point.
@@ -101,7 +108,7 @@ def mask_credentials(docs: DataFrame, reach: int = DEFAULT_REACH, mask: str = MA
 
 
 def _spans(text: Column, reach: int) -> Column:
-    """The reported spans in order. Most texts hold no secret and are not searched for its partners."""
+    """The values of the reported spans in order. Most texts hold no secret and are not searched for its partners."""
     leads = [part for part in PARTS if not part.weak or part.role == SECRET]
     partners = [part for part in PARTS if part not in leads]
 
@@ -132,18 +139,24 @@ def _locate(text: Column, part: Part) -> Column:
             kind=F.lit(part.kind),
             role=F.lit(part.role),
             weak=F.lit(part.weak),
+            match_start=end - F.length(match["whole"]),
         )
 
-    def placed(values: Column, strides: Column) -> Column:
+    def placed(values: Column, wholes: Column, strides: Column) -> Column:
         ends = running(F.transform(strides, lambda stride: F.length(stride)))
         byte_ends = running(F.transform(strides, lambda stride: F.octet_length(stride)))
-        matches = F.arrays_zip(values, ends, byte_ends).cast("array<struct<value: string, end: int, byte_end: int>>")
+        fields = "value: string, whole: string, end: int, byte_end: int"
+        matches = F.arrays_zip(values, wholes, ends, byte_ends).cast(f"array<struct<{fields}>>")
         return F.transform(F.filter(matches, lambda match: F.length(match["value"]) >= part.min_length), span)
 
-    strides = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, pattern, 0), lambda a, b: F.concat(a, b))
+    def located(values: Column, wholes: Column) -> Column:
+        strides = F.zip_with(F.split(text, pattern), wholes, lambda gap, whole: F.concat(gap, whole))
+        return bind(strides, lambda bound: placed(values, wholes, bound))
+
+    whole_matches = F.regexp_extract_all(text, pattern, 0)
     return bind(
         F.regexp_extract_all(text, pattern, 1),
-        lambda values: F.when(F.size(values) > 0, bind(strides, lambda bound: placed(values, bound))),
+        lambda values: F.when(F.size(values) > 0, bind(whole_matches, lambda wholes: located(values, wholes))),
     )
 
 

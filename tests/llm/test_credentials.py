@@ -1,9 +1,11 @@
 """Finding and masking credentials. Every credential and address here is made up for the tests."""
 
+import hashlib
 import random
 import re
 
 from quietbid.llm.credentials import find_credentials, mask_credentials
+from quietbid.llm.queries import secret_scan
 from tests.llm.corpus import ODD_ROWS, by_id, documents, numbered, odd_documents
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
@@ -18,7 +20,7 @@ CERTAIN = {
 
 def certain_spans(text: str) -> list[tuple]:
     matches = ((kind, found) for kind, (pattern, _) in CERTAIN.items() for found in re.finditer(pattern, text))
-    spans = [(kind, *found.span(1)) for kind, found in matches if len(found[1]) >= CERTAIN[kind][1]]
+    spans = [(kind, *found.span()) for kind, found in matches if len(found[1]) >= CERTAIN[kind][1]]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -33,6 +35,17 @@ def test_certain_spans_equal_a_plain_search(spark):
     assert {span.kind for spans in found for span in spans} >= {*CERTAIN, "account"}
 
 
+def test_the_report_places_an_assignment_from_its_keyword_to_the_end_of_its_value(spark, tmp_path):
+    texts = ['😀 Token = "made-up"', f"{HEX}api_key={HEX}", "token=short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:18", "hex:0:33,assign:32:72,hex:40:72", "", ""]
+
+    report = secret_scan(spark, str(tmp_path))
+
+    assert by_id(report, "spans") == expected
+    assert by_id(report, "base_sha256") == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
+
+
 def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
     cases = {
         f"{OPAQUE} alone": [],
@@ -46,7 +59,7 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
         f"{ACCESS_ID}\n \n{OPAQUE}": [ACCESS_ID],
         "[one]\nuser=alice\n[two]\nuser=bob\npwd=made-up!": ["bob", "made-up!"],
         "see db://alice:made-up@db.example.org:5432/x": ["alice", "made-up", "db.example.org:5432"],
-        "host: db.example.org\npassword: made-up": ["db.example.org", "made-up"],
+        "host: db.example.org\npassword: made-up": ["db.example.org", "password: made-up"],
     }
     found = by_id(find_credentials(documents(spark, list(cases))), "spans")
     spelled = {text: [text[span.start : span.end] for span in spans] for text, spans in zip(cases, found, strict=True)}
