@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietbid.operators.panels import side_by_side
+from quietbid.scaling.day_sets import split_by_days_of, without_days_of
 from quietbid.schemas import ISSUERS, MARKET_DATA, TICKER_DAY
 
 # Issuer columns that the operational system does not know; people fill them in.
@@ -16,6 +17,8 @@ HAND_FILLED = ["listed_shares", "free_float_pct", "is_lq45"]
 
 def overwrite_keys(stored: DataFrame, arrived: DataFrame, key: Sequence[str] = tuple(TICKER_DAY)) -> DataFrame:
     """The merge in which an arrived row simply takes the place of the stored one."""
+    if list(key) == TICKER_DAY:
+        return without_days_of(stored, arrived).select(*key, *stored.drop(*key).columns).unionByName(arrived)
     return stored.join(arrived, list(key), "left_anti").unionByName(arrived)
 
 
@@ -41,8 +44,9 @@ def changed_bars(prices: DataFrame, bars: DataFrame) -> DataFrame:
 
     ``merge_action`` is ``INSERTED`` for a new key and ``UPDATED`` if any column differs; null equals only null.
     """
+    _, concerned = split_by_days_of(prices, bars)
     return (
-        side_by_side(TICKER_DAY, old=prices.select(MARKET_DATA.columns), new=bars.select(MARKET_DATA.columns))
+        side_by_side(TICKER_DAY, old=concerned.select(MARKET_DATA.columns), new=bars.select(MARKET_DATA.columns))
         .where("new IS NOT NULL AND NOT new <=> old")
         .selectExpr(*TICKER_DAY, "new.*", "if(old IS NULL, 'INSERTED', 'UPDATED') AS merge_action")
     )

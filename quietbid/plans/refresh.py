@@ -20,9 +20,9 @@ from quietbid.operators.panels import stack, trade_dates
 from quietbid.operators.scoring import score_history
 from quietbid.operators.signals import with_signals
 from quietbid.plans import signal_mart
-from quietbid.plans.upserts import merge_into, merge_prices, store_prices
+from quietbid.plans.upserts import merge_prices, store_prices
+from quietbid.scaling.joins import broadcast_if_small
 from quietbid.scaling.scratch import materialize
-from quietbid.scaling.together import for_each_table
 from quietbid.schemas import TICKER_DAY
 from quietbid.sources.warehouse import Draft, Warehouse
 
@@ -70,8 +70,7 @@ def apply_bars(draft: Draft, bars: DataFrame, expert: DataFrame) -> list[dt.date
     reached = materialize(_rows_within_reach(draft, changes, spans, expert), "reached-rows")
     dates = trade_dates(reached)
 
-    layers = {name: reached.select(columns) for name, columns in signal_mart.PANEL_LAYERS.items()}
-    for_each_table(layers, lambda name, rows: merge_into(draft, name, rows, dates))
+    signal_mart.merge_panel_layers(draft, reached, dates)
     scores = score_history(draft.on_dates("sig_accumulation", dates), signal_mart.stored_scoring(draft))
     draft.replace_dates("score_history", scores, dates)
     signal_mart.mark_in_step(draft)
@@ -84,7 +83,8 @@ def _rows_within_reach(draft: Draft, changes: DataFrame, spans: DataFrame, exper
     period = spans.agg(F.min("start"), F.max("end")).first()
 
     def needed(rows: DataFrame) -> DataFrame:
-        return rows.join(spans, "ticker").where("trade_date BETWEEN start AND `end`").drop("start", "end")
+        beside = rows.join(broadcast_if_small(spans), "ticker")
+        return beside.where("trade_date BETWEEN start AND `end`").drop("start", "end")
 
     flagged = stack([needed(draft.between("market_data", *period)), changes.selectExpr(*TICKER_DAY, "true AS changed")])
     panel = with_signals(flagged, needed(expert.where(between(*period))))
@@ -103,4 +103,5 @@ def _spans_to_recompute(changes: DataFrame, nearby_prices: DataFrame) -> DataFra
     changed = changes.groupBy("ticker").agg(F.min("trade_date").alias("earliest"), F.max("trade_date").alias("latest"))
     start = edge("min", "datediff(earliest, trade_date)", dt.date.min).alias("start")
     end = edge("max", "datediff(trade_date, latest)", dt.date.max).alias("end")
-    return nearby_prices.join(changed, "ticker").groupBy("ticker").agg(start, end)
+    beside = nearby_prices.join(broadcast_if_small(materialize(changed, "changed-tickers")), "ticker")
+    return beside.groupBy("ticker").agg(start, end)

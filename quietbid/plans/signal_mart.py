@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Collection, Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,16 @@ from quietbid.operators.scoring import score_history
 from quietbid.operators.signals import SIGNAL_COLUMNS, signal_panel
 from quietbid.operators.sizing import position_sizing
 from quietbid.operators.watchlist import watchlist
-from quietbid.scaling.scratch import materialize, scratch_scope
+from quietbid.plans.upserts import merge_into
+from quietbid.scaling.scratch import scratch_scope
+from quietbid.schemas import TICKER_DAY
 from quietbid.sources.tables import Tables
 from quietbid.sources.warehouse import BY_MONTH, Draft, Snapshot, Warehouse
 
-# The layers that are computed ticker by ticker, and their columns.
+# The layers that are computed ticker by ticker, and their columns. They are read from one set of files.
 PANEL_LAYERS = {"daily_price_feat": FEATURE_COLUMNS, "sig_accumulation": SIGNAL_COLUMNS}
 PANEL_COLUMNS = list(dict.fromkeys(FEATURE_COLUMNS + SIGNAL_COLUMNS))
+_PANEL = "signal_panel"
 
 
 def rebuild_signal_mart(
@@ -40,9 +44,9 @@ def rebuild_signal_mart(
 def build_layers(draft: Draft, market: DataFrame, expert: DataFrame, scoring: ScoreConfig) -> None:
     """Replace the feature, signal, score and edge tables, and note the settings they were built with."""
     with scratch_scope(draft.spark):
-        panel = materialize(signal_panel(market, expert).select(PANEL_COLUMNS), "signal-panel")
-        layers = {name: panel.select(columns) for name, columns in PANEL_LAYERS.items()}
-        draft.replace_all({**layers, "score_history": score_history(panel, scoring)}, BY_MONTH)
+        panel = draft.replace(_PANEL, signal_panel(market, expert).select(PANEL_COLUMNS), BY_MONTH)
+        draft.share_columns(_PANEL, PANEL_LAYERS)
+        draft.replace("score_history", score_history(panel, scoring), BY_MONTH)
         draft.replace("signal_edge", signal_edge(draft["score_history"]))
     draft.notes["mart"] = {"scoring": asdict(scoring)}
 
@@ -53,6 +57,16 @@ def build_from_stored(draft: Draft, scoring: ScoreConfig, expert: DataFrame | No
     mark_in_step(draft)
 
 
+def merge_panel_layers(draft: Draft, rows: DataFrame, dates: Collection[dt.date]) -> None:
+    """Merge recomputed rows into the feature and signal tables. Tables that were stored apart are joined first."""
+    if _PANEL not in draft:
+        features, signals = (draft[name] for name in PANEL_LAYERS)
+        own = signals.select(*TICKER_DAY, *signals.drop(*features.columns).columns)
+        draft.replace(_PANEL, features.join(own, TICKER_DAY).select(PANEL_COLUMNS), BY_MONTH)
+    merge_into(draft, _PANEL, rows, dates)
+    draft.share_columns(_PANEL, PANEL_LAYERS)
+
+
 def mark_edge_stale(draft: Draft) -> None:
     draft.notes["mart"]["edge_is_stale"] = True
 

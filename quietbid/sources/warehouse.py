@@ -51,7 +51,10 @@ class Snapshot:
         self.notes: dict = contents["notes"]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self._tables))
+        return iter(sorted(name for name, table in self._tables.items() if not table.get("is_shared")))
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self._table(name)["parts"])
@@ -70,7 +73,7 @@ class Snapshot:
 
     def folders(self, *names: str) -> list[str]:
         """The folders that some tables, or else all, are read from."""
-        return sorted(part["folder"] for name in names or self for part in self._table(name)["parts"])
+        return sorted(part["folder"] for name in names or self._tables for part in self._table(name)["parts"])
 
     def _table(self, name: str) -> dict:
         if name not in self._tables:
@@ -123,6 +126,14 @@ class Draft(Snapshot):
         """Keep a table's present rows under a second name. Nothing is copied."""
         self._tables[other_name] = deepcopy(self._table(name))
 
+    def share_columns(self, name: str, tables: Mapping[str, Iterable[str]]) -> None:
+        """List a table's present rows as several tables instead, each with some of its columns. Nothing is copied."""
+        shared = self._table(name)
+        schema, shared["is_shared"] = StructType.fromJson(shared["schema"]), True
+        for other_name, columns in tables.items():
+            fields = StructType([schema[column] for column in columns])
+            self._tables[other_name] = deepcopy(shared) | {"schema": fields.jsonValue(), "is_shared": False}
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table, which is created if need be."""
         self.create(name, rows.schema)

@@ -14,6 +14,7 @@ from quietbid.operators.extracts import dated_from
 from quietbid.operators.merges import label_alerts
 from quietbid.operators.panels import latest_per_ticker
 from quietbid.plans.refresh import apply_bars
+from quietbid.scaling.joins import broadcast_if_small
 from quietbid.scaling.scratch import materialize
 from quietbid.schemas import MARKET_DATA, TICKER_DAY
 from quietbid.sources.warehouse import Draft, Warehouse
@@ -55,10 +56,10 @@ def _latest_after_rescoring(draft: Draft, dates: Sequence[dt.date]) -> DataFrame
     rescored = draft.on_dates("score_history", dates).select(old.columns)
     found = materialize(_latest(old.where(~on_dates(dates)).union(rescored)), "latest-signals")
     beside = old.join(found.selectExpr("ticker", "trade_date AS found_on"), "ticker", "left")
-    lost = beside.where("found_on IS NULL OR found_on < trade_date").select("ticker")
+    lost = materialize(beside.where("found_on IS NULL OR found_on < trade_date").select("ticker"), "lost-tickers")
     if lost.isEmpty():
         return found
-    earlier = _latest(draft["score_history"].join(lost, "ticker", "left_semi"))
+    earlier = _latest(draft["score_history"].join(broadcast_if_small(lost), "ticker", "left_semi"))
     return found.join(lost, "ticker", "left_anti").union(earlier)
 
 

@@ -16,6 +16,7 @@ from quietbid.operators.merges import overwrite_keys
 from quietbid.operators.panels import latest_per_ticker, trade_dates
 from quietbid.operators.quality import is_broken_bar
 from quietbid.plans.upserts import merge_into
+from quietbid.scaling.day_sets import split_by_days_of
 from quietbid.scaling.scratch import materialize
 from quietbid.scaling.together import for_each_table
 from quietbid.schemas import TICKER_DAY
@@ -47,11 +48,17 @@ def stream_feed_quality(feed: DataFrame, warehouse: Warehouse, every: str | None
 
 
 def merge_updates(draft: Draft, updates: DataFrame) -> DataFrame:
-    """Merge feed rows into ``current_bars``; return that table on the dates that they mention."""
+    """Merge feed rows into ``current_bars``; return the rows of that table that they may have changed."""
+
+    def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        untouched, concerned = split_by_days_of(stored, new)
+        return untouched.union(newest_versions(concerned.union(new)))
+
     arrived = materialize(current_bars(updates), "arrived-bars")
     dates = trade_dates(arrived)
-    merge_into(draft, "current_bars", arrived, dates, lambda stored, new: newest_versions(stored.union(new)))
-    return draft.on_dates("current_bars", dates)
+    merge_into(draft, "current_bars", arrived, dates, keep_newest)
+    _, merged = split_by_days_of(draft.on_dates("current_bars", dates), arrived)
+    return merged
 
 
 def update_features(draft: Draft, updates: DataFrame, buckets: int = TICKER_BUCKETS) -> None:
