@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quietbid.functions.frames import ticker_history
 from quietbid.functions.numeric import sum_or_zero
 from quietbid.operators.panels import calendar, stack, without_copies
+from quietbid.scaling.day_sets import day_masks
 from quietbid.schemas import TABLES, TICKER_DAY
 
 # Each sketch keeps 2**15 hashes: exact up to that count, and a standard error of 0.55 percent beyond.
@@ -62,9 +63,12 @@ def orphan_tickers(market: DataFrame, issuers: DataFrame) -> DataFrame:
 
 def factor_coverage(market: DataFrame, expert: DataFrame) -> DataFrame:
     """How many ticker-days are priced, and how many of those have a row of factor scores."""
-    scored_days = expert.select(TICKER_DAY).distinct().withColumn("scored", F.lit(True))
-    priced_days = market.select(TICKER_DAY).distinct().join(scored_days, TICKER_DAY, "left")
-    return priced_days.agg(F.count("*").alias("price_ticker_days"), F.count("scored").alias("expert_score_ticker_days"))
+    scored_days = day_masks(expert).withColumnRenamed("days", "scored")
+    priced_days = day_masks(market).join(scored_days, ["ticker", "period"], "left")
+    return priced_days.agg(
+        sum_or_zero("bit_count(days)").alias("price_ticker_days"),
+        sum_or_zero("bit_count(days & scored)").alias("expert_score_ticker_days"),
+    )
 
 
 def is_broken_bar() -> Column:

@@ -16,10 +16,10 @@ from quietbid.plans.settle import settle_tables, store_starting_tables
 from quietbid.plans.signal_mart import build_from_stored, publish_views, served_signals
 from quietbid.plans.upserts import refresh_issuers, upsert_market_data
 from quietbid.scaling.scratch import scratch_scope
-from quietbid.schemas import BROKER_TABLES, BROKERS, LOAD_HISTORY, STAGED_TABLES
+from quietbid.schemas import BROKER_TABLES, BROKERS, LOAD_HISTORY, STAGED_TABLES, TableSpec
 from quietbid.sources.landing import LandingArea
 from quietbid.sources.tables import Tables, no_rows
-from quietbid.sources.warehouse import Warehouse
+from quietbid.sources.warehouse import Snapshot, Warehouse
 
 
 def staged_files_to_views(
@@ -50,12 +50,20 @@ def reload_files(
     after = warehouse.snapshot()
     figures = [after[LOAD_HISTORY.name].select("tbl", "n_records", "n_rejected")]
     for spec in STAGED_TABLES:
-        old = before[spec.name] if spec.name in before else no_rows(warehouse.spark, spec.schema)
-        figures.append(count_changes(old, after[spec.name], spec.key).withColumn("tbl", F.lit(spec.name)))
+        figures.append(_changes(before, after, spec).withColumn("tbl", F.lit(spec.name)))
     stacked = stack(figures)
     return stacked.groupBy("tbl").agg(*(sum_or_zero(name).alias(name) for name in stacked.drop("tbl").columns))
 
 
+def _changes(before: Snapshot, after: Snapshot, spec: TableSpec) -> DataFrame:
+    """A table that is still read from the same folders is counted, not compared with itself."""
+    if spec.name not in before:
+        return count_changes(no_rows(after.spark, spec.schema), after[spec.name], spec.key)
+    if before.folders(spec.name) != after.folders(spec.name):
+        return count_changes(before[spec.name], after[spec.name], spec.key)
+    return after[spec.name].selectExpr("count(*) AS n_keys", "0L AS n_added", "0L AS n_removed", "0L AS n_changed")
+
+
 def start_warehouse(tables: Tables, warehouse: Warehouse, scoring: ScoreConfig = DEFAULT_SCORING) -> None:
     """Store four ready-made tables and the mart built from them, for later merges and loads to build on."""
     with warehouse.update() as draft:

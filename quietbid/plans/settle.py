@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from quietbid.operators.merges import merge_issuer_dimension, overwrite_keys, settle_keys
 from quietbid.operators.panels import stack
 from quietbid.plans.load import loaded_records, raw_table
+from quietbid.scaling.day_sets import split_repeats
 from quietbid.scaling.scratch import materialize, scratch_scope
 from quietbid.scaling.together import for_each_table
-from quietbid.schemas import ISSUERS, KEY_CONFLICTS, MARKET_DATA, STAGED_TABLES, TABLES, TableSpec
+from quietbid.schemas import ISSUERS, KEY_CONFLICTS, MARKET_DATA, STAGED_TABLES, TABLES, TICKER_DAY, TableSpec
 from quietbid.sources.warehouse import BY_MONTH, Draft
 
 MERGED_BARS, MERGED_STOCKS = "merged_bars", "merged_stocks"
@@ -49,15 +50,25 @@ def settle_tables(draft: Draft, specs: Sequence[TableSpec] = STAGED_TABLES) -> N
         return
     draft.create(KEY_CONFLICTS.name, KEY_CONFLICTS.schema)
     with scratch_scope(draft.spark):
-        by_key = for_each_table(loaded, lambda name, rows: materialize(settle_keys(rows, TABLES[name].key), name))
-        found = (rows.where("conflict").withColumn("tbl", F.lit(name)) for name, rows in by_key.items())
+        found = for_each_table(loaded, lambda name, rows: _settle(draft, TABLES[name], rows)).values()
         conflicts = stack([draft[KEY_CONFLICTS.name].where(~F.col("tbl").isin(*loaded)), *found])
-        tables = {name: _layered(draft, TABLES[name], rows.where("NOT conflict")) for name, rows in by_key.items()}
-        tables[KEY_CONFLICTS.name] = conflicts.select(KEY_CONFLICTS.columns)
-        for_each_table(tables, lambda name, rows: _store(draft, name, rows))
+        _store(draft, KEY_CONFLICTS.name, conflicts.select(KEY_CONFLICTS.columns))
     settled_from.update(folders)
 
 
+def _settle(draft: Draft, spec: TableSpec, loaded: DataFrame) -> DataFrame:
+    """Store one table and return its conflicts. Only records that may share their key are compared."""
+    alone, repeated = split_repeats(loaded) if _is_panel(spec.name) else (loaded.limit(0), loaded)
+    by_key = materialize(settle_keys(repeated, spec.key), spec.name)
+    agreed = alone.unionByName(by_key.where("NOT conflict").select(spec.columns))
+    _store(draft, spec.name, _layered(draft, spec, agreed))
+    return by_key.where("conflict").withColumn("tbl", F.lit(spec.name))
+
+
+def _is_panel(name: str) -> bool:
+    return list(TABLES[name].key) == TICKER_DAY
+
+
 def _layered(draft: Draft, spec: TableSpec, loaded: DataFrame) -> DataFrame:
     rows = loaded.select(spec.columns)
     if starting_table(spec.name) in draft:

@@ -36,6 +36,25 @@ def split_by_days_of(panel: DataFrame, other: DataFrame) -> tuple[DataFrame, Dat
     return _split(panel, day_masks(other))
 
 
+def split_repeats(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly alone on their ticker and day, and the rest. ``panel`` is read several times.
+
+    A day with an even number of rows is repeated. If a second row on each such day does not account
+    for all rows of the period, some day has three or more, and the whole period is among the rest.
+    """
+    tallied = _by_period(panel).agg(
+        F.count("*").alias("n"), F.expr(f"bit_or({_DAY}) AS seen"), F.expr(f"bit_xor({_DAY}) AS odd")
+    )
+    days = F.expr("if(n = bit_count(seen) + bit_count(seen ^ odd), seen ^ odd, seen)")
+    return _split(panel, tallied.select("ticker", "period", days.alias("days")).where("days != 0"))
+
+
+def one_per_day(panel: DataFrame) -> DataFrame:
+    """One row per ticker and day. Rows that are alone on theirs are not shuffled."""
+    alone, repeated = split_repeats(panel)
+    return alone.union(repeated.dropDuplicates(TICKER_DAY))
+
+
 def _by_period(panel: DataFrame) -> GroupedData:
     return panel.groupBy("ticker", F.expr(_PERIOD).alias("period"))
 

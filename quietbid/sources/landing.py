@@ -156,6 +156,10 @@ def _read_text(spark: SparkSession, folder: Folder, names: Sequence[str]) -> Dat
 
 
 def _path_below(root: Folder) -> Column:
-    """The path of the file that a row is read from, relative to ``root``."""
-    encoded = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?+/(?:[^/]+/){{{root.depth}}}", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    """The path of the file that a row is read from, relative to ``root``. It is cut for every line, so plainly."""
+    url = F.col("_metadata.file_path")
+    has_authority = F.substring_index(url, "/", 2).endswith("/")
+    with_authority, without = (F.substring_index(url, "/", root.depth + slashes) for slashes in (3, 1))
+    above = F.when(has_authority, with_authority).otherwise(without)
+    encoded = F.substr(url.cast("binary"), F.octet_length(above) + 2).cast("string")
+    return F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)

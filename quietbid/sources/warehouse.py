@@ -142,8 +142,9 @@ class Draft(Snapshot):
 
     def delete(self, name: str, condition: Column) -> None:
         """Remove the rows that meet ``condition``. Only folders that hold any are rewritten."""
-        write = F.regexp_extract(F.input_file_name(), r".*/tables/[^/]+/([0-9a-f]{32})/", 1)
-        holding = {row[0] for row in self[name].where(condition).select(write).distinct().collect()}
+        files = self[name].where(condition).select(F.input_file_name().alias("file")).groupBy("file").count()
+        write = F.regexp_extract("file", r".*/tables/[^/]+/([0-9a-f]{32})/", 1)
+        holding = dict(files.groupBy(write).sum("count").collect())
         if parts := [part for part in self._table(name)["parts"] if _write_of(part) in holding]:
             self._swap(name, parts, self._read(name, parts).where(~condition.eqNullSafe(True)))
 

@@ -6,11 +6,13 @@ import pytest
 
 from quietbid import Warehouse
 from quietbid.operators.features import daily_price_feat
-from quietbid.operators.merges import overwrite_keys
+from quietbid.operators.merges import overwrite_keys, settle_keys
+from quietbid.operators.quality import factor_coverage
 from quietbid.operators.signals import sig_accumulation
-from quietbid.plans import refresh, signal_mart, upserts
+from quietbid.plans import refresh, settle, signal_mart, upserts
 from quietbid.scaling.scratch import materialize
 from quietbid.scaling.sizes import SMALL_INPUT_BYTES
+from quietbid.schemas import MARKET_DATA
 from quietbid.sources.warehouse import BY_MONTH, Draft
 from quietbid.streaming.prices import merge_updates
 from tests.building import day, days, table
@@ -99,3 +101,30 @@ def test_a_refresh_writes_features_and_signals_once_without_a_shuffle(session, w
     assert "Exchange hash" not in plans["signal_panel"]
     for name, expected in layers(overwrite_keys(market, bar)).items():
         assert_same_rows(warehouse[name], expected)
+
+
+def test_only_records_that_may_share_a_key_are_compared(session, warehouse, monkeypatch):
+    copies, conflicting = [KEYS[0], KEYS[140], KEYS[140], *ODD_KEYS], [KEYS[1], *[KEYS[300]] * 3]
+    closes = [1] * len(KEYS + ODD_KEYS + copies) + [2] * len(conflicting)
+    loaded = panel(session, "market_data", KEYS + ODD_KEYS + copies + conflicting, close_price=closes)
+    loaded, compared = loaded.where("trade_date IS NOT NULL"), []
+
+    def count_and_settle(rows, key):
+        compared.append(rows.count())
+        return settle_keys(rows, key)
+
+    monkeypatch.setattr(settle, "settle_keys", count_and_settle)
+    with warehouse.update() as draft:
+        draft.replace("raw_market_data", loaded.repartition(4))
+        settle.settle_tables(draft, [MARKET_DATA])
+
+    assert compared[0] < len(KEYS) / 2
+    agreed = settle_keys(loaded, MARKET_DATA.key).where("NOT conflict")
+    assert_same_rows(warehouse["market_data"], agreed.select(MARKET_DATA.columns))
+    assert_same_rows(warehouse["key_conflicts"], [("market_data", *KEYS[1], 2), ("market_data", *KEYS[300], 4)])
+
+
+def test_coverage_counts_days_once_and_matches_no_null_key(session):
+    market = panel(session, "market_data", (KEYS + ODD_KEYS) * 2)
+    expert = panel(session, "expert_scores", [*KEYS[:200], *KEYS[:9], *ODD_KEYS, ("D", day(1))])
+    assert_same_rows(factor_coverage(market, expert), [(395, 202)])
