@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from quietbid.operators.merges import merge_issuer_dimension, overwrite_keys, settle_keys
 from quietbid.operators.panels import stack
 from quietbid.plans.load import loaded_records, raw_table
-from quietbid.scaling.day_sets import split_repeats
-from quietbid.scaling.scratch import materialize, scratch_scope
+from quietbid.scaling.day_sets import one_per_day, split_repeats
+from quietbid.scaling.scratch import materialize, rereadable, scratch_scope
+from quietbid.scaling.sizes import reads_little
 from quietbid.scaling.together import for_each_table
 from quietbid.schemas import ISSUERS, KEY_CONFLICTS, MARKET_DATA, STAGED_TABLES, TABLES, TICKER_DAY, TableSpec
 from quietbid.sources.warehouse import BY_MONTH, Draft
@@ -31,7 +32,8 @@ def starting_table(name: str) -> str:
 
 def store_starting_tables(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
     """Store ready-made tables, copies counting once, as what later loads and merges build on."""
-    for_each_table(tables, lambda name, rows: _store(draft, name, rows.dropDuplicates(list(TABLES[name].key))))
+    with scratch_scope(draft.spark):
+        for_each_table(tables, lambda name, rows: _store(draft, name, _one_per_key(name, rows)))
     for name in tables:
         draft.keep_as(name, starting_table(name))
         draft.notes.get(_SETTLED_FROM, {}).pop(name, None)
@@ -56,6 +58,12 @@ def settle_tables(draft: Draft, specs: Sequence[TableSpec] = STAGED_TABLES) -> N
     settled_from.update(folders)
 
 
+def _one_per_key(name: str, rows: DataFrame) -> DataFrame:
+    if _is_panel(name) and not reads_little(rows):
+        return one_per_day(rereadable(rows, name))
+    return rows.dropDuplicates(list(TABLES[name].key))
+
+
 def _settle(draft: Draft, spec: TableSpec, loaded: DataFrame) -> DataFrame:
     """Store one table and return its conflicts. Only records that may share their key are compared."""
     alone, repeated = split_repeats(loaded) if _is_panel(spec.name) else (loaded.limit(0), loaded)

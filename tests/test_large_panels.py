@@ -128,3 +128,11 @@ def test_coverage_counts_days_once_and_matches_no_null_key(session):
     market = panel(session, "market_data", (KEYS + ODD_KEYS) * 2)
     expert = panel(session, "expert_scores", [*KEYS[:200], *KEYS[:9], *ODD_KEYS, ("D", day(1))])
     assert_same_rows(factor_coverage(market, expert), [(395, 202)])
+
+
+def test_a_starting_table_shuffles_only_rows_that_may_be_copies(session, warehouse, plans):
+    market = panel(session, "market_data", KEYS + KEYS[::50] + [KEYS[3], ODD_KEYS[0]] * 2, close_price=1)
+    with warehouse.update() as draft:
+        settle.store_starting_tables(draft, {"market_data": market})
+    assert "Exchange hash" not in plans["market_data"].partition("FileScan")[0]
+    assert_same_rows(warehouse["market_data"], market.distinct())
