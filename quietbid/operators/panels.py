@@ -21,12 +21,15 @@ def without_copies(panel: DataFrame, *columns: str) -> DataFrame:
     return (panel.select(*TICKER_DAY, *columns) if columns else panel).dropDuplicates(TICKER_DAY)
 
 
-def attach(panel: DataFrame, other: DataFrame) -> DataFrame:
+def attach(panel: DataFrame, other: DataFrame, *, few_copies: bool = False) -> DataFrame:
     """A left join on ticker and day that also drops the copies on both sides.
 
     Stacking the two and aggregating does it all in one shuffle and, for numeric columns, without a sort.
+    With ``few_copies`` to collapse before it, that shuffle is by ticker alone and serves later windows too.
     """
     both = stack([panel.withColumn("_in_panel", F.lit(True)), other])
+    if few_copies:
+        both = both.repartition("ticker")
     merged = both.groupBy(TICKER_DAY).agg(*(F.max(name).alias(name) for name in both.columns if name not in TICKER_DAY))
     return merged.where("_in_panel").drop("_in_panel")
 

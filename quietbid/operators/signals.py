@@ -33,9 +33,9 @@ _SMOOTHED_NAMES = {
 }
 
 
-def attach_factor_scores(prices: DataFrame, expert: DataFrame) -> DataFrame:
+def attach_factor_scores(prices: DataFrame, expert: DataFrame, *, few_copies: bool = False) -> DataFrame:
     """Each priced day with its factor scores, or nulls, and ``net_accum_day``: 1 if buying outweighed selling."""
-    scored = attach(prices, expert.select(*TICKER_DAY, *_SMOOTHED_NAMES))
+    scored = attach(prices, expert.select(*TICKER_DAY, *_SMOOTHED_NAMES), few_copies=few_copies)
     return scored.withColumn("net_accum_day", F.expr("if(accumulation_score > distribution_score, 1, 0)"))
 
 
@@ -57,17 +57,19 @@ def accumulation_persistence(rows: int = MONTH_ROWS) -> dict[str, Column]:
     return {f"persist_days_{rows}d": trailing_total("net_accum_day", rows)}
 
 
-def with_signals(prices: DataFrame, expert: DataFrame) -> DataFrame:
+def with_signals(prices: DataFrame, expert: DataFrame, *, few_copies: bool = False) -> DataFrame:
     """One row per priced day with every price feature and signal added.
 
     Factor scores are attached first, so that the windows of both layers share one shuffle by ticker.
+    If both inputs are known to hold ``few_copies``, attaching shares it too.
     """
-    return price_features(attach_factor_scores(prices, expert), rolling_factor_means() | accumulation_persistence())
+    scored = attach_factor_scores(prices, expert, few_copies=few_copies)
+    return price_features(scored, rolling_factor_means() | accumulation_persistence())
 
 
-def signal_panel(market: DataFrame, expert: DataFrame) -> DataFrame:
+def signal_panel(market: DataFrame, expert: DataFrame, *, few_copies: bool = False) -> DataFrame:
     """:func:`with_signals` over loaded bars."""
-    return with_signals(market.select(*TICKER_DAY, *PRICE_INPUTS), expert)
+    return with_signals(market.select(*TICKER_DAY, *PRICE_INPUTS), expert, few_copies=few_copies)
 
 
 def sig_accumulation(market: DataFrame, expert: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from quietbid.operators.scoring import score_history
 from quietbid.operators.signals import with_signals
 from quietbid.plans import signal_mart
 from quietbid.plans.upserts import merge_prices, store_prices
+from quietbid.scaling.day_sets import with_few_copies
 from quietbid.scaling.joins import broadcast_if_small
 from quietbid.scaling.scratch import materialize
 from quietbid.schemas import TICKER_DAY
@@ -87,7 +88,7 @@ def _rows_within_reach(draft: Draft, changes: DataFrame, spans: DataFrame, exper
         return beside.where("trade_date BETWEEN start AND `end`").drop("start", "end")
 
     flagged = stack([needed(draft.between("market_data", *period)), changes.selectExpr(*TICKER_DAY, "true AS changed")])
-    panel = with_signals(flagged, needed(expert.where(between(*period))))
+    panel = with_signals(flagged, needed(with_few_copies(expert.where(between(*period)))), few_copies=True)
     nearby = F.count("changed").over(ticker_history().rowsBetween(-MONTH_ROWS, MONTH_ROWS))
     return panel.withColumn("changes_nearby", nearby).where("changes_nearby > 0").select(signal_mart.PANEL_COLUMNS)
 

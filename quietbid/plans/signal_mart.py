@@ -16,6 +16,7 @@ from quietbid.operators.signals import SIGNAL_COLUMNS, signal_panel
 from quietbid.operators.sizing import position_sizing
 from quietbid.operators.watchlist import watchlist
 from quietbid.plans.upserts import merge_into
+from quietbid.scaling.day_sets import with_few_copies
 from quietbid.scaling.scratch import scratch_scope
 from quietbid.schemas import TICKER_DAY
 from quietbid.sources.tables import Tables
@@ -41,10 +42,13 @@ def rebuild_signal_mart(
     return served_signals(publish_views(warehouse.snapshot(), inputs, sizing))
 
 
-def build_layers(draft: Draft, market: DataFrame, expert: DataFrame, scoring: ScoreConfig) -> None:
+def build_layers(
+    draft: Draft, market: DataFrame, expert: DataFrame, scoring: ScoreConfig, *, few_copies: bool = False
+) -> None:
     """Replace the feature, signal, score and edge tables, and note the settings they were built with."""
     with scratch_scope(draft.spark):
-        panel = draft.replace(_PANEL, signal_panel(market, expert).select(PANEL_COLUMNS), BY_MONTH)
+        signals = signal_panel(market, expert, few_copies=few_copies)
+        panel = draft.replace(_PANEL, signals.select(PANEL_COLUMNS), BY_MONTH)
         draft.share_columns(_PANEL, PANEL_LAYERS)
         draft.replace("score_history", score_history(panel, scoring), BY_MONTH)
         draft.replace("signal_edge", signal_edge(draft["score_history"]))
@@ -53,7 +57,9 @@ def build_layers(draft: Draft, market: DataFrame, expert: DataFrame, scoring: Sc
 
 def build_from_stored(draft: Draft, scoring: ScoreConfig, expert: DataFrame | None = None) -> None:
     """Build the layers from the stored prices and, unless others are given, the stored factor scores."""
-    build_layers(draft, draft["market_data"], draft["expert_scores"] if expert is None else expert, scoring)
+    with scratch_scope(draft.spark):
+        expert = draft["expert_scores"] if expert is None else with_few_copies(expert)
+        build_layers(draft, draft["market_data"], expert, scoring, few_copies=True)
     mark_in_step(draft)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quietbid.scaling.scratch import materialize
+from quietbid.scaling.scratch import materialize, rereadable
 from quietbid.scaling.sizes import reads_little
 from quietbid.schemas import TICKER_DAY
 
@@ -55,6 +55,14 @@ def one_per_day(panel: DataFrame) -> DataFrame:
     return alone.union(repeated.dropDuplicates(TICKER_DAY))
 
 
+def with_few_copies(panel: DataFrame) -> DataFrame:
+    """``panel`` with no more copies than one task can take, so that it is safe to shuffle by ticker."""
+    if reads_little(panel):
+        return panel
+    alone, repeated = split_repeats(rereadable(panel, "panel"))
+    return alone.union(repeated.distinct())
+
+
 def _by_period(panel: DataFrame) -> GroupedData:
     return panel.groupBy("ticker", F.expr(_PERIOD).alias("period"))
 

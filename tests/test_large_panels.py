@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from quietbid import Warehouse
+from quietbid import ScoreConfig, Warehouse
 from quietbid.operators.features import daily_price_feat
 from quietbid.operators.merges import overwrite_keys, settle_keys
 from quietbid.operators.quality import factor_coverage
@@ -136,3 +136,13 @@ def test_a_starting_table_shuffles_only_rows_that_may_be_copies(session, warehou
         settle.store_starting_tables(draft, {"market_data": market})
     assert "Exchange hash" not in plans["market_data"].partition("FileScan")[0]
     assert_same_rows(warehouse["market_data"], market.distinct())
+
+
+def test_stored_prices_and_factor_scores_are_shuffled_once_for_all_signals(session, warehouse, plans):
+    market = panel(session, "market_data", KEYS, close_price=list(range(len(KEYS))))
+    expert = panel(session, "expert_scores", KEYS[::2], accumulation_score=3, distribution_score=2)
+    with warehouse.update() as draft:
+        draft.replace_all({"market_data": market, "expert_scores": expert})
+        signal_mart.build_from_stored(draft, ScoreConfig())
+    assert plans["signal_panel"].count("Exchange hash") == 1
+    assert_same_rows(warehouse["sig_accumulation"], sig_accumulation(market, expert))
