Skip replaced rows in stream_watchlist_alerts

Symptom: Every batch read the prices, signals and scores that earlier batches had replaced, and read the rescored dates again to look for tickers that lost their latest score.
Evidence: Spark does not pass a long NOT IN list of dates to Parquet, so replaced folders were read in full. On 1.4 million price rows the stream had read 55.1 million rows in 135 scans and shuffled 506 MB when a timeout ended it at its last two writes.
Fix: A read by date leaves out folders that no longer count on those dates, other reads list the days that are left so that Parquet skips the rest, and the search for lost scores covers only dates that were not rescored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4537 -> 4004 s, shuffle 5.62 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 20.09 -> 13.03 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 1040 -> 1040 MB; at 6 GB of input CPU 16415 -> 17009 s, shuffle 35.34 -> 35.42 GB, spill 0.00 -> 0.00 GB, read 115.79 -> 75.69 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 1778 -> 1778 MB; with hot keys, at 1 GB of input CPU 4302 -> 4410 s, shuffle 5.69 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 20.06 -> 12.91 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -14,6 +14,7 @@ import datetime as dt
 import json
 import posixpath
 import uuid
+from calendar import monthrange
 from collections import defaultdict
 from collections.abc import Collection, Container, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -66,7 +67,16 @@ class Snapshot:
         return self._read(name, [part for part in table["parts"] if not laid_out or part["section"] in wanted])
 
     def on_dates(self, name: str, dates: Collection[dt.date]) -> DataFrame:
-        return self.sections(name, BY_MONTH, set(map(_month, dates))).where(on_dates(dates))
+        """A table's rows on some dates. A month's folder is not opened once all of these are replaced in it."""
+        table = self._table(name)
+        parts = table["parts"]
+        if table.get("layout") == BY_MONTH:
+            parts = [part for part in parts if _days_in(part, dates).difference(part["replaced_dates"])]
+        return self._read(name, parts).where(on_dates(dates))
+
+    def except_dates(self, name: str, dates: Collection[dt.date]) -> DataFrame:
+        """A table's rows on all other dates. The given ones are passed over as if they had been replaced."""
+        return self._read(name, [_without(part, dates) for part in self._table(name)["parts"]]).where(~on_dates(dates))
 
     def between(self, name: str, first: dt.date, last: dt.date) -> DataFrame:
         return self.sections(name, BY_MONTH, range(_month(first), _month(last) + 1)).where(between(first, last))
@@ -85,18 +95,16 @@ class Snapshot:
         if not parts:
             return no_rows(self.spark, schema)
         # The months of one write hold different dates, so one filter and one scan serve them all.
-        replaced_by_write, urls_by_replaced = defaultdict(set), defaultdict(list)
-        for part in parts:
-            replaced_by_write[_write_of(part)].update(map(dt.date.fromisoformat, part["replaced_dates"]))
+        parts_by_scan = defaultdict(list)
         for part in parts:
-            replaced = frozenset(replaced_by_write[_write_of(part)])
-            urls_by_replaced[replaced].append(escape_glob(self._folder.url_of(part["folder"])))
-        reader = self.spark.read.schema(schema)
-        scans = (
-            reader.parquet(*urls).where(~on_dates(replaced)) if replaced else reader.parquet(*urls)
-            for replaced, urls in urls_by_replaced.items()
-        )
-        return reduce(DataFrame.union, scans)
+            parts_by_scan[_write_of(part) if part["replaced_dates"] else None].append(part)
+
+        def scan(together: list[dict]) -> DataFrame:
+            urls = (escape_glob(self._folder.url_of(part["folder"])) for part in together)
+            rows = self.spark.read.schema(schema).parquet(*urls)
+            return rows.where(_not_replaced(together)) if together[0]["replaced_dates"] else rows
+
+        return reduce(DataFrame.union, map(scan, parts_by_scan.values()))
 
 
 class Draft(Snapshot):
@@ -157,17 +165,11 @@ class Draft(Snapshot):
 
     def replace_dates(self, name: str, rows: DataFrame, dates: Collection[dt.date]) -> None:
         """Make ``rows`` the table's content on these trade dates. Earlier folders are read without them from now on."""
-
-        def days_in(part: dict) -> set[str]:
-            days = {day.isoformat() for day in dates if part.get("section") in (None, _month(day))}
-            return days.intersection(part.get("dates", days))
-
         self.create(name, rows.schema, BY_MONTH)
-        earlier = self._tables[name]["parts"]
-        for part in earlier:
-            part["replaced_dates"] = sorted(days_in(part).union(part["replaced_dates"]))
+        table = self._tables[name]
+        earlier = table["parts"] = [_without(part, dates) for part in table["parts"]]
         for part in self._swap(name, [part for part in earlier if part["replaced_dates"] == part.get("dates")], rows):
-            part["dates"] = sorted(days_in(part))
+            part["dates"] = sorted(_days_in(part, dates))
         self._merge_small_folders(name)
 
     def compact(self, name: str) -> None:
@@ -263,5 +265,33 @@ def _month(day: dt.date) -> int:
     return day.year * 100 + day.month
 
 
+def _days_in(part: dict, dates: Iterable[dt.date]) -> set[str]:
+    """Those of ``dates`` that a folder may hold, replaced or not."""
+    days = {day.isoformat() for day in dates if part.get("section") in (None, _month(day))}
+    return days.intersection(part.get("dates", days))
+
+
+def _without(part: dict, dates: Iterable[dt.date]) -> dict:
+    return part | {"replaced_dates": sorted(_days_in(part, dates).union(part["replaced_dates"]))}
+
+
+def _days_left(part: dict) -> set[str]:
+    """The days of its month on which a folder still counts."""
+    year, month = divmod(part["section"], 100)
+    whole_month = (dt.date(year, month, day + 1) for day in range(monthrange(year, month)[1]))
+    return _days_in(part, whole_month).difference(part["replaced_dates"])
+
+
+def _not_replaced(parts: Collection[dict]) -> Column:
+    """Whether a row in these folders of one write still counts.
+
+    Spark does not hand a long ``NOT IN`` list to Parquet. Months therefore list the days that are
+    left, which lets the reader skip the row groups and pages that hold none of them.
+    """
+    if all("section" in part for part in parts):
+        return on_dates(dt.date.fromisoformat(day) for part in parts for day in _days_left(part))
+    return ~on_dates(dt.date.fromisoformat(day) for part in parts for day in part["replaced_dates"])
+
+
 def _write_of(part: dict) -> str:
     return part["folder"].split("/")[2]

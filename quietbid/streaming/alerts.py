@@ -59,8 +59,8 @@ def _latest_after_rescoring(draft: Draft, dates: Sequence[dt.date]) -> DataFrame
     lost = materialize(beside.where("found_on IS NULL OR found_on < trade_date").select("ticker"), "lost-tickers")
     if lost.isEmpty():
         return found
-    earlier = _latest(draft["score_history"].join(broadcast_if_small(lost), "ticker", "left_semi"))
-    return found.join(lost, "ticker", "left_anti").union(earlier)
+    earlier = draft.except_dates("score_history", dates).join(broadcast_if_small(lost), "ticker", "left_semi")
+    return _latest(found.union(earlier.select(found.columns)))
 
 
 def _latest(scores: DataFrame) -> DataFrame:
