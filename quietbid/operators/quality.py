@@ -18,15 +18,19 @@ _SKETCH_BITS = 15
 _MERGE_LANES = 256
 
 
-def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table, even an empty one: its rows, distinct tickers and span of dates."""
-    return stack(profile(name, rows) for name, rows in tables.items())
+def table_profile(tables: Mapping[str, DataFrame], *, tallied: bool = False) -> DataFrame:
+    """One row per table, even an empty one: its rows, distinct tickers and span of dates.
+
+    If ``tallied``, each table is given as its :func:`day_sets.tally_days`.
+    """
+    return stack(profile(name, rows, tallied=tallied) for name, rows in tables.items())
 
 
-def profile(name: str, rows: DataFrame, *more: Column) -> DataFrame:
+def profile(name: str, rows: DataFrame, *more: Column, tallied: bool = False) -> DataFrame:
     """One table's row of :func:`table_profile`, with any further aggregates."""
     tickers = F.count_distinct("ticker").alias("n_tickers")
-    return _dated(rows).agg(F.lit(name).alias("tbl"), F.count("*").alias("n_rows"), tickers, *_span(), *more)
+    size, span = (sum_or_zero("n_rows"), _span("from_dt", "to_dt")) if tallied else (F.count("*"), _span())
+    return _dated(rows).agg(F.lit(name).alias("tbl"), size.alias("n_rows"), tickers, *span, *more)
 
 
 def ticker_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,10 +65,13 @@ def orphan_tickers(market: DataFrame, issuers: DataFrame) -> DataFrame:
     return market.select("ticker").distinct().join(issuers.select("ticker"), "ticker", "left_anti")
 
 
-def factor_coverage(market: DataFrame, expert: DataFrame) -> DataFrame:
-    """How many ticker-days are priced, and how many of those have a row of factor scores."""
-    scored_days = day_masks(expert).withColumnRenamed("days", "scored")
-    priced_days = day_masks(market).join(scored_days, ["ticker", "period"], "left")
+def factor_coverage(market: DataFrame, expert: DataFrame, *, tallied: bool = False) -> DataFrame:
+    """How many ticker-days are priced, and how many of those have a row of factor scores.
+
+    If ``tallied``, both tables are given as their :func:`day_sets.tally_days`.
+    """
+    priced, scored = (market, expert) if tallied else (day_masks(market), day_masks(expert))
+    priced_days = priced.join(scored.selectExpr("ticker", "period", "days AS scored"), ["ticker", "period"], "left")
     return priced_days.agg(
         sum_or_zero("bit_count(days)").alias("price_ticker_days"),
         sum_or_zero("bit_count(days & scored)").alias("expert_score_ticker_days"),
@@ -169,5 +176,5 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows if "trade_date" in rows.columns else rows.withColumn("trade_date", F.lit(None).cast("date"))
 
 
-def _span() -> list[Column]:
-    return [F.min("trade_date").alias("from_dt"), F.max("trade_date").alias("to_dt")]
+def _span(first: str = "trade_date", last: str = "trade_date") -> list[Column]:
+    return [F.min(first).alias("from_dt"), F.max(last).alias("to_dt")]

@@ -10,7 +10,7 @@ from quietbid.functions.numeric import sum_or_zero
 from quietbid.operators.extracts import extract_market_data
 from quietbid.operators.merges import count_changes, settle_keys
 from quietbid.operators.panels import latest_per_ticker, stack
-from quietbid.plans.gates import broker_feed_gate, quality_gate
+from quietbid.plans.gates import broker_feed_gate, quality_gate, tally_panels
 from quietbid.plans.load import create_tables, load_staged_files, loaded_records
 from quietbid.plans.settle import settle_tables, store_starting_tables
 from quietbid.plans.signal_mart import build_from_stored, publish_views, served_signals
@@ -30,10 +30,13 @@ def staged_files_to_views(
 ) -> DataFrame:
     """Load what is new or changed, report on its quality, set conflicts aside, rebuild the mart and publish it."""
     load_staged_files(landing, warehouse)
-    quality_gate(loaded_records(warehouse.snapshot()), warehouse)
-    with warehouse.update() as draft:
-        settle_tables(draft)
-        build_from_stored(draft, scoring)
+    loaded = loaded_records(warehouse.snapshot())
+    with scratch_scope(warehouse.spark):
+        tallies = tally_panels(loaded)
+        quality_gate(loaded, warehouse, tallies)
+        with warehouse.update() as draft:
+            settle_tables(draft, tallies=tallies)
+            build_from_stored(draft, scoring)
     built = warehouse.snapshot()
     return served_signals(publish_views(built, built, sizing))
 

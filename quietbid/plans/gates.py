@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietbid.functions.numeric import sum_or_zero
 from quietbid.operators import quality
+from quietbid.scaling.day_sets import tally_days
+from quietbid.scaling.scratch import materialize, scratch_scope
+from quietbid.scaling.together import for_each_table
 from quietbid.schemas import TICKER_DAY
 from quietbid.sources.tables import Tables
 from quietbid.sources.warehouse import Warehouse
@@ -17,19 +22,27 @@ IMBALANCE_ALLOWANCE = 0.01
 _ROW_COUNTS = {"market_data": "market_rows", "expert_scores": "expert_score_rows", "stock_scores": "stock_score_rows"}
 
 
-def quality_gate(loaded: Tables, warehouse: Warehouse) -> DataFrame:
+def tally_panels(loaded: Tables) -> dict[str, DataFrame]:
+    """Read the keys of each dated table once, and store their :func:`tally_days` for all checks on keys."""
+    panels = {name: loaded[name] for name in _ROW_COUNTS}
+    return for_each_table(panels, lambda name, rows: materialize(tally_days(rows), f"{name}-tally"))
+
+
+def quality_gate(loaded: Tables, warehouse: Warehouse, tallies: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Profile the loaded tables and look for orphans, thin factor coverage and broken bars.
 
     The gate is advisory: whatever it finds, it changes no input and does not fail.
+    ``tallies`` are the tables' :func:`tally_panels`, if the caller has them already.
     """
-    market = loaded["market_data"]
-    with warehouse.update() as draft:
+    with scratch_scope(warehouse.spark), warehouse.update() as draft:
+        tallies = tallies or tally_panels(loaded)
+        priced = tallies["market_data"]
         reports = draft.replace_all(
             {
-                "table_profile": quality.table_profile({name: loaded[name] for name in _ROW_COUNTS}),
-                "orphan_tickers": quality.orphan_tickers(market, loaded["issuers"]),
-                "factor_coverage": quality.factor_coverage(market, loaded["expert_scores"]),
-                "ohlc_violations": quality.ohlc_violations(market),
+                "table_profile": quality.table_profile(tallies, tallied=True),
+                "orphan_tickers": quality.orphan_tickers(priced, loaded["issuers"]),
+                "factor_coverage": quality.factor_coverage(priced, tallies["expert_scores"], tallied=True),
+                "ohlc_violations": quality.ohlc_violations(loaded["market_data"]),
             }
         )
 

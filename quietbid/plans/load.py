@@ -75,10 +75,23 @@ def load_files(landing: LandingArea, warehouse: Warehouse, files: DataFrame) ->
 
 
 def _forget(draft: Draft, files: Sequence[Row]) -> None:
-    if files:
-        names = {LOAD_REJECTS.name, LOAD_HISTORY.name, *(raw_table(file.tbl) for file in files)}
-        theirs = F.col("file_path").isin([file.file_path for file in files])
-        for_each_table({name: draft[name] for name in names}, lambda name, _: draft.delete(name, theirs))
+    """The history's counts show which tables hold nothing from these files, or nothing else. Those are not read."""
+    if not files:
+        return
+    theirs = F.col("file_path").isin([file.file_path for file in files])
+    counts = draft[LOAD_HISTORY.name].groupBy("tbl", theirs).agg(F.count("*"), F.sum("n_loaded"), F.sum("n_rejected"))
+    going, staying = Counter(), Counter()
+    for name, is_theirs, n_files, n_loaded, n_rejected in counts.collect():
+        rows = going if is_theirs else staying
+        rows.update({LOAD_HISTORY.name: n_files, raw_table(name): n_loaded, LOAD_REJECTS.name: n_rejected})
+
+    def forget(name: str, _: DataFrame) -> None:
+        if staying[name]:
+            draft.delete(name, theirs)
+        else:
+            draft.clear(name)
+
+    for_each_table({name: draft[name] for name in going if going[name]}, forget)
 
 
 def _load_step(draft: Draft, landing: LandingArea, files: Sequence[Row]) -> None:
@@ -106,10 +119,9 @@ def _load_step(draft: Draft, landing: LandingArea, files: Sequence[Row]) -> None
             for name, rows in parsed.items()
         }
         history = small_table(draft.spark, _history(files, pieces), LOAD_HISTORY.schema.toDDL())
-        bookkeeping = {
-            LOAD_REJECTS.name: records(verdicts, "reject_reason IS NOT NULL", *LOAD_REJECTS.columns),
-            LOAD_HISTORY.name: history.coalesce(1),
-        }
+        bookkeeping = {LOAD_HISTORY.name: history.coalesce(1)}
+        if any(piece.n_rejected for piece in pieces):
+            bookkeeping[LOAD_REJECTS.name] = records(verdicts, "reject_reason IS NOT NULL", *LOAD_REJECTS.columns)
         for_each_table(good | bookkeeping, draft.append)
 
 

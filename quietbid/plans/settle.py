@@ -39,12 +39,16 @@ def store_starting_tables(draft: Draft, tables: Mapping[str, DataFrame]) -> None
         draft.notes.get(_SETTLED_FROM, {}).pop(name, None)
 
 
-def settle_tables(draft: Draft, specs: Sequence[TableSpec] = STAGED_TABLES) -> None:
+def settle_tables(
+    draft: Draft, specs: Sequence[TableSpec] = STAGED_TABLES, tallies: Mapping[str, DataFrame] | None = None
+) -> None:
     """Rebuild each table whose loaded records have changed.
 
     Copies count once. Nothing says which of two different records is right, so neither is used and
     their key is reported in ``key_conflicts``; they stay in the raw table.
+    ``tallies`` holds the :func:`day_sets.tally_days` of any loaded records that are tallied already.
     """
+    tallies = tallies or {}
     settled_from = draft.notes.setdefault(_SETTLED_FROM, {})
     folders = {spec.name: draft.folders(raw_table(spec.name)) for spec in specs}
     loaded = loaded_records(draft, [spec for spec in specs if settled_from.get(spec.name) != folders[spec.name]])
@@ -52,8 +56,8 @@ def settle_tables(draft: Draft, specs: Sequence[TableSpec] = STAGED_TABLES) -> N
         return
     draft.create(KEY_CONFLICTS.name, KEY_CONFLICTS.schema)
     with scratch_scope(draft.spark):
-        found = for_each_table(loaded, lambda name, rows: _settle(draft, TABLES[name], rows)).values()
-        conflicts = stack([draft[KEY_CONFLICTS.name].where(~F.col("tbl").isin(*loaded)), *found])
+        found = for_each_table(loaded, lambda name, rows: _settle(draft, TABLES[name], rows, tallies.get(name)))
+        conflicts = stack([draft[KEY_CONFLICTS.name].where(~F.col("tbl").isin(*loaded)), *found.values()])
         _store(draft, KEY_CONFLICTS.name, conflicts.select(KEY_CONFLICTS.columns))
     settled_from.update(folders)
 
@@ -64,9 +68,9 @@ def _one_per_key(name: str, rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(list(TABLES[name].key))
 
 
-def _settle(draft: Draft, spec: TableSpec, loaded: DataFrame) -> DataFrame:
+def _settle(draft: Draft, spec: TableSpec, loaded: DataFrame, tallied: DataFrame | None) -> DataFrame:
     """Store one table and return its conflicts. Only records that may share their key are compared."""
-    alone, repeated = split_repeats(loaded) if _is_panel(spec.name) else (loaded.limit(0), loaded)
+    alone, repeated = split_repeats(loaded, tallied) if _is_panel(spec.name) else (loaded.limit(0), loaded)
     by_key = materialize(settle_keys(repeated, spec.key), spec.name)
     agreed = alone.unionByName(by_key.where("NOT conflict").select(spec.columns))
     _store(draft, spec.name, _layered(draft, spec, agreed))

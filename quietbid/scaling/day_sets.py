@@ -7,7 +7,7 @@ A small panel, or a set that is still too large, takes the plain plan, which giv
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quietbid.scaling.scratch import materialize, rereadable
@@ -19,9 +19,15 @@ _DAY = "shiftleft(1L, ifnull(unix_date(trade_date), 0) & 63)"
 _IN_SET = f"ifnull(try_element_at(_masks, {_PERIOD}) & {_DAY}, 0) != 0"
 
 
-def day_masks(panel: DataFrame) -> DataFrame:
+def day_masks(panel: DataFrame, *more: Column) -> DataFrame:
     """One row per ``ticker`` and ``period``, with a bit of ``days`` set for each of its trade dates."""
-    return _by_period(panel).agg(F.expr(f"bit_or({_DAY}) AS days"))
+    return _by_period(panel).agg(F.expr(f"bit_or({_DAY}) AS days"), *more)
+
+
+def tally_days(panel: DataFrame) -> DataFrame:
+    """:func:`day_masks` with ``n_rows``, ``from_dt``, ``to_dt`` and, as ``odd``, the days with an odd row count."""
+    span = F.min("trade_date").alias("from_dt"), F.max("trade_date").alias("to_dt")
+    return day_masks(panel, F.count("*").alias("n_rows"), *span, F.expr(f"bit_xor({_DAY}) AS odd"))
 
 
 def without_days_of(panel: DataFrame, other: DataFrame) -> DataFrame:
@@ -36,16 +42,15 @@ def split_by_days_of(panel: DataFrame, other: DataFrame) -> tuple[DataFrame, Dat
     return _split(panel, day_masks(other))
 
 
-def split_repeats(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_repeats(panel: DataFrame, tallied: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows that are certainly alone on their ticker and day, and the rest. ``panel`` is read several times.
 
     A day with an even number of rows is repeated. If a second row on each such day does not account
     for all rows of the period, some day has three or more, and the whole period is among the rest.
+    A caller that has stored the panel's :func:`tally_days` saves one read by passing it as ``tallied``.
     """
-    tallied = _by_period(panel).agg(
-        F.count("*").alias("n"), F.expr(f"bit_or({_DAY}) AS seen"), F.expr(f"bit_xor({_DAY}) AS odd")
-    )
-    days = F.expr("if(n = bit_count(seen) + bit_count(seen ^ odd), seen ^ odd, seen)")
+    tallied = tally_days(panel) if tallied is None else tallied
+    days = F.expr("if(n_rows = bit_count(days) + bit_count(days ^ odd), days ^ odd, days)")
     return _split(panel, tallied.select("ticker", "period", days.alias("days")).where("days != 0"))
 
 

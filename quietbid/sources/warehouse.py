@@ -148,6 +148,10 @@ class Draft(Snapshot):
         self._swap(name, [], rows)
         self._merge_small_folders(name)
 
+    def clear(self, name: str) -> None:
+        """Empty a table without reading it. Its folders stay for earlier snapshots."""
+        self._table(name)["parts"] = []
+
     def delete(self, name: str, condition: Column) -> None:
         """Remove the rows that meet ``condition``. Only folders that hold any are rewritten."""
         files = self[name].where(condition).select(F.input_file_name().alias("file")).groupBy("file").count()

@@ -3,12 +3,21 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from quietbid import Warehouse
+from quietbid.operators import quality
+from quietbid.operators.merges import settle_keys
 from quietbid.operators.panels import latest_per_ticker
+from quietbid.plans import gates
+from quietbid.plans.load import load_staged_files
+from quietbid.plans.settle import settle_tables
+from quietbid.scaling.sizes import SMALL_INPUT_BYTES
+from quietbid.schemas import MARKET_DATA
 from quietbid.sources.tables import small_table
-from quietbid.sources.warehouse import BY_MONTH
+from quietbid.sources.warehouse import BY_MONTH, Draft
 from quietbid.streaming.alerts import _latest_after_rescoring
-from tests.building import day, days, table
+from tests.building import day, days, table, write_files
 from tests.comparing import assert_same_rows
 
 DATED = "trade_date date, value int"
@@ -16,6 +25,21 @@ LABELLED = "ticker string, trade_date date, bandar_score double, signal_label st
 MARCH, APRIL = ([date for date in days(61) if date.weekday() < 5 and date.month == month] for month in (3, 4))
 
 
+@pytest.fixture
+def scans_of(monkeypatch):
+    """How often the writes of a test have scanned a stored table so far."""
+    scanned, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        leaves = writer._df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources = (leaves.apply(i) for i in range(leaves.size()))
+        scanned.extend([leaf.relation().inputFiles()[0] for leaf in sources if leaf.nodeName() == "LogicalRelation"])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return lambda name: sum(f"/tables/{name}/" in file for file in scanned)
+
+
 def rows_scanned(rows):
     """How many rows the Parquet scans of a plan without shuffles hand on."""
     rows.collect()
@@ -76,3 +100,55 @@ def test_the_search_for_lost_scores_skips_the_rescored_dates(spark, warehouse):
 
     assert_same_rows(latest, scores({"FAR": [1], "NEAR": [39], "BETWEEN": [40], "KEPT": [2], None: [3], "NEW": [41]}))
     assert set(latest.inputFiles()).isdisjoint(draft.on_dates("score_history", dates).inputFiles())
+
+
+def test_the_checks_on_keys_share_one_scan_and_agree_on_odd_keys(spark, warehouse, scans_of):
+    dates = [day(1), day(1), day(99), None, dt.date(1969, 12, 31), day(1), None]
+    keys = {"ticker": ["A", "A", "A", "A", "B", None, None], "trade_date": dates}
+    with warehouse.update() as draft:
+        panels = draft.replace_all({name: table(spark, name, **keys) for name in ("market_data", "expert_scores")})
+    panels["stock_scores"] = table(spark, "stock_scores", ticker=[])
+
+    gates.quality_gate(panels | {"issuers": table(spark, "issuers", ticker="A")}, warehouse)
+
+    assert (scans_of("market_data"), scans_of("expert_scores")) == (2, 1)
+    assert_same_rows(warehouse["table_profile"], quality.table_profile(panels))
+    assert_same_rows(warehouse["orphan_tickers"], [("B",), (None,)])
+    assert_same_rows(warehouse["factor_coverage"], [(6, 3)])
+
+
+def test_settling_finds_repeats_from_the_tally_of_the_gate(spark, tmp_path, scans_of):
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES, "4000")
+    keys = {"ticker": [*"AABBBCD", None, None], "trade_date": day(1)}
+    market = table(session, "market_data", **keys, close_price=[1, 1, 1, 1, 2, 1, None, 1, 1])
+    with Warehouse(session, str(tmp_path)).update() as draft:
+        loaded = {name: table(session, name, ticker=[]) for name in ("expert_scores", "stock_scores")}
+        loaded["market_data"] = draft.replace("raw_market_data", market.repartition(4))
+        settle_tables(draft, [MARKET_DATA], gates.tally_panels(loaded))
+
+    assert scans_of("raw_market_data") == 3
+    agreed = settle_keys(market, MARKET_DATA.key).where("NOT conflict")
+    assert_same_rows(draft["market_data"], agreed.select(MARKET_DATA.columns))
+    assert_same_rows(draft["key_conflicts"], [("market_data", "B", day(1), 3)])
+
+
+def test_resending_all_files_of_a_table_searches_only_the_history(landing, landing_dir, warehouse, monkeypatch):
+    resent = "stage/1/issuers.csv"
+    write_files(landing_dir, {resent: ["h", "A,Old,,,,,,", "A,Old,,,,,,"], "stage/2/issuers.csv": ["h", "", "bad"]})
+    load_staged_files(landing, warehouse)
+    before, searched, delete = warehouse.snapshot(), [], Draft.delete
+
+    def note_and_delete(draft, name, condition):
+        searched.append(name)
+        delete(draft, name, condition)
+
+    monkeypatch.setattr(Draft, "delete", note_and_delete)
+    write_files(landing_dir, {resent: ["h", "B,,,,,,,"]})
+    load_staged_files(landing, warehouse)
+
+    assert searched == ["load_history"]
+    assert warehouse.snapshot().folders("load_rejects") == before.folders("load_rejects")
+    assert_same_rows(warehouse["raw_issuers"].select("ticker", "company_name"), [("B", None)])
+    assert_same_rows(warehouse["load_rejects"].select("line_text"), [("bad",)])
+    assert before["raw_issuers"].count() == 2
