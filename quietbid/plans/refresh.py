@@ -62,10 +62,10 @@ def apply_bars(draft: Draft, bars: DataFrame, expert: DataFrame) -> list[dt.date
     """
     if not signal_mart.is_in_step(draft):
         raise ValueError("the stored scores were not built from the stored prices; store a baseline first")
-    changes = merge_prices(draft, bars)
-    first, last = changes.agg(F.min("trade_date"), F.max("trade_date")).first()
-    if first is None:
+    changes, changed_dates = merge_prices(draft, bars)
+    if not changed_dates:
         return []
+    first, last = changed_dates[0], changed_dates[-1]
     nearby = draft.between("market_data", shifted(first, -_MARGIN_DAYS), shifted(last, _MARGIN_DAYS))
     spans = materialize(_spans_to_recompute(changes, nearby), "recomputed-spans")
     reached = materialize(_rows_within_reach(draft, changes, spans, expert), "reached-rows")

@@ -37,27 +37,32 @@ def store_prices(draft: Draft, market: DataFrame) -> DataFrame:
     return draft["market_data"]
 
 
-def merge_prices(draft: Draft, bars: DataFrame) -> DataFrame:
-    """Merge ``bars`` into the stored prices; return those that changed anything, with their ``merge_action``.
+def merge_prices(draft: Draft, bars: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+    """Merge ``bars`` into the stored prices; return those that changed anything, and their sorted dates.
 
-    All of them are also kept apart, so that they win over whatever is loaded later.
+    The changes come with their ``merge_action``. All bars are also kept apart, so that they win over
+    whatever is loaded later. They are compared with the bars kept earlier only if they share a date.
     """
     bars = rereadable(bars, "arrived-bars")
     dates = trade_dates(bars)
 
-    def merge(name: str, arrived: DataFrame) -> DataFrame:
+    def merge(name: str, arrived: DataFrame) -> tuple[DataFrame, list[dt.date]]:
         changes = materialize(changed_bars(draft.on_dates(name, dates), arrived), "changed-bars")
-        merge_into(draft, name, changes.drop("merge_action"), trade_dates(changes))
-        return changes
+        changed_dates = trade_dates(changes)
+        merge_into(draft, name, changes.drop("merge_action"), changed_dates)
+        return changes, changed_dates
 
     draft.create(MERGED_BARS, MARKET_DATA.schema, BY_MONTH)
+    if not draft.on_dates(MERGED_BARS, dates).inputFiles():
+        merge_into(draft, MERGED_BARS, bars.select(MARKET_DATA.columns), dates)
+        return merge(MARKET_DATA.name, bars)
     return for_each_table(dict.fromkeys([MARKET_DATA.name, MERGED_BARS], bars), merge)[MARKET_DATA.name]
 
 
 def upsert_market_data(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     """Apply new, late and corrected bars; return the price table with what happened to each row."""
     with warehouse.update() as draft:
-        changes = merge_prices(draft, bars)
+        changes, _ = merge_prices(draft, bars)
     return overwrite_keys(warehouse["market_data"].withColumn("merge_action", F.lit("UNCHANGED")), changes)
 
 

@@ -9,9 +9,10 @@ from quietbid import Warehouse
 from quietbid.operators import quality
 from quietbid.operators.merges import settle_keys
 from quietbid.operators.panels import latest_per_ticker
-from quietbid.plans import gates
+from quietbid.plans import gates, upserts
 from quietbid.plans.load import load_staged_files
 from quietbid.plans.settle import settle_tables
+from quietbid.scaling.scratch import materialize
 from quietbid.scaling.sizes import SMALL_INPUT_BYTES
 from quietbid.schemas import MARKET_DATA
 from quietbid.sources.tables import small_table
@@ -152,3 +153,29 @@ def test_resending_all_files_of_a_table_searches_only_the_history(landing, landi
     assert_same_rows(warehouse["raw_issuers"].select("ticker", "company_name"), [("B", None)])
     assert_same_rows(warehouse["load_rejects"].select("line_text"), [("bad",)])
     assert before["raw_issuers"].count() == 2
+
+
+def test_bars_on_dates_not_merged_before_are_compared_only_with_the_prices(spark, warehouse, monkeypatch):
+    stored = []
+
+    def note_and_store(rows, purpose):
+        stored.append(purpose)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(upserts, "materialize", note_and_store)
+    keys = {"ticker": ["A", "B", "B", None], "trade_date": [day(1), day(40), day(40), day(2)]}
+    bars = table(spark, "market_data", **keys, close_price=[1, 2, 2, None])
+    with warehouse.update() as draft:
+        upserts.store_prices(draft, table(spark, "market_data", ticker="A", trade_date=day(1), close_price=1))
+        result = upserts.merge_prices(draft, bars)
+
+    assert stored == ["changed-bars"]
+    changes, dates = result
+    assert dates == [day(2), day(40)]
+    assert_same_rows(changes.select("ticker"), [("B",), ("B",), (None,)])
+    assert_same_rows(draft["merged_bars"], bars)
+
+    folders = draft.folders()
+    for nothing_new in (bars.where("ticker = 'A'"), bars.limit(0)):
+        assert upserts.merge_prices(draft, nothing_new)[1] == []
+    assert draft.folders() == folders
